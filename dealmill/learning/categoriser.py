@@ -30,13 +30,17 @@ def assign_roles(catalogue: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def train_categoriser(examples: DataFrame, word_features: int = WORD_FEATURES) -> PipelineModel:
-    """Fit naive Bayes from ``text`` to ``category``. The model adds the column ``predicted``."""
+    """Fit naive Bayes from ``text`` to ``category``. The model adds the column ``predicted``.
+
+    Categories differ widely in size, and most words are sales talk common to all. The complement
+    form (Rennie and others, 2003) copes with both, as it learns each category from all the others.
+    """
     labels = StringIndexer(inputCol="category", outputCol="label").fit(examples)
     features = min(word_features, _MAX_WEIGHTS // len(labels.labels))
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(smoothing=0.1),
+        NaiveBayes(modelType="complement", smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(examples))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.json_values import json_line, variant_members, with_json_object
 from dealmill.functions.numbers import finite, parse_decimal
 from dealmill.functions.printed_records import printed_record_as_json
-from dealmill.schemas import DECODED_DEAL, WIDE_DEAL
+from dealmill.schemas import DECODED_DEAL, WIDE_DEAL, ddl
 
 _STARTS_LIKE_JSON = r'\A\s*+\{\s*+"'
 
@@ -67,3 +67,9 @@ def encode_messages(deals: DataFrame, fields: Mapping[str, str] = WIDE_DEAL) ->
     """Replace ``fields`` by a one-line JSON ``payload`` and a ``message_key``, the deal id."""
     message = {"message_key": F.col("id").cast("string"), "payload": json_line(fields)}
     return deals.withColumns(message).drop(*fields)
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """The deal topic's messages as wide deals: the inverse of :func:`encode_messages`."""
+    deal = F.inline(F.array(F.from_json("payload", ddl(WIDE_DEAL))))
+    return messages.select("message_id", F.col("produced_at").alias("ingested_at"), deal)

@@ -44,11 +44,14 @@ def _last_merchant_lines(merchants: DataFrame) -> DataFrame:
     return keep_first(merchants, ["id"], ["-line_no", *MERCHANT]).select(*MERCHANT_TABLE_COLUMNS)
 
 
-def _tally(kind: str, name: str, source: DataFrame, table: KeyedTable) -> DataFrame:
-    def marks(rows: DataFrame, stored: bool) -> DataFrame:
-        return rows.select(F.lit(kind), F.lit(name), F.lit(stored))
-
-    return marks(source, False).union(marks(table.read(), True))
+def _tally(kind: str, name: str, offered: DataFrame, table: KeyedTable) -> DataFrame:
+    rows = offered.selectExpr("false as stored").union(table.read().selectExpr("true"))
+    return rows.agg(
+        F.lit(kind).alias("kind"),
+        F.lit(name).alias("table_name"),
+        F.expr("count_if(not stored) as unique_rows"),
+        F.expr("count_if(stored) as stored_rows"),
+    )
 
 
 def load_category_datasets(
@@ -78,13 +81,7 @@ def load_category_datasets(
         *[partial(table.upsert, rows) for _, _, rows, table in loads],
     )
     loads += [("query", name, offers, table) for name, table in shared.items()]
-
-    return (
-        reduce(lambda a, b: a.union(b), (_tally(*load) for load in loads))
-        .toDF("kind", "table_name", "stored")
-        .groupBy("kind", "table_name")
-        .agg(F.expr("count_if(not stored) as unique_rows"), F.expr("count_if(stored) as stored_rows"))
-    )
+    return reduce(lambda a, b: a.union(b), (_tally(*load) for load in loads))
 
 
 def store_per_parent(offers: DataFrame, path: str) -> DataFrame:

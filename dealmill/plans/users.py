@@ -1,6 +1,6 @@
 """Loading sign-ups into the users table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.operators.users import locate_users, rejected_profiles
 from dealmill.session import run_together
@@ -8,12 +8,17 @@ from dealmill.sources.files import AppendLog, read_locations_csv
 from dealmill.sources.keyed_table import KeyedTable
 
 
+def users_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored users, one row per ``user_id``."""
+    return KeyedTable(spark, path, ["user_id"])
+
+
 def load_user_profiles(
     profiles: DataFrame, locations_csv: str, users_path: str, quarantine: AppendLog
 ) -> DataFrame:
     """Locate each acceptable sign-up by its zip code, upsert it, and return the users table."""
     spark = profiles.sparkSession
-    table = KeyedTable(spark, users_path, ["user_id"])
+    table = users_table(spark, users_path)
     run_together(
         spark,
         lambda: table.upsert(locate_users(profiles, read_locations_csv(spark, locations_csv))),

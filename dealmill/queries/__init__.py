@@ -4,3 +4,23 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. A q
 with sinks writes them to scratch space and returns what was stored. The ``sql`` folder states the
 same results in DuckDB's SQL, as an independent check.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's modules."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not module.ispkg:
+            for name, query in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if query.__module__ == module.name and not name.startswith("_"):
+                    found[name] = query
+    return found

@@ -72,6 +72,10 @@ class KeyedTable:
         """Whether anything has been written yet."""
         return bool(self._live_parts())
 
+    def has_write(self, write_id: str) -> bool:
+        """Whether ``write_id`` is the latest write, so that repeating it would do nothing."""
+        return [part.write_id for part in self._live_parts()[-1:]] == [write_id]
+
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Write all but the :meth:`refused` rows, creating the table if need be.
 

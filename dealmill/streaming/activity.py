@@ -116,6 +116,9 @@ class TrendJob(StreamJob):
         return trend_counts(valid_events(stream).withWatermark("event_time", self.lateness))
 
     def write(self, batch: DataFrame, write_id: str) -> None:
+        if self.trends.has_write(write_id):
+            # The state only advances as the batch is computed, so a replay must still compute it.
+            batch.write.format("noop").mode("append").save()
         self.trends.upsert(batch, write_id)
 
 
