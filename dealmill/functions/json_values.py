@@ -9,10 +9,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.numbers import finite
+from dealmill.functions.evaluation import computed_once
+from dealmill.functions.numbers import finite, parse_decimal
 from dealmill.schemas import ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -21,35 +21,53 @@ def variant_members(names: Iterable[str]) -> str:
     return f"struct<{ddl(dict.fromkeys(names, 'variant'))}>"
 
 
-def computed_once(value: Column) -> Column:
-    """Wrap a costly value for ``withColumn`` so that later filters reuse it.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse every document again. It cannot do that across a generator.
-    """
-    return F.explode(F.array(value))
-
-
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add ``text`` parsed as ``schema``; null unless it is exactly one complete JSON object.
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, schema: str, single_quotes: bool = False
+) -> DataFrame:
+    """Add ``text`` parsed as ``schema``; null unless it is one complete JSON object that fits.
 
     Spark's parser stops after the first value and keeps what it read of a cut-off one. Inside a
     frame, both trailing and missing text show up as a frame that does not close.
     """
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"values array<{schema}>, closed boolean", _STRICT)
-    whole = F.expr(f"if({name}.closed and size({name}.values) = 1, {name}.values[0], null)")
-    return rows.withColumn(name, computed_once(parsed)).withColumn(name, whole)
+    options = {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"}
+    frame = f"values array<{schema}>, closed boolean, fault string"
+    parsed = F.from_json(framed, frame, options | {"columnNameOfCorruptRecord": "fault"})
+    sound = f"{name}.closed and {name}.fault is null and size({name}.values) = 1"
+    value = F.expr(f"if({sound}, {name}.values[0], null)")
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, value)
+
+
+def _if_written_as(value: Column, kind: str) -> Column:
+    return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind))
 
 
 def json_text(value: Column) -> Column:
     """The value if it was written as a string; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return _if_written_as(value, "string")
+
+
+def json_boolean(value: Column) -> Column:
+    """The value if it was written as true or false; otherwise null."""
+    return _if_written_as(value, "boolean")
 
 
 def json_integer(value: Column) -> Column:
     """The value if it was written as a 64-bit integer; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return _if_written_as(value, "bigint")
+
+
+def whole_value(value: Column) -> Column:
+    """A number or numeric text that equals a 64-bit integer, as that integer; otherwise null."""
+    exact = F.try_variant_get(value, "$", "string").try_cast("decimal(38, 18)")
+    return F.coalesce(json_integer(value), F.when(exact % 1 == 0, exact.try_cast("bigint")))
+
+
+def numeric_value(value: Column) -> Column:
+    """A finite number or numeric text as a double; otherwise null."""
+    kind = F.schema_of_variant(value)
+    number = F.when(kind != "BOOLEAN", F.try_variant_get(value, "$", "double"))
+    return finite(F.when(kind == "STRING", parse_decimal(json_text(value))).otherwise(number))
 
 
 def json_line(fields: Mapping[str, str]) -> Column:

@@ -1,6 +1,8 @@
 """Rewrites records that were archived as printed Python 2 objects into JSON.
 
-The text is only ever read as literals. Nothing in it is executed.
+Nearly all of them are flat and spelled just as Python prints them. Those are rewritten by string
+functions in the JVM. Whatever is left goes to Python's own literal reader. Either way the text is
+only read; nothing in it is executed.
 """
 
 import ast
@@ -10,7 +12,7 @@ import re
 import sys
 import warnings
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +21,43 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ORDERED_PREFIX = "OrderedDict("
+
+_ESCAPE = r"""\\(?:[\\'"nrt]|x\p{XDigit}{2}|u\p{XDigit}{4})"""
+_STRING = "|".join(rf"{q}(?:[^{q}\\\x00-\x1f]++|{_ESCAPE})*+{q}" for q in "'\"")
+_BARE_VALUE = r"-?(?:0|[1-9]\d{0,30})(?:\.\d{1,30})?(?:e[+-]\d\d)?|None|True|False"
+_KEY, _VALUE = f"u?({_STRING})", f"(?:u?({_STRING})|({_BARE_VALUE}))"
+# How each kind of record opens, spells one member, and closes.
+_LAYOUTS = (
+    ("{", f"{_KEY}: {_VALUE}", "}"),
+    (f"{_ORDERED_PREFIX}[", rf"\({_KEY}, {_VALUE}\)", "])"),
+)
+# Applied in order. A tab, which no flat record holds, marks where a value starts.
+_JSON_SPELLINGS = {
+    "\\\\": "\\u005c",
+    "\\x": "\\u00",
+    "\tNone": "null",
+    "\tTrue": "true",
+    "\tFalse": "false",
+}
+
 _STRING_OR_LONG_SUFFIX = re.compile(r"""('(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")|(?<=\d)[lL]\b""")
 _UNREADABLE = (ValueError, SyntaxError, TypeError, RecursionError, MemoryError, OverflowError)
 
 
+def flat_record_as_json(text: Column) -> Column:
+    """A flat printed dict or OrderedDict as JSON with single quotes; null for any other text."""
+    rewritten = []
+    for opening, member, closing in _LAYOUTS:
+        inside = F.substr(text, F.lit(len(opening) + 1), F.length(text) - len(opening + closing))
+        # From the first thing that is no member, the rest is swallowed and leaves a bare tab.
+        members = F.regexp_replace(inside, rf"(?s){member}(, (?!\z)|\z)|.+", "$1:\t$2$3$4")
+        rewritten.append(F.when(text.startswith(opening) & text.endswith(closing), members))
+    record = F.concat(F.lit("{"), F.coalesce(*rewritten), F.lit("}"))
+    for printed, in_json in _JSON_SPELLINGS.items():
+        record = F.replace(record, F.lit(printed), F.lit(in_json))
+    return F.get(F.filter(F.array(record), lambda result: ~result.endswith("\t}")), 0)
+
+
 def _literal(text: str):
     try:
         return ast.literal_eval(text)
@@ -73,9 +108,10 @@ def rewrite(line: str | None) -> tuple[str | None, str | None]:
 def printed_record_as_json(line: Column) -> Column:
     """:func:`rewrite` over Arrow batches, as a struct of ``encoding`` and ``json``."""
 
-    @F.pandas_udf("encoding string, json string")
-    def rewrite_lines(lines: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("encoding string, json string")
+    def rewrite_lines(lines: pa.Array) -> pa.Array:
         with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
-            return pd.DataFrame(map(rewrite, lines), columns=["encoding", "json"])
+            rewritten = [rewrite(text) for text in lines.to_pylist()]
+        return pa.array(rewritten, pa.struct({"encoding": pa.string(), "json": pa.string()}))
 
     return rewrite_lines(line)

@@ -61,26 +61,27 @@ def _profiles(history: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFram
     return tastes, habits.join(homes, "user_id", "left")
 
 
-def _examples(history: DataFrame, shelves: DataFrame, users: DataFrame) -> DataFrame:
-    """Deals chosen in the later half of the history (label 1) against arbitrary ones (label 0).
+def _examples(history: DataFrame, users: DataFrame) -> DataFrame:
+    """Users' own choices in the later half of the history (label 1) against others' (label 0).
 
-    Profiles come from the earlier half alone, so that no example gives away its own label.
+    Profiles come from the earlier half alone, so that no example gives away its own label. Popular
+    deals are as common under one label as under the other, so only the personal match is learned.
     """
     middle = history.selectExpr("min(event_time) + (max(event_time) - min(event_time)) / 2").scalar()
     tastes, habits = _profiles(history.where(F.col("event_time") < middle), users)
     chosen = history.where(F.col("event_time") >= middle).where("price_band is not null")
-    # With four deals to a lot, nearly every lot has one.
-    lots = F.lit(shelves.count() // 4 + 1)
-    in_lots = shelves.withColumn("draw", F.xxhash64("deal_id")).withColumn("lot", F.pmod("draw", lots))
-    drawn = chosen.select("user_id", F.pmod(F.xxhash64("event_id"), lots).alias("lot"))
-    arbitrary = drawn.join(keep_first(in_lots, ["lot"], ["draw"]), "lot")
+    # Choices are shuffled into lots of about four. Each then draws the first choice of another lot.
+    lots = chosen.count() // 4 + 1
+    offered = chosen.selectExpr(*SHELF, "xxhash64(event_id) as draw", f"pmod(draw, {lots}) as lot")
+    drawn = chosen.selectExpr("user_id", f"pmod(xxhash64(event_id, user_id), {lots}) as lot")
+    swapped = drawn.join(keep_first(offered, ["lot"], ["draw"]), "lot")
     pairs = checkpoint(
         chosen.selectExpr("user_id", *SHELF, "1d as label")
-        .union(arbitrary.selectExpr("user_id", *SHELF, "0d as label"))
+        .union(swapped.selectExpr("user_id", *SHELF, "0d as label"))
         .distinct()
     )
-    known = Groups.measure(pairs, "user_id").join(pairs, habits, SHELF)
-    known = Groups.measure(pairs, "user_id", "category").join(known, tastes, SHELF, "left")
+    by_user = Groups.measure(pairs, "user_id")
+    known = by_user.refined("category").join(by_user.join(pairs, habits, SHELF), tastes, SHELF, "left")
     features = [f"{formula} as {name}" for name, formula in _FEATURES.items()]
     return known.selectExpr("user_id", "label", *features)
 
@@ -100,19 +101,16 @@ class AppealModel:
     @classmethod
     def train(cls, usable: DataFrame, catalogue: DataFrame, users: DataFrame) -> "AppealModel":
         """Learn from past interactions. With too few of them, every deal scores one half."""
-        shelves = checkpoint(shelve(catalogue).selectExpr("id as deal_id", *SHELF))
+        shelves = shelve(catalogue).selectExpr("id as deal_id", *SHELF).drop("category")
         events = usable.distinct().withColumn("weight", action_tenths())
-        history = checkpoint(
-            Groups.measure(usable, "deal_id").join(
-                events, shelves.drop("category"), ["event_id"], "left"
-            )
-        )
+        by_deal = Groups.measure(usable, "deal_id")
+        history = checkpoint(by_deal.join(events, shelves, ["event_id"], "left"))
         tastes, habits = _profiles(history, users)
         areas = F.array_append(F.coalesce("home_areas", F.array()), F.lit(EVERYWHERE).cast("bigint"))
         audience, examples = run_together(
             usable.sparkSession,
             lambda: checkpoint(tastes.join(habits, "user_id")),
-            lambda: checkpoint(_examples(history, shelves, users)),
+            lambda: checkpoint(_examples(history, users)),
         )
         audience = audience.withColumn("area", F.explode(areas))
 
@@ -125,7 +123,7 @@ class AppealModel:
         return cls(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.tolist())), audience, auc)
 
     def appeal(self) -> Column:
-        """The odds, from 0 to 1, that a user would choose this deal rather than an arbitrary one."""
+        """From 0 to 1, how much more a deal looks like this user's choice than like another's."""
         terms = (F.expr(_FEATURES[name]) * weight for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.times import DAY_SECONDS, bucket_start
 from dealmill.operators.affinity import action_tenths, level_tenths
-from dealmill.operators.groups import Groups
+from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.ranking import top_per_group
 from dealmill.operators.similarity import nearest_items
 from dealmill.operators.suggestions import list_heads
@@ -68,7 +68,7 @@ class NeighbourModel:
 
     def recommend(self, ratings: DataFrame, limit: int) -> DataFrame:
         """Each user's best new items. A score is the pulls of their history plus popularity."""
-        pulled = Groups.measure(ratings, "item").join(ratings, self.links, ["user"])
+        pulled = lookup(ratings, self.links, ["item"], ["user"], "inner")
         votes = pulled.selectExpr("user", "other as item", "weight * pull as vote", "popularity")
         return _best_unseen(ratings, self.items.drop("users"), limit, votes)
 

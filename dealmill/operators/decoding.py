@@ -6,49 +6,77 @@ objects ('ordered'), as that text inside a JSON string ('quoted') and as printed
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.json_values import json_line, variant_members, with_json_object
-from dealmill.functions.numbers import finite, parse_decimal
-from dealmill.functions.printed_records import printed_record_as_json
+from dealmill.functions.evaluation import computed_once
+from dealmill.functions.json_values import (
+    json_boolean,
+    json_line,
+    json_text,
+    numeric_value,
+    variant_members,
+    whole_value,
+    with_json_object,
+)
+from dealmill.functions.printed_records import flat_record_as_json, printed_record_as_json
 from dealmill.schemas import DECODED_DEAL, WIDE_DEAL, ddl
 
+_READERS = {
+    "string": json_text,
+    "boolean": json_boolean,
+    "bigint": whole_value,
+    "double": numeric_value,
+}
 _STARTS_LIKE_JSON = r'\A\s*+\{\s*+"'
 
 
-def _typed_field(name: str, kind: str) -> Column:
-    """The record's field as ``kind``, or null if it does not fit. Numbers may come as text."""
-    value = f"_record.{name}"
-    as_written = F.expr(
-        f"if(schema_of_variant({value}) = '{kind.upper()}', try_cast({value} as {kind}), null)"
+def _with_typed_fields(records: DataFrame) -> DataFrame:
+    """Unpack ``_record`` into the deal fields. A value that does not fit its field becomes null.
+
+    Fields of a kind share one reader. A copy of it per field would make the generated code too
+    long for the JVM to compile.
+    """
+    values, fields = {}, {}
+    for kind, read in _READERS.items():
+        names = [name for name in DECODED_DEAL if DECODED_DEAL[name] == kind]
+        values[f"_{kind}"] = F.transform(F.array(*[f"_record.{name}" for name in names]), read)
+        fields |= {name: f"_{kind}[{place}] as {name}" for place, name in enumerate(names)}
+    unpacked = records.withColumns(values).selectExpr("*", *[fields[name] for name in DECODED_DEAL])
+    return unpacked.drop("_record", *values)
+
+
+def _with_flat_record(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``_flat``, the JSON of a flat printed record, and the ``_flat_encoding`` it was in."""
+    line = F.trim(text)
+    as_member = F.when(line.startswith('"OrderedDict('), F.concat(F.lit('{"text":'), line, F.lit("}")))
+    rows = with_json_object(rows, "_quoted", as_member, "map<string, string>")
+    unquoted = F.when(F.size("_quoted") == 1, F.col("_quoted")["text"])
+    encoding = F.when(line.startswith('"'), "quoted").when(line.startswith("{"), "dict")
+    return (
+        rows.withColumn("_printed", F.coalesce(unquoted, line))
+        .withColumn("_flat", computed_once(flat_record_as_json(F.col("_printed"))))
+        .withColumn("_flat_encoding", encoding.otherwise("ordered"))
     )
-    if kind in ("string", "boolean"):
-        return as_written
-    text = F.try_variant_get(value, "$", "string")
-    if kind == "double":
-        return finite(parse_decimal(text))
-    exact = text.try_cast("decimal(38, 18)")
-    return F.coalesce(as_written, F.when(exact % 1 == 0, exact.try_cast("bigint")))
 
 
 def decode_records(rows: DataFrame, text: str) -> DataFrame:
     """Add the ``encoding`` of the column ``text`` and the deal fields that it holds.
 
-    Every row stays: use :func:`accepted` and :func:`rejected` to split the result. JSON is read in
-    the JVM; only the other lines are handed to Python, in the same pass, to be rewritten as JSON.
+    Every row stays: use :func:`accepted` and :func:`rejected` to split the result. In a single
+    pass, each line is tried as JSON, then as a flat printed record, and only then sent to Python.
     """
     line, members = F.col(text), variant_members(DECODED_DEAL)
-    plain = with_json_object(rows, "_json", F.when(line.rlike(_STARTS_LIKE_JSON), line), members)
-    not_json = F.when(F.col("_json").isNull(), line)
-    rewritten = plain.withColumn("_printed", printed_record_as_json(not_json))
-    records = with_json_object(rewritten, "_rewritten", F.col("_printed.json"), members).select(
+    tried = with_json_object(rows, "_json", F.when(line.rlike(_STARTS_LIKE_JSON), line), members)
+    tried = _with_flat_record(tried.withColumn("_rest", F.when(F.isnull("_json"), line)), "_rest")
+    tried = tried.withColumn("_odd", printed_record_as_json(F.expr("if(_flat is null, _rest, null)")))
+    rewritten = F.coalesce("_flat", "_odd.json")
+    records = with_json_object(tried, "_rewritten", rewritten, members, single_quotes=True).select(
         *rows.columns,
-        F.expr("if(_json is null, _printed.encoding, 'json') as encoding"),
+        F.expr("nvl2(_json, 'json', nvl2(_flat, _flat_encoding, _odd.encoding)) as encoding"),
         F.coalesce("_json", "_rewritten").alias("_record"),
     )
-    fields = {name: _typed_field(name, kind) for name, kind in DECODED_DEAL.items()}
-    return records.withColumns(fields).drop("_record")
+    return _with_typed_fields(records)
 
 
 def accepted(deals: DataFrame) -> DataFrame:

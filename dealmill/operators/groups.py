@@ -1,16 +1,17 @@
 """Joins and ordered windows that stay balanced when one key holds much of the data.
 
-A plain join or window gives all rows of a key to one task. :class:`Groups` first counts the keys,
-in a narrow pass that is aggregated before the shuffle. If none is hot, it plans the plain join or
-window. Otherwise it spreads the rows over many tasks. The results are the same either way.
+A plain join or window gives all rows of a key to one task. :class:`Groups` first sizes up the
+keys, in a pass that reads nothing else. Ordinary keys then get the plain join or window, and the
+rows of hot keys are spread over many tasks. The results are the same either way.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from dealmill.session import checkpoint
 
@@ -19,8 +20,12 @@ DEFAULT_HOT_ROWS = 250_000
 BROADCAST_BYTES_SETTING = "spark.dealmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# Only the largest keys are salted. Any other key holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# Only the largest keys are split. Any other holds under a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
+# Group sizes are estimated from a share of the keys, just large enough to see a hot one this often.
+_COUNTED_PER_HOT_KEY = 200
+_RUN = ["_group", "_slice"]
+_TAGS = (*_RUN, "_row")
 _ROW_OVERHEAD_BYTES = 32
 
 Aggregate = Callable[[Column], Column]
@@ -31,11 +36,6 @@ def sort_columns(order: Sequence[str]) -> list[Column]:
     return [F.desc(term[1:]) if term.startswith("-") else F.asc(term) for term in order]
 
 
-def hot_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is given."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor."""
     budget = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -64,59 +64,62 @@ class Groups:
     key: tuple[str, ...]
     hot: tuple[int, ...] = ()
     ways: int = 1
+    # The types of the leading key columns, from which the hashes in ``hot`` were made.
+    hashed_types: tuple[DataType, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, *key: str, at_most: int | None = None) -> "Groups":
         """Find the hot keys. A known bound on the group size, ``at_most``, can spare the pass."""
-        limit = hot_rows(rows.sparkSession)
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         if at_most is not None and at_most <= limit:
             return cls(key)
-        sizes = rows.groupBy(_key_hash(key).alias("hash")).count().where(f"count > {limit}")
-        largest = sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        share = min(1.0, _COUNTED_PER_HOT_KEY / limit)
+        keys = rows.select(*key)
+        sizes = keys.sample(share, seed=0).groupBy(F.xxhash64(F.lit(0), *key).alias("hash")).count()
+        too_large = sizes.where(f"count > {limit * share}")
+        largest = too_large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
         if not largest:
             return cls(key)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        needed = math.ceil(largest[0]["count"] / share / limit)
         # Several salts per task even out the salts that happen to hash to the same task.
-        ways = 4 * min(tasks, math.ceil(largest[0]["count"] / limit))
-        return cls(key, tuple(size["hash"] for size in largest), ways)
+        ways = 4 * min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        types = tuple(field.dataType for field in keys.schema)
+        return cls(key, tuple(size["hash"] for size in largest), ways, types)
 
     def renamed(self, *key: str) -> "Groups":
         """The same groups in rows that call the key columns something else."""
-        return Groups(key, self.hot, self.ways)
+        return replace(self, key=key)
 
     def refined(self, *columns: str) -> "Groups":
-        """These groups divided further by ``columns``, for windows. They are split if these are."""
-        return Groups((*self.key, *columns), self.hot, self.ways)
+        """These groups divided further by ``columns``. The parts of a hot group count as hot."""
+        return replace(self, key=(*self.key, *columns))
 
     def join(
         self, rows: DataFrame, table: DataFrame, spread: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Inner- or left-join ``table``, which has few rows per key.
+        """An inner, left or left semi join with ``table``, which has few rows per key.
 
         A hot key's rows are dealt out by a hash of their ``spread`` columns, which a retried task
         reproduces, and its ``table`` rows are copied to each share.
         """
         if not self.hot:
             return rows.join(table, list(self.key), how)
-        typed_key = [F.col(name).cast(rows.schema[name].dataType) for name in self.key]
-        shares = F.when(_key_hash(typed_key).isin(*self.hot), self.ways).otherwise(1)
+        shares = F.when(self._is_hot(), self.ways).otherwise(1)
         dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), shares).cast("int"))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return dealt.join(copied, [*self.key, "_salt"], how).drop("_salt")
 
     def number(self, rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
         """Number each group's rows from 1, without gaps, in the bigint column ``name``."""
+        position = F.row_number().over(self._window(order)).cast("bigint")
         if not self.hot:
-            window = Window.partitionBy(*self.key).orderBy(*sort_columns(order))
-            return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
-        sliced = self._sorted_slices(rows, order)
-        runs = sliced.groupBy("_group", "_slice").agg(
-            F.count("*").alias("length"), F.max("_row").alias("last_row")
-        )
-        last_number = F.sum("length").over(Window.partitionBy("_group").orderBy("_slice"))
-        shifts = runs.select("_group", "_slice", (last_number - F.col("last_row")).alias("_shift"))
-        shifted = lookup(sliced, shifts, ["_group", "_slice"], ["_row"], "inner")
-        return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+            return rows.withColumn(name, position)
+        ordinary, sliced = self._slice_hot_groups(rows, order)
+        last_number = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_slice"))
+        shifts = sliced.groupBy(*_RUN).agg((last_number - F.max("_row")).alias("_shift"))
+        numbered = sliced.join(F.broadcast(shifts), _RUN).withColumn(name, F.expr("_row + _shift"))
+        return ordinary.withColumn(name, position).unionByName(numbered.drop(*_TAGS, "_shift"))
 
     def running(
         self,
@@ -129,25 +132,18 @@ class Groups:
     ) -> DataFrame:
         """Add the ``extreme`` (``F.min`` or ``F.max``) of ``value`` so far in each row's group."""
         frame = (Window.unboundedPreceding, 0 if include_current else -1)
+        so_far = extreme(value).over(self._window(order).rowsBetween(*frame))
         if not self.hot:
-            window = Window.partitionBy(*self.key).orderBy(*sort_columns(order))
-            return rows.withColumn(name, extreme(value).over(window.rowsBetween(*frame)))
-        sliced = self._sorted_slices(rows, order)
+            return rows.withColumn(name, so_far)
+        ordinary, sliced = self._slice_hot_groups(rows, order)
         earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(frame[0], -1)
-        # Only the first group of a slice can continue an earlier one: at most a row per slice.
-        carried = (
-            sliced.groupBy("_group", "_slice")
-            .agg(extreme(value).alias("_carried"))
-            .withColumn("_carried", extreme(F.col("_carried")).over(earlier_slices))
-            .where("_carried is not null")
-        )
-        within_slice = Window.partitionBy("_group", "_slice").orderBy("_row").rowsBetween(*frame)
+        carried = extreme(extreme(value)).over(earlier_slices).alias("_carried")
+        within_slice = Window.partitionBy(*_RUN).orderBy("_row").rowsBetween(*frame)
         of_both = {F.min: F.least, F.max: F.greatest}[extreme]
-        return (
-            sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
-            .withColumn(name, of_both(extreme(value).over(within_slice), "_carried"))
-            .drop("_group", "_slice", "_row", "_carried")
+        filled = sliced.join(F.broadcast(sliced.groupBy(*_RUN).agg(carried)), _RUN).withColumn(
+            name, of_both(extreme(value).over(within_slice), "_carried")
         )
+        return ordinary.withColumn(name, so_far).unionByName(filled.drop(*_TAGS, "_carried"))
 
     def as_of(
         self,
@@ -164,37 +160,33 @@ class Groups:
         of back. With ``strict``, history level with the probe does not count. The two are merged
         in one sort, so no probe is ever paired with all the history of its key.
         """
-        axis = along.lstrip("-")
-        merged = probes.withColumns(
-            {"_probe": F.lit(True), "_spread": F.xxhash64(*probes.columns)}
-        ).unionByName(
-            history.select(
-                *self.key,
-                axis,
-                value,
-                F.lit(False).alias("_probe"),
-                F.xxhash64(value).alias("_spread"),
-            ),
-            allowMissingColumns=True,
+        asked = probes.withColumns({"_probe": F.lit(True), "_spread": F.xxhash64(*probes.columns)})
+        known = history.selectExpr(
+            *self.key, along.lstrip("-"), value, "false as _probe", f"xxhash64({value}) as _spread"
         )
+        merged = asked.unionByName(known, allowMissingColumns=True)
+        # The hash lets a slice end in the middle of rows that are level with each other.
         order = [along, "-_probe" if strict else "_probe", "_spread"]
         filled = self.running(merged, order, value, extreme, F.col(value))
         return filled.where("_probe").select(*probes.columns, value)
 
-    def _sorted_slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Sort across the cluster and tag each row with its slice and its place in that slice.
+    def _window(self, order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*sort_columns(order))
 
-        Slice borders come from a sample, so the checkpoint fixes them for all later readers.
-        """
-        columns = sort_columns([*self.key, *order])
-        tags = {
-            "_group": F.struct(*self.key) if self.key else F.lit(0),
-            "_slice": F.spark_partition_id(),
-            "_row": F.monotonically_increasing_id(),
-        }
-        in_order = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-        return checkpoint(in_order.withColumns(tags))
+    def _is_hot(self) -> Column:
+        hashed = [F.col(name).try_cast(kind) for name, kind in zip(self.key, self.hashed_types)]
+        return F.xxhash64(F.lit(0), *hashed).isin(*self.hot)
 
+    def _slice_hot_groups(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The ordinary rows, and the hot ones sorted across the cluster and tagged with their place.
 
-def _key_hash(key: Sequence[Column | str]) -> Column:
-    return F.xxhash64(F.lit(0), *key)
+        Slice borders come from a sample, so the checkpoint fixes them for all later readers. A run
+        is one group's rows in one slice. There are fewer runs than hot keys and slices together,
+        which bounds any table that has a row per run.
+        """
+        columns = sort_columns([*self.key, *order])
+        in_order = rows.where(self._is_hot()).repartitionByRange(*columns)
+        group = F.struct(*self.key) if self.key else F.lit(0)
+        tags = dict(zip(_TAGS, (group, F.spark_partition_id(), F.monotonically_increasing_id())))
+        sliced = checkpoint(in_order.sortWithinPartitions(*columns).withColumns(tags))
+        return rows.where(~self._is_hot()), sliced

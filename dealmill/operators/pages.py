@@ -3,7 +3,7 @@
 ``responses`` are feed responses: ``response_id``, ``url``, ``fetched_at``, ``status`` and ``body``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +28,23 @@ _FEED_DEAL = {
 _PAGE_SUFFIX = r";page=\d+\z"
 
 
-def _parse(responses: DataFrame, *members: str) -> DataFrame:
-    """Add ``page``, which is null for a failed or malformed response, and ``reported_total``."""
-    body = F.when(F.col("status") < 400, F.col("body"))
-    parsed = with_json_object(responses, "page", body, variant_members(["query", *members]))
-    total = json_integer(F.try_variant_get("page.query", "$.total", "variant"))
-    return parsed.withColumn("reported_total", total).drop("body")
+def _parse(responses: DataFrame, deal_fields: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``page``, which is null for a failed or malformed response, and ``reported_total``.
 
-
-def _deals(fields: dict[str, str]) -> Column:
-    """The deal of each of the page's entries, or null for an entry that has none."""
-    return F.try_variant_get("page.deals", "$", f"array<struct<deal struct<{ddl(fields)}>>>").deal
+    Most pages fit the feed's types and are read straight into them. The others are read a second
+    time, more slowly, in a way that loses only the values that do not fit.
+    """
+    members = {"query": "struct<total variant>"}
+    if deal_fields:
+        members["deals"] = f"array<struct<deal struct<{ddl(deal_fields)}>>>"
+    layout, body = f"struct<{ddl(members)}>", F.when(F.col("status") < 400, F.col("body"))
+    parsed = with_json_object(responses, "page", body, layout)
+    parsed = with_json_object(parsed, "_loose", F.when(F.isnull("page"), body), variant_members(members))
+    return (
+        parsed.withColumn("page", F.coalesce("page", F.col("_loose").try_cast(layout)))
+        .withColumn("reported_total", json_integer(F.col("page.query.total")))
+        .drop("body", "_loose")
+    )
 
 
 def reported_totals(responses: DataFrame) -> DataFrame:
@@ -48,14 +54,15 @@ def reported_totals(responses: DataFrame) -> DataFrame:
 
 def _inspect(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict``, ``reported_total`` and the ``deal_ids`` it delivers."""
-    deal_ids = F.coalesce(F.array_compact(_deals({"id": "bigint"}))["id"], F.array())
+    deal_ids = F.coalesce(F.array_compact("page.deals.deal")["id"], F.array())
     verdict = (
         F.when(F.col("status").isNull() | (F.col("status") >= 400), "failed")
         .when(F.col("page").isNull(), "bad_json")
         .when(F.size("deal_ids") == 0, "empty")
         .otherwise("usable")
     )
-    return _parse(responses, "deals").withColumn("deal_ids", deal_ids).withColumn("verdict", verdict)
+    parsed = _parse(responses, {"id": "bigint"})
+    return parsed.withColumn("deal_ids", deal_ids).withColumn("verdict", verdict)
 
 
 def judge_pages(responses: DataFrame) -> DataFrame:
@@ -83,8 +90,8 @@ def deal_entries(responses: DataFrame) -> DataFrame:
 
     ``response_id``, ``page_url``, ``fetched_at`` and ``entry_no`` say where it was found.
     """
-    entries = _parse(responses, "deals").select(
-        "response_id", "url", "fetched_at", F.posexplode(_deals(_FEED_DEAL)).alias("index", "deal")
+    entries = _parse(responses, _FEED_DEAL).select(
+        "response_id", "url", "fetched_at", F.posexplode("page.deals.deal").alias("index", "deal")
     )
     inlined = {
         f"merchant_{field}": _blanked(field, F.col(f"merchant.{field}"))

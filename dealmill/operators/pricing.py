@@ -196,9 +196,9 @@ def price_drops(
     )
     base = ("deal_id", "updated_at", "price")
     drops = _first_cheaper_successors(based.select(*base).distinct(), sightings, deals)
-    by_base = Groups.measure(based, *base) if deals.hot else Groups(base)
     return (
-        by_base.join(based, drops, ["user_id"])
+        deals.refined(*base[1:])
+        .join(based, drops, ["user_id"])
         .where(_seconds_between("favorited_at", "drop.ingested_at") <= within_seconds)
         .selectExpr(
             *watches.columns,

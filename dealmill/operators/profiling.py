@@ -24,10 +24,10 @@ def profile_dataset(rows: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int =
 
     The sample is the rows with the lowest hashes, so it does not depend on how data is split.
     """
-    row_count = rows.agg(F.count("*")).scalar()
-    partitions = max(rows.rdd.getNumPartitions(), 1)
+    pieces = rows.selectExpr("spark_partition_id() + 1 as piece")
+    row_count, partition_count = pieces.selectExpr("count(*)", "coalesce(max(piece), 1)").first()
     sample = rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns), *rows.columns).limit(sample_rows)
-    return sample.withColumns({"row_count": row_count, "partition_count": F.lit(partitions)})
+    return sample.selectExpr("*", f"{row_count}L as row_count", f"{partition_count} as partition_count")
 
 
 def infer_json_fields(rows: DataFrame, text: str) -> DataFrame:

@@ -25,26 +25,39 @@ class QueryTable:
     order: tuple[str, ...]
     columns: tuple[str, ...] = tuple(NARROW_DEAL)
     condition: str = "true"
+    plain_text: bool = False
 
     @property
     def key(self) -> tuple[str, ...]:
         """The columns that identify a row."""
         return (*self.group, *(term.lstrip("-") for term in self.order))
 
-    def winners(self, rows: DataFrame, prefer: Sequence[str]) -> DataFrame:
-        """Of the rows that meet the table's condition, the first in ``prefer`` for each key."""
-        return keep_first(rows.where(self.condition), self.key, prefer)
+    def fill(
+        self, rows: DataFrame, prefer: Sequence[str], extra_columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """The table's rows: for each key, the first in ``prefer`` that meets the condition."""
+        winners = keep_first(rows.where(self.condition), self.key, prefer)
+        winners = strip_markup(winners) if self.plain_text else winners
+        return winners.select(*extra_columns, *self.columns)
 
 
-# Tables of clean deals.
+# Tables of clean deals, filled from typed deals.
 NEWEST_DEAL = ("-updated_at", "-id", "-ingested_at", "-message_id")
 _MERCHANT_COLUMNS = tuple(name for name in CLEAN_DEAL if name.startswith("merchant_"))
 
 DEALS_BY_PRICE = QueryTable(
-    "deals_by_price", ("price",), ("-discount_percentage", "category"), tuple(CLEAN_DEAL)
+    "deals_by_price",
+    ("price",),
+    ("-discount_percentage", "category"),
+    tuple(CLEAN_DEAL),
+    plain_text=True,
 )
 DEALS_BY_DISCOUNT = QueryTable(
-    "deals_by_discount", ("discount_percentage",), ("price",), tuple(CLEAN_DEAL)
+    "deals_by_discount",
+    ("discount_percentage",),
+    ("price",),
+    tuple(CLEAN_DEAL),
+    plain_text=True,
 )
 PROVIDER_BY_CATEGORY = QueryTable(
     "provider_by_category",
@@ -104,8 +117,7 @@ OFFER_UPDATE_HISTORY = QueryTable(
 def ranked_deals(messages: DataFrame, table: QueryTable) -> DataFrame:
     """A deal table from the deal topic's messages, with each row's ``position`` in its group."""
     deals = typed_deals(messages)
-    winners = strip_markup(table.winners(deals, NEWEST_DEAL)).select(*table.columns)
-    return Groups.measure(deals, *table.group).number(winners, table.order)
+    return Groups.measure(deals, *table.group).number(table.fill(deals, NEWEST_DEAL), table.order)
 
 
 def ranked_offers(
@@ -113,7 +125,7 @@ def ranked_offers(
 ) -> DataFrame:
     """An offer table, with each row's ``position`` in its group and in any ``other_orders``."""
     groups = Groups.measure(narrow_deals, *table.group)
-    offers = table.winners(complete_offers(narrow_deals), HIGHEST_ID).select(*table.columns)
+    offers = table.fill(complete_offers(narrow_deals), HIGHEST_ID)
     for name, order in {"position": table.order, **other_orders}.items():
         offers = groups.number(offers, order, name)
     return offers

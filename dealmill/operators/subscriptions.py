@@ -7,6 +7,7 @@ list is one mention of a category. Categories are taken as written, listed or no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.functions.evaluation import computed_once
 from dealmill.functions.json_values import json_integer, json_text, variant_members, with_json_object
 from dealmill.functions.text import spoken_list
 from dealmill.functions.times import (
@@ -45,7 +46,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_event_time(subscriptions: DataFrame) -> DataFrame:
-    return subscriptions.withColumn("event_time", parse_compact_time(F.col("sent_time")))
+    event_time = parse_compact_time(F.col("sent_time"))
+    return subscriptions.withColumn("event_time", computed_once(event_time))
 
 
 def valid_events(subscriptions: DataFrame) -> DataFrame:

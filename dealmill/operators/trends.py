@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.text import pick_phrase
-from dealmill.functions.times import display_time
+from dealmill.functions.times import compact_time, display_time
 from dealmill.operators.ranking import top_per_group, top_rows
 from dealmill.operators.search import BEST_DISCOUNT_FIRST
 from dealmill.operators.subscriptions import describe_purchases, mentions, purchase_log
@@ -24,8 +24,15 @@ RECOMMENDED_CATEGORIES = 20
 
 
 def latest_event_time(events: DataFrame) -> Column:
-    """The greatest ``event_time``, as a scalar subquery."""
-    return events.agg(F.max("event_time")).scalar()
+    """The greatest ``event_time``, as a literal that later scans can use to skip files."""
+    micros = events.agg(F.unix_micros(F.max("event_time"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def _sent_within(events: DataFrame, as_of: Column, seconds: int) -> DataFrame:
+    """Filters on the stored ``sent_time``, so that older events are neither read nor parsed."""
+    horizon = F.timestamp_seconds(F.unix_seconds(as_of) - seconds)
+    return events.where(F.col("sent_time") > compact_time(horizon))
 
 
 def younger_than(rows: DataFrame, time: str, as_of: Column, seconds: int) -> DataFrame:
@@ -47,9 +54,8 @@ def trend_counts(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Dat
 def live_trends(
     events: DataFrame, as_of: Column, retention_seconds: int = TREND_RETENTION_SECONDS
 ) -> DataFrame:
-    """The trend counts that have not expired. Older events are dropped before they are counted."""
-    horizon = F.timestamp_seconds(F.unix_seconds(as_of) - retention_seconds)
-    counts = trend_counts(events.where(F.col("event_time") > horizon))
+    """The trend counts that have not expired."""
+    counts = trend_counts(_sent_within(events, as_of, retention_seconds))
     return younger_than(counts, "window_start", as_of, retention_seconds)
 
 
@@ -57,7 +63,8 @@ def live_purchases(
     events: DataFrame, as_of: Column, retention_seconds: int = PURCHASE_RETENTION_SECONDS
 ) -> DataFrame:
     """The rows of the purchase log that have not expired."""
-    return purchase_log(younger_than(events, "event_time", as_of, retention_seconds))
+    log = purchase_log(_sent_within(events, as_of, retention_seconds))
+    return younger_than(log, "event_time", as_of, retention_seconds)
 
 
 def live_rows(events: DataFrame, as_of: Column) -> DataFrame:

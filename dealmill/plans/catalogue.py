@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.times import midnight, utc_date
 from dealmill.operators.catalogue import VERSION_KEY, merge_sightings, with_sighting_times
-from dealmill.operators.cleaning import conform_deals, deals_without_id
+from dealmill.operators.cleaning import conform_deals, deals_without_id, strip_markup, typed_deals
 from dealmill.operators.decoding import accepted, decode_records, rejected
 from dealmill.operators.query_tables import DEAL_TABLES, QueryTable
 from dealmill.schemas import CLEAN_DEAL
@@ -45,19 +45,12 @@ def publish_query_tables(
     """Upsert ``deals`` into each table of the folder ``database``, creating what is missing.
 
     Among deals that share a table's key, the first in ``prefer`` is written. The tables are written
-    side by side, so ``deals`` should be cached or cheap to read.
+    side by side, so ``deals`` should be checkpointed or cheap to read.
     """
-    spark = deals.sparkSession
-
-    def stored_rows(table: QueryTable, rows: DataFrame) -> DataFrame:
-        return table.winners(rows, prefer).select(*extra_columns, *table.columns)
-
-    stores = {
-        table.name: KeyedTable(
-            spark, f"{database}/{table.name}", table.key, combine=partial(stored_rows, table)
-        )
-        for table in tables
-    }
+    spark, stores = deals.sparkSession, {}
+    for table in tables:
+        fill = partial(table.fill, prefer=prefer, extra_columns=extra_columns)
+        stores[table.name] = KeyedTable(spark, f"{database}/{table.name}", table.key, combine=fill)
     run_together(spark, *[partial(store.upsert, deals) for store in stores.values()])
     return stores
 
@@ -66,7 +59,7 @@ def load_deal_tables(
     lines: DataFrame, database: str, quarantine: AppendLog
 ) -> Mapping[str, KeyedTable]:
     """The main batch job: decode and clean archive lines, and load the three deal tables."""
-    deals = conform_deals(decode_archive(lines, quarantine))
+    deals = typed_deals(decode_archive(lines, quarantine))
     return publish_query_tables(deals, database, DEAL_TABLES, LATEST_LINE, ["line_id"])
 
 
@@ -93,11 +86,13 @@ class VersionView:
 
     def __init__(self, spark: SparkSession, path: str):
         merge = partial(merge_sightings, key=VERSION_KEY, recency=("ingested_at", "line_id"))
-        self.table = KeyedTable(spark, path, VERSION_KEY, combine=merge, replace=False)
+        self.table = KeyedTable(
+            spark, path, VERSION_KEY, combine=merge, replace=False, finish=strip_markup
+        )
 
     @staticmethod
     def _versions(lines: DataFrame) -> DataFrame:
-        deals = conform_deals(decode_records(lines, "raw_line"))
+        deals = typed_deals(decode_records(lines, "raw_line"))
         return with_sighting_times(deals.select(*CLEAN_DEAL, "line_id", "ingested_at"))
 
     def rebuild(self, history_lines: DataFrame) -> None:

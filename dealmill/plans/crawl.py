@@ -16,7 +16,6 @@ from dealmill.operators.crawl import (
 from dealmill.operators.decoding import encode_messages
 from dealmill.operators.groups import Groups
 from dealmill.operators.pages import deal_entries, entry_merchants, focus_entries
-from dealmill.operators.ranking import keep_first
 from dealmill.operators.taxonomy import FOCUS_PARENTS
 from dealmill.schemas import CLEAN_DEAL, MERCHANT, NARROW_DEAL, WIDE_DEAL, ddl
 from dealmill.session import cached, checkpoint, run_together
@@ -106,6 +105,8 @@ def feed_to_catalogue(
     )
     archived = read_archive_folder(spark, archive.append(checkpoint(lines)))
     records = archived.select(F.inline(F.array(F.from_json("raw_line", ddl(_CRAWLED_DEAL), LOSSLESS))))
-    catalogue = KeyedTable(spark, catalogue_path, ["id"], _LATEST_ENTRY, replace=False)
-    catalogue.upsert(strip_markup(keep_first(typed_deals(records), ["id"], _LATEST_ENTRY)))
+    catalogue = KeyedTable(
+        spark, catalogue_path, ["id"], _LATEST_ENTRY, replace=False, finish=strip_markup
+    )
+    catalogue.upsert(typed_deals(records))
     return catalogue.read().select(*CLEAN_DEAL)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.operators import query_tables as tables
-from dealmill.operators.cleaning import conform_deals
+from dealmill.operators.cleaning import typed_deals
 from dealmill.plans import catalogue as catalogue_jobs
 from dealmill.plans.datasets import store_per_parent
 from dealmill.schemas import CLEAN_DEAL
-from dealmill.session import cached, scratch_folder
+from dealmill.session import scratch_folder
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.tables import read_table
@@ -41,11 +41,10 @@ def archive_to_query_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_query_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price, discount and provider tables from the deal topic, and stack their rows."""
-    database = scratch_folder(spark, "database")
-    with cached(conform_deals(read_table(spark, data_dir, "wide_deals"))) as deals:
-        stores = catalogue_jobs.publish_query_tables(
-            deals, database, tables.DEAL_TABLES, tables.NEWEST_DEAL
-        )
+    deals = typed_deals(read_table(spark, data_dir, "wide_deals"))
+    stores = catalogue_jobs.publish_query_tables(
+        deals, scratch_folder(spark, "database"), tables.DEAL_TABLES, tables.NEWEST_DEAL
+    )
     return _stacked(stores, list(CLEAN_DEAL))
 
 

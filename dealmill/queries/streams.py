@@ -117,12 +117,11 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_learned_deal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what appeals from the earlier days, then alert users to the latest day's new deals."""
-    messages = read_table(spark, data_dir, "wide_deals")
-    day, earlier, arriving = split_at_latest_day(messages)
+    day, earlier, _ = split_at_latest_day(read_table(spark, data_dir, "wide_deals"))
     usable = usable_interactions(read_table(spark, data_dir, "interactions"))
     history = usable.where(F.col("event_time") < midnight(day))
     model = AppealModel.train(history, current_deals(earlier), attach_user_location(spark, data_dir))
     _log.info("Appeal weights %s; held-out AUC %s", model.weights, model.held_out_auc)
     job = alerts.LearnedAlertJob(spark, scratch_folder(spark, "alerts"), model, earlier.select("id"))
-    job.backfill(arriving.drop(*HTML_FIELDS), "ingested_at")
+    job.drain(stream_table(spark, data_dir, "wide_deals").where(F.col("ingested_at") >= midnight(day)))
     return job.alerts.read()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealmill.operators.groups import lookup
 from dealmill.operators.ranking import keep_first
 from dealmill.sources.storage import Storage, new_write_id
 
@@ -21,7 +22,7 @@ MERGE_FACTOR = 8
 # How long a folder outlives its merge, for the sake of queries that are still reading it.
 READER_GRACE_SECONDS = 60 * 60
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class _Part(NamedTuple):
@@ -47,6 +48,7 @@ class KeyedTable:
     ``combine`` reduces rows to one per key; by default it keeps the first in the order ``prefer``.
     It is applied within each write. With ``replace``, a written row then replaces the stored row.
     Without it, stored and written rows are combined too, so the order of writes does not matter.
+    ``finish`` runs on what is left of each write, which spares the losing rows any costly work.
     """
 
     def __init__(
@@ -55,8 +57,9 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         prefer: Sequence[str] = (),
-        combine: Combine | None = None,
+        combine: Transform | None = None,
         replace: bool = True,
+        finish: Transform = lambda rows: rows,
     ):
         self.path = path.rstrip("/")
         self.key = list(key)
@@ -64,6 +67,7 @@ class KeyedTable:
         self._has_key = " and ".join(f"`{name}` is not null" for name in key)
         self._combine = combine or (lambda rows: keep_first(rows, key, prefer or key))
         self._replace = replace
+        self._finish = finish
         self._storage = Storage(spark)
         self._schema: StructType | None = None
         self._retired_at: dict[_Part, float] = {}
@@ -83,7 +87,7 @@ class KeyedTable:
         """
         parts = self._live_parts()
         if not parts or parts[-1].write_id != write_id:
-            accepted = self._combine(rows.where(self._has_key))
+            accepted = self._stored_form(rows)
             if parts:
                 self._check_columns(accepted, parts[-1])
             number = parts[-1].last + 1 if parts else 1
@@ -98,7 +102,7 @@ class KeyedTable:
         """Replace all contents with ``rows``. Readers see the old contents until that is done."""
         parts = self._live_parts()
         whole = _Part(1, parts[-1].last + 1 if parts else 1, new_write_id())
-        self._write(whole, self._combine(rows.where(self._has_key)))
+        self._write(whole, self._stored_form(rows))
         self._schema = None
         self._retire(parts)
 
@@ -118,6 +122,9 @@ class KeyedTable:
         merged = set(self._all_parts()) - set(self._live_parts())
         return [self._path_of(part) for part in sorted(merged)]
 
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return self._finish(self._combine(rows.where(self._has_key)))
+
     def _path_of(self, part: _Part) -> str:
         return f"{self.path}/{part.folder}"
 
@@ -147,7 +154,7 @@ class KeyedTable:
         scans = [self._scan(part).withColumn("_write", F.lit(part.last)) for part in parts]
         rows = reduce(lambda left, right: left.unionByName(right), scans)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = lookup(rows, only.distinct(), only.columns, self.key, "left_semi")
         if len(parts) > 1 and self._replace:
             rows = keep_first(rows, self.key, ["-_write"])
         elif len(parts) > 1:

@@ -16,7 +16,8 @@ class Storage:
     """Makes folders appear whole or not at all, and removes none but those it made itself."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._path_class = self._apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
         self._made: set[str] = set()
 
@@ -36,10 +37,13 @@ class Storage:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under ``folder`` that match a glob pattern, relative to it and sorted."""
-        files, location = self._locate(f"{folder}/{pattern}")
-        depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in files.globStatus(location) or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        files, location = self._locate(folder)
+        prefix = f"{files.makeQualified(location).toString()}/"
+        found = files.globStatus(self._path_class(prefix + pattern))
+        # One string like '{path,path}' crosses from the JVM far faster than each path on its own.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{prefix}")[1:])
 
     def publish(self, folder: str, write: Callable[[str], object]) -> None:
         """Have ``write`` fill a hidden folder, then rename that to ``folder``.

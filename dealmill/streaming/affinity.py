@@ -65,5 +65,5 @@ class AffinityJob(StreamJob):
     def write(self, batch: DataFrame, write_id: str) -> None:
         with cached(batch):
             self.evidence.upsert(batch, write_id)
-            with cached(self.evidence.read(only=batch.select(*_PAIR).distinct())) as evidence:
+            with cached(self.evidence.read(only=batch.select(*_PAIR))) as evidence:
                 self.scores.upsert(_score(evidence), write_id)

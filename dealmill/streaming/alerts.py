@@ -161,12 +161,13 @@ class LearnedAlertJob(StreamJob):
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         first_sightings = keep_first(batch, ["deal_id"], _FIRST_ARRIVAL)
-        new = checkpoint(first_sightings.join(self._seen.read(), "deal_id", "left_anti"))
+        seen = self._seen.read(only=batch.select("deal_id"))
+        new = checkpoint(first_sightings.join(seen, "deal_id", "left_anti"))
         best_first = ("-discount_percentage", "price", "deal_id")
         matches = self.model.match(keep_first(new, ["alert_date", *SHELF], best_first), self.threshold)
         alerts = keep_first(matches, self.alerts.key, ["-appeal", *best_first])
         if self.alerts.exists():
-            sent = self.alerts.read(only=new.select("alert_date").distinct())
+            sent = self.alerts.read(only=new.select("alert_date"))
             alerts = alerts.join(sent, self.alerts.key, "left_anti")
         details = ("deal_id", "category", "title", "price", "discount_percentage", "appeal")
         self.alerts.upsert(

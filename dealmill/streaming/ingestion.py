@@ -91,15 +91,15 @@ class CatalogueJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         recency = ("updated_at", "ingested_at", "message_id")
-        self._merge = partial(merge_sightings, key=["id"], recency=recency)
+        merge = partial(merge_sightings, key=["id"], recency=recency)
         path = f"{self.folder}/catalogue"
-        self.table = KeyedTable(spark, path, ["id"], combine=self._merge, replace=False)
+        self.table = KeyedTable(spark, path, ["id"], combine=merge, replace=False, finish=strip_markup)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_sighting_times(typed_deals(stream))
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        self.table.upsert(strip_markup(self._merge(batch)), write_id)
+        self.table.upsert(batch, write_id)
 
     def catalogue(self) -> DataFrame:
         """The current deals, with when each was first and last seen."""

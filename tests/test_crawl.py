@@ -58,6 +58,7 @@ def test_only_one_complete_json_object_is_a_page(spark):
     whole = '{"query": {"total": 7}, "deals": [null, {"deal": {}}, {"deal": []}, 5]}'
     cases = {
         f" {whole}\n": ("usable", 1, 7),
+        whole.replace(', {"deal": []}, 5', ""): ("usable", 1, 7),
         whole[:-1]: ("bad_json", 0, None),
         whole + whole: ("bad_json", 0, None),
         f"{whole},{whole}": ("bad_json", 0, None),

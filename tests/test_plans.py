@@ -54,8 +54,10 @@ def test_columns_that_are_not_needed_are_not_read(plan_of):
     assert "description" not in plan and "IsNotNull(id)" in plan
 
 
-def test_each_page_is_parsed_once(plan_of):
-    assert plan_of("flatten_deals").count("from_json(") == 1
+def test_pages_have_one_parser_and_one_fallback(plan_of):
+    typed, fallback = re.findall(r"from_json\(.*", plan_of("flatten_deals"))
+    assert "isnull(" not in typed and "isnull(" in fallback
+    assert (typed + fallback).count("from_json(") == 2
 
 
 def test_printed_records_are_decoded_in_one_pass(plan_of):
