@@ -1,4 +1,4 @@
-"""The command line. Each function in ``commands`` is a command, and its keywords are the options."""
+"""The command line. Each function in ``commands`` is a command; its keywords are the options."""
 
 import argparse
 import inspect

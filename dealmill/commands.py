@@ -1,8 +1,9 @@
 """Run the platform's batch and streaming jobs.
 
 A topic is kafka://host:port/name or a folder. A feed is the http(s) address of the live feed, or a
-Parquet table of recorded responses. Other inputs are Parquet tables unless a command says otherwise.
+Parquet table of recorded responses. Other inputs are Parquet unless a command says otherwise.
 A stream stops when its input is used up, or runs on if given an --interval such as "3 seconds".
+Its checkpoint, and any tables without an option of their own, lie in the --output folder.
 """
 
 import ast
@@ -12,16 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.learning.appeal import AppealModel
 from dealmill.operators import search
+from dealmill.operators import trends as trend_charts
 from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.catalogue import current_deals, run_sql
 from dealmill.operators.crawl import latest_visits
 from dealmill.operators.decoding import decode_messages
+from dealmill.operators.groups import sort_columns
 from dealmill.operators.messages import of_topic
+from dealmill.operators.query_tables import DEAL_TABLES
 from dealmill.operators.subscriptions import interests, parse_messages, valid_events
 from dealmill.operators.taxonomy import FOCUS_PARENTS
+from dealmill.operators.trends import (
+    PURCHASE_RETENTION_SECONDS,
+    RECOMMENDATION_SECONDS,
+    TREND_RETENTION_SECONDS,
+)
 from dealmill.plans import catalogue as catalogue_jobs
 from dealmill.plans import crawl as crawl_jobs
-from dealmill.plans.datasets import load_category_datasets
+from dealmill.plans.datasets import SHARED_TABLES, load_category_datasets
 from dealmill.plans.users import load_user_profiles, users_table
 from dealmill.queries import all_queries
 from dealmill.schemas import TABLES
@@ -126,6 +135,34 @@ def find_deals(
     return search.search_by_discount(deals, tree, label, limit=limit).orderBy("position")
 
 
+def show_live(spark: SparkSession, activity_output: str, categories: str, chart: str) -> DataFrame:
+    """Feed a live chart from the output of stream-activity: trends, timeline or most-purchased."""
+    stored = activity.UserActivityJob(spark, activity_output)
+    tree = read_parquet(spark, categories, "categories")
+    counts, purchases = stored.trends.read(), stored.purchases.read()
+    as_of = trend_charts.latest_event_time(purchases)
+    if chart == "trends":
+        live = trend_charts.younger_than(counts, "window_start", as_of, TREND_RETENTION_SECONDS)
+        return trend_charts.trending_feed(live, tree).orderBy("position")
+    if chart == "timeline":
+        live = trend_charts.younger_than(purchases, "event_time", as_of, PURCHASE_RETENTION_SECONDS)
+        return trend_charts.purchase_timeline(live, tree).orderBy("position")
+    if chart == "most-purchased":
+        live = trend_charts.younger_than(counts, "window_start", as_of, RECOMMENDATION_SECONDS)
+        return trend_charts.recommend_categories(live, tree).orderBy("position")
+    raise SystemExit("The chart must be trends, timeline or most-purchased")
+
+
+def show_table(spark: SparkSession, database: str, name: str, where: str = "true") -> DataFrame:
+    """List a stored query table in its own order, or its rows that meet a SQL condition."""
+    tables = {table.name: table for table in (*DEAL_TABLES, *SHARED_TABLES)}
+    if name not in tables:
+        raise SystemExit(f"No query table is called {name}. Choose from: {', '.join(tables)}")
+    table = tables[name]
+    rows = catalogue_jobs.open_query_table(spark, database, table).where(where)
+    return rows.orderBy(*sort_columns([*table.group, *table.order]))
+
+
 def plan_crawl(
     spark: SparkSession,
     feed: str,
@@ -226,7 +263,9 @@ def load_datasets(
     return load_category_datasets(spark, _named(datasets), merchants, database)
 
 
-def load_users(spark: SparkSession, profiles: str, locations: str, users: str, rejects: str) -> None:
+def load_users(
+    spark: SparkSession, profiles: str, locations: str, users: str, rejects: str
+) -> None:
     """Load sign-ups into the users table, located by a CSV file of zip codes."""
     sign_ups = read_parquet(spark, profiles, "user_profiles")
     load_user_profiles(sign_ups, locations, users, AppendLog(spark, rejects))
@@ -343,7 +382,11 @@ def alert_discounts(
 
 
 def alert_price_drops(
-    spark: SparkSession, deal_topic: str, interactions: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    deal_topic: str,
+    interactions: str,
+    output: str,
+    interval: str | None = None,
 ) -> None:
     """Alert users when a favorite deal gets cheaper within a day."""
     events = stream_parquet(spark, interactions, "interactions")

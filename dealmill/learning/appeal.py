@@ -67,7 +67,9 @@ def _examples(history: DataFrame, users: DataFrame) -> DataFrame:
     Profiles come from the earlier half alone, so that no example gives away its own label. Popular
     deals are as common under one label as under the other, so only the personal match is learned.
     """
-    middle = history.selectExpr("min(event_time) + (max(event_time) - min(event_time)) / 2").scalar()
+    middle = (
+        history.selectExpr("min(event_time) + (max(event_time) - min(event_time)) / 2").scalar()
+    )
     tastes, habits = _profiles(history.where(F.col("event_time") < middle), users)
     chosen = history.where(F.col("event_time") >= middle).where("price_band is not null")
     # Choices are shuffled into lots of about four. Each then draws the first choice of another lot.
@@ -81,7 +83,9 @@ def _examples(history: DataFrame, users: DataFrame) -> DataFrame:
         .distinct()
     )
     by_user = Groups.measure(pairs, "user_id")
-    known = by_user.refined("category").join(by_user.join(pairs, habits, SHELF), tastes, SHELF, "left")
+    known = by_user.refined("category").join(
+        by_user.join(pairs, habits, SHELF), tastes, SHELF, "left"
+    )
     features = [f"{formula} as {name}" for name, formula in _FEATURES.items()]
     return known.selectExpr("user_id", "label", *features)
 
@@ -106,7 +110,9 @@ class AppealModel:
         by_deal = Groups.measure(usable, "deal_id")
         history = checkpoint(by_deal.join(events, shelves, ["event_id"], "left"))
         tastes, habits = _profiles(history, users)
-        areas = F.array_append(F.coalesce("home_areas", F.array()), F.lit(EVERYWHERE).cast("bigint"))
+        areas = F.array_append(
+            F.coalesce("home_areas", F.array()), F.lit(EVERYWHERE).cast("bigint")
+        )
         audience, examples = run_together(
             usable.sparkSession,
             lambda: checkpoint(tastes.join(habits, "user_id")),
@@ -114,13 +120,17 @@ class AppealModel:
         )
         audience = audience.withColumn("area", F.explode(areas))
 
-        examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
+        examples = (
+            VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
+        )
         held_out = F.pmod(F.xxhash64("user_id"), F.lit(_VALIDATION_FOLDS)) == 0
         if examples.where(~held_out).select("label").distinct().count() < 2:
             return cls(0.0, dict.fromkeys(_FEATURES, 0.0), audience)
         fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.where(~held_out))
         auc = BinaryClassificationEvaluator().evaluate(fitted.transform(examples.where(held_out)))
-        return cls(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.tolist())), audience, auc)
+        return cls(
+            fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.tolist())), audience, auc
+        )
 
     def appeal(self) -> Column:
         """From 0 to 1, how much more a deal looks like this user's choice than like another's."""

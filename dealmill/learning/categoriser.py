@@ -46,7 +46,9 @@ def train_categoriser(examples: DataFrame, word_features: int = WORD_FEATURES) -
     return Pipeline(stages=stages).fit(labels.transform(examples))
 
 
-def predict_categories(catalogue: DataFrame, categories: DataFrame) -> tuple[DataFrame, float | None]:
+def predict_categories(
+    catalogue: DataFrame, categories: DataFrame
+) -> tuple[DataFrame, float | None]:
     """Every deal with its role and ``predicted`` category, and the accuracy on the test deals."""
     deals = checkpoint(assign_roles(catalogue, categories))
     examples = deals.where("role = 'train'")

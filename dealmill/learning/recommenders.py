@@ -15,13 +15,14 @@ from dealmill.operators.affinity import action_tenths, level_tenths
 from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.ranking import top_per_group
 from dealmill.operators.similarity import nearest_items
+from dealmill.operators.stacking import stack
 from dealmill.operators.suggestions import list_heads
 from dealmill.operators.trends import latest_event_time
 from dealmill.session import checkpoint, run_together
 
 NEIGHBOURS = 50
 # An item's pulls count half when it has been rated by this many users.
-SHRINKAGE_USERS = 20
+SHRINKAGE_USERS = 100
 # Having met a category at all says as much about a taste as the top score does.
 _ENCOUNTER_TENTHS = 10
 
@@ -55,7 +56,9 @@ class NeighbourModel:
     @classmethod
     def train(cls, ratings: DataFrame, neighbours: int = NEIGHBOURS) -> "NeighbourModel":
         """Learn from one row per ``user`` and ``item`` with a positive whole ``weight``."""
-        users, mean_mass = ratings.selectExpr("count(distinct user)", "avg(weight * weight)").first()
+        users, mean_mass = (
+            ratings.selectExpr("count(distinct user)", "avg(weight * weight)").first()
+        )
         popularity = F.sum("weight") / max(users, 1)
         items = checkpoint(
             ratings.groupBy("item").agg(popularity.alias("popularity"), F.count("*").alias("users"))
@@ -84,7 +87,10 @@ def _best_unseen(
     readers = ratings.groupBy("user").agg((F.count("*") + limit).alias("depth"))
     one_list = {"list": F.lit(0)}
     popular = list_heads(
-        readers.withColumns(one_list), items.withColumns(one_list), ["list"], ["-popularity", "item"]
+        readers.withColumns(one_list),
+        items.withColumns(one_list),
+        ["list"],
+        ["-popularity", "item"],
     )
     entries = popular.selectExpr("user", "item", "0d as vote", "popularity")
     if votes is not None:
@@ -114,12 +120,11 @@ def evaluate(
 ) -> Evaluation:
     """Judge recommendations on the training users whose held-out ratings hold a new item."""
     roles = {"model": recommended, "baseline": baseline, "old": training, "later": held_out}
-    tagged = [rows.select("user", "item", F.lit(role).alias("role")) for role, rows in roles.items()]
+    tagged = [
+        rows.select("user", "item", F.lit(role).alias("role")) for role, rows in roles.items()
+    ]
     pairs = (
-        tagged[0]
-        .union(tagged[1])
-        .union(tagged[2])
-        .union(tagged[3])
+        stack(tagged)
         .groupBy("user", "item")
         .agg(*[F.bool_or(F.col("role") == role).alias(role) for role in roles])
     )

@@ -17,7 +17,9 @@ MAX_DIMENSIONS = 256
 def taste_profiles(events: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
     """Per name, its ``mentions`` and, as ``features``, their counts by category at length 1."""
     mentioned = mentions(events).select("full_name", "category")
-    by_count = top_rows(mentioned.groupBy("category").count(), ["-count", "category"], max_dimensions)
+    by_count = top_rows(
+        mentioned.groupBy("category").count(), ["-count", "category"], max_dimensions
+    )
     slots = checkpoint(by_count.selectExpr("category", "position - 1 as slot"))
     dimensions = max(slots.count(), 1)
     slot = F.coalesce("slot", F.pmod(F.hash("category"), F.lit(dimensions)))

@@ -19,8 +19,12 @@ HOT_DEAL_SHARE = 0.01
 def usable_interactions(interactions: DataFrame) -> DataFrame:
     """Views, favorites and purchases with a user, a category and a time. Redeliveries stay."""
     known = interactions.where(F.col("action_type").isin(*SCORE_TENTHS))
-    complete = known.where("user_id is not null and category is not null and event_time is not null")
-    return complete.select("event_id", "event_time", "user_id", "deal_id", "category", "action_type")
+    complete = known.where(
+        "user_id is not null and category is not null and event_time is not null"
+    )
+    return complete.select(
+        "event_id", "event_time", "user_id", "deal_id", "category", "action_type"
+    )
 
 
 def time_of(action: str) -> Column:
@@ -82,7 +86,9 @@ def hot_deals(usable: DataFrame, share: float = HOT_DEAL_SHARE) -> DataFrame:
 
     Counting costs less than removing the redeliveries, so the ``estimate`` is the true count.
     """
-    events = usable.where("deal_id is not null").select("event_id", "category", "deal_id").distinct()
+    events = (
+        usable.where("deal_id is not null").select("event_id", "category", "deal_id").distinct()
+    )
     counts = checkpoint(events.groupBy("category", "deal_id").agg(F.count("*").alias("estimate")))
     totals = counts.groupBy("category").agg(F.sum("estimate").alias("category_total"))
     with_totals = lookup(counts, totals, ["category"], ["deal_id"], "inner")

@@ -1,18 +1,18 @@
 """Sets of categories that are often bought together.
 
 Bundles grow one category at a time, and only frequent bundles grow (Agrawal and Srikant, "Fast
-algorithms for mining association rules", 1994). Baskets stay where they are: each pass shuffles only
-the counts that its tasks have already summed.
+algorithms for mining association rules", 1994). Baskets stay where they are: each pass shuffles
+only the counts that its tasks have already summed.
 """
 
 import math
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.groups import fits_broadcast
+from dealmill.operators.stacking import stack
 from dealmill.operators.subscriptions import mentioned_categories
 from dealmill.session import checkpoint
 
@@ -66,8 +66,10 @@ def frequent_bundles(
         stems = candidates.join(frequent, "bundle", "left_semi")
 
     support = F.col("baskets") / max(total, 1)
-    by_chance = F.aggregate("bundle", F.lit(1.0), lambda p, place: p * F.element_at(supports, place))
-    return reduce(lambda a, b: a.unionByName(b), levels).select(
+    by_chance = F.aggregate(
+        "bundle", F.lit(1.0), lambda p, place: p * F.element_at(supports, place)
+    )
+    return stack(levels).select(
         F.transform("bundle", lambda place: F.element_at(names, place)).alias("bundle"),
         F.size("bundle").alias("size"),
         "baskets",

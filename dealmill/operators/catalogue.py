@@ -4,7 +4,6 @@
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from dealmill.operators.cleaning import strip_markup, typed_deals
 from dealmill.operators.decoding import decode_records
 from dealmill.operators.groups import Groups
 from dealmill.operators.ranking import keep_first
+from dealmill.operators.stacking import stack
 from dealmill.schemas import CLEAN_DEAL
 
 VERSION_KEY = ("id", "updated_at")
@@ -57,7 +57,9 @@ def merge_sightings(deals: DataFrame, key: Sequence[str], recency: Sequence[str]
     return merged.select(*key, "winner.*", "first_seen", "last_seen")
 
 
-def unify_sources(messages: DataFrame, archive_lines: DataFrame, index_hits: DataFrame) -> DataFrame:
+def unify_sources(
+    messages: DataFrame, archive_lines: DataFrame, index_hits: DataFrame
+) -> DataFrame:
     """The latest version of each deal in topic, archive or index, and where the deal is found.
 
     At equal update times the topic is trusted most and the index least.
@@ -73,9 +75,8 @@ def unify_sources(messages: DataFrame, archive_lines: DataFrame, index_hits: Dat
         typed_deals(deals).withColumns({"source": F.lit(source), "trust": F.lit(trust)})
         for trust, (source, deals) in enumerate(by_rising_trust.items())
     ]
-    records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     recency = F.struct("updated_at", "trust", "ingested_at", "message_id", "index_name", "hit_id")
-    winners = records.groupBy("id").agg(
+    winners = stack(tagged).groupBy("id").agg(
         F.max_by(F.struct(*CLEAN_DEAL, "source"), recency).alias("winner"),
         F.sort_array(F.collect_set("source")).alias("found_in"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.functions.evaluation import computed_once
 from dealmill.functions.numbers import finite, parse_decimal
 from dealmill.functions.text import strip_html
 from dealmill.functions.times import parse_feed_time
@@ -26,14 +27,13 @@ def strip_markup(deals: DataFrame) -> DataFrame:
     return deals.withColumns({name: strip_html(name) for name in HTML_FIELDS})
 
 
-def _parse_times(deals: DataFrame) -> DataFrame:
-    return deals.withColumns({name: parse_feed_time(F.col(name)) for name in DEAL_TIMES})
-
-
 def fill_defaults(deals: DataFrame) -> DataFrame:
     """Type the times and coordinates of wide or decoded deals, and fill what is missing."""
     as_text = [name for name, kind in deals.dtypes if name in DEAL_COORDINATES and kind == "string"]
-    typed = _parse_times(deals).withColumns({name: parse_decimal(F.col(name)) for name in as_text})
+    typed = deals.withColumns(
+        {name: parse_feed_time(F.col(name)) for name in DEAL_TIMES}
+        | {name: parse_decimal(F.col(name)) for name in as_text}
+    )
     # Adding zero turns -0.0 into 0.0.
     numbers = {
         name: F.coalesce(finite(F.col(name)) + 0.0, F.lit(0.0))
@@ -86,7 +86,10 @@ def drop_incomplete_rows(rows: DataFrame) -> DataFrame:
 
 def complete_offers(narrow_deals: DataFrame) -> DataFrame:
     """Narrow deals with every value present and all three times readable, as timestamps."""
-    return drop_incomplete_rows(_parse_times(narrow_deals))
+    times = F.struct(*[parse_feed_time(F.col(name)).alias(name) for name in DEAL_TIMES])
+    parsed = narrow_deals.withColumn("_times", computed_once(times))
+    typed = parsed.withColumns({name: F.col(f"_times.{name}") for name in DEAL_TIMES})
+    return drop_incomplete_rows(typed.drop("_times"))
 
 
 def distinct_offers(narrow_deals: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components of a graph, by repeated contraction.
 
 In each step every node merges into the highest-priority node within its reach, which shrinks the
-graph by a constant factor. Priorities are hashes that change from step to step, so even a long chain
-of consecutive ids takes only a logarithmic number of steps. See Bögeholz, Brand and Todor,
+graph by a constant factor. Priorities are hashes that change from step to step, so even a long
+chain of consecutive ids takes only a logarithmic number of steps. See Bögeholz, Brand and Todor,
 "In-database connected component analysis" (2020).
 """
 

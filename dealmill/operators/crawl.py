@@ -33,7 +33,9 @@ def crawl_targets(
     return targets if slugs is None else targets.where(F.col("slug").isin(*slugs))
 
 
-def probe_urls(targets: DataFrame, base_url: str, last_visits: DataFrame | None = None) -> DataFrame:
+def probe_urls(
+    targets: DataFrame, base_url: str, last_visits: DataFrame | None = None
+) -> DataFrame:
     """The ``url`` that asks for each target's total.
 
     Categories found in ``last_visits`` ask only for deals updated since their own last visit.

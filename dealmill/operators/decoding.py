@@ -49,7 +49,8 @@ def _with_typed_fields(records: DataFrame) -> DataFrame:
 def _with_flat_record(rows: DataFrame, text: str) -> DataFrame:
     """Add ``_flat``, the JSON of a flat printed record, and the ``_flat_encoding`` it was in."""
     line = F.trim(text)
-    as_member = F.when(line.startswith('"OrderedDict('), F.concat(F.lit('{"text":'), line, F.lit("}")))
+    quoted = F.when(line.startswith('"OrderedDict('), line)
+    as_member = F.concat(F.lit('{"text":'), quoted, F.lit("}"))
     rows = with_json_object(rows, "_quoted", as_member, "map<string, string>")
     unquoted = F.when(F.size("_quoted") == 1, F.col("_quoted")["text"])
     encoding = F.when(line.startswith('"'), "quoted").when(line.startswith("{"), "dict")
@@ -69,7 +70,8 @@ def decode_records(rows: DataFrame, text: str) -> DataFrame:
     line, members = F.col(text), variant_members(DECODED_DEAL)
     tried = with_json_object(rows, "_json", F.when(line.rlike(_STARTS_LIKE_JSON), line), members)
     tried = _with_flat_record(tried.withColumn("_rest", F.when(F.isnull("_json"), line)), "_rest")
-    tried = tried.withColumn("_odd", printed_record_as_json(F.expr("if(_flat is null, _rest, null)")))
+    unusual = F.when(F.isnull("_flat"), F.col("_rest"))
+    tried = tried.withColumn("_odd", printed_record_as_json(unusual))
     rewritten = F.coalesce("_flat", "_odd.json")
     records = with_json_object(tried, "_rewritten", rewritten, members, single_quotes=True).select(
         *rows.columns,

@@ -177,8 +177,10 @@ class Groups:
         hashed = [F.col(name).try_cast(kind) for name, kind in zip(self.key, self.hashed_types)]
         return F.xxhash64(F.lit(0), *hashed).isin(*self.hot)
 
-    def _slice_hot_groups(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The ordinary rows, and the hot ones sorted across the cluster and tagged with their place.
+    def _slice_hot_groups(
+        self, rows: DataFrame, order: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ordinary rows, and the hot ones sorted across the cluster and tagged by place.
 
         Slice borders come from a sample, so the checkpoint fixes them for all later readers. A run
         is one group's rows in one slice. There are fewer runs than hot keys and slices together,

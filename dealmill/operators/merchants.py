@@ -64,7 +64,9 @@ def _contacts(records: DataFrame) -> DataFrame:
     spelled = records.select("id", digits.alias("phone"), F.lower(F.trim("url")).alias("site"))
     phone = F.when(F.length("phone") >= MIN_PHONE_DIGITS, F.concat(F.lit("phone "), "phone"))
     site = F.when(F.col("site") != "", F.concat(F.lit("site "), "site"))
-    return spelled.select("id", F.explode(F.array(phone, site)).alias("contact")).dropna().distinct()
+    return (
+        spelled.select("id", F.explode(F.array(phone, site)).alias("contact")).dropna().distinct()
+    )
 
 
 def identity_groups(records: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def _parse(responses: DataFrame, deal_fields: Mapping[str, str] | None = None) -
         members["deals"] = f"array<struct<deal struct<{ddl(deal_fields)}>>>"
     layout, body = f"struct<{ddl(members)}>", F.when(F.col("status") < 400, F.col("body"))
     parsed = with_json_object(responses, "page", body, layout)
-    parsed = with_json_object(parsed, "_loose", F.when(F.isnull("page"), body), variant_members(members))
+    misfit = F.when(F.isnull("page"), body)
+    parsed = with_json_object(parsed, "_loose", misfit, variant_members(members))
     return (
         parsed.withColumn("page", F.coalesce("page", F.col("_loose").try_cast(layout)))
         .withColumn("reported_total", json_integer(F.col("page.query.total")))
@@ -118,8 +119,8 @@ def flatten_deals(responses: DataFrame) -> DataFrame:
 
 def entry_merchants(entries: DataFrame) -> DataFrame:
     """The merchant of each of the :func:`deal_entries` that has one, with unknowns blanked."""
-    merchants = entries.where("merchant is not null").select("response_id", "entry_no", "merchant.*")
-    return blank_merchant_fields(merchants)
+    with_merchant = entries.where("merchant is not null")
+    return blank_merchant_fields(with_merchant.select("response_id", "entry_no", "merchant.*"))
 
 
 def focus_entries(

@@ -27,7 +27,9 @@ def profile_dataset(rows: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int =
     pieces = rows.selectExpr("spark_partition_id() + 1 as piece")
     row_count, partition_count = pieces.selectExpr("count(*)", "coalesce(max(piece), 1)").first()
     sample = rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns), *rows.columns).limit(sample_rows)
-    return sample.selectExpr("*", f"{row_count}L as row_count", f"{partition_count} as partition_count")
+    return sample.selectExpr(
+        "*", f"{row_count}L as row_count", f"{partition_count} as partition_count"
+    )
 
 
 def infer_json_fields(rows: DataFrame, text: str) -> DataFrame:
@@ -43,7 +45,8 @@ def infer_json_fields(rows: DataFrame, text: str) -> DataFrame:
         return ~F.array_contains(F.slice("names", index + 2, F.size("names")), entry["key"])
 
     all_different = F.size(F.array_distinct("names")) == F.size("names")
-    entries = F.when(all_different, F.col("entries")).otherwise(F.filter("entries", is_last_of_name))
+    last_values = F.filter("entries", is_last_of_name)
+    entries = F.when(all_different, F.col("entries")).otherwise(last_values)
     schema_word = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
     tallies = (
         members.select(F.inline(entries))

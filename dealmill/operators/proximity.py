@@ -5,14 +5,13 @@ the targets of a sparse cube one by one. A crowded cube is cut into smaller ones
 and the origin follows only those that can still hold one of its nearest targets.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.geo import cube_of, cubes_around, point_in_space, surface_km, vector_length
 from dealmill.operators.groups import Groups
 from dealmill.operators.ranking import top_per_group
+from dealmill.operators.stacking import stack
 from dealmill.session import checkpoint, run_together
 
 CROWDED_CUBE_TARGETS = 128
@@ -33,7 +32,7 @@ def _point(prefix: str = "") -> list[Column]:
     return [F.col(prefix + axis) for axis in _AXES]
 
 
-def _survey(targets: DataFrame, crowded_above: int) -> DataFrame:
+def _summarise_cubes(targets: DataFrame, crowded_above: int) -> DataFrame:
     """Per ``cube``: its number of targets, their bounding box, and whether it is ``crowded``."""
     return targets.groupBy("parent", "cube").agg(
         F.count("*").alias("targets"),
@@ -71,12 +70,12 @@ def _candidates(
     found = []
     while True:
         targets = targets.withColumn("cube", cube_of(_point("target_"), side))
-        cubes = checkpoint(_survey(targets, crowded_above))
+        cubes = checkpoint(_summarise_cubes(targets, crowded_above))
         visits = _prune(join(visits, cubes, "parent", _AXES), limit)
         crowded = cubes.where("crowded").select("cube")
         if side < _SMALLEST_SIDE_KM or crowded.isEmpty():
             found.append(join(visits, targets, "cube", _AXES))
-            return reduce(lambda a, b: a.unionByName(b), found)
+            return stack(found)
         visits = checkpoint(visits)
         marked = checkpoint(join(targets, cubes.select("cube", "crowded"), "cube", ("target",)))
         sparse = marked.where("not crowded").drop("crowded")

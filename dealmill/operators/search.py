@@ -75,7 +75,9 @@ def search_by_price(
     return _results(candidates, categories, CHEAPEST_FIRST, limit)
 
 
-def top_merchants(catalogue: DataFrame, categories: DataFrame, label: str | None = None) -> DataFrame:
+def top_merchants(
+    catalogue: DataFrame, categories: DataFrame, label: str | None = None
+) -> DataFrame:
     """Every provider in the label's categories with its best-selling merchant, most sold first."""
     listed = match_label(catalogue.where("provider_name != ''"), categories, "category", label)
     details = ("provider_name", "category", *_MERCHANT_DETAILS, "number_sold")

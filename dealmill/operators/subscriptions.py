@@ -1,14 +1,19 @@
 """Subscription events, which the platform also reads as purchases.
 
-A valid event has a ``full_name`` and an ``event_time``. Each non-empty entry of its ``subscribed_to``
-list is one mention of a category. Categories are taken as written, listed or not.
+A valid event has a ``full_name`` and an ``event_time``. Each non-empty entry of its
+``subscribed_to`` list is one mention of a category. Categories are taken as written, listed or not.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.evaluation import computed_once
-from dealmill.functions.json_values import json_integer, json_text, variant_members, with_json_object
+from dealmill.functions.json_values import (
+    json_integer,
+    json_text,
+    variant_members,
+    with_json_object,
+)
 from dealmill.functions.text import spoken_list
 from dealmill.functions.times import (
     bucket_start,

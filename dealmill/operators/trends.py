@@ -21,6 +21,7 @@ TREND_RETENTION_SECONDS = 120
 PURCHASE_RETENTION_SECONDS = 30
 RECOMMENDATION_SECONDS = 30
 RECOMMENDED_CATEGORIES = 20
+TIMELINE_PHRASES = ("Just bought: ", "Saved on: ", "New finds: ")
 
 
 def latest_event_time(events: DataFrame) -> Column:
@@ -96,7 +97,10 @@ def trending_feed(trends: DataFrame, categories: DataFrame, limit: int = 10) ->
 
 
 def purchase_timeline(
-    purchases: DataFrame, categories: DataFrame, phrases: Sequence[str], limit: int = 15
+    purchases: DataFrame,
+    categories: DataFrame,
+    phrases: Sequence[str] = TIMELINE_PHRASES,
+    limit: int = 15,
 ) -> DataFrame:
     """The newest purchases, each worded as a ``comment`` that starts with one of ``phrases``."""
     newest = top_rows(purchases, ["-event_time", "full_name"], limit)
@@ -112,6 +116,12 @@ def most_purchased(trends: DataFrame, limit: int = RECOMMENDED_CATEGORIES) -> Da
     return top_rows(totals, ["-purchases", "category"], limit)
 
 
+def recommend_categories(trends: DataFrame, categories: DataFrame) -> DataFrame:
+    """The :func:`most_purchased` categories with their display labels."""
+    labelled = with_label(most_purchased(trends), categories)
+    return labelled.select("position", "category", "label", "purchases")
+
+
 def sliding_windows(trends: DataFrame, span_seconds: int = RECOMMENDATION_SECONDS) -> DataFrame:
     """Repeat each trend row for every sliding ``window`` of ``span_seconds`` that covers it."""
     window = F.window("window_start", f"{span_seconds} seconds", f"{WINDOW_SECONDS} seconds")

@@ -35,6 +35,11 @@ def decode_archive(lines: DataFrame, quarantine: AppendLog) -> DataFrame:
     return accepted(decoded).drop("raw_line")
 
 
+def open_query_table(spark: SparkSession, database: str, table: QueryTable) -> DataFrame:
+    """The rows that the folder ``database`` holds for a query table."""
+    return KeyedTable(spark, f"{database}/{table.name}", table.key).read()
+
+
 def publish_query_tables(
     deals: DataFrame,
     database: str,

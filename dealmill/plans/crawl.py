@@ -104,7 +104,9 @@ def feed_to_catalogue(
         json_line(_CRAWLED_DEAL).alias("raw_line"), F.col("fetched_at").alias("ingested_at")
     )
     archived = read_archive_folder(spark, archive.append(checkpoint(lines)))
-    records = archived.select(F.inline(F.array(F.from_json("raw_line", ddl(_CRAWLED_DEAL), LOSSLESS))))
+    records = archived.select(
+        F.inline(F.array(F.from_json("raw_line", ddl(_CRAWLED_DEAL), LOSSLESS)))
+    )
     catalogue = KeyedTable(
         spark, catalogue_path, ["id"], _LATEST_ENTRY, replace=False, finish=strip_markup
     )

@@ -1,7 +1,7 @@
 """Loading the per-category deal files and the merchant file into a database of keyed tables."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from dealmill.operators.catalogue import VERSION_KEY
 from dealmill.operators.cleaning import distinct_offers, drop_incomplete_rows
 from dealmill.operators.merchants import MERCHANT_TABLE_COLUMNS
 from dealmill.operators.ranking import keep_first
+from dealmill.operators.stacking import stack
 from dealmill.plans.catalogue import publish_query_tables
 from dealmill.schemas import MERCHANT, NARROW_DEAL, TABLES, ddl
 from dealmill.session import checkpoint, run_together
@@ -37,7 +38,7 @@ def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         for name, path in paths.items()
     )
     nothing = spark.createDataFrame([], ddl(TABLES["narrow_deals"])).limit(0)
-    return reduce(lambda a, b: a.unionByName(b), datasets, nothing)
+    return stack([nothing, *datasets])
 
 
 def _last_merchant_lines(merchants: DataFrame) -> DataFrame:
@@ -69,7 +70,9 @@ def load_category_datasets(
         lambda: checkpoint(complete.groupBy(*MERCHANT).agg(F.max("line_no").alias("line_no"))),
     )
 
-    merchant_table = KeyedTable(spark, f"{database}/merchants", ["id"], combine=_last_merchant_lines)
+    merchant_table = KeyedTable(
+        spark, f"{database}/merchants", ["id"], combine=_last_merchant_lines
+    )
     loads = [("merchants", "merchants", merchants, merchant_table)]
     for name in dataset_paths:
         path = f"{database}/dataset_{quote(name, safe='')}"
@@ -81,7 +84,7 @@ def load_category_datasets(
         *[partial(table.upsert, rows) for _, _, rows, table in loads],
     )
     loads += [("query", name, offers, table) for name, table in shared.items()]
-    return reduce(lambda a, b: a.union(b), (_tally(*load) for load in loads))
+    return stack(_tally(*load) for load in loads)
 
 
 def store_per_parent(offers: DataFrame, path: str) -> DataFrame:

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.functions.times import compact_time, display_time, iso_time
 from dealmill.operators import affinity, bundles, subscriptions, trends
-from dealmill.operators.taxonomy import with_label
 from dealmill.queries.catalogue import current_deals
 from dealmill.queries.search import attach_user_location
 from dealmill.sources.tables import read_table
 
-TIMELINE_PHRASES = ("Just bought: ", "Saved on: ", "New finds: ")
-
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.valid_events(read_table(spark, data_dir, "subscriptions"))
@@ -91,7 +88,7 @@ def trending_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_timeline(
-    spark: SparkSession, data_dir: str, phrases: Sequence[str] = TIMELINE_PHRASES
+    spark: SparkSession, data_dir: str, phrases: Sequence[str] = trends.TIMELINE_PHRASES
 ) -> DataFrame:
     """The fifteen newest purchases as sentences, for the live timeline."""
     events = _events(spark, data_dir)
@@ -103,9 +100,8 @@ def recommend_most_purchased(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty categories bought most in the last thirty seconds."""
     events = _events(spark, data_dir)
     as_of = trends.latest_event_time(events)
-    ranking = trends.most_purchased(trends.live_trends(events, as_of, trends.RECOMMENDATION_SECONDS))
-    labelled = with_label(ranking, read_table(spark, data_dir, "categories"))
-    return labelled.select("position", "category", "label", "purchases")
+    recent = trends.live_trends(events, as_of, trends.RECOMMENDATION_SECONDS)
+    return trends.recommend_categories(recent, read_table(spark, data_dir, "categories"))
 
 
 def trending_deal_picks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dealmill.plans.catalogue import VersionView, split_at_latest_day, upsert_we
 from dealmill.session import scratch_folder
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
-from dealmill.sources.tables import read_table
+from dealmill.sources.tables import read_for_parsing, read_table
 
 DISCOUNTED_DEALS_BY_PROVIDER = """
     SELECT provider_name,
@@ -36,13 +36,16 @@ def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalogue from the topic, the archive and the indexes, with where each deal is held."""
-    sources = ("wide_deals", "archive_lines", "index_hits")
-    return catalogue.unify_sources(*[read_table(spark, data_dir, name) for name in sources])
+    return catalogue.unify_sources(
+        read_table(spark, data_dir, "wide_deals"),
+        read_for_parsing(spark, data_dir, "archive_lines"),
+        read_for_parsing(spark, data_dir, "index_hits"),
+    )
 
 
 def refresh_batch_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the version table from older archive lines, then refresh it with the latest day."""
-    day, older, latest = split_at_latest_day(read_table(spark, data_dir, "archive_lines"))
+    day, older, latest = split_at_latest_day(read_for_parsing(spark, data_dir, "archive_lines"))
     view = VersionView(spark, scratch_folder(spark, "versions"))
     view.rebuild(older)
     view.refresh(latest)
@@ -120,7 +123,9 @@ def attach_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete narrow deal with its merchant's details, flagged if there are none."""
     deals = read_table(spark, data_dir, "narrow_deals")
     return merchants.attach_merchants(
-        distinct_offers(deals), merchants_by_id(spark, data_dir), Groups.measure(deals, "merchant_id")
+        distinct_offers(deals),
+        merchants_by_id(spark, data_dir),
+        Groups.measure(deals, "merchant_id"),
     )
 
 

@@ -7,7 +7,7 @@ from dealmill.plans.catalogue import clean_messages, decode_archive
 from dealmill.schemas import DECODED_DEAL, TABLES
 from dealmill.session import scratch_folder
 from dealmill.sources.files import AppendLog, append_json_lines, read_index_export, read_json_lines
-from dealmill.sources.tables import read_table, table_path
+from dealmill.sources.tables import read_for_parsing, read_table, table_path
 from dealmill.sources.topics import FolderTopic
 
 
@@ -19,13 +19,14 @@ def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the archive's JSON lines, their types, and how often they are filled."""
-    return profiling.infer_json_fields(read_table(spark, data_dir, "archive_lines"), "raw_line")
+    lines = read_for_parsing(spark, data_dir, "archive_lines")
+    return profiling.infer_json_fields(lines, "raw_line")
 
 
 def decode_mixed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal in each archive line, whichever way it was encoded. Other lines are quarantined."""
     quarantine = AppendLog(spark, scratch_folder(spark, "rejects"))
-    deals = decode_archive(read_table(spark, data_dir, "archive_lines"), quarantine)
+    deals = decode_archive(read_for_parsing(spark, data_dir, "archive_lines"), quarantine)
     return deals.select("line_id", "encoding", *DECODED_DEAL)
 
 
@@ -36,7 +37,7 @@ def scan_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_index_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals of all search indexes as plain text, with repeats kept and no defaults."""
-    decoded = decoding.decode_records(scan_index_export(spark, data_dir), "message")
+    decoded = decoding.decode_records(read_for_parsing(spark, data_dir, "index_hits"), "message")
     deals = cleaning.strip_markup(decoding.accepted(decoded))
     return deals.select("index_name", "hit_id", *DECODED_DEAL)
 

@@ -8,14 +8,18 @@ from dealmill.plans import crawl as crawl_jobs
 from dealmill.session import scratch_folder
 from dealmill.sources.archive import RawArchive
 from dealmill.sources.feed import RecordedFeed
-from dealmill.sources.tables import read_table
+from dealmill.sources.tables import read_for_parsing, read_table
 from dealmill.sources.topics import FolderTopic
 
 FETCH_TOPIC = "deal_urls"
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_pages")
+    return read_for_parsing(spark, data_dir, "feed_pages")
+
+
+def _recorded_feed(spark: SparkSession, data_dir: str) -> RecordedFeed:
+    return RecordedFeed(read_table(spark, data_dir, "feed_pages"))
 
 
 def _fetch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +40,13 @@ def expand_fetch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded feed's latest response to each requested page."""
-    feed = RecordedFeed(_responses(spark, data_dir))
+    feed = _recorded_feed(spark, data_dir)
     return crawl_jobs.fetch_pages(expand_fetch_messages(spark, data_dir), feed)
 
 
 def crawl_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the requested pages and publish each of their deals as a flat JSON message."""
-    feed = RecordedFeed(_responses(spark, data_dir))
+    feed = _recorded_feed(spark, data_dir)
     topic = FolderTopic(spark, scratch_folder(spark, "deal-topic"))
     return crawl_jobs.crawl_to_topic(_fetch_messages(spark, data_dir), feed, topic)
 
@@ -56,11 +60,11 @@ def crawl_to_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch path, from the probes to the stored catalogue of current deals."""
-    responses, folder = _responses(spark, data_dir), scratch_folder(spark, "crawl")
+    folder = scratch_folder(spark, "crawl")
     return crawl_jobs.feed_to_catalogue(
-        responses,
+        _responses(spark, data_dir),
         read_table(spark, data_dir, "categories"),
-        RecordedFeed(responses),
+        _recorded_feed(spark, data_dir),
         FolderTopic(spark, f"{folder}/fetch-topic"),
         RawArchive(spark, f"{folder}/history", f"{folder}/cached"),
         f"{folder}/catalogue",

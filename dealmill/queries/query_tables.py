@@ -1,20 +1,20 @@
 """Queries that build the query tables, each ordered for one question about price and discount."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.operators import query_tables as tables
 from dealmill.operators.cleaning import typed_deals
+from dealmill.operators.stacking import stack
 from dealmill.plans import catalogue as catalogue_jobs
 from dealmill.plans.datasets import store_per_parent
 from dealmill.schemas import CLEAN_DEAL
 from dealmill.session import scratch_folder
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
-from dealmill.sources.tables import read_table
+from dealmill.sources.tables import read_for_parsing, read_table
 
 
 def _deal_table(spark: SparkSession, data_dir: str, table: tables.QueryTable) -> DataFrame:
@@ -27,14 +27,13 @@ def _offer_table(spark: SparkSession, data_dir: str, table: tables.QueryTable) -
 
 def _stacked(stores: Mapping[str, KeyedTable], columns: Sequence[str]) -> DataFrame:
     named = (store.read().withColumn("table_name", F.lit(name)) for name, store in stores.items())
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-    return rows.select("table_name", *columns)
+    return stack(named).select("table_name", *columns)
 
 
 def archive_to_query_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price, discount and provider tables from the raw archive, and stack their rows."""
     folder = scratch_folder(spark, "database")
-    lines = read_table(spark, data_dir, "archive_lines")
+    lines = read_for_parsing(spark, data_dir, "archive_lines")
     stores = catalogue_jobs.load_deal_tables(lines, folder, AppendLog(spark, f"{folder}/rejects"))
     return _stacked(stores, ["line_id", *CLEAN_DEAL])
 

@@ -62,7 +62,9 @@ def recommend_deals_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every current deal, learned from the text of the well-tagged ones."""
     categories = read_table(spark, data_dir, "categories")
-    predictions, accuracy = categoriser.predict_categories(current_deals(spark, data_dir), categories)
+    predictions, accuracy = categoriser.predict_categories(
+        current_deals(spark, data_dir), categories
+    )
     _log.info("Category accuracy on the test deals: %s", accuracy)
     return predictions
 

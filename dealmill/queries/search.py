@@ -52,10 +52,14 @@ def label_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.with_label(deals.select("id", "category"), categories)
 
 
-def resolve_category_label(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
+def resolve_category_label(
+    spark: SparkSession, data_dir: str, label: str | None = None
+) -> DataFrame:
     """The current deals that a label stands for, through every slug that carries it."""
     deals, categories = _catalogue_and_categories(spark, data_dir)
-    return taxonomy.match_label(deals, categories, "category", label).select("label", "category", "id")
+    return taxonomy.match_label(deals, categories, "category", label).select(
+        "label", "category", "id"
+    )
 
 
 def format_price_discount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +83,8 @@ def attach_user_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.locate_users(profiles, read_table(spark, data_dir, "zip_locations"))
 
 
-def user_locations(spark: SparkSession, data_dir: str, limit: int = users.USERS_ON_MAP) -> DataFrame:
+def user_locations(
+    spark: SparkSession, data_dir: str, limit: int = users.USERS_ON_MAP
+) -> DataFrame:
     """The first hundred located users, for the map."""
     return users.user_map(attach_user_location(spark, data_dir), limit)

@@ -120,8 +120,14 @@ def stream_learned_deal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     day, earlier, _ = split_at_latest_day(read_table(spark, data_dir, "wide_deals"))
     usable = usable_interactions(read_table(spark, data_dir, "interactions"))
     history = usable.where(F.col("event_time") < midnight(day))
-    model = AppealModel.train(history, current_deals(earlier), attach_user_location(spark, data_dir))
+    model = AppealModel.train(
+        history, current_deals(earlier), attach_user_location(spark, data_dir)
+    )
     _log.info("Appeal weights %s; held-out AUC %s", model.weights, model.held_out_auc)
-    job = alerts.LearnedAlertJob(spark, scratch_folder(spark, "alerts"), model, earlier.select("id"))
-    job.drain(stream_table(spark, data_dir, "wide_deals").where(F.col("ingested_at") >= midnight(day)))
+    job = alerts.LearnedAlertJob(
+        spark, scratch_folder(spark, "alerts"), model, earlier.select("id")
+    )
+    job.drain(
+        stream_table(spark, data_dir, "wide_deals").where(F.col("ingested_at") >= midnight(day))
+    )
     return job.alerts.read()

@@ -28,13 +28,15 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    app_name: str = "dealmill", master: str | None = None, settings: Mapping[str, str] | None = None
+    app_name: str = "dealmill",
+    master: str | None = None,
+    overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session tuned for these jobs. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +78,22 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several sinks are written from them."""

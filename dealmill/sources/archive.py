@@ -53,7 +53,9 @@ class RawArchive:
     wrote them; those of earlier runs are no longer read and are listed by :meth:`expired_folders`.
     """
 
-    def __init__(self, spark: SparkSession, history: str, cached: str, file_bytes: int = FILE_BYTES):
+    def __init__(
+        self, spark: SparkSession, history: str, cached: str, file_bytes: int = FILE_BYTES
+    ):
         self.history_path = history.rstrip("/")
         self.cached_path = cached.rstrip("/")
         if self.history_path == self.cached_path:

@@ -7,7 +7,6 @@ for good in runs of 8, 64, 512 and so on, which keeps the folders few.
 
 import time
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from dealmill.operators.groups import lookup
 from dealmill.operators.ranking import keep_first
+from dealmill.operators.stacking import stack
 from dealmill.sources.storage import Storage, new_write_id
 
 MERGE_FACTOR = 8
@@ -151,8 +151,7 @@ class KeyedTable:
             raise ValueError(f"Columns differ from those of {self.path}: {sorted(difference)}")
 
     def _read(self, parts: list[_Part], only: DataFrame | None = None) -> DataFrame:
-        scans = [self._scan(part).withColumn("_write", F.lit(part.last)) for part in parts]
-        rows = reduce(lambda left, right: left.unionByName(right), scans)
+        rows = stack(self._scan(part).withColumn("_write", F.lit(part.last)) for part in parts)
         if only is not None:
             rows = lookup(rows, only.distinct(), only.columns, self.key, "left_semi")
         if len(parts) > 1 and self._replace:
@@ -163,7 +162,9 @@ class KeyedTable:
 
     def _write(self, part: _Part, rows: DataFrame) -> _Part:
         # Sorted files let Parquet statistics skip most of the table in a lookup by key.
-        self._storage.publish(self._path_of(part), rows.sortWithinPartitions(*self.key).write.parquet)
+        self._storage.publish(
+            self._path_of(part), rows.sortWithinPartitions(*self.key).write.parquet
+        )
         self._schema = self._schema or rows.schema
         return part
 

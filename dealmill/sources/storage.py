@@ -25,15 +25,10 @@ class Storage:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
-    def exists(self, path: str) -> bool:
-        """Whether there is a file or folder at ``path``."""
+    def file_size(self, path: str) -> int | None:
+        """The bytes in the file at ``path``; None if it is a folder, a pattern or missing."""
         files, location = self._locate(path)
-        return files.exists(location)
-
-    def is_folder(self, path: str) -> bool:
-        """Whether ``path`` is an existing folder."""
-        files, location = self._locate(path)
-        return files.isDirectory(location)
+        return files.getFileStatus(location).getLen() if files.isFile(location) else None
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under ``folder`` that match a glob pattern, relative to it and sorted."""

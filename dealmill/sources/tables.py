@@ -9,6 +9,7 @@ from dealmill.sources.storage import Storage
 
 # Keeps a stream that starts on a large backlog from taking all of it in one micro-batch.
 MAX_BYTES_PER_BATCH = 64 * 2**30
+_LONE_FILE_BYTES = range(2**19, 2**28)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,7 +26,7 @@ def stream_parquet(
     spark: SparkSession, path: str, layout: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Follow ``path`` as a stream with the columns of the input table called ``layout``."""
-    if not Storage(spark).is_folder(path):
+    if Storage(spark).file_size(path) is not None:
         # The file source watches folders and patterns, so one file is given as a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
@@ -38,6 +39,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for a table whose rows take far longer to parse than to read.
+
+    A lone file of moderate size is usually one row group, which a single task would have to parse.
+    Its rows are dealt out to all cores. Larger tables split by themselves and are not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    if (Storage(spark).file_size(table_path(data_dir, name)) or 0) in _LONE_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow one input table of a data folder as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), name)

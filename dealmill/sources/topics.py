@@ -80,7 +80,9 @@ class KafkaTopic:
 
     def _messages(self, reader) -> DataFrame:
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return kafka_messages(reader.options(subscribe=self.name, startingOffsets="earliest").load())
+        return kafka_messages(
+            reader.options(subscribe=self.name, startingOffsets="earliest").load()
+        )
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.operators.subscriptions import (
     LATEST_EVENT,
@@ -23,7 +24,7 @@ from dealmill.operators.trends import (
     sliding_windows,
     trend_counts,
 )
-from dealmill.session import cached, run_together
+from dealmill.session import cached, run_together, settings
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.streaming.job import StreamJob
@@ -102,16 +103,30 @@ class UserActivityJob(StreamJob):
 class TrendJob(StreamJob):
     """Counts trends with a watermark: a window is final, and its state freed, after ``lateness``.
 
-    Changed counts are written after every micro-batch, so open windows are in the table too.
+    Changed counts are written after every micro-batch, so open windows are in the table too. Events
+    are summed where they are read, and the state is only open windows times categories, so a few
+    ``state_partitions`` serve any rate of events.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str = ALLOWED_LATENESS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lateness: str = ALLOWED_LATENESS,
+        state_partitions: int = 4,
+    ):
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions
         self.lateness = lateness
         self.trends = KeyedTable(spark, f"{self.folder}/trends", TREND_KEY)
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A stream keeps the settings it starts with, and commits each state partition every batch.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+            return super().start(stream, interval)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return trend_counts(valid_events(stream).withWatermark("event_time", self.lateness))
 
@@ -156,8 +171,9 @@ class MostPurchasedJob(StreamJob):
             self.trends.upsert(counts, write_id)
             second = F.unix_seconds("window_start")
             first, last = counts.agg(F.min(second), F.max(second)).fillna(0).first()
-            bounds = (first - RECOMMENDATION_SECONDS, last + RECOMMENDATION_SECONDS)
-            in_reach = F.col("window_start").between(*[F.timestamp_seconds(F.lit(b)) for b in bounds])
-            stored = sliding_windows(self.trends.read().where(in_reach))
-            changed = sliding_windows(counts.select("window_start").distinct())
-            self.rankings.upsert(rank_windows(stored.join(changed, "window", "left_semi")), write_id)
+            begin = F.timestamp_seconds(F.lit(first - RECOMMENDATION_SECONDS))
+            end = F.timestamp_seconds(F.lit(last + RECOMMENDATION_SECONDS))
+            in_reach = self.trends.read().where(F.col("window_start").between(begin, end))
+            touched = sliding_windows(counts.select("window_start").distinct())
+            changed = sliding_windows(in_reach).join(touched, "window", "left_semi")
+            self.rankings.upsert(rank_windows(changed), write_id)

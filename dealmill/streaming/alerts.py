@@ -33,7 +33,11 @@ class DealAlertJob(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, interests: DataFrame, threshold: float = BIG_DISCOUNT
+        self,
+        spark: SparkSession,
+        folder: str,
+        interests: DataFrame,
+        threshold: float = BIG_DISCOUNT,
     ):
         super().__init__(spark, folder)
         self.interests = checkpoint(interests.select("full_name", "category", "first_time"))
@@ -164,13 +168,16 @@ class LearnedAlertJob(StreamJob):
         seen = self._seen.read(only=batch.select("deal_id"))
         new = checkpoint(first_sightings.join(seen, "deal_id", "left_anti"))
         best_first = ("-discount_percentage", "price", "deal_id")
-        matches = self.model.match(keep_first(new, ["alert_date", *SHELF], best_first), self.threshold)
+        matches = self.model.match(
+            keep_first(new, ["alert_date", *SHELF], best_first), self.threshold
+        )
         alerts = keep_first(matches, self.alerts.key, ["-appeal", *best_first])
         if self.alerts.exists():
             sent = self.alerts.read(only=new.select("alert_date"))
             alerts = alerts.join(sent, self.alerts.key, "left_anti")
         details = ("deal_id", "category", "title", "price", "discount_percentage", "appeal")
         self.alerts.upsert(
-            alerts.selectExpr("user_id", "alert_date", *details, "ingested_at as alerted_at"), write_id
+            alerts.selectExpr("user_id", "alert_date", *details, "ingested_at as alerted_at"),
+            write_id,
         )
         self._seen.upsert(new.select("deal_id"), write_id)

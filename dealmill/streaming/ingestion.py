@@ -93,7 +93,9 @@ class CatalogueJob(StreamJob):
         recency = ("updated_at", "ingested_at", "message_id")
         merge = partial(merge_sightings, key=["id"], recency=recency)
         path = f"{self.folder}/catalogue"
-        self.table = KeyedTable(spark, path, ["id"], combine=merge, replace=False, finish=strip_markup)
+        self.table = KeyedTable(
+            spark, path, ["id"], combine=merge, replace=False, finish=strip_markup
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_sighting_times(typed_deals(stream))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 import pyarrow.parquet as pq
 
 from dealmill.schemas import CLEAN_DEAL, DECODED_DEAL
-from tests.support import at, records_of
+from tests.support import at, by_sql, records_of
 
 
 def table(data_dir: str, name: str) -> list[dict]:
@@ -19,6 +19,11 @@ def table(data_dir: str, name: str) -> list[dict]:
     return records_of(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
+def sql_rows(data_dir: str, name: str) -> list[dict]:
+    """All rows of a SQL statement's result."""
+    return records_of(by_sql(data_dir, name))
+
+
 def _end_of_markup(html: str, start: int) -> int | None:
     rest = html[start:]
     if rest.startswith("<!--") and "-->" in rest[4:]:
@@ -101,7 +106,9 @@ def _time(text: str | None, default: str) -> datetime.datetime:
 
 def cleaned(deal: dict) -> dict:
     """The deal as the catalogue holds it, with any other keys kept."""
-    numbers = {name: float(deal[name] or 0) for name, kind in CLEAN_DEAL.items() if kind == "double"}
+    numbers = {
+        name: float(deal[name] or 0) for name, kind in CLEAN_DEAL.items() if kind == "double"
+    }
     return (
         stripped(deal)
         | {name: number if math.isfinite(number) else 0.0 for name, number in numbers.items()}

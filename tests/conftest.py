@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from dealmill.session import SHARED_FOLDER_SETTING, build_session
+from dealmill.session import SHARED_FOLDER_SETTING, build_session, settings
 from tests import odd_tables
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # Results must be UTC in any session, so tests run in a zone with an odd offset.
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -61,7 +61,9 @@ def printed(record: dict, encoding: str) -> str:
         return json.dumps(record)
     if encoding == "dict":
         return "{" + ", ".join(f"{literal(k)}: {literal(v)}" for k, v in record.items()) + "}"
-    ordered = "OrderedDict([" + ", ".join(f"({k!r}, {literal(v)})" for k, v in record.items()) + "])"
+    ordered = (
+        "OrderedDict([" + ", ".join(f"({k!r}, {literal(v)})" for k, v in record.items()) + "])"
+    )
     return json.dumps(ordered) if encoding == "quoted" else ordered
 
 
@@ -74,7 +76,9 @@ class _Maker(random.Random):
 
     def feed_time(self, dirt: float = 0.15) -> str | None:
         if self.random() < dirt:
-            return self.pick(None, "", "2024-02-30T00:00:00Z", "2024-02-26 00:00:00", "2024-2-3T0:0:0Z")
+            return self.pick(
+                None, "", "2024-02-30T00:00:00Z", "2024-02-26 00:00:00", "2024-2-3T0:0:0Z"
+            )
         return self.moment().strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def deal_id(self) -> int | None:
@@ -132,7 +136,13 @@ class _Maker(random.Random):
             "sub_category": self.pick("spa", "spa", "～", "\U0001f3a9"),
             "dataset": self.pick("products", "merchants", "odd name/1"),
         }
-        return [deal, deal, deal | {"id": self.deal_id()}, deal | {"title": "Z"}, deal | {"price": math.nan}]
+        return [
+            deal,
+            deal,
+            deal | {"id": self.deal_id()},
+            deal | {"title": "Z"},
+            deal | {"price": math.nan},
+        ]
 
     def raw_line(self) -> str:
         deal = self.wide_deal() | self.pick(
@@ -150,8 +160,12 @@ class _Maker(random.Random):
         def entry():
             deal = self.wide_deal()
             renamed = {"category_slug": deal["category"], "short_title": deal["title"]}
-            renamed |= {"untracked_url": "u", "merchant": self.pick(*[self.merchant()] * 3, None, [])}
-            return self.pick(*[{"deal": deal | renamed}] * 8, None, {}, {"deal": {}}, {"deal": 5}, 7)
+            renamed |= {
+                "untracked_url": "u", "merchant": self.pick(*[self.merchant()] * 3, None, [])
+            }
+            return self.pick(
+                *[{"deal": deal | renamed}] * 8, None, {}, {"deal": {}}, {"deal": 5}, 7
+            )
 
         total = self.pick(0, 3, 100, 250, 250, None, "5", 5.5)
         deals = self.pick(*[[entry() for _ in range(6)]] * 6, [], {}, None)
@@ -159,15 +173,18 @@ class _Maker(random.Random):
         return self.pick(*[body] * 12, body[:-2], body + "}", f"[{body}]", "", "<html>", None)
 
     def crawl_url(self) -> str:
-        return f"feed?x=1;category_slug={self.pick('spa', 'hats', 'product', 'nope')};v={self.pick(1, 2)}"
+        slug = self.pick("spa", "hats", "product", "nope")
+        return f"feed?x=1;category_slug={slug};v={self.pick(1, 2)}"
 
     def subscription(self, number: int) -> dict:
-        sent = _START + datetime.timedelta(days=self.pick(1, 3, 3, 3), seconds=self.randrange(-9, 130, 3))
+        sent = _START + datetime.timedelta(
+            days=self.pick(1, 3, 3, 3), seconds=self.randrange(-9, 130, 3)
+        )
         sent += datetime.timedelta(seconds=self.pick(0, 0, 2))
         compact = int(sent.strftime("%Y%m%d%H%M%S"))
         return {
             "message_id": number,
-            "received_at": sent + datetime.timedelta(seconds=self.pick(0, 0, 1, 600, 200_000)),
+            "received_at": sent + datetime.timedelta(seconds=self.pick(0, 0, 1, 600, 100_000)),
             "full_name": self.choice(_NAMES),
             "subscribed_to": self.pick(*[self.choices(_SLUGS, k=self.randrange(7))] * 9, None),
             "sent_time": self.pick(*[compact] * 20, None, 0, 20240230120000, 20240228235960),
@@ -176,8 +193,12 @@ class _Maker(random.Random):
     def topic_message(self, number: int) -> dict:
         event = self.subscription(number)
         members = {"name": self.pick(*[event["full_name"]] * 9, 5), "timestamp": event["sent_time"]}
-        members |= self.pick(*[{"subscribed_to": event["subscribed_to"]}] * 6, {"subscribed_to": "spa"}, {})
-        pages = self.pick("[1, 2, 3]", "[ 2,2 , 011 ]", "[]", "[1, two]", "[1234567890]", "[1] => [2]")
+        members |= self.pick(
+            *[{"subscribed_to": event["subscribed_to"]}] * 6, {"subscribed_to": "spa"}, {}
+        )
+        pages = self.pick(
+            "[1, 2, 3]", "[ 2,2 , 011 ]", "[]", "[1, two]", "[1234567890]", "[1] => [2]"
+        )
         topic, payload = self.pick(
             *[("user_subscription", json.dumps(members))] * 3,
             ("deal_urls", f"now => {self.crawl_url()}  =>{pages} "),
@@ -216,7 +237,9 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write every input table to ``folder``. Those not given are empty."""
     for name, fields in TABLES.items():
         schema = pa.schema({field: _ARROW_TYPES[kind] for field, kind in fields.items()})
-        rows = [row if isinstance(row, dict) else dict(zip(fields, row)) for row in tables.get(name, [])]
+        rows = [
+            row if isinstance(row, dict) else dict(zip(fields, row)) for row in tables.get(name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -226,6 +249,8 @@ def write(folder: Path, seed: int = 0) -> str:
     make = _Maker(seed)
     messages = [make.message(number) for number in range(400)]
     messages += [make.message(n) | {"id": n, "merchant_id": 1 + n % 2} for n in range(400, 520)]
+    for message in messages[::2]:
+        message["updated_at"] = message["ingested_at"].strftime("2024-03-%dT%H:%M:%SZ")
     interactions = [make.interaction(number) for number in range(600)]
     suffixes = ["", "", ";page=1", ";page=2", ";page=3", ";page=11", ";page=x"]
     return write_tables(
@@ -246,7 +271,9 @@ def write(folder: Path, seed: int = 0) -> str:
                 for number in range(120)
             ],
             "topic_messages": [make.topic_message(number) for number in range(200)],
-            "archive_lines": [(n, f"{n % 3}.dat", make.moment(), make.raw_line()) for n in range(200)],
+            "archive_lines": [
+                (n, f"{n % 3}.dat", make.moment(), make.raw_line()) for n in range(200)
+            ],
             "index_hits": [
                 (f"h{n // 2}", ("old", "new")[n % 2], make.pick(*[make.raw_line()] * 9, None))
                 for n in range(80)

@@ -3,7 +3,6 @@
 import datetime
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dealmill.operators.groups import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
+from dealmill.queries import sql
 from dealmill.schemas import TABLES, ddl
 
 # Makes small inputs take the paths meant for hot keys and for tables too large to broadcast.
@@ -25,22 +25,6 @@ AS_IF_HUGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def at(text: str) -> datetime.datetime:
     """A UTC time, in the naive form in which :func:`rows_of` reports times."""
     return datetime.datetime.fromisoformat(text)
@@ -66,6 +50,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def by_sql(data_dir: str, name: str) -> pa.Table:
+    """What DuckDB computes from the named statement on a data folder."""
+    return duck(data_dir).sql(sql.statement(name)).to_arrow_table()
+
+
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)

@@ -15,7 +15,8 @@ from dealmill.operators.components import connected_components
 from dealmill.operators.pricing import price_drops
 from dealmill.operators.proximity import nearest_join
 from dealmill.operators.similarity import nearest_items
-from tests.support import assert_rows, at, frame, rows_of, settings
+from dealmill.session import settings
+from tests.support import assert_rows, at, frame, rows_of
 
 
 def test_components_of_long_chains_stars_and_loops(spark):
@@ -71,9 +72,17 @@ def test_nearest_join(spark, either_plan):
     draw = random.Random(2)
 
     def places(count: int) -> list[tuple]:
-        regions = [(48.0, 0.3, 11.0, 0.4), (48.1, 0.004, 11.1, 0.004), (0, 0.2, 180, 0.3), (89.9, 0.1, 0, 180)]
+        regions = [
+            (48.0, 0.3, 11.0, 0.4),
+            (48.1, 0.004, 11.1, 0.004),
+            (0, 0.2, 180, 0.3),
+            (89.9, 0.1, 0, 180),
+        ]
         return [
-            (draw.uniform(north - tall, north + tall), (draw.uniform(east - wide, east + wide) + 180) % 360 - 180)
+            (
+                draw.uniform(north - tall, north + tall),
+                (draw.uniform(east - wide, east + wide) + 180) % 360 - 180,
+            )
             for north, tall, east, wide in draw.choices(regions, k=count)
         ]
 
@@ -115,7 +124,10 @@ def test_price_drops_of_deals_with_many_versions(spark, either_plan):
         ]
         if drops:
             expected.append((user, deal, time, base[3], min(drops)[2], min(drops)[0]))
-    layout = "deal_id bigint, message_id bigint, ingested_at timestamp, updated_at timestamp, price double"
+    layout = (
+        "deal_id bigint, message_id bigint, ingested_at timestamp, updated_at timestamp,"
+        " price double"
+    )
     watched = frame(spark, "user_id bigint, deal_id bigint, favorited_at timestamp", watches)
     assert len(expected) > 100
     assert_rows(price_drops(watched, frame(spark, layout, sightings)), expected)
@@ -125,21 +137,36 @@ def test_frequent_bundles_of_any_size(spark):
     draw = random.Random(4)
     lists = [list("abcdef")] * 7 + [draw.choices("abcdefghijk", k=3) for _ in range(93)]
     counts = Counter(
-        bundle for items in lists for size in range(1, 7) for bundle in combinations(sorted(set(items)), size)
+        bundle
+        for items in lists
+        for size in range(1, 7)
+        for bundle in combinations(sorted(set(items)), size)
     )
     # In floating point, 0.07 * 100 is a little over 7.
     expected = [
-        (list(bundle), len(bundle), n, n / 100, n / 100 / math.prod(counts[item,] / 100 for item in bundle))
+        (
+            list(bundle),
+            len(bundle),
+            n,
+            n / 100,
+            n / 100 / math.prod(counts[item,] / 100 for item in bundle),
+        )
         for bundle, n in counts.items()
         if n >= 7 and len(bundle) > 1
     ]
-    events = frame(spark, "subscribed_to array<string>", [(items,) for items in [*lists, [], [""], None]])
+    events = frame(
+        spark, "subscribed_to array<string>", [(items,) for items in [*lists, [], [""], None]]
+    )
     assert_rows(frequent_bundles(events, min_support=0.07), expected)
 
 
 def test_list_heads_serve_readers_of_any_depth(spark, either_plan):
     entries = spark.range(30_000).selectExpr("id % 2 as list", "id as entry")
-    readers = frame(spark, "reader string, list bigint, depth bigint", [("a", 0, 2), ("b", 1, 12_345), ("c", 9, 3)])
+    readers = frame(
+        spark,
+        "reader string, list bigint, depth bigint",
+        [("a", 0, 2), ("b", 1, 12_345), ("c", 9, 3)],
+    )
     heads = suggestions.list_heads(readers, entries, ["list"], ["entry"])
     expected = [("a", 0), ("a", 2)] + [("b", 2 * n + 1) for n in range(12_345)]
     assert rows_of(heads, "reader", "entry") == expected

@@ -1,4 +1,4 @@
-"""The loaders on small files. All deals, shops, people and broken lines are made up for the tests."""
+"""The loaders on small files. Deals, shops, people and broken lines are made up for the tests."""
 
 import datetime
 import json
@@ -24,7 +24,11 @@ def json_file(path, layout: dict, *changes: dict) -> str:
 def test_deal_tables_load_from_text_files_and_can_be_loaded_again(spark, tmp_path):
     (tmp_path / "archive").mkdir()
     deal = {"id": 1, "price": 5, "category": "spa", "provider_name": "Acme"}
-    lines = [printed(deal | {"title": "first"}, "dict"), "abs(-4)", printed(deal | {"title": "last"}, "quoted")]
+    lines = [
+        printed(deal | {"title": "first"}, "dict"),
+        "abs(-4)",
+        printed(deal | {"title": "last"}, "quoted"),
+    ]
     (tmp_path / "archive" / "block.dat").write_text("\r\n".join([*lines, '{"id": 2}']))
     quarantine = AppendLog(spark, str(tmp_path / "rejects"))
     for _ in range(2):
@@ -48,17 +52,23 @@ def test_daily_refreshes_in_any_order_equal_a_rebuild(spark, odd_dir, tmp_path):
 
 
 def test_weeks_start_on_monday_and_rows_without_a_key_are_quarantined(spark, tmp_path):
-    written = [(1, at("2024-02-18 23:59:59")), (1, at("2024-02-19")), (None, at("2024-02-25 23:59:59"))]
+    written = [
+        (1, at("2024-02-18 23:59:59")), (1, at("2024-02-19")), (None, at("2024-02-25 23:59:59"))
+    ]
     table = KeyedTable(spark, str(tmp_path / "table"), ["id"], ["ingested_at"])
     quarantine = AppendLog(spark, str(tmp_path / "rejects"))
-    catalogue.upsert_weekly(frame(spark, "id bigint, ingested_at timestamp", written), table, quarantine)
+    catalogue.upsert_weekly(
+        frame(spark, "id bigint, ingested_at timestamp", written), table, quarantine
+    )
     assert len(list(tmp_path.glob("table/writes-*"))) == 2
     assert_rows(table.read(), [written[1]])
     assert_rows(quarantine.read(), [written[2]])
 
 
 def test_messages_without_an_id_are_quarantined(spark, tmp_path):
-    messages = frame(spark, "wide_deals", [{"message_id": 1, "id": 7, "merchant_id": 0}, {"message_id": 2}])
+    messages = frame(
+        spark, "wide_deals", [{"message_id": 1, "id": 7, "merchant_id": 0}, {"message_id": 2}]
+    )
     quarantine = AppendLog(spark, str(tmp_path))
     clean = catalogue.clean_messages(messages, quarantine)
     assert rows_of(clean, "merchant_id", "category", "sub_category", "price", "expires_at") == [
@@ -68,27 +78,48 @@ def test_messages_without_an_id_are_quarantined(spark, tmp_path):
 
 
 def test_category_datasets_load_twice_to_the_same_tables(spark, tmp_path):
-    changes = [{}, {}, {"title": ""}, {"id": 2}, {"id": 3, "price": 9.0}, {"id": 4, "expires_at": None}]
+    changes = [
+        {}, {}, {"title": ""}, {"id": 2}, {"id": 3, "price": 9.0}, {"id": 4, "expires_at": None}
+    ]
     paths = {
         "products": json_file(tmp_path / "products.json", NARROW_DEAL, *changes),
         "events": json_file(tmp_path / "events.json", NARROW_DEAL, {"created_at": "soon"}),
     }
-    merchants = json_file(tmp_path / "merchants.json", MERCHANT, {}, {}, {"name": "B"}, {"id": 2, "url": None})
-    expected = [("dataset", "products", 4, 3), ("dataset", "events", 0, 0), ("merchants", "merchants", 2, 1)]
+    merchants = json_file(
+        tmp_path / "merchants.json", MERCHANT, {}, {}, {"name": "B"}, {"id": 2, "url": None}
+    )
+    expected = [
+        ("dataset", "products", 4, 3), ("dataset", "events", 0, 0), ("merchants", "merchants", 2, 1)
+    ]
     expected += [("query", table.name, 4, 2) for table in datasets.SHARED_TABLES]
     for _ in range(2):
-        report = datasets.load_category_datasets(spark, paths, merchants, str(tmp_path / "database"))
+        report = datasets.load_category_datasets(
+            spark, paths, merchants, str(tmp_path / "database")
+        )
         assert_rows(report, expected)
 
 
 def test_users_load_twice_to_the_same_table(spark, tmp_path):
     made, joined = "e26c4500-d504-11e5-8000-000000000000", at("2016-02-16 23:27:46")
     zips = tmp_path / "zips.csv"
-    zips.write_text("zipcodes,latitude,longitude,state\n00123,1,-999,Bad\n00123,1,2,First\n00123,3,4,Second\n")
-    sign_ups = [(1, "Ada", made, "00123"), (2, "Ada", made, "123"), (3, "", made, None), (4, "Bo", "x", None)]
+    zips.write_text(
+        "zipcodes,latitude,longitude,state\n00123,1,-999,Bad\n00123,1,2,First\n00123,3,4,Second\n"
+    )
+    sign_ups = [
+        (1, "Ada", made, "00123"),
+        (2, "Ada", made, "123"),
+        (3, "", made, None),
+        (4, "Bo", "x", None),
+    ]
     quarantine = AppendLog(spark, str(tmp_path / "rejects"))
-    expected = [(*sign_ups[0], joined, 1.0, 2.0, "First", True), (*sign_ups[1], joined, None, None, None, False)]
+    expected = [
+        (*sign_ups[0], joined, 1.0, 2.0, "First", True),
+        (*sign_ups[1], joined, None, None, None, False),
+    ]
     for _ in range(2):
         profiles = frame(spark, "user_profiles", sign_ups)
-        assert_rows(users.load_user_profiles(profiles, str(zips), str(tmp_path / "users"), quarantine), expected)
+        assert_rows(
+            users.load_user_profiles(profiles, str(zips), str(tmp_path / "users"), quarantine),
+            expected,
+        )
     assert set(rows_of(quarantine.read())) == set(sign_ups[2:])

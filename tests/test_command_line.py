@@ -5,14 +5,16 @@ import shlex
 import pytest
 
 from dealmill import cli
+from dealmill.operators import trends
 from dealmill.operators.decoding import decode_messages, encode_messages
+from dealmill.operators.messages import of_topic
+from dealmill.operators.subscriptions import parse_messages, valid_events
 from dealmill.plans.catalogue import VersionView
-from dealmill.queries import sql
 from dealmill.sources.files import AppendLog
 from dealmill.sources.tables import read_table
 from dealmill.sources.topics import FolderTopic
 from dealmill.streaming import activity, affinity, alerts, ingestion
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, by_sql, rows_of
 
 
 @pytest.fixture
@@ -25,18 +27,38 @@ def test_from_the_feed_to_a_search(spark, run, tmp_path):
     feed, tree = "--feed {data}/feed_pages.parquet", "--categories {data}/categories.parquet"
     zones = "--history {out}/history --cached {out}/cached"
     run(f"plan-crawl {feed} {tree} --fetch-topic {{out}}/fetches --slugs spa hats")
-    run(f"fetch-deals {feed} --fetch-topic {{out}}/fetches --deal-topic {{out}}/deals --output {{out}}/fetch")
+    run(
+        f"fetch-deals {feed} --fetch-topic {{out}}/fetches --deal-topic {{out}}/deals"
+        " --output {out}/fetch"
+    )
     run(f"stream-archive {zones} --deal-topic {{out}}/deals --output {{out}}/archive")
-    run("load-deal-tables --archive {out}/history --database {out}/database --rejects {out}/rejects")
+    run(
+        "load-deal-tables --archive {out}/history --database {out}/database --rejects {out}/rejects"
+    )
     run(f"refresh-versions {zones} --view {{out}}/versions")
     run("stream-catalogue --deal-topic {out}/deals --output {out}/live")
-    run(f"find-deals {tree} --catalogue {{out}}/live --label 'Well, being' --budget 9999 --limit 1 --save {{out}}/hit")
+    run(
+        f"find-deals {tree} --catalogue {{out}}/live --label 'Well, being'"
+        " --budget 9999 --limit 1 --save {out}/hit"
+    )
 
-    crawled = set(rows_of(decode_messages(FolderTopic(spark, f"{tmp_path}/deals").read()), "id")) - {(None,)}
+    crawled = (
+        set(
+            rows_of(decode_messages(FolderTopic(spark, f"{tmp_path}/deals").read()), "id")
+        ) - {(None,)}
+    )
     assert set(rows_of(VersionView(spark, f"{tmp_path}/versions").table.read(), "id")) == crawled
-    assert set(rows_of(ingestion.CatalogueJob(spark, f"{tmp_path}/live").catalogue(), "id")) == crawled
-    assert rows_of(spark.read.parquet(f"{tmp_path}/hit"), "label", "position") == [("Well, being", 1)]
-    assert len(list(tmp_path.glob("database/*/writes-*"))) == 3
+    assert (
+        set(rows_of(ingestion.CatalogueJob(spark, f"{tmp_path}/live").catalogue(), "id")) == crawled
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/hit"), "label", "position") == [
+        ("Well, being", 1)
+    ]
+    run(
+        "show-table --database {out}/database --name deals_by_price"
+        " --where price=10 --save {out}/ten"
+    )
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/ten"), "price")) == {(10.0,)}
 
 
 def test_activity_streams(spark, run, odd_dir, tmp_path):
@@ -44,19 +66,42 @@ def test_activity_streams(spark, run, odd_dir, tmp_path):
     for name in ("subscriptions", "activity", "trends", "rankings"):
         run(f"stream-{name} {source} --output {{out}}/{name}")
     run("stream-affinity --interactions {data}/interactions.parquet --output {out}/affinity")
-    counts = duck(odd_dir).sql(sql.statement("stream_user_activity")).to_arrow_table().drop_columns("ts")
+    counts = by_sql(odd_dir, "stream_user_activity").drop_columns("ts")
     assert_same_rows(activity.UserActivityJob(spark, f"{tmp_path}/activity").trends.read(), counts)
     assert_same_rows(activity.TrendJob(spark, f"{tmp_path}/trends").trends.read(), counts)
+    live = "show-live --activity-output {out}/activity --categories {data}/categories.parquet"
+    topic = of_topic(read_table(spark, odd_dir, "topic_messages"), "user_subscription")
+    events, tree = valid_events(parse_messages(topic)), read_table(spark, odd_dir, "categories")
+    now = trends.latest_event_time(events)
+    from_events = {
+        "trends": trends.trending_feed(trends.live_trends(events, now), tree),
+        "timeline": trends.purchase_timeline(trends.live_purchases(events, now), tree),
+        "most-purchased": trends.recommend_categories(trends.live_trends(events, now, 30), tree),
+    }
+    for chart, expected in from_events.items():
+        run(f"{live} --chart {chart} --save {{out}}/chart-{chart}")
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/chart-{chart}"), expected)
     assert not activity.SubscriptionJob(spark, f"{tmp_path}/subscriptions").events.read().isEmpty()
     assert not activity.MostPurchasedJob(spark, f"{tmp_path}/rankings").rankings.read().isEmpty()
     assert not affinity.AffinityJob(spark, f"{tmp_path}/affinity").scores.read().isEmpty()
 
 
 def test_alert_streams(spark, run, odd_dir, tmp_path):
-    FolderTopic(spark, f"{tmp_path}/deals").publish(encode_messages(read_table(spark, odd_dir, "wide_deals")))
-    run("alert-discounts --deal-topic {out}/deals --subscriptions {data}/subscriptions.parquet --output {out}/a")
-    run("alert-price-drops --deal-topic {out}/deals --interactions {data}/interactions.parquet --output {out}/b")
-    assert min(rows_of(AppendLog(spark, f"{tmp_path}/a/alerts").read(), "discount_percentage")) >= (0.7,)
+    FolderTopic(spark, f"{tmp_path}/deals").publish(
+        encode_messages(read_table(spark, odd_dir, "wide_deals"))
+    )
+    run(
+        "alert-discounts --deal-topic {out}/deals --subscriptions {data}/subscriptions.parquet"
+        " --output {out}/a"
+    )
+    run(
+        "alert-price-drops --deal-topic {out}/deals --interactions {data}/interactions.parquet"
+        " --output {out}/b"
+    )
+    assert (
+        min(rows_of(AppendLog(spark, f"{tmp_path}/a/alerts").read(), "discount_percentage"))
+        >= (0.7,)
+    )
     # These deals were published only now, long after the favorites.
     assert alerts.PriceDropJob(spark, f"{tmp_path}/b").alerts().isEmpty()
 
@@ -64,7 +109,9 @@ def test_alert_streams(spark, run, odd_dir, tmp_path):
 def test_queries_and_sql_take_parameters(run, capsys):
     run("query --name search_by_price --data-dir {data} --params label=Goods limit=1")
     assert capsys.readouterr().out.count("|Goods|") == 1
-    run("sql --data-dir {data} --statement 'SELECT max(id) + :more AS n FROM deals' --params more=1")
+    run(
+        "sql --data-dir {data} --statement 'SELECT max(id) + :more AS n FROM deals' --params more=1"
+    )
     assert str(2**62 + 2) in capsys.readouterr().out
     with pytest.raises(SystemExit, match="current_deals"):
         run("query --name nonsense --data-dir {data}")

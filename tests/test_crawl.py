@@ -1,4 +1,4 @@
-"""Planning, fetching and flattening. The feed addresses and broken pages are made up for the tests."""
+"""Planning, fetching and flattening. Addresses and broken pages are made up for the tests."""
 
 import json
 
@@ -12,12 +12,20 @@ from dealmill.sources.files import read_json_lines
 from dealmill.sources.topics import FolderTopic
 from tests.support import assert_rows, at, frame, rows_of
 
-CATEGORIES = [("product", None, None), *[(slug, "product", None) for slug in "abcde"], ("x", "other", None)]
+CATEGORIES = [
+    ("product", None, None), *[(slug, "product", None) for slug in "abcde"], ("x", "other", None)
+]
 
 
 def responses(spark, *pairs):
     rows = [
-        (number, url, at("2024-02-16 08:00:00"), 200, body if isinstance(body, str) else json.dumps(body))
+        (
+            number,
+            url,
+            at("2024-02-16 08:00:00"),
+            200,
+            body if isinstance(body, str) else json.dumps(body),
+        )
         for number, (url, body) in enumerate(pairs)
     ]
     return frame(spark, "feed_pages", rows)
@@ -32,7 +40,9 @@ def page(url: str, *deals: dict) -> tuple:
 
 
 def test_planned_messages_cover_every_page_once(spark, tmp_path):
-    probes = responses(spark, probe("a", 0), probe("b", 1), probe("c", 100), probe("e", 250), probe("product", 5))
+    probes = responses(
+        spark, probe("a", 0), probe("b", 1), probe("c", 100), probe("e", 250), probe("product", 5)
+    )
     topic = FolderTopic(spark, str(tmp_path))
     plan = jobs.plan_crawl(probes, frame(spark, "categories", CATEGORIES), topic)
     assert rows_of(plan.where("chunk_no = 2"), "partition_key", "payload") == [
@@ -40,7 +50,11 @@ def test_planned_messages_cover_every_page_once(spark, tmp_path):
         (2, "2024-02-16T08:00:00 => feed;category_slug=c => [11]"),
     ]
     last_pages = {"b": 10, "c": 11, "e": 12}
-    urls = [(f"feed;category_slug={s};page={n + 1}",) for s, last in last_pages.items() for n in range(last)]
+    urls = [
+        (f"feed;category_slug={s};page={n + 1}",)
+        for s, last in last_pages.items()
+        for n in range(last)
+    ]
     assert_rows(crawl.expand_fetch_messages(topic.read()).select("page_url"), urls)
     assert set(rows_of(topic.read(), "message_key")) == {("0",), ("1",), ("2",)}
 
@@ -50,7 +64,9 @@ def test_named_slugs_keep_their_partition_and_their_own_last_visit(spark):
     assert_rows(targets, [("b", 1), ("d", 3)])
     seen = [("b", at("2024-02-15")), ("b", at("2024-02-16 08:00:00")), ("a", at("2024-02-17"))]
     visits = crawl.latest_visits(frame(spark, "category string, ingested_at timestamp", seen))
-    expected = [("feed;category_slug=b;updated_after=2024-02-16T08:00:00",), ("feed;category_slug=d",)]
+    expected = [
+        ("feed;category_slug=b;updated_after=2024-02-16T08:00:00",), ("feed;category_slug=d",)
+    ]
     assert_rows(crawl.probe_urls(targets, "feed", visits), expected)
 
 
@@ -76,29 +92,57 @@ def test_only_one_complete_json_object_is_a_page(spark):
 
 def test_a_wrongly_typed_field_spoils_nothing_else(spark):
     merchant = {"id": 0, "name": None, "latitude": 35, "longitude": -0.0}
-    odd = {"id": [1, 2], "price": {"x": 1}, "online": "maybe", "short_title": "kept", "merchant": merchant}
+    odd = {
+        "id": [1, 2],
+        "price": {"x": 1},
+        "online": "maybe",
+        "short_title": "kept",
+        "merchant": merchant,
+    }
     flat = pages.flatten_deals(responses(spark, page("u", odd, {"id": 2**63 - 1, "merchant": []})))
-    columns = ("entry_no", "id", "price", "title", "merchant_id", "merchant_latitude", "merchant_longitude")
-    assert rows_of(flat, *columns) == [(1, None, None, "kept", 0, "35.0", ""), (2, 2**63 - 1, None, None, None, "", "")]
+    columns = (
+        "entry_no", "id", "price", "title", "merchant_id", "merchant_latitude", "merchant_longitude"
+    )
+    assert rows_of(flat, *columns) == [
+        (1, None, None, "kept", 0, "35.0", ""), (2, 2**63 - 1, None, None, None, "", "")
+    ]
 
 
 def test_published_messages_hold_exactly_the_crawled_deals(spark, tmp_path):
-    feed = RecordedFeed(responses(spark, page("f;page=1", {"id": 1, "price": 2.5}, {}), ("f;page=2", "{")))
-    messages = frame(spark, "message_id bigint, payload string", [(1, "t => f => [1, 2, 3, 1]"), (2, "junk")])
+    feed = RecordedFeed(
+        responses(spark, page("f;page=1", {"id": 1, "price": 2.5}, {}), ("f;page=2", "{"))
+    )
+    messages = frame(
+        spark, "message_id bigint, payload string", [(1, "t => f => [1, 2, 3, 1]"), (2, "junk")]
+    )
     topic = FolderTopic(spark, str(tmp_path))
     deals = jobs.crawl_to_topic(messages, feed, topic)
-    assert rows_of(deals, "slot", "entry_no", "id") == [(1, 1, 1), (1, 2, None), (4, 1, 1), (4, 2, None)]
+    assert rows_of(deals, "slot", "entry_no", "id") == [
+        (1, 1, 1), (1, 2, None), (4, 1, 1), (4, 2, None)
+    ]
     assert rows_of(decode_messages(topic.read()), *WIDE_DEAL) == rows_of(deals, *WIDE_DEAL)
-    assert all(list(json.loads(payload)) == list(WIDE_DEAL) for (payload,) in rows_of(topic.read(), "payload"))
+    assert all(
+        list(json.loads(payload)) == list(WIDE_DEAL)
+        for (payload,) in rows_of(topic.read(), "payload")
+    )
 
 
 def test_category_files_follow_the_focus_and_grow_with_each_crawl(spark, tmp_path):
-    deals = [{"id": n, "category_slug": slug, "merchant": {"id": n}} for n, slug in enumerate(["x", "a", "other"])]
-    crawled, categories = responses(spark, page("u", *deals)), frame(spark, "categories", CATEGORIES)
+    deals = [
+        {"id": n, "category_slug": slug, "merchant": {"id": n}}
+        for n, slug in enumerate(["x", "a", "other"])
+    ]
+    crawled, categories = responses(spark, page("u", *deals)), frame(
+        spark, "categories", CATEGORIES
+    )
     jobs.crawl_to_category_files(crawled, categories, str(tmp_path))
     stored = jobs.crawl_to_category_files(crawled, categories, str(tmp_path), focus=["other"])
-    assert rows_of(stored, "id", "category", "sub_category") == [(0, "other", "x"), (1, "product", "a")]
-    assert {folder.name for folder in tmp_path.glob("deals/*=*")} == {"folder=other", "folder=product"}
+    assert rows_of(stored, "id", "category", "sub_category") == [
+        (0, "other", "x"), (1, "product", "a")
+    ]
+    assert {folder.name for folder in tmp_path.glob("deals/*=*")} == {
+        "folder=other", "folder=product"
+    }
     merchants = read_json_lines(spark, str(tmp_path / "merchants")).select(*MERCHANT)
     assert_rows(merchants, [(merchant_id, *[""] * 11) for merchant_id in (1, None)])
 
@@ -113,8 +157,17 @@ def test_a_second_crawl_leaves_the_catalogue_unchanged(spark, tmp_path):
         page("feed;category_slug=a;page=11", {"id": 2}),
     )
     archive = RawArchive(spark, str(tmp_path / "history"), str(tmp_path / "cached"))
-    stages = (RecordedFeed(recorded), FolderTopic(spark, str(tmp_path / "topic")), archive, str(tmp_path / "deals"))
+    stages = (
+        RecordedFeed(recorded),
+        FolderTopic(spark, str(tmp_path / "topic")),
+        archive,
+        str(tmp_path / "deals"),
+    )
     for run in (1, 2):
-        catalogue = jobs.feed_to_catalogue(recorded, frame(spark, "categories", CATEGORIES), *stages)
-        assert rows_of(catalogue, "id", "description", "category") == [(1, "new", "invalid category")]
+        catalogue = jobs.feed_to_catalogue(
+            recorded, frame(spark, "categories", CATEGORIES), *stages
+        )
+        assert rows_of(catalogue, "id", "description", "category") == [
+            (1, "new", "invalid category")
+        ]
         assert archive.history().count() == 3 * run

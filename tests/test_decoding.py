@@ -22,11 +22,15 @@ def decode(spark, texts, *columns: str) -> list[tuple]:
 
 def test_any_text_survives_all_four_encodings(spark):
     draw = random.Random(0)
-    pieces = ["'", '"', "\\", "\\x41", "\\u0041", "\n", "\t", "\x00", "\x7f", "é", "€", "\U0001f600"]
+    pieces = [
+        "'", '"', "\\", "\\x41", "\\u0041", "\n", "\t", "\x00", "\x7f", "é", "€", "\U0001f600"
+    ]
     pieces += ["None", "True", "u'", "5L", "), (", ": ", "}", "])", "$1", "/", " "]
     titles = ["".join(draw.choices(pieces, k=draw.randrange(8))) for _ in range(400)]
     cases = [(encoding, title) for title in titles for encoding in ENCODINGS]
-    texts = [printed({"title": title, "id": 1, "online": False, "url": None}, e) for e, title in cases]
+    texts = [
+        printed({"title": title, "id": 1, "online": False, "url": None}, e) for e, title in cases
+    ]
     assert decode(spark, texts, "encoding", "title", "online") == [(*case, False) for case in cases]
 
 
@@ -52,7 +56,9 @@ def test_values_that_do_not_fit_become_null(spark):
         ((True, False, 0, True), (None, None, None, None)),
         ((str(2**63 - 1), 1e-7, False, ""), (2**63 - 1, 1e-7, False, "")),
     ]
-    texts = [printed({"id": 1} | dict(zip(columns, given)), e) for given, _ in cases for e in ENCODINGS]
+    texts = [
+        printed({"id": 1} | dict(zip(columns, given)), e) for given, _ in cases for e in ENCODINGS
+    ]
     assert decode(spark, texts, *columns) == [typed for _, typed in cases for _ in ENCODINGS]
 
 
@@ -79,7 +85,9 @@ def test_code_is_rejected_and_never_run(spark, tmp_path):
     ]
     without_id = ["{}", '{"id": null}', "{'id': 'x'}", '{"ID": 1}']
     failures = rejected(decode_records(lines(spark, unreadable + without_id), "line"))
-    expected = [(text, "unreadable") for text in unreadable] + [(text, "no id") for text in without_id]
+    expected = [(text, "unreadable") for text in unreadable] + [
+        (text, "no id") for text in without_id
+    ]
     assert_rows(failures.select("line", "reason"), expected)
     assert not (tmp_path / "ran").exists()
 
@@ -113,5 +121,7 @@ def test_inferred_types_follow_every_value(spark):
 
 def test_the_sample_does_not_depend_on_how_data_is_split(spark):
     rows = spark.range(100)
-    assert rows_of(profile_dataset(rows.repartition(7)), "id") == rows_of(profile_dataset(rows), "id")
+    assert rows_of(profile_dataset(rows.repartition(7)), "id") == rows_of(
+        profile_dataset(rows), "id"
+    )
     assert rows_of(profile_dataset(spark.range(2)), "id", "row_count") == [(0, 2), (1, 2)]

@@ -41,10 +41,27 @@ def test_strip_html(spark):
 
 
 def test_strip_html_agrees_with_a_character_walk(spark):
-    pieces = ["<", ">", "'", '"', "a", " ", "\n", "/", "<b", "<!--", "-->", "<script>", "</script>", "<style "]
+    pieces = [
+        "<",
+        ">",
+        "'",
+        '"',
+        "a",
+        " ",
+        "\n",
+        "/",
+        "<b",
+        "<!--",
+        "-->",
+        "<script>",
+        "</script>",
+        "<style ",
+    ]
     draw = random.Random(0)
     pages = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(4000)]
-    assert applied(spark, text.strip_html, "string", pages) == list(map(brute_force.strip_html, pages))
+    assert applied(spark, text.strip_html, "string", pages) == list(
+        map(brute_force.strip_html, pages)
+    )
 
 
 def test_strip_html_reads_very_long_texts_whole(spark):
@@ -79,7 +96,9 @@ def test_compact_times_must_have_fourteen_digits_and_be_real(spark):
     unreal = [20230229000000, 20241301000000, 20240101240000, 20240101006000, 20240101000060]
     unreal += [20240100000000, 19000229000000, 9990101000000, 100000101000000, -20240101000000, 0]
     cases = {20160216232746: at("2016-02-16 23:27:46"), 20000229000000: at("2000-02-29")}
-    check(spark, times.parse_compact_time, "bigint", cases | dict.fromkeys([*unreal, 2**63 - 1, None]))
+    check(
+        spark, times.parse_compact_time, "bigint", cases | dict.fromkeys([*unreal, 2**63 - 1, None])
+    )
 
 
 @pytest.mark.parametrize(
@@ -93,7 +112,9 @@ def test_compact_times_must_have_fourteen_digits_and_be_real(spark):
 )
 def test_times_are_spelled_in_utc(spark, spell, pattern):
     # The last two fall in the session zone's daylight saving gap and overlap.
-    moments = ["2016-02-16 23:27:46.9", "1969-12-31 23:59:59.5", "2024-09-29 03:00", "2024-04-06 14:10"]
+    moments = [
+        "2016-02-16 23:27:46.9", "1969-12-31 23:59:59.5", "2024-09-29 03:00", "2024-04-06 14:10"
+    ]
     spelled = applied(spark, spell, "timestamp", map(at, moments))
     assert list(map(str, spelled)) == [at(moment).strftime(pattern) for moment in moments]
 

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from dealmill.operators.groups import HOT_ROWS_SETTING, Groups, fits_broadcast, lookup
 from dealmill.operators.ranking import keep_first, top_per_group, top_rows
-from tests.support import AS_IF_HUGE, assert_rows, frame, rows_of, settings
+from dealmill.session import settings
+from tests.support import AS_IF_HUGE, assert_rows, frame, rows_of
 
 draw = random.Random(0)
 ROWS = [
-    (draw.choice(["hot"] * 20 + [None] * 5 + list("abcdefghijklmnopqrstuvwxyz")), n, draw.randrange(500))
+    (
+        draw.choice(["hot"] * 20 + [None] * 5 + list("abcdefghijklmnopqrstuvwxyz")),
+        n,
+        draw.randrange(500),
+    )
     for n in range(300)
 ]
 
@@ -58,7 +63,9 @@ def test_as_of(spark, rows, either_plan, along, strict):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup(spark, rows, either_plan, how):
-    table = frame(spark, "key string, name string", [("hot", "H"), ("hot", "h"), ("a", "A"), (None, "N")])
+    table = frame(
+        spark, "key string, name string", [("hot", "H"), ("hot", "h"), ("a", "A"), (None, "N")]
+    )
     assert_rows(lookup(rows, table, ["key"], ["time"], how), rows_of(rows.join(table, "key", how)))
 
 

@@ -44,7 +44,9 @@ def test_null_keys_and_other_columns_are_refused(spark, rows, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(rows((1, 1, "safe")))
-    failing = rows((1, 2, "x"), (2, 2, "y")).withColumn("note", F.raise_error("note").cast("string"))
+    failing = rows((1, 2, "x"), (2, 2, "y")).withColumn(
+        "note", F.raise_error("note").cast("string")
+    )
     for write in (table.upsert, table.overwrite):
         with pytest.raises(PySparkException):
             write(failing)

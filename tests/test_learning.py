@@ -11,15 +11,11 @@ from dealmill.learning import categoriser, recommenders, segments
 from dealmill.learning.appeal import AppealModel
 from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.catalogue import current_deals
-from dealmill.queries import recommendations, sql, streams
+from dealmill.queries import recommendations, streams
 from dealmill.streaming.alerts import APPEAL_THRESHOLD, LearnedAlertJob
-from tests.brute_force import grouped, table, values
-from tests.support import at, duck, frame, records_of, rows_of
-from tests.test_streaming import deliver
-
-
-def by_sql(data_dir: str, name: str) -> list[dict]:
-    return records_of(duck(data_dir).sql(sql.statement(name)).to_arrow_table())
+from tests.brute_force import grouped, sql_rows, table, values
+from tests.rough_runs import deliver
+from tests.support import at, frame, records_of, rows_of
 
 
 def items_by_user(rows, item: str) -> dict[int, set]:
@@ -33,8 +29,10 @@ def items_by_user(rows, item: str) -> dict[int, set]:
         (recommendations.recommend_deals_learned, "deal_id", 10, 0.8),
     ],
 )
-def test_recommendations_are_new_complete_and_good(spark, any_dir, query, item, limit, share_of_baseline):
-    usable = [row for row in by_sql(any_dir, "usable_interactions") if row[item] is not None]
+def test_recommendations_are_new_complete_and_good(
+    spark, any_dir, query, item, limit, share_of_baseline
+):
+    usable = [row for row in sql_rows(any_dir, "usable_interactions") if row[item] is not None]
     last_day = max(row["event_time"] for row in usable).date()
     seen = items_by_user([row for row in usable if row["event_time"].date() < last_day], item)
     later = items_by_user([row for row in usable if row["event_time"].date() == last_day], item)
@@ -45,17 +43,23 @@ def test_recommendations_are_new_complete_and_good(spark, any_dir, query, item,
     assert set(chosen) <= set(seen)
     for user, own in seen.items():
         allowed = set(users) - own
-        assert chosen.get(user, set()) <= allowed and len(chosen.get(user, ())) == min(limit, len(allowed))
+        assert chosen.get(user, set()) <= allowed and len(chosen.get(user, ())) == min(
+            limit, len(allowed)
+        )
     for own in grouped(picks, "user_id"):
         scores = [pick["score"] for pick in own]
-        assert [pick["position"] for pick in own] == list(range(1, len(chosen[own[0]["user_id"]]) + 1))
+        assert [pick["position"] for pick in own] == list(
+            range(1, len(chosen[own[0]["user_id"]]) + 1)
+        )
         assert np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
 
     tested = [user for user in seen if later.get(user, set()) - seen[user]]
     if len(tested) >= 200:
         popular = sorted(users, key=lambda found: (-users[found], found))
         baseline = {user: [i for i in popular if i not in seen[user]][:limit] for user in tested}
-        hits, baseline_hits = (sum(bool(later[u] & set(lists[u])) for u in tested) for lists in (chosen, baseline))
+        hits, baseline_hits = (
+            sum(bool(later[u] & set(lists[u])) for u in tested) for lists in (chosen, baseline)
+        )
         assert hits >= share_of_baseline * baseline_hits
 
 
@@ -65,14 +69,20 @@ def test_evaluation_counts_only_training_users_with_something_new(spark):
 
     training = pairs((1, "a"), (2, "a"), (3, "a"))
     held_out = pairs((1, "b"), (1, "c"), (2, "c"), (3, "a"), (4, "b"))
-    outcome = recommenders.evaluate(pairs((1, "b"), (2, "b")), pairs((1, "c"), (2, "c")), training, held_out)
+    outcome = recommenders.evaluate(
+        pairs((1, "b"), (2, "b")), pairs((1, "c"), (2, "c")), training, held_out
+    )
     assert outcome == recommenders.Evaluation(test_users=2, hit_rate=0.5, baseline_hit_rate=1.0)
 
 
 def test_categories_are_predicted_well_on_held_out_deals(spark, data_dir):
-    listed = {row["slug"] for row in table(data_dir, "categories") if row["parent_slug"] is not None}
+    listed = {
+        row["slug"] for row in table(data_dir, "categories") if row["parent_slug"] is not None
+    }
     predictions = rows_of(recommendations.predict_missing_category(spark, data_dir))
-    assert [row[:2] for row in predictions] == sorted(map(values("id", "category"), by_sql(data_dir, "current_deals")))
+    assert [row[:2] for row in predictions] == sorted(
+        map(values("id", "category"), sql_rows(data_dir, "current_deals"))
+    )
     for deal, category, role, _ in predictions:
         assert role == ("unlabelled" if category not in listed else "train" if deal % 5 else "test")
     assert {row[3] for row in predictions} <= {row[1] for row in predictions if row[2] == "train"}
@@ -83,12 +93,14 @@ def test_categories_are_predicted_well_on_held_out_deals(spark, data_dir):
 def test_predictions_with_one_training_deal_or_none(spark, first_id, predicted):
     layout = "id bigint, category string, title string, description string"
     deals = frame(spark, layout, [(first_id, "spa", None, None), (2, "?", "words", "")])
-    guesses, _ = categoriser.predict_categories(deals, frame(spark, "categories", [("spa", "body", None)]))
+    guesses, _ = categoriser.predict_categories(
+        deals, frame(spark, "categories", [("spa", "body", None)])
+    )
     assert rows_of(guesses, "predicted") == [(predicted,)] * 2
 
 
 def test_segments_explain_a_good_part_of_the_variation(spark, data_dir):
-    mentions = by_sql(data_dir, "explode_subscriptions")
+    mentions = sql_rows(data_dir, "explode_subscriptions")
     counts = Counter(map(values("full_name", "category"), mentions))
     found = rows_of(recommendations.shopper_segments(spark, data_dir))
     assert [name for name, *_ in found] == sorted({name for name, _ in counts})
@@ -102,11 +114,15 @@ def test_segments_explain_a_good_part_of_the_variation(spark, data_dir):
     def scatter(points) -> float:
         return ((points - points.mean(axis=0)) ** 2).sum()
 
-    assert sum(scatter(profiles[labels == label]) for label in set(labels)) <= 0.75 * scatter(profiles)
+    assert (
+        sum(scatter(profiles[labels == label]) for label in set(labels)) <= 0.75 * scatter(profiles)
+    )
 
 
 def test_equal_profiles_share_a_segment_when_there_are_few(spark):
-    layout = "message_id bigint, full_name string, subscribed_to array<string>, event_time timestamp"
+    layout = (
+        "message_id bigint, full_name string, subscribed_to array<string>, event_time timestamp"
+    )
     events = frame(spark, layout, [(1, "a", ["spa"]), (2, "b", ["spa"] * 3), (3, "c", ["gym"])])
     a, b, c = (segment for *_, segment in rows_of(segments.segment_shoppers(events)))
     assert a == b != c
@@ -114,20 +130,43 @@ def test_equal_profiles_share_a_segment_when_there_are_few(spark):
 
 def test_learned_alerts_follow_taste_place_and_price(spark, tmp_path):
     # Made-up shoppers who each keep to one category, one town and one price level.
-    kinds = [(slug, town, price) for slug in ("spa", "gym") for town in (10.0, 50.0) for price in (5.0, 500.0)]
+    kinds = [
+        (slug, town, price)
+        for slug in ("spa", "gym")
+        for town in (10.0, 50.0)
+        for price in (5.0, 500.0)
+    ]
     draw = random.Random(0)
 
     def deals(ids, day: str):
         rows = [
             dict(zip(("category", "merchant_latitude", "price"), kinds[n % 8]))
-            | {"id": n, "message_id": n, "ingested_at": at(day), "online": False, "merchant_longitude": "1"}
+            | {
+                "id": n,
+                "message_id": n,
+                "ingested_at": at(day),
+                "online": False,
+                "merchant_longitude": "1",
+            }
             for n in ids
         ]
-        return frame(spark, "wide_deals", [r | {"merchant_latitude": str(r["merchant_latitude"])} for r in rows])
+        return frame(
+            spark,
+            "wide_deals",
+            [r | {"merchant_latitude": str(r["merchant_latitude"])} for r in rows],
+        )
 
     visits = [(user, user % 8 + 8 * draw.randrange(50)) for user in range(80) for _ in range(12)]
     interactions = [
-        (n, at("2024-02-01"), at("2024-02-01") + datetime.timedelta(hours=n % 12), user, deal, kinds[deal % 8][0], "view")
+        (
+            n,
+            at("2024-02-01"),
+            at("2024-02-01") + datetime.timedelta(hours=n % 12),
+            user,
+            deal,
+            kinds[deal % 8][0],
+            "view",
+        )
         for n, (user, deal) in enumerate(visits)
     ]
     homes = [(user, kinds[user % 8][1], 1.0, True) for user in range(80)]
@@ -141,18 +180,24 @@ def test_learned_alerts_follow_taste_place_and_price(spark, tmp_path):
     assert model.weights["taste"] > 0 and model.weights["is_near"] > 0 > model.weights["price_gap"]
 
     def run(arrivals, crash=False):
-        return deliver(LearnedAlertJob(spark, str(tmp_path), model, known.select("id"), 0.4), arrivals, crash)
+        return deliver(
+            LearnedAlertJob(spark, str(tmp_path), model, known.select("id"), 0.4), arrivals, crash
+        )
 
     run(deals(range(392, 408), "2024-02-02"), crash=True)
     job = run(deals(range(408, 416), "2024-02-02").union(deals(range(392, 408), "2024-02-03")))
-    assert rows_of(job.alerts.read(), "user_id", "deal_id") == [(user, 400 + user % 8) for user in range(80)]
+    assert rows_of(job.alerts.read(), "user_id", "deal_id") == [
+        (user, 400 + user % 8) for user in range(80)
+    ]
 
 
 def test_learned_alerts_on_the_sample_are_for_new_deals_in_known_tastes(spark, data_dir):
     messages = table(data_dir, "wide_deals")
     day = max(message["ingested_at"] for message in messages).date()
     old = {message["id"] for message in messages if message["ingested_at"].date() < day}
-    history = [row for row in by_sql(data_dir, "usable_interactions") if row["event_time"].date() < day]
+    history = [
+        row for row in sql_rows(data_dir, "usable_interactions") if row["event_time"].date() < day
+    ]
     tastes = items_by_user(history, "category")
     sent = records_of(streams.stream_learned_deal_alerts(spark, data_dir))
     assert 0 < len(sent) == len({alert["user_id"] for alert in sent})

@@ -44,7 +44,9 @@ def test_plans_stay_in_the_jvm_with_few_shuffles(plan_of, name, shuffles):
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["current_deals", "merchants_by_id", "deals_by_price", "search_by_price"])
+@pytest.mark.parametrize(
+    "name", ["current_deals", "merchants_by_id", "deals_by_price", "search_by_price"]
+)
 def test_losing_rows_are_dropped_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 

@@ -6,14 +6,11 @@ import json
 import math
 from collections import Counter
 
-from dealmill.queries import activity, catalogue, cleaning, feed, pricing, query_tables, sql, streams
+from dealmill.operators.trends import TIMELINE_PHRASES
+from dealmill.queries import activity, catalogue, cleaning, feed, pricing, query_tables, streams
 from dealmill.schemas import CLEAN_DEAL, DECODED_DEAL, WIDE_DEAL
-from tests.brute_force import cleaned, decoded, grouped, stripped, table, values
-from tests.support import assert_rows, duck, records_of, rows_of
-
-
-def by_sql(data_dir: str, name: str) -> list[dict]:
-    return records_of(duck(data_dir).sql(sql.statement(name)).to_arrow_table())
+from tests.brute_force import cleaned, decoded, grouped, sql_rows, stripped, table, values
+from tests.support import assert_rows, records_of, rows_of
 
 
 def archived_deals(data_dir: str) -> list[dict]:
@@ -69,7 +66,7 @@ def test_unified_catalogue(spark, any_dir):
     sources = [
         ("index", indexed, ("index_name", "hit_id")),
         ("archive", archived_deals(any_dir), ("ingested_at", "line_id")),
-        ("topic", by_sql(any_dir, "conform_deals"), ("ingested_at", "message_id")),
+        ("topic", sql_rows(any_dir, "conform_deals"), ("ingested_at", "message_id")),
     ]
     records = [
         deal | {"source": source, "rank": (deal["updated_at"], trust, *values(*order)(deal))}
@@ -89,14 +86,14 @@ def test_unified_catalogue(spark, any_dir):
 def test_feed_to_catalogue(spark, any_dir):
     requested = {
         f"{message['payload'].split(' => ')[1]};page={page}"
-        for message in by_sql(any_dir, "plan_page_fetches")
+        for message in sql_rows(any_dir, "plan_page_fetches")
         for page in message["pages"]
     }
-    responses = by_sql(any_dir, "latest_responses")
+    responses = sql_rows(any_dir, "latest_responses")
     fetched_at = {r["response_id"]: r["fetched_at"] for r in responses if r["url"] in requested}
     entries = [
         cleaned(entry) | {"fetched_at": fetched_at[entry["response_id"]]}
-        for entry in by_sql(any_dir, "flatten_deals")
+        for entry in sql_rows(any_dir, "flatten_deals")
         if entry["response_id"] in fetched_at and entry["id"] is not None
     ]
     recency = values("updated_at", "fetched_at", "response_id", "entry_no")
@@ -150,15 +147,15 @@ def test_profile_dataset(spark, any_dir):
 
 def test_purchase_timeline(spark, any_dir):
     timeline = activity.purchase_timeline(spark, any_dir).toArrow()
-    expected = [tuple(row.values()) for row in by_sql(any_dir, "newest_purchases")]
+    expected = [tuple(row.values()) for row in sql_rows(any_dir, "newest_purchases")]
     assert_rows(timeline.drop_columns("comment"), expected)
     for listed, comment in rows_of(timeline, "categories_text", "comment"):
-        assert comment in [phrase + listed for phrase in activity.TIMELINE_PHRASES]
+        assert comment in [phrase + listed for phrase in TIMELINE_PHRASES]
 
 
 def test_category_reach_is_within_five_percent(spark, any_dir):
     names: dict[tuple, list] = {}
-    for mention in by_sql(any_dir, "explode_subscriptions"):
+    for mention in sql_rows(any_dir, "explode_subscriptions"):
         minute = mention["event_time"].replace(second=0)
         for bucket in [("minute", minute), ("hour", minute.replace(minute=0))]:
             names.setdefault((*bucket, mention["category"]), []).append(mention["full_name"])
@@ -171,8 +168,10 @@ def test_category_reach_is_within_five_percent(spark, any_dir):
 
 
 def test_price_quantiles_are_within_one_percent(spark, any_dir):
-    priced = [deal for deal in by_sql(any_dir, "current_deals") if deal["price"] > 0]
-    prices = {g[0]["category"]: sorted(deal["price"] for deal in g) for g in grouped(priced, "category")}
+    priced = [deal for deal in sql_rows(any_dir, "current_deals") if deal["price"] > 0]
+    prices = {
+        g[0]["category"]: sorted(deal["price"] for deal in g) for g in grouped(priced, "category")
+    }
     estimates = rows_of(pricing.approx_price_quantiles(spark, any_dir))
     assert {row[:2] for row in estimates} == {(name, len(found)) for name, found in prices.items()}
     for category, count, *quantiles in estimates:
@@ -185,7 +184,7 @@ def test_price_quantiles_are_within_one_percent(spark, any_dir):
 
 def test_trending_categories_drop_only_late_events(spark, any_dir):
     everything, punctual = Counter(), Counter()
-    events = sorted(by_sql(any_dir, "valid_events"), key=values("event_time"), reverse=True)
+    events = sorted(sql_rows(any_dir, "valid_events"), key=values("event_time"), reverse=True)
     newest = datetime.datetime.min
     for event in sorted(events, key=values("received_at")):
         time = event["event_time"]

@@ -3,13 +3,13 @@
 import pytest
 
 from dealmill.queries import all_queries, sql
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, by_sql
 
 QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) & set(sql.definitions())))
 def test_query_matches_its_sql(spark, any_dir, name):
-    expected = duck(any_dir).sql(sql.statement(name)).to_arrow_table()
+    expected = by_sql(any_dir, name)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, any_dir), expected)

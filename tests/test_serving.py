@@ -15,14 +15,23 @@ from tests.support import assert_rows, at, frame, records_of, rows_of
 
 @pytest.fixture
 def categories(spark):
-    rows = [("gym", "sport", "Fitness"), ("gear", "product", "Fitness"), ("spa", "gym", None), ("sport", None, "Sport")]
+    rows = [
+        ("gym", "sport", "Fitness"),
+        ("gear", "product", "Fitness"),
+        ("spa", "gym", None),
+        ("sport", None, "Sport"),
+    ]
     return frame(spark, "categories", [*rows, ("empty", None, None)])
 
 
 @pytest.fixture
 def catalogue(spark):
     columns = ("id", "category", "price", "discount_percentage", "provider_name", "number_sold")
-    rows = [(1, "gym", 10.0, 0.69, "A", 9), (2, "gear", 4.0, 0.7, "B", 100), (3, "gym", 101.0, 0.9, "A", 2)]
+    rows = [
+        (1, "gym", 10.0, 0.69, "A", 9),
+        (2, "gear", 4.0, 0.7, "B", 100),
+        (3, "gym", 101.0, 0.9, "A", 2),
+    ]
     rows += [(4, "gym", 100.0, 1.0, "", 500), (5, "spa", 1.0, 1.0, "A", 1)]
     deals = [dict(zip(columns, row)) | {"sub_category": row[1]} for row in rows]
     return current_deals(frame(spark, "wide_deals", deals))
@@ -30,11 +39,17 @@ def catalogue(spark):
 
 def test_searches_rank_numbers_and_cover_every_slug_of_a_label(catalogue, categories):
     by_discount = search.search_by_discount(catalogue, categories, "Fitness")
-    assert rows_of(by_discount, "position", "discount_text") == [(1, "100.00%"), (2, "90.00%"), (3, "70.00%")]
+    assert rows_of(by_discount, "position", "discount_text") == [
+        (1, "100.00%"), (2, "90.00%"), (3, "70.00%")
+    ]
     by_price = search.search_by_price(catalogue, categories, 100, "Fitness")
-    assert rows_of(by_price, "position", "price_text") == [(1, "$4.00"), (2, "$10.00"), (3, "$100.00")]
+    assert rows_of(by_price, "position", "price_text") == [
+        (1, "$4.00"), (2, "$10.00"), (3, "$100.00")
+    ]
     providers = search.top_merchants(catalogue, categories, "Fitness")
-    assert rows_of(providers, "position", "provider_name", "number_sold") == [(1, "B", 100), (2, "A", 9)]
+    assert rows_of(providers, "position", "provider_name", "number_sold") == [
+        (1, "B", 100), (2, "A", 9)
+    ]
 
 
 def test_search_parameters(catalogue, categories):
@@ -44,22 +59,34 @@ def test_search_parameters(catalogue, categories):
 
 
 def test_category_tree(categories):
-    expected = [("sport", ["gym"], False), ("gym", ["spa"], False), ("product", ["gear"], True), ("empty", [], False)]
+    expected = [
+        ("sport", ["gym"], False),
+        ("gym", ["spa"], False),
+        ("product", ["gear"], True),
+        ("empty", [], False),
+    ]
     assert_rows(taxonomy.category_tree(categories), expected)
 
 
 def test_sql_parameters_are_values_not_text(spark, categories):
     statement = "SELECT slug FROM my_tree WHERE label = :wanted"
     for wanted, expected in [("Sport", [("sport",)]), ("' OR true --", [])]:
-        assert_rows(run_sql(spark, {"my_tree": categories}, statement, {"wanted": wanted}), expected)
+        assert_rows(
+            run_sql(spark, {"my_tree": categories}, statement, {"wanted": wanted}), expected
+        )
 
 
 def test_paged_deal_sets_add_up_to_the_whole_lists(spark, odd_dir, either_plan):
     deals = read_table(spark, odd_dir, "narrow_deals")
     key = ("sub_category", "price", "discount_percentage")
-    pages = sorted(records_of(query_tables.unique_deal_sets(deals, page_size=2)), key=values("page"))
+    pages = sorted(
+        records_of(query_tables.unique_deal_sets(deals, page_size=2)), key=values("page")
+    )
     assert max(page["deal_count"] for page in pages) == 2 and pages[-1]["page"] > 1
-    joined = [(*values(*key)(g[0]), [i for page in g for i in page["unique_deals"]]) for g in grouped(pages, *key)]
+    joined = [
+        (*values(*key)(g[0]), [i for page in g for i in page["unique_deals"]])
+        for g in grouped(pages, *key)
+    ]
     assert_rows(query_tables.unique_deal_sets(deals).drop("deal_count"), joined)
 
 
@@ -73,12 +100,21 @@ def test_affinity_levels(spark):
         ([("purchase", 1), ("favorite", 2), ("purchase", 3), ("favorite", 4)], 1.0),
     ]
     events = [
-        {"user_id": user, "category": "spa", "action_type": action, "event_time": at(f"2024-02-0{day}")}
+        {
+            "user_id": user,
+            "category": "spa",
+            "action_type": action,
+            "event_time": at(f"2024-02-0{day}"),
+        }
         for user, (story, _) in enumerate(stories)
         for action, day in story
     ]
-    scores = affinity.affinity_scores(affinity.usable_interactions(frame(spark, "interactions", events)))
-    assert rows_of(scores, "user_id", "score") == [(user, score) for user, (_, score) in enumerate(stories)]
+    scores = affinity.affinity_scores(
+        affinity.usable_interactions(frame(spark, "interactions", events))
+    )
+    assert rows_of(scores, "user_id", "score") == [
+        (user, score) for user, (_, score) in enumerate(stories)
+    ]
 
 
 def test_rows_expire_exactly_at_their_retention(spark):
@@ -87,21 +123,35 @@ def test_rows_expire_exactly_at_their_retention(spark):
     events = subscriptions.valid_events(frame(spark, "subscriptions", rows))
     for now, trend_ages, purchase_ages in [("01:59", [29, 119], [28, 29]), ("02:00", [30], [29])]:
         live = trends.live_rows(events, F.expr(f"timestamp '2024-02-29T00:{now}Z'"))
-        expected = [("purchase", age) for age in purchase_ages] + [("trend", age) for age in trend_ages]
+        expected = [("purchase", age) for age in purchase_ages] + [
+            ("trend", age) for age in trend_ages
+        ]
         assert rows_of(live, "kind", "age_seconds") == expected
 
 
 def test_reach_of_many_names_is_close_and_ignores_repeats(spark):
     events = spark.range(60_000).selectExpr(
-        "id as message_id", "string(id) as full_name", "array('spa') as subscribed_to", "timestamp(0) as event_time"
+        "id as message_id",
+        "string(id) as full_name",
+        "array('spa') as subscribed_to",
+        "timestamp(0) as event_time",
     )
     once = rows_of(subscriptions.category_reach(events.coalesce(1)), "reach")
-    assert once == rows_of(subscriptions.category_reach(events.union(events).repartition(3)), "reach")
+    assert once == rows_of(
+        subscriptions.category_reach(events.union(events).repartition(3)), "reach"
+    )
     assert once[0][0] == pytest.approx(60_000, rel=0.05)
 
 
 def test_messages_of_one_sender_on_one_date(spark):
     day = datetime.date(2024, 2, 29)
-    layout = "message_id int, id string, date date, fname string, lname string, message string, time string"
-    mailbox = frame(spark, layout, [(1, "ada", day), (2, "Ada", day), (3, "ada", day.replace(day=28)), (4, None, day)])
+    layout = (
+        "message_id int, id string, date date, fname string, lname string,"
+        " message string, time string"
+    )
+    mailbox = frame(
+        spark,
+        layout,
+        [(1, "ada", day), (2, "Ada", day), (3, "ada", day.replace(day=28)), (4, None, day)],
+    )
     assert rows_of(messages_of_sender(mailbox, "ada", day), "message_id") == [(1,)]

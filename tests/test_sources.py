@@ -1,4 +1,4 @@
-"""Round trips through files, topics, the archive and the feed. Odd texts are made up for the tests."""
+"""Files, topics, the archive and the feed. Odd texts are made up for the tests."""
 
 import datetime
 import math
@@ -10,16 +10,31 @@ import pytest
 from dealmill import session
 from dealmill.sources.archive import RawArchive, read_archive_folder
 from dealmill.sources.feed import HttpFeed, RecordedFeed, http_get
-from dealmill.sources.files import append_json_lines, read_index_export, read_json_lines, read_locations_csv
+from dealmill.sources.files import (
+    append_json_lines,
+    read_index_export,
+    read_json_lines,
+    read_locations_csv,
+)
 from dealmill.sources.storage import Storage
 from dealmill.sources.topics import FolderTopic, kafka_messages, open_topic
 from tests.support import assert_rows, at, frame, rows_of
 
-ODD_TEXTS = ["", " padded\t", 'q"\\', "two\nlines\r", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\x1e%41+", "é\U0001f600"]
+ODD_TEXTS = [
+    "",
+    " padded\t",
+    'q"\\',
+    "two\nlines\r",
+    "\N{ZERO WIDTH NO-BREAK SPACE}x",
+    "\x1e%41+",
+    "é\U0001f600",
+]
 
 
 def messages(spark, *rows):
-    return frame(spark, "raw_line string, ingested_at timestamp", [(line, at(time)) for line, time in rows])
+    return frame(
+        spark, "raw_line string, ingested_at timestamp", [(line, at(time)) for line, time in rows]
+    )
 
 
 def open_archive(spark, folder: Path, **options) -> RawArchive:
@@ -39,27 +54,37 @@ def test_json_lines_keep_every_value(spark, tmp_path):
 
 def test_locations_csv_keeps_zip_codes_as_text(spark, tmp_path):
     path = tmp_path / "zips.csv"
-    path.write_text('state,zipcodes,town,latitude,longitude\n"A, ""B""",00123,x,1.5,2\n"",00123,,n/a,\n')
+    path.write_text(
+        'state,zipcodes,town,latitude,longitude\n"A, ""B""",00123,x,1.5,2\n"",00123,,n/a,\n'
+    )
     lines = rows_of(read_locations_csv(spark, str(path)))
-    assert [line[1:] for line in lines] == [("00123", 1.5, 2.0, 'A, "B"'), ("00123", None, None, "")]
+    assert [line[1:] for line in lines] == [
+        ("00123", 1.5, 2.0, 'A, "B"'), ("00123", None, None, "")
+    ]
 
 
 def test_index_exports_are_json_lines_by_default(spark, tmp_path):
-    (tmp_path / "hits.json").write_text('{"hit_id": "1", "index_name": "a", "message": "m", "x": 1}\n')
+    (tmp_path / "hits.json").write_text(
+        '{"hit_id": "1", "index_name": "a", "message": "m", "x": 1}\n'
+    )
     assert_rows(read_index_export(spark, str(tmp_path)), [("1", "a", "m")])
 
 
 def test_archive_stores_any_message_as_one_line(spark, tmp_path):
     archive = open_archive(spark, tmp_path, file_bytes=1)
     archive.append(messages(spark, *[(text, "2024-02-16 23:59:59") for text in ODD_TEXTS * 2]))
-    for lines in (archive.history(), archive.cached(), read_archive_folder(spark, archive.history_path)):
+    for lines in (
+        archive.history(), archive.cached(), read_archive_folder(spark, archive.history_path)
+    ):
         assert_rows(lines.select("raw_line"), [(text,) for text in ODD_TEXTS * 2])
 
 
 def test_archive_starts_a_new_file_at_the_size_limit(spark, tmp_path):
     archive = open_archive(spark, tmp_path, file_bytes=100)
     archive.append(messages(spark, *[("x" * 9, "2024-02-16")] * 25).coalesce(1))
-    assert sorted(file.stat().st_size for file in tmp_path.glob("history/*/*/*.txt")) == [50, 100, 100]
+    assert sorted(file.stat().st_size for file in tmp_path.glob("history/*/*/*.txt")) == [
+        50, 100, 100
+    ]
 
 
 def test_cached_zone_holds_only_the_latest_day(spark, tmp_path):
@@ -70,8 +95,12 @@ def test_cached_zone_holds_only_the_latest_day(spark, tmp_path):
     for _ in range(2):
         archive.append(messages(spark, ("c", "2024-02-17"), ("d", "2024-02-18")), "cd")
     archive.append(messages(spark, ("late", "2024-02-16")), "late")
-    assert rows_of(archive.cached(), "raw_line", "ingest_date") == [("d", datetime.date(2024, 2, 18))]
-    assert [line for (line,) in rows_of(archive.history(), "raw_line")] == ["a", "b", "c", "d", "late"]
+    assert rows_of(archive.cached(), "raw_line", "ingest_date") == [
+        ("d", datetime.date(2024, 2, 18))
+    ]
+    assert [line for (line,) in rows_of(archive.history(), "raw_line")] == [
+        "a", "b", "c", "d", "late"
+    ]
     assert archive.history(since=datetime.date(2024, 2, 17)).count() == 3
     assert archive.expired_folders() == [f"{archive.cached_path}/write=earlier-run"]
 
@@ -89,7 +118,9 @@ def test_half_a_write_is_never_visible(spark, tmp_path):
     assert topic.read().isEmpty()
     for write_id in ("first", "first", "second"):
         topic.publish(sent, write_id)
-    assert rows_of(topic.read(), "message_key", "payload") == [("k", "one")] * 2 + [(None, "two")] * 2
+    assert (
+        rows_of(topic.read(), "message_key", "payload") == [("k", "one")] * 2 + [(None, "two")] * 2
+    )
     assert len(set(rows_of(topic.read(), "message_id"))) == 4
 
 
@@ -127,7 +158,9 @@ def test_http_feed_retries_and_downloads_each_url_once(spark, tmp_path):
 
     urls = frame(spark, "url string", [("fine",), ("fine",), ("busy",), ("down",), ("gone",)])
     responses = HttpFeed(connections=2, backoff_seconds=0, download=download).fetch(urls)
-    expected = [("busy", 200, "busy"), ("down", None, None), ("fine", 200, "fine"), ("gone", 404, None)]
+    expected = [
+        ("busy", 200, "busy"), ("down", None, None), ("fine", 200, "fine"), ("gone", 404, None)
+    ]
     assert rows_of(responses, "url", "status", "body") == expected
     assert responses.select("response_id").distinct().count() == 4
     calls = {log.name: len(log.read_text()) for log in tmp_path.iterdir()}

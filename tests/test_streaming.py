@@ -1,50 +1,22 @@
-"""Streams give the batch answer when input comes in pieces, out of order, with a crash on the way."""
+"""Streams give the batch answer when input comes in pieces, out of order and with a crash."""
 
 import json
-from collections.abc import Callable
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.messages import of_topic
 from dealmill.operators.subscriptions import interests, parse_messages, purchase_log, valid_events
-from dealmill.queries import cleaning, sql
+from dealmill.queries import cleaning
 from dealmill.schemas import WIDE_DEAL
 from dealmill.sources.archive import RawArchive
 from dealmill.sources.feed import RecordedFeed
 from dealmill.sources.tables import read_table
 from dealmill.sources.topics import FolderTopic
 from dealmill.streaming import activity, affinity, alerts, ingestion
-from dealmill.streaming.job import StreamJob
-from tests.support import assert_rows, assert_same_rows, at, duck, frame, rows_of
-
-
-def deliver(job: StreamJob, rows: DataFrame, crash: bool = False) -> StreamJob:
-    """Add ``rows`` to the job's input and run it, crashing after its writes if asked to."""
-    inbox = f"{job.folder}/input"
-    rows.write.mode("append").parquet(inbox)
-    stream = job.spark.readStream.schema(rows.schema).parquet(inbox)
-    if not crash:
-        job.drain(stream)
-        return job
-    write = job.write
-
-    def write_then_crash(batch: DataFrame, write_id: str) -> None:
-        write(batch, write_id)
-        raise ConnectionError("lost before the commit")
-
-    job.write = write_then_crash
-    with pytest.raises(StreamingQueryException, match="lost before the commit"):
-        job.drain(stream)
-    return job
-
-
-def run_roughly(new_job: Callable[[], StreamJob], rows: DataFrame, piece=None) -> StreamJob:
-    """Deliver three pieces, each to a restarted job. The second is written but not committed."""
-    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(3)) if piece is None else piece
-    return [deliver(new_job(), rows.where(piece == n), crash=n == 1) for n in range(3)][-1]
+from tests.rough_runs import deliver, run_roughly
+from tests.support import assert_rows, assert_same_rows, at, by_sql, frame, rows_of
 
 
 @pytest.fixture
@@ -54,7 +26,7 @@ def table(spark, odd_dir):
 
 @pytest.fixture
 def expected(odd_dir):
-    return lambda name: duck(odd_dir).sql(sql.statement(name)).to_arrow_table()
+    return lambda name: by_sql(odd_dir, name)
 
 
 @pytest.fixture
@@ -76,16 +48,24 @@ def test_fetching(spark, table, expected, folder):
 
 def test_archive(spark, table, expected, folder):
     lines = table("archive_lines")
-    job = run_roughly(lambda: ingestion.ArchiveJob(spark, folder, open_archive(spark, folder)), lines)
+    job = run_roughly(
+        lambda: ingestion.ArchiveJob(spark, folder, open_archive(spark, folder)), lines
+    )
     zones = {"history": job.archive.history(), "cached": job.archive.cached()}
-    stored = [(zone, *row) for zone, held in zones.items() for row in rows_of(held, "ingest_date", "raw_line")]
+    stored = [
+        (zone, *row)
+        for zone, held in zones.items()
+        for row in rows_of(held, "ingest_date", "raw_line")
+    ]
     assert_rows(expected("stream_archive"), stored)
 
 
 def test_republishing_reaches_every_target_once(spark, table, odd_dir, folder):
     def new_job():
         topic = FolderTopic(spark, f"{folder}/topic")
-        return ingestion.RepublishJob(spark, folder, topic, open_archive(spark, folder), f"{folder}/backup")
+        return ingestion.RepublishJob(
+            spark, folder, topic, open_archive(spark, folder), f"{folder}/backup"
+        )
 
     job = run_roughly(new_job, table("index_hits"))
     deals = cleaning.merge_index_exports(spark, odd_dir).toArrow()
@@ -108,7 +88,9 @@ def test_each_subscription_message_is_accepted_or_rejected_once(spark, table, ex
     events = expected("stream_subscriptions")
     assert_same_rows(job.events.read().select(*events.column_names), events)
     refused = messages.join(job.events.read(), "message_id", "left_anti")
-    assert rows_of(job.rejects.read(), "message_id", "payload") == rows_of(refused, "message_id", "payload")
+    assert rows_of(job.rejects.read(), "message_id", "payload") == rows_of(
+        refused, "message_id", "payload"
+    )
 
 
 def test_user_activity(spark, table, expected, folder):
@@ -116,7 +98,9 @@ def test_user_activity(spark, table, expected, folder):
     job = run_roughly(lambda: activity.UserActivityJob(spark, folder), messages)
     assert_same_rows(job.trends.read(), expected("stream_user_activity").drop_columns("ts"))
     log = ("full_name", "purchase_time", "purchased")
-    assert rows_of(job.purchases.read(), *log) == rows_of(purchase_log(valid_events(parse_messages(messages))), *log)
+    assert rows_of(job.purchases.read(), *log) == rows_of(
+        purchase_log(valid_events(parse_messages(messages))), *log
+    )
 
 
 def test_purchase_log(spark, table, expected, folder):
@@ -137,9 +121,17 @@ def test_affinity(spark, table, expected, folder):
 
 def test_deal_alerts_are_sent_once(spark, table, expected, folder):
     followed = interests(valid_events(table("subscriptions")))
-    hours = (F.unix_seconds("ingested_at") - F.unix_seconds(F.expr("timestamp '2024-02-25T00:00:00Z'"))) / 3600
+    hours = (
+        (
+            F.unix_seconds("ingested_at") - F.unix_seconds(
+                F.expr("timestamp '2024-02-25T00:00:00Z'")
+            )
+        ) / 3600
+    )
     in_order = F.floor(hours / 37)
-    job = run_roughly(lambda: alerts.DealAlertJob(spark, folder, followed), table("wide_deals"), in_order)
+    job = run_roughly(
+        lambda: alerts.DealAlertJob(spark, folder, followed), table("wide_deals"), in_order
+    )
     assert_same_rows(job.alerts.read(), expected("stream_deal_alerts"))
 
 
@@ -157,7 +149,9 @@ def test_a_late_favorite_can_withdraw_a_price_drop_alert(spark, folder):
             | {"ingested_at": at(f"2024-02-{day}"), "updated_at": f"2024-02-{day}T00:00:00Z"}
             for day, price in prices
         ]
-        favorites = frame(spark, "interactions", [favorite | {"event_time": at(f"2024-02-{favorite_day}")}])
+        favorites = frame(
+            spark, "interactions", [favorite | {"event_time": at(f"2024-02-{favorite_day}")}]
+        )
         return alerts.watch_events(favorites, frame(spark, "wide_deals", deals))
 
     job = deliver(alerts.PriceDropJob(spark, folder), events(20, (10, 9.0), (21, 5.0)))
@@ -167,7 +161,10 @@ def test_a_late_favorite_can_withdraw_a_price_drop_alert(spark, folder):
 
 def test_closed_trend_windows_are_final_and_leave_the_state(spark, folder):
     def events(*seconds: int) -> DataFrame:
-        rows = [{"full_name": "A", "subscribed_to": ["spa"], "sent_time": 20240229000000 + s} for s in seconds]
+        rows = [
+            {"full_name": "A", "subscribed_to": ["spa"], "sent_time": 20240229000000 + s}
+            for s in seconds
+        ]
         return frame(spark, "subscriptions", rows)
 
     deliver(activity.TrendJob(spark, folder), events(0, 2, 3, 30, 59))
@@ -175,7 +172,14 @@ def test_closed_trend_windows_are_final_and_leave_the_state(spark, folder):
     job = activity.TrendJob(spark, folder)
     query = job.start(spark.readStream.schema(events().schema).parquet(f"{folder}/input"))
     query.awaitTermination()
-    counts = [(start.second, n) for start, n in rows_of(job.trends.read(), "window_start", "mentions")]
+    counts = [
+        (start.second, n) for start, n in rows_of(job.trends.read(), "window_start", "mentions")
+    ]
     assert counts == [(0, 2), (3, 1), (30, 2), (57, 1)]
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
-    assert rows_of(deliver(job, events(32)).trends.read().where("second(window_start) = 30"), "mentions") == [(3,)]
+    assert (
+        rows_of(
+            deliver(job, events(32)).trends.read().where("second(window_start) = 30"), "mentions"
+        )
+        == [(3,)]
+    )
