@@ -360,11 +360,18 @@ def stream_rankings(
 
 
 def stream_affinity(
-    spark: SparkSession, interactions: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    interactions: str,
+    output: str,
+    state_partitions: int = 0,
+    interval: str | None = None,
 ) -> None:
-    """Keep affinity scores from a folder to which interactions are added."""
+    """Keep affinity scores from a folder to which interactions are added.
+
+    The first start fixes the number of state partitions, by default at one per core.
+    """
     events = stream_parquet(spark, interactions, "interactions")
-    _run(affinity.AffinityJob(spark, output), events, interval)
+    _run(affinity.AffinityJob(spark, output, state_partitions), events, interval)
 
 
 def alert_discounts(

@@ -18,7 +18,7 @@ from dealmill.operators.affinity import action_tenths
 from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.ranking import keep_first
 from dealmill.operators.suggestions import NEARBY_KM, is_in_store
-from dealmill.session import checkpoint, run_together
+from dealmill.session import checkpoint
 
 SHELF = ("category", "area", "price_band", "discount_band")
 # The area of online deals, which is in everyone's reach. Other areas are grid cubes.
@@ -27,12 +27,19 @@ EVERYWHERE = 0
 _AREA_SIDE_KM = 2 * NEARBY_KM
 _VALIDATION_FOLDS = 5
 _FEATURES = {
-    "taste": "sqrt(coalesce(category_weight / user_weight, 0))",
-    "price_gap": "coalesce(abs(price_band - usual_price_band), 0)",
-    "discount_gain": "coalesce(discount_band - usual_discount_band, 0)",
+    "taste": "sqrt(coalesce(try_divide(category_weight, user_weight), 0))",
+    "price_gap": "coalesce(abs(price_band - try_divide(price_sum, deal_weight)), 0)",
+    "discount_gain": "coalesce(discount_band - try_divide(discount_sum, deal_weight), 0)",
     "is_online": f"double(area <=> {EVERYWHERE})",
     "is_near": "double(coalesce(array_contains(home_areas, area), false))",
 }
+# What one choice adds to its user's habits. A choice of a category page has no bands.
+_HABIT_TERMS = {
+    "user_weight": "own.weight",
+    "deal_weight": "if(own.price_band is null, 0, own.weight)",
+    "price_sum": "coalesce(own.weight * own.price_band, 0)",
+    "discount_sum": "coalesce(own.weight * own.discount_band, 0)",
+}
 
 
 def shelve(deals: DataFrame) -> DataFrame:
@@ -48,46 +55,52 @@ def shelve(deals: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(history: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each user does per category, and their overall habits and ``home_areas``."""
-    tastes = history.groupBy("user_id", "category").agg(F.sum("weight").alias("category_weight"))
-    usual = [
-        F.expr(f"sum(weight * {band}) / sum(if({band} is null, null, weight)) as usual_{band}")
-        for band in ("price_band", "discount_band")
-    ]
+def _choices(usable: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row per user and thing they turned to. ``own`` has its shelf and the user's weight."""
+    chosen = ["user_id", "category", "deal_id"]
+    weights = usable.groupBy(*chosen).agg(F.max(action_tenths()).alias("weight"))
+    shelves = shelve(catalogue).selectExpr("id as deal_id", *SHELF).drop("category")
+    shelved = Groups.measure(usable, "deal_id").join(weights, shelves, ["user_id"], "left")
+    own = F.struct(*SHELF, "weight").alias("own")
+    return shelved.select("user_id", F.xxhash64(*chosen).alias("draw"), own)
+
+
+def _profiles(choices: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's weight per category, and their overall habits with their ``home_areas``."""
+    tastes = choices.select("user_id", "own.*").groupBy("user_id", "category")
+    sums = [F.expr(f"sum({term}) as {name}") for name, term in _HABIT_TERMS.items()]
     home = cubes_around(point_in_space(F.col("latitude"), F.col("longitude")), _AREA_SIDE_KM)
     homes = users.where("active").select("user_id", home.alias("home_areas"))
-    habits = history.groupBy("user_id").agg(F.sum("weight").alias("user_weight"), *usual)
-    return tastes, habits.join(homes, "user_id", "left")
+    return (
+        tastes.agg(F.sum("weight").alias("category_weight")),
+        choices.groupBy("user_id").agg(*sums).join(homes, "user_id", "left"),
+    )
 
 
-def _examples(history: DataFrame, users: DataFrame) -> DataFrame:
-    """Users' own choices in the later half of the history (label 1) against others' (label 0).
+def _examples(choices: DataFrame, tastes: DataFrame, habits: DataFrame) -> DataFrame:
+    """For each chosen deal, that deal (label 1) and one that some user or other chose (label 0).
 
-    Profiles come from the earlier half alone, so that no example gives away its own label. Popular
-    deals are as common under one label as under the other, so only the personal match is learned.
+    Both are set against the user's profile without this choice, so neither gives away its label.
+    Popular deals are as common under one label as the other, so only the personal match is learned.
     """
-    middle = (
-        history.selectExpr("min(event_time) + (max(event_time) - min(event_time)) / 2").scalar()
-    )
-    tastes, habits = _profiles(history.where(F.col("event_time") < middle), users)
-    chosen = history.where(F.col("event_time") >= middle).where("price_band is not null")
-    # Choices are shuffled into lots of about four. Each then draws the first choice of another lot.
-    lots = chosen.count() // 4 + 1
-    offered = chosen.selectExpr(*SHELF, "xxhash64(event_id) as draw", f"pmod(draw, {lots}) as lot")
-    drawn = chosen.selectExpr("user_id", f"pmod(xxhash64(event_id, user_id), {lots}) as lot")
-    swapped = drawn.join(keep_first(offered, ["lot"], ["draw"]), "lot")
-    pairs = checkpoint(
-        chosen.selectExpr("user_id", *SHELF, "1d as label")
-        .union(swapped.selectExpr("user_id", *SHELF, "0d as label"))
-        .distinct()
-    )
-    by_user = Groups.measure(pairs, "user_id")
-    known = by_user.refined("category").join(
-        by_user.join(pairs, habits, SHELF), tastes, SHELF, "left"
+    deals = choices.where("own.price_band is not null")
+    # Choices are shuffled into lots of about eight. Each then draws the first of another lot.
+    lots = deals.count() // 8 + 1
+    offered = deals.selectExpr("own as other", "draw", f"pmod(draw, {lots}) as lot")
+    pairs = deals.withColumn("lot", F.expr(f"pmod(xxhash64(draw), {lots})")).join(
+        keep_first(offered, ["lot"], ["draw"]).drop("draw"), "lot"
     )
+    rivals = pairs.selectExpr("*", "posexplode(array(other, own)) as (label, shelf)")
+    rivals = rivals.select("user_id", "draw", "own", "label", "shelf.*")
+
+    by_user = Groups.measure(deals, "user_id")
+    profiled = by_user.join(rivals, habits, ["draw"])
+    profiled = by_user.refined("category").join(profiled, tastes, ["draw"], "left")
+    own_terms = _HABIT_TERMS | {"category_weight": "if(category = own.category, own.weight, 0)"}
+    without_own = {name: F.expr(f"{name} - {term}") for name, term in own_terms.items()}
     features = [f"{formula} as {name}" for name, formula in _FEATURES.items()]
-    return known.selectExpr("user_id", "label", *features)
+    examples = profiled.withColumns(without_own).selectExpr("user_id", "label", *features)
+    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
 
 
 @dataclass(frozen=True)
@@ -105,32 +118,19 @@ class AppealModel:
     @classmethod
     def train(cls, usable: DataFrame, catalogue: DataFrame, users: DataFrame) -> "AppealModel":
         """Learn from past interactions. With too few of them, every deal scores one half."""
-        shelves = shelve(catalogue).selectExpr("id as deal_id", *SHELF).drop("category")
-        events = usable.distinct().withColumn("weight", action_tenths())
-        by_deal = Groups.measure(usable, "deal_id")
-        history = checkpoint(by_deal.join(events, shelves, ["event_id"], "left"))
-        tastes, habits = _profiles(history, users)
-        areas = F.array_append(
-            F.coalesce("home_areas", F.array()), F.lit(EVERYWHERE).cast("bigint")
-        )
-        audience, examples = run_together(
-            usable.sparkSession,
-            lambda: checkpoint(tastes.join(habits, "user_id")),
-            lambda: checkpoint(_examples(history, users)),
-        )
-        audience = audience.withColumn("area", F.explode(areas))
-
-        examples = (
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-        )
+        choices = checkpoint(_choices(usable, catalogue))
+        tastes, habits = map(checkpoint, _profiles(choices, users))
+        areas = F.expr(f"explode(array_append(coalesce(home_areas, array()), {EVERYWHERE}L))")
+        audience = checkpoint(tastes.join(habits, "user_id")).withColumn("area", areas)
+
+        examples = checkpoint(_examples(choices, tastes, habits))
         held_out = F.pmod(F.xxhash64("user_id"), F.lit(_VALIDATION_FOLDS)) == 0
-        if examples.where(~held_out).select("label").distinct().count() < 2:
+        if examples.where(~held_out).isEmpty():
             return cls(0.0, dict.fromkeys(_FEATURES, 0.0), audience)
         fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.where(~held_out))
         auc = BinaryClassificationEvaluator().evaluate(fitted.transform(examples.where(held_out)))
-        return cls(
-            fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.tolist())), audience, auc
-        )
+        weights = dict(zip(_FEATURES, fitted.coefficients.tolist()))
+        return cls(fitted.intercept, weights, audience, auc)
 
     def appeal(self) -> Column:
         """From 0 to 1, how much more a deal looks like this user's choice than like another's."""

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.times import DAY_SECONDS, bucket_start
 from dealmill.operators.affinity import action_tenths, level_tenths
-from dealmill.operators.groups import Groups, lookup
+from dealmill.operators.groups import lookup
+from dealmill.operators.moments import latest
 from dealmill.operators.ranking import top_per_group
 from dealmill.operators.similarity import nearest_items
 from dealmill.operators.stacking import stack
 from dealmill.operators.suggestions import list_heads
-from dealmill.operators.trends import latest_event_time
 from dealmill.session import checkpoint, run_together
 
-NEIGHBOURS = 50
+NEIGHBOURS = 20
 # An item's pulls count half when it has been rated by this many users.
 SHRINKAGE_USERS = 100
 # Having met a category at all says as much about a taste as the top score does.
@@ -29,7 +29,7 @@ _ENCOUNTER_TENTHS = 10
 
 def hold_out_last_day(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split interactions into those before the latest date and those on it."""
-    on_last_day = F.col("event_time") >= bucket_start(latest_event_time(usable), DAY_SECONDS)
+    on_last_day = F.col("event_time") >= bucket_start(latest(usable, "event_time"), DAY_SECONDS)
     return usable.where(~on_last_day), usable.where(on_last_day)
 
 
@@ -39,9 +39,8 @@ def category_ratings(usable: DataFrame) -> DataFrame:
     return pairs.agg((level_tenths() + _ENCOUNTER_TENTHS).alias("weight"))
 
 
-def deal_ratings(usable: DataFrame) -> DataFrame:
+def deal_ratings(on_deals: DataFrame) -> DataFrame:
     """Users' ratings of deals by their strongest action: view 0.1, favorite 0.5, purchase 1."""
-    on_deals = usable.where("deal_id is not null")
     pairs = on_deals.groupBy(F.col("user_id").alias("user"), F.col("deal_id").alias("item"))
     return pairs.agg(F.max(action_tenths()).alias("weight"))
 
@@ -52,6 +51,7 @@ class NeighbourModel:
 
     links: DataFrame
     items: DataFrame
+    neighbours: int
 
     @classmethod
     def train(cls, ratings: DataFrame, neighbours: int = NEIGHBOURS) -> "NeighbourModel":
@@ -65,13 +65,13 @@ class NeighbourModel:
         )
         pull = F.col("overlap") / (F.col("mass") + SHRINKAGE_USERS * (mean_mass or 0))
         nearest = nearest_items(ratings, neighbours).select("item", "other", pull.alias("pull"))
-        by_other = Groups.measure(ratings, "item", at_most=users).renamed("other")
-        links = by_other.join(nearest, items.selectExpr("item as other", "popularity"), ["item"])
-        return cls(checkpoint(links), items)
+        popular = items.selectExpr("item as other", "popularity")
+        links = lookup(checkpoint(nearest), popular, ["other"], ["item"], "inner")
+        return cls(checkpoint(links), items, neighbours)
 
     def recommend(self, ratings: DataFrame, limit: int) -> DataFrame:
         """Each user's best new items. A score is the pulls of their history plus popularity."""
-        pulled = lookup(ratings, self.links, ["item"], ["user"], "inner")
+        pulled = lookup(ratings, self.links, ["item"], ["user"], "inner", self.neighbours)
         votes = pulled.selectExpr("user", "other as item", "weight * pull as vote", "popularity")
         return _best_unseen(ratings, self.items.drop("users"), limit, votes)
 

@@ -4,21 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.evaluation import computed_once
-from dealmill.functions.numbers import finite, parse_decimal
+from dealmill.functions.numbers import parse_decimal
 from dealmill.functions.text import strip_html
 from dealmill.functions.times import parse_feed_time
-from dealmill.schemas import DEAL_COORDINATES, DEAL_TIMES, WIDE_DEAL
+from dealmill.schemas import CLEAN_DEAL, DEAL_COORDINATES, DEAL_TIMES, WIDE_DEAL
 
 HTML_FIELDS = ("description", "fine_print")
 
-# What stands in for a missing value in the catalogue. Missing numbers become zero.
 UNKNOWN_MERCHANT_ID = 9999999999999
-UNKNOWN_POSTAL_CODE = "00000"
-UNKNOWN_CATEGORY = "invalid category"
-DEFAULT_TIMES = {
+
+# What stands in for a missing, empty, zero or unreadable value in the catalogue.
+DEFAULTS = {
+    "category": "invalid category",
+    "number_sold": 0,
+    "price": 0.0,
+    "discount_percentage": 0.0,
     "expires_at": "2040-12-31T00:00:00Z",
     "created_at": "2015-12-31T00:00:00Z",
     "updated_at": "2016-01-15T00:00:00Z",
+    "merchant_id": UNKNOWN_MERCHANT_ID,
+    "merchant_postal_code": "00000",
+    "merchant_latitude": 0.0,
+    "merchant_longitude": 0.0,
+}
+
+# By column type, the SQL that replaces a missing value. NaN fails the test for a finite number.
+_FILL_RULES = {
+    "string": "if({name} != '', {name}, '{default}')",
+    "bigint": "if({name} != 0, {name}, {default}L)",
+    "double": "if({name} != 0 and abs({name}) < double('inf'), {name}, {default}d)",
+    "timestamp": "coalesce({name}, timestamp '{default}')",
 }
 
 
@@ -28,31 +43,22 @@ def strip_markup(deals: DataFrame) -> DataFrame:
 
 
 def fill_defaults(deals: DataFrame) -> DataFrame:
-    """Type the times and coordinates of wide or decoded deals, and fill what is missing."""
-    as_text = [name for name, kind in deals.dtypes if name in DEAL_COORDINATES and kind == "string"]
+    """Type the times and coordinates of wide or decoded deals, and fill in the :data:`DEFAULTS`.
+
+    ``deals`` may have any selection of the deal columns.
+    """
+    as_text = [name for name, kind in deals.dtypes if kind == "string"]
     typed = deals.withColumns(
-        {name: parse_feed_time(F.col(name)) for name in DEAL_TIMES}
-        | {name: parse_decimal(F.col(name)) for name in as_text}
+        {name: parse_feed_time(F.col(name)) for name in as_text if name in DEAL_TIMES}
+        | {name: parse_decimal(F.col(name)) for name in as_text if name in DEAL_COORDINATES}
+    )
+    return typed.withColumns(
+        {
+            name: F.expr(_FILL_RULES[kind].format(name=name, default=DEFAULTS[name]))
+            for name, kind in (WIDE_DEAL | CLEAN_DEAL).items()
+            if name in DEFAULTS and name in deals.columns
+        }
     )
-    # Adding zero turns -0.0 into 0.0.
-    numbers = {
-        name: F.coalesce(finite(F.col(name)) + 0.0, F.lit(0.0))
-        for name in ("price", "discount_percentage", *DEAL_COORDINATES)
-    }
-    times = {
-        name: F.expr(f"coalesce({name}, timestamp '{default}')")
-        for name, default in DEFAULT_TIMES.items()
-    }
-    others = {
-        name: F.coalesce(F.nullif(name, F.lit(blank)), F.lit(default))
-        for name, blank, default in (
-            ("number_sold", 0, 0),
-            ("merchant_id", 0, UNKNOWN_MERCHANT_ID),
-            ("merchant_postal_code", "", UNKNOWN_POSTAL_CODE),
-            ("category", "", UNKNOWN_CATEGORY),
-        )
-    }
-    return typed.withColumns(numbers | times | others)
 
 
 def typed_deals(deals: DataFrame) -> DataFrame:

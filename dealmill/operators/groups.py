@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from dealmill.session import checkpoint
 
@@ -26,7 +25,8 @@ _MAX_HOT_KEYS = 10_000
 _COUNTED_PER_HOT_KEY = 200
 _RUN = ["_group", "_slice"]
 _TAGS = (*_RUN, "_row")
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 24
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
 
 Aggregate = Callable[[Column], Column]
 
@@ -39,18 +39,27 @@ def sort_columns(order: Sequence[str]) -> list[Column]:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor."""
     budget = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= budget
+    sizes = [
+        "8" if kind in _FIXED_WIDTH_TYPES else f"8 + coalesce(octet_length(string(`{name}`)), 0)"
+        for name, kind in table.dtypes
+    ]
+    total = table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)})").first()[0]
+    return (total or 0) <= budget
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread: Sequence[str],
+    how: str = "left",
+    fan_out: int = 1,
 ) -> DataFrame:
-    """Join a table that is usually small: broadcast it if it is, else salt the hot keys."""
+    """Join a table that is usually small: broadcast it if it is, else see :meth:`Groups.join`."""
     table = checkpoint(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
-    return Groups.measure(rows, *key).join(rows, table, spread, how)
+    return Groups.measure(rows, *key, fan_out=fan_out).join(rows, table, spread, how)
 
 
 @dataclass(frozen=True)
@@ -65,13 +74,18 @@ class Groups:
     hot: tuple[int, ...] = ()
     ways: int = 1
     # The types of the leading key columns, from which the hashes in ``hot`` were made.
-    hashed_types: tuple[DataType, ...] = ()
+    hashed_types: tuple[str, ...] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, *key: str, at_most: int | None = None) -> "Groups":
-        """Find the hot keys. A known bound on the group size, ``at_most``, can spare the pass."""
+    def measure(
+        cls, rows: DataFrame, *key: str, fan_out: int = 1, at_most: int | None = None
+    ) -> "Groups":
+        """Find the hot keys, where each row is to become up to ``fan_out`` rows.
+
+        A known bound on the rows of a group, ``at_most``, can spare the pass.
+        """
         spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        limit = max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))) // fan_out, 1)
         if at_most is not None and at_most <= limit:
             return cls(key)
         share = min(1.0, _COUNTED_PER_HOT_KEY / limit)
@@ -84,7 +98,7 @@ class Groups:
         needed = math.ceil(largest[0]["count"] / share / limit)
         # Several salts per task even out the salts that happen to hash to the same task.
         ways = 4 * min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        types = tuple(field.dataType for field in keys.schema)
+        types = tuple(kind for _, kind in keys.dtypes)
         return cls(key, tuple(size["hash"] for size in largest), ways, types)
 
     def renamed(self, *key: str) -> "Groups":
@@ -174,8 +188,9 @@ class Groups:
         return Window.partitionBy(*self.key).orderBy(*sort_columns(order))
 
     def _is_hot(self) -> Column:
-        hashed = [F.col(name).try_cast(kind) for name, kind in zip(self.key, self.hashed_types)]
-        return F.xxhash64(F.lit(0), *hashed).isin(*self.hot)
+        typed = [f"try_cast(`{name}` as {kind})" for name, kind in zip(self.key, self.hashed_types)]
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hot)
+        return F.expr(f"xxhash64({', '.join(['0', *typed])}) in ({hashes})")
 
     def _slice_hot_groups(
         self, rows: DataFrame, order: Sequence[str]

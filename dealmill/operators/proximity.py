@@ -61,7 +61,8 @@ def _candidates(
     at_most = max(places.count(), targets.count())
 
     def join(rows: DataFrame, table: DataFrame, key: str, spread: tuple[str, ...]) -> DataFrame:
-        return Groups.measure(rows, key, at_most=at_most).join(rows, table, spread)
+        groups = Groups.measure(rows, key, fan_out=_CUTS_PER_SIDE**2, at_most=at_most)
+        return groups.join(rows, table, spread)
 
     side = 2 * radius_km + _SLACK_KM
     visits = places.withColumn("reach", F.lit(float(radius_km)))

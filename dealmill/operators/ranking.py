@@ -34,5 +34,6 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
 def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows overall, with their ``position`` in front."""
     columns = sort_columns(order)
+    # This window is a single task, but it only ever sees the rows that the limit lets through.
     position = F.row_number().over(Window.orderBy(*columns))
     return rows.orderBy(*columns).limit(limit).select(position.alias("position"), "*")

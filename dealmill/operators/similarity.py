@@ -10,7 +10,7 @@ to offer only its ``limit + 1`` lightest items, and no neighbour is missed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.operators.groups import Groups
+from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.ranking import top_per_group
 from dealmill.session import checkpoint
 
@@ -63,9 +63,9 @@ def _add_busy_users(
     between = checkpoint(_class_overlaps(class_ratings).toDF("class", "other_class", "overlap"))
 
     offers = lightest.selectExpr("class as other_class", "item as other", "mass as other_mass")
-    offered = Groups.measure(between, "other_class").join(between, offers, ["class"])
+    offered = lookup(between, offers, ["other_class"], ["class"], "inner", fan_out=limit + 1)
     best = top_per_group(_with_closeness(offered), ["class"], _CLOSEST_FIRST, limit + 1)
-    through_busy_users = Groups.measure(classes, "class").join(classes, best, ["item"])
+    through_busy_users = lookup(classes, best, ["class"], ["item"], "inner", fan_out=limit + 1)
 
     pairs = checkpoint(pairs)
     by_item = Groups.measure(pairs, "item")
@@ -107,7 +107,7 @@ def nearest_items(
         pairs = _overlaps(ordinary, ordinary, ["user"]).where("item != other")
         pairs = _add_busy_users(pairs, marked.where("busy"), masses, limit)
 
-    by_other = Groups.measure(ratings, "item").renamed("other")
+    by_other = Groups.measure(ratings, "item", fan_out=busy_user_items).renamed("other")
     weighed = by_other.join(pairs, masses.toDF("other", "other_mass"), ["item"])
     closest = top_per_group(_with_closeness(weighed), ["item"], _CLOSEST_FIRST, limit)
     return closest.join(masses, "item").selectExpr(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dealmill.functions.geo import on_globe
 from dealmill.operators.affinity import category_scores
 from dealmill.operators.groups import Groups, lookup
+from dealmill.operators.moments import latest
 from dealmill.operators.proximity import nearest_join
 from dealmill.operators.ranking import top_per_group
 from dealmill.operators.similarity import nearest_items
-from dealmill.operators.trends import latest_event_time
 from dealmill.session import checkpoint
 
 NEARBY_KM = 25.0
@@ -81,7 +81,7 @@ def list_heads(
 def personalised_deals(usable: DataFrame, catalogue: DataFrame, limit: int = 5) -> DataFrame:
     """The best running deals from each user's favourite categories, except those they bought."""
     running = checkpoint(
-        catalogue.where(F.col("expires_at") > latest_event_time(usable)).selectExpr(
+        catalogue.where(F.col("expires_at") > latest(usable, "event_time")).selectExpr(
             "id as deal_id", "category", "price", "discount_percentage"
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.text import pick_phrase
 from dealmill.functions.times import compact_time, display_time
+from dealmill.operators.moments import latest
 from dealmill.operators.ranking import top_per_group, top_rows
 from dealmill.operators.search import BEST_DISCOUNT_FIRST
 from dealmill.operators.subscriptions import describe_purchases, mentions, purchase_log
@@ -25,9 +26,8 @@ TIMELINE_PHRASES = ("Just bought: ", "Saved on: ", "New finds: ")
 
 
 def latest_event_time(events: DataFrame) -> Column:
-    """The greatest ``event_time``, as a literal that later scans can use to skip files."""
-    micros = events.agg(F.unix_micros(F.max("event_time"))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    """The greatest ``event_time``, which is "now" for stored events."""
+    return latest(events, "event_time")
 
 
 def _sent_within(events: DataFrame, as_of: Column, seconds: int) -> DataFrame:

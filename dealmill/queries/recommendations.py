@@ -56,7 +56,8 @@ def recommend_categories_learned(spark: SparkSession, data_dir: str) -> DataFram
 
 def recommend_deals_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new deals per user, learned from views, favorites and purchases before the latest day."""
-    return _learned(_interactions(spark, data_dir), recommenders.deal_ratings, "deal_id", 10)
+    on_deals = _interactions(spark, data_dir).where("deal_id is not null")
+    return _learned(on_deals, recommenders.deal_ratings, "deal_id", 10)
 
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from dealmill.functions.times import compact_time, midnight
 from dealmill.learning.appeal import AppealModel
 from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.catalogue import current_deals
-from dealmill.operators.cleaning import HTML_FIELDS
 from dealmill.operators.messages import of_topic
 from dealmill.operators.subscriptions import interests, valid_events
 from dealmill.plans.catalogue import split_at_latest_day
@@ -96,14 +95,14 @@ def stream_affinity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affinity scores as kept from the interaction stream, with when each was earned."""
     job = affinity.AffinityJob(spark, scratch_folder(spark, "affinity"))
     job.backfill(read_table(spark, data_dir, "interactions"), "received_at")
-    return job.scores.read()
+    return job.scores()
 
 
 def stream_deal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per subscriber and category, at the first discount of 70% or more to arrive."""
     followed = interests(valid_events(read_table(spark, data_dir, "subscriptions")))
     job = alerts.DealAlertJob(spark, scratch_folder(spark, "alerts"), followed)
-    job.backfill(read_table(spark, data_dir, "wide_deals").drop(*HTML_FIELDS), "ingested_at")
+    job.backfill(read_table(spark, data_dir, "wide_deals").select(*job.columns_read), "ingested_at")
     return job.alerts.read()
 
 

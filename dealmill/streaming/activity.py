@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from dealmill.operators.moments import earliest, latest
 from dealmill.operators.subscriptions import (
     LATEST_EVENT,
     PURCHASE_KEY,
@@ -24,7 +24,7 @@ from dealmill.operators.trends import (
     sliding_windows,
     trend_counts,
 )
-from dealmill.session import cached, run_together, settings
+from dealmill.session import cached, checkpoint, run_together
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.streaming.job import StreamJob
@@ -117,16 +117,10 @@ class TrendJob(StreamJob):
         lateness: str = ALLOWED_LATENESS,
         state_partitions: int = 4,
     ):
-        super().__init__(spark, folder)
-        self.state_partitions = state_partitions
+        super().__init__(spark, folder, state_partitions)
         self.lateness = lateness
         self.trends = KeyedTable(spark, f"{self.folder}/trends", TREND_KEY)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # A stream keeps the settings it starts with, and commits each state partition every batch.
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
-            return super().start(stream, interval)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return trend_counts(valid_events(stream).withWatermark("event_time", self.lateness))
 
@@ -167,13 +161,11 @@ class MostPurchasedJob(StreamJob):
         return valid_events(stream)
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        with cached(trend_counts(batch)) as counts:
-            self.trends.upsert(counts, write_id)
-            second = F.unix_seconds("window_start")
-            first, last = counts.agg(F.min(second), F.max(second)).fillna(0).first()
-            begin = F.timestamp_seconds(F.lit(first - RECOMMENDATION_SECONDS))
-            end = F.timestamp_seconds(F.lit(last + RECOMMENDATION_SECONDS))
-            in_reach = self.trends.read().where(F.col("window_start").between(begin, end))
-            touched = sliding_windows(counts.select("window_start").distinct())
-            changed = sliding_windows(in_reach).join(touched, "window", "left_semi")
-            self.rankings.upsert(rank_windows(changed), write_id)
+        counts = checkpoint(trend_counts(batch))
+        self.trends.upsert(counts, write_id)
+        begin = earliest(counts, "window_start", -RECOMMENDATION_SECONDS)
+        end = latest(counts, "window_start", RECOMMENDATION_SECONDS)
+        in_reach = self.trends.read().where(F.col("window_start").between(begin, end))
+        touched = sliding_windows(counts.select("window_start").distinct())
+        changed = sliding_windows(in_reach).join(touched, "window", "left_semi")
+        self.rankings.upsert(rank_windows(changed), write_id)

@@ -5,65 +5,69 @@ from pyspark.sql import functions as F
 
 from dealmill.operators.affinity import SCORE_TENTHS, time_of, usable_interactions
 from dealmill.operators.groups import Groups
-from dealmill.session import cached
+from dealmill.operators.moments import earliest
+from dealmill.operators.stacking import stack
+from dealmill.session import checkpoint
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.streaming.job import StreamJob
 
 _PAIR = ("user_id", "category")
-_EVIDENCE_KEY = (*_PAIR, "action_type", "purchase_micros")
 
 
-def _condense(evidence: DataFrame) -> DataFrame:
-    return evidence.groupBy(*_EVIDENCE_KEY).agg(
-        F.min("event_time").alias("event_time"), F.max("last_seen").alias("last_seen")
-    )
-
-
-def _score(evidence: DataFrame) -> DataFrame:
-    # At equal times 'favorite' sorts before 'purchase', so such a purchase counts.
-    in_order = Groups.measure(evidence, *_PAIR).running(
-        evidence, ["event_time", "action_type"], "favorite_so_far", F.min, time_of("favorite")
+def _score(milestones: DataFrame) -> DataFrame:
+    merged = milestones.groupBy(*_PAIR).agg(
+        *[F.min(name).alias(name) for name in ("first_seen", "first_favorite", "top_level_at")],
+        F.max("last_seen").alias("last_seen"),
     )
-    favorite = F.min("favorite_so_far")
-    purchase = F.min(F.when(F.col("favorite_so_far").isNotNull(), time_of("purchase")))
     tenths = (
-        F.when(purchase.isNotNull(), SCORE_TENTHS["purchase"])
-        .when(favorite.isNotNull(), SCORE_TENTHS["favorite"])
+        F.when(F.col("top_level_at").isNotNull(), SCORE_TENTHS["purchase"])
+        .when(F.col("first_favorite").isNotNull(), SCORE_TENTHS["favorite"])
         .otherwise(SCORE_TENTHS["view"])
     )
-    return in_order.groupBy(*_PAIR).agg(
-        (tenths / 10).alias("score"),
-        F.coalesce(purchase, favorite, F.min("event_time")).alias("reached_at"),
-        F.max("last_seen").alias("last_seen"),
-    )
+    reached_at = F.coalesce("top_level_at", "first_favorite", "first_seen")
+    return merged.withColumns({"score": tenths / 10, "reached_at": reached_at})
 
 
 class AffinityJob(StreamJob):
-    """Keeps ``scores`` right as interactions arrive late, out of order and more than once.
+    """Keeps affinity scores right as interactions arrive late, out of order and more than once.
 
-    Its state is the ``evidence`` table. Views and favorites shrink to one row each per user and
-    category. Purchases keep a row per instant, because a late favorite can make any of them the one
-    that earned the top score; as table rows, they never have to fit in one task's memory.
+    The streaming state is three times per user and category. Purchases are kept in a table
+    instead, because a late favorite can make any of them the one that earned the top score. A
+    micro-batch reads that table only back to its own oldest favorite or purchase.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        path = f"{self.folder}/evidence"
-        self.evidence = KeyedTable(spark, path, _EVIDENCE_KEY, combine=_condense, replace=False)
-        self.scores = KeyedTable(spark, f"{self.folder}/scores", _PAIR)
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions or spark.sparkContext.defaultParallelism)
+        path = f"{self.folder}/scores"
+        self.table = KeyedTable(spark, path, _PAIR, combine=_score, replace=False)
+        self._purchases = KeyedTable(spark, f"{self.folder}/purchases", ["event_time", *_PAIR])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        purchase_micros = F.coalesce(F.unix_micros(time_of("purchase")), F.lit(0))
-        return usable_interactions(stream).select(
-            *_PAIR,
-            "action_type",
-            purchase_micros.alias("purchase_micros"),
-            "event_time",
-            F.col("event_time").alias("last_seen"),
+        usable = usable_interactions(stream)
+        milestones = usable.groupBy(*_PAIR).agg(
+            F.min("event_time").alias("first_seen"),
+            F.min(time_of("favorite")).alias("first_favorite"),
+            F.max("event_time").alias("last_seen"),
         )
+        actions = usable.where("action_type != 'view'").select(*_PAIR, "action_type", "event_time")
+        return stack([milestones, actions])
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        with cached(batch):
-            self.evidence.upsert(batch, write_id)
-            with cached(self.evidence.read(only=batch.select(*_PAIR))) as evidence:
-                self.scores.upsert(_score(evidence), write_id)
+        batch = checkpoint(batch)
+        bought = batch.where("action_type = 'purchase'").select(*self._purchases.key)
+        self._purchases.upsert(bought, write_id)
+        recent = self._purchases.read().where(F.col("event_time") >= earliest(batch, "event_time"))
+        milestones = batch.where("action_type is null").drop("action_type", "event_time")
+        after_favorite = (
+            Groups.measure(recent, *_PAIR)
+            .join(recent, milestones, ["event_time"])
+            .where("event_time >= first_favorite")
+            .withColumnRenamed("event_time", "top_level_at")
+        )
+        self.table.upsert(stack([milestones, after_favorite]), write_id)
+
+    def scores(self) -> DataFrame:
+        """Each user's score per category, when it was earned, and their latest interaction."""
+        return self.table.read().select(*_PAIR, "score", "reached_at", "last_seen")

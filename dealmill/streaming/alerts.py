@@ -1,24 +1,26 @@
 """Real-time alerts: big discounts, price drops, and deals that a model expects to appeal."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.times import utc_date
+from dealmill.functions.times import DAY_SECONDS, utc_date
 from dealmill.learning.appeal import SHELF, AppealModel, shelve
 from dealmill.operators.affinity import usable_interactions
+from dealmill.operators.catalogue import LATEST_MESSAGE
 from dealmill.operators.cleaning import typed_deals
 from dealmill.operators.groups import Groups, lookup
+from dealmill.operators.moments import earliest
 from dealmill.operators.pricing import price_drops
 from dealmill.operators.ranking import keep_first
 from dealmill.operators.search import BIG_DISCOUNT
+from dealmill.operators.stacking import stack
 from dealmill.session import cached, checkpoint, run_together
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.streaming.job import StreamJob
 
-APPEAL_THRESHOLD = 0.75
+# An appeal of one half means that a deal suits this user no better than it suits any other.
+APPEAL_THRESHOLD = 0.6
 
 _FIRST_ARRIVAL = ("ingested_at", "message_id")
 _ALERTED_DEAL = ("id as deal_id", "title", "price", "discount_percentage")
@@ -32,6 +34,16 @@ class DealAlertJob(StreamJob):
     interests have been served, and past alerts need not be read.
     """
 
+    columns_read = (
+        *_FIRST_ARRIVAL,
+        "id",
+        "category",
+        "title",
+        "price",
+        "discount_percentage",
+        "expires_at",
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -95,8 +107,9 @@ def watch_events(interactions: DataFrame, messages: DataFrame) -> DataFrame:
 class PriceDropJob(StreamJob):
     """Alerts users when a deal gets cheaper within a day of their marking it as a favorite.
 
-    Either side may arrive arbitrarily late, so both are kept in narrow tables, and the deals that
-    a micro-batch touches are judged afresh. That can also correct or withdraw an earlier alert.
+    Either side may arrive arbitrarily late, so both are kept in narrow tables. A micro-batch can
+    only affect watches of its own deals from a day before its oldest row on. Those are judged
+    afresh, which can also correct or withdraw an earlier alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -111,20 +124,29 @@ class PriceDropJob(StreamJob):
     def write(self, batch: DataFrame, write_id: str) -> None:
         def updated(table: KeyedTable, *columns: str) -> DataFrame:
             table.upsert(batch.select("deal_id", *columns), write_id)
-            return checkpoint(table.read(only=touched))
+            return table.read(only=touched)
+
+        def open_watches() -> DataFrame:
+            watches = updated(self._watches, "user_id", "favorited_at")
+            return checkpoint(watches.where(F.col("favorited_at") >= horizon))
+
+        def telling_sightings() -> DataFrame:
+            sightings = updated(self._sightings, *_FIRST_ARRIVAL, "updated_at", "price")
+            # Of all that a deal showed before the horizon, only its newest version can be a base.
+            recent = F.when(F.col("ingested_at") >= horizon, F.col("message_id"))
+            marked = sightings.withColumn("_recent", recent)
+            newest = keep_first(marked, ["deal_id", "_recent"], ["-updated_at", *LATEST_MESSAGE])
+            return checkpoint(newest.drop("_recent"))
 
         with cached(batch):
             touched = checkpoint(batch.select("deal_id").distinct())
-            watches, sightings = run_together(
-                self.spark,
-                partial(updated, self._watches, "user_id", "favorited_at"),
-                partial(updated, self._sightings, *_FIRST_ARRIVAL, "updated_at", "price"),
-            )
-        drops = price_drops(watches, sightings)
+            horizon = earliest(batch, F.coalesce("favorited_at", "ingested_at"), -DAY_SECONDS)
+            watches, sightings = run_together(self.spark, open_watches, telling_sightings)
+        drops = price_drops(watches, sightings, DAY_SECONDS)
         if self._alerts.exists():
             # A row with only its key withdraws an alert, unless this write also brings a drop.
-            earlier = self.alerts(only=touched).select("deal_id", "user_id")
-            drops = drops.unionByName(earlier, allowMissingColumns=True)
+            earlier = self.alerts(only=watches.select(*self._alerts.key))
+            drops = stack([drops, earlier.select(*self._alerts.key)])
         self._alerts.upsert(drops, write_id)
 
     def alerts(self, only: DataFrame | None = None) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dealmill.session import settings
 from dealmill.sources.files import AppendLog
 
 BACKFILL_BATCHES = 3
 
 # Spark sets this on the thread of a stream. It is stored in the checkpoint and survives restarts.
 _QUERY_ID = "sql.streaming.queryId"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -23,8 +25,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.folder = folder.rstrip("/")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,14 +46,17 @@ class StreamJob(ABC):
             self.write(batch, f"{batch_id:010d}-{query_id}")
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(write_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A stream keeps the settings it starts with, and commits each state partition every batch.
+        partitions = self.state_partitions or self.spark.conf.get(_PARTITIONS)
+        with settings(self.spark, {_PARTITIONS: str(partitions)}):
+            return writer.start()
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""

@@ -83,7 +83,7 @@ def test_activity_streams(spark, run, odd_dir, tmp_path):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/chart-{chart}"), expected)
     assert not activity.SubscriptionJob(spark, f"{tmp_path}/subscriptions").events.read().isEmpty()
     assert not activity.MostPurchasedJob(spark, f"{tmp_path}/rankings").rankings.read().isEmpty()
-    assert not affinity.AffinityJob(spark, f"{tmp_path}/affinity").scores.read().isEmpty()
+    assert not affinity.AffinityJob(spark, f"{tmp_path}/affinity").scores().isEmpty()
 
 
 def test_alert_streams(spark, run, odd_dir, tmp_path):

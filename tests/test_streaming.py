@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.messages import of_topic
@@ -114,30 +114,40 @@ def test_most_purchased(spark, table, expected, folder):
     assert_same_rows(job.rankings.read(), expected("stream_most_purchased"))
 
 
-def test_affinity(spark, table, expected, folder):
-    job = run_roughly(lambda: affinity.AffinityJob(spark, folder), table("interactions"))
-    assert_same_rows(job.scores.read(), expected("stream_affinity_scores"))
+def thirds(time: Column) -> Column:
+    """Cuts the four days of the odd tables into pieces 0, 1 and 2, in order of time."""
+    seconds = F.unix_seconds(time) - F.unix_seconds(F.expr("timestamp '2024-02-25T00:00:00Z'"))
+    return F.coalesce(F.floor(seconds / (37 * 3600)), F.lit(0))
+
+
+ARRIVALS = {
+    "in order": thirds,
+    "backwards": lambda time: 2 - thirds(time),
+    "shuffled": lambda time: None,
+}
+
+
+@pytest.mark.parametrize("arrival", ARRIVALS)
+def test_affinity(spark, table, expected, folder, arrival):
+    pieces = ARRIVALS[arrival](F.col("event_time"))
+    job = run_roughly(lambda: affinity.AffinityJob(spark, folder), table("interactions"), pieces)
+    assert_same_rows(job.scores(), expected("stream_affinity_scores"))
 
 
 def test_deal_alerts_are_sent_once(spark, table, expected, folder):
     followed = interests(valid_events(table("subscriptions")))
-    hours = (
-        (
-            F.unix_seconds("ingested_at") - F.unix_seconds(
-                F.expr("timestamp '2024-02-25T00:00:00Z'")
-            )
-        ) / 3600
-    )
-    in_order = F.floor(hours / 37)
+    in_order = thirds(F.col("ingested_at"))
     job = run_roughly(
         lambda: alerts.DealAlertJob(spark, folder, followed), table("wide_deals"), in_order
     )
     assert_same_rows(job.alerts.read(), expected("stream_deal_alerts"))
 
 
-def test_price_drop_alerts(spark, table, expected, folder):
+@pytest.mark.parametrize("arrival", ["in order", "shuffled"])
+def test_price_drop_alerts(spark, table, expected, folder, arrival):
+    pieces = ARRIVALS[arrival](F.coalesce("favorited_at", "ingested_at"))
     events = alerts.watch_events(table("interactions"), table("wide_deals"))
-    job = run_roughly(lambda: alerts.PriceDropJob(spark, folder), events)
+    job = run_roughly(lambda: alerts.PriceDropJob(spark, folder), events, pieces)
     assert_same_rows(job.alerts(), expected("stream_price_drop_alerts"))
 
 
