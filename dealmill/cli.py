@@ -44,18 +44,19 @@ def build_parser() -> argparse.ArgumentParser:
             for keyword in list(signature.parameters.values())[1:]:
                 _add_option(command, keyword)
             if signature.return_annotation is DataFrame:
-                command.add_argument("--save", help="a new Parquet folder for the whole result")
+                command.add_argument("--save", help="a new folder for the whole result")
+                command.add_argument("--save-format", default="parquet", help="any Spark format")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A result is saved if ``--save`` is given; otherwise its top is shown."""
     options = vars(build_parser().parse_args(arguments))
-    job, target = options.pop("job"), options.pop("save", None)
+    job, target, save_format = (options.pop(name, None) for name in ("job", "save", "save_format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dealmill").setLevel(logging.INFO)
     result = job(build_session(f"dealmill {job.__name__}"), **options)
     if target:
-        result.write.parquet(target)
+        result.write.save(target, save_format)
     elif result is not None:
         result.show(ROWS_SHOWN, truncate=60)

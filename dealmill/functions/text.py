@@ -5,16 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All patterns start after a '<'. First, how the markup that goes with its content opens and ends.
+_ENCLOSING = {
+    "!--": "-->",
+    r"script(?=[\s/>])": r"</script\s*+>",
+    r"style(?=[\s/>])": r"</style\s*+>",
+}
 # Possessive repeats keep the JVM's matcher from recursing, so tags of any length are safe.
-_COMMENT = r"!--.*?-->"
-_CODE_ELEMENT = r"(script|style)(?=[\s/>]).*?</\1\s*>"
 _TAG = r"""[a-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-_MARKUP = f"(?is)<(?:{_COMMENT}|{_CODE_ELEMENT}|{_TAG})"
-
-
-def strip_html(html: Column | str) -> Column:
-    """Remove tags, comments, scripts and styles. Entities and stray ``<`` stay; null gives ''."""
-    return F.coalesce(F.regexp_replace(html, _MARKUP, ""), F.lit(""))
+# With no '>' left, the rest of the text is matched in one go and put back.
+_PLAIN_REST = r"(?=[a-z/!?][^>]*+\z)(?<=(<))(.*+)"
+_LONG_TEXT_BYTES = 4096
+
+
+def strip_html(html: Column) -> Column:
+    """Remove tags, comments, scripts and styles. Entities and stray ``<`` stay; null gives ''.
+
+    A long text is first searched for each kind of ending. Otherwise a text that repeats an opening
+    but lacks its ending would be read to the end again from every one of them.
+    """
+    short = F.octet_length(html) < _LONG_TEXT_BYTES
+    enclosing = [
+        F.when(short | html.rlike(f"(?i){ending}"), f"{opening}.*?{ending}|")
+        for opening, ending in _ENCLOSING.items()
+    ]
+    markup = F.concat_ws("", F.lit("(?is)<(?:"), *enclosing, F.lit(f"{_TAG}|{_PLAIN_REST})"))
+    stripped = F.when(html.contains("<"), F.regexp_replace(html, markup, F.lit("$1$2")))
+    return F.coalesce(stripped, html, F.lit(""))
 
 
 def price_text(price: Column) -> Column:

@@ -26,6 +26,8 @@ EVERYWHERE = 0
 
 _AREA_SIDE_KM = 2 * NEARBY_KM
 _VALIDATION_FOLDS = 5
+# About how many pairs of price band and discount band there are.
+_SHELVES_PER_AISLE = 50
 _FEATURES = {
     "taste": "sqrt(coalesce(try_divide(category_weight, user_weight), 0))",
     "price_gap": "coalesce(abs(price_band - try_divide(price_sum, deal_weight)), 0)",
@@ -139,5 +141,6 @@ class AppealModel:
 
     def match(self, shelves: DataFrame, threshold: float) -> DataFrame:
         """Pair deals, one per shelf, with the users in reach whose ``appeal`` is high enough."""
-        in_reach = lookup(self.audience, shelves, ["category", "area"], ["user_id"], "inner")
+        aisle = ["category", "area"]
+        in_reach = lookup(self.audience, shelves, aisle, ["user_id"], "inner", _SHELVES_PER_AISLE)
         return in_reach.withColumn("appeal", self.appeal()).where(F.col("appeal") >= threshold)

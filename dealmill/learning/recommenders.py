@@ -118,7 +118,7 @@ class Evaluation:
 def evaluate(
     recommended: DataFrame, baseline: DataFrame, training: DataFrame, held_out: DataFrame
 ) -> Evaluation:
-    """Judge recommendations on the training users whose held-out ratings hold a new item."""
+    """Score recommendations on the training users whose held-out ratings hold a new item."""
     roles = {"model": recommended, "baseline": baseline, "old": training, "later": held_out}
     tagged = [
         rows.select("user", "item", F.lit(role).alias("role")) for role, rows in roles.items()
@@ -140,7 +140,7 @@ def evaluate(
 def recommend_and_evaluate(
     training: DataFrame, held_out: DataFrame, limit: int
 ) -> tuple[DataFrame, Evaluation]:
-    """Train on one set of ratings, recommend ``limit`` items per user, and judge on another."""
+    """Train on one set of ratings, recommend ``limit`` items per user, and test on another."""
     training = checkpoint(training)
     model = NeighbourModel.train(training)
     recommended, baseline = run_together(

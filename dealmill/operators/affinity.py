@@ -1,4 +1,4 @@
-"""How much each user cares for each category, judged by what they do.
+"""How much each user cares for each category, going by what they do.
 
 A score is the highest level reached, never a sum. Any interaction earns the first level and a
 favorite the second. The top level needs a purchase at or after a favorite.

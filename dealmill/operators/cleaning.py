@@ -39,7 +39,7 @@ _FILL_RULES = {
 
 def strip_markup(deals: DataFrame) -> DataFrame:
     """Reduce the description and the fine print to plain text."""
-    return deals.withColumns({name: strip_html(name) for name in HTML_FIELDS})
+    return deals.withColumns({name: strip_html(F.col(name)) for name in HTML_FIELDS})
 
 
 def fill_defaults(deals: DataFrame) -> DataFrame:

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from dealmill.session import checkpoint
 
 HOT_ROWS_SETTING = "spark.dealmill.hotGroupRows"
-DEFAULT_HOT_ROWS = 250_000
 BROADCAST_BYTES_SETTING = "spark.dealmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+_ROWS_WORTH_SPLITTING = 50_000
 # Only the largest keys are split. Any other holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 # Group sizes are estimated from a share of the keys, just large enough to see a hot one this often.
 _COUNTED_PER_HOT_KEY = 200
+# A run is one group's rows in one slice of the sorted hot rows.
 _RUN = ["_group", "_slice"]
 _TAGS = (*_RUN, "_row")
 _ROW_OVERHEAD_BYTES = 24
@@ -62,6 +63,15 @@ def lookup(
     return Groups.measure(rows, *key, fan_out=fan_out).join(rows, table, spread, how)
 
 
+def _estimate_sizes(keys: DataFrame, above: int) -> dict[int | None, float]:
+    """The rows of the largest groups beyond a size, by key hash, and under None all the rows."""
+    share = min(1.0, _COUNTED_PER_HOT_KEY / above)
+    hashes = keys.sample(share, seed=0).select(F.xxhash64(F.lit(0), *keys.columns).alias("hash"))
+    large = hashes.rollup("hash").count().where(f"count > {above * share}")
+    largest = large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
+    return {key_hash: count / share for key_hash, count in largest}
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups of rows that share ``key``, and the hashes of those too large for one task.
@@ -82,24 +92,24 @@ class Groups:
     ) -> "Groups":
         """Find the hot keys, where each row is to become up to ``fan_out`` rows.
 
-        A known bound on the rows of a group, ``at_most``, can spare the pass.
+        A key is hot if it fills half of a task's even share of the rows and is worth splitting.
+        ``spark.dealmill.hotGroupRows`` replaces that rule by a fixed size. A known bound on the
+        rows of a group, ``at_most``, can spare the pass.
         """
-        spark = rows.sparkSession
-        limit = max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))) // fan_out, 1)
+        conf = rows.sparkSession.conf
+        fixed = conf.get(HOT_ROWS_SETTING, None)
+        tasks = int(conf.get("spark.sql.shuffle.partitions"))
+        limit = max(int(fixed or _ROWS_WORTH_SPLITTING) // fan_out, 1)
         if at_most is not None and at_most <= limit:
             return cls(key)
-        share = min(1.0, _COUNTED_PER_HOT_KEY / limit)
         keys = rows.select(*key)
-        sizes = keys.sample(share, seed=0).groupBy(F.xxhash64(F.lit(0), *key).alias("hash")).count()
-        too_large = sizes.where(f"count > {limit * share}")
-        largest = too_large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-        if not largest:
-            return cls(key)
-        needed = math.ceil(largest[0]["count"] / share / limit)
+        sizes = _estimate_sizes(keys, limit)
+        total = sizes.pop(None, 0)
+        limit = limit if fixed else max(limit, total / tasks / 2)
+        hot = tuple(key_hash for key_hash, size in sizes.items() if size > limit)
         # Several salts per task even out the salts that happen to hash to the same task.
-        ways = 4 * min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        types = tuple(kind for _, kind in keys.dtypes)
-        return cls(key, tuple(size["hash"] for size in largest), ways, types)
+        ways = 4 * min(math.ceil(max(sizes.values(), default=1) / limit), tasks)
+        return cls(key, hot, ways, tuple(kind for _, kind in keys.dtypes))
 
     def renamed(self, *key: str) -> "Groups":
         """The same groups in rows that call the key columns something else."""
@@ -132,7 +142,7 @@ class Groups:
         ordinary, sliced = self._slice_hot_groups(rows, order)
         last_number = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_slice"))
         shifts = sliced.groupBy(*_RUN).agg((last_number - F.max("_row")).alias("_shift"))
-        numbered = sliced.join(F.broadcast(shifts), _RUN).withColumn(name, F.expr("_row + _shift"))
+        numbered = lookup(sliced, shifts, _RUN, ["_row"]).withColumn(name, F.expr("_row + _shift"))
         return ordinary.withColumn(name, position).unionByName(numbered.drop(*_TAGS, "_shift"))
 
     def running(
@@ -151,10 +161,15 @@ class Groups:
             return rows.withColumn(name, so_far)
         ordinary, sliced = self._slice_hot_groups(rows, order)
         earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(frame[0], -1)
-        carried = extreme(extreme(value)).over(earlier_slices).alias("_carried")
+        # Only the first run of a slice can continue an earlier one: at most one row per slice.
+        carried = (
+            sliced.groupBy(*_RUN)
+            .agg(extreme(extreme(value)).over(earlier_slices).alias("_carried"))
+            .where("_carried is not null")
+        )
         within_slice = Window.partitionBy(*_RUN).orderBy("_row").rowsBetween(*frame)
         of_both = {F.min: F.least, F.max: F.greatest}[extreme]
-        filled = sliced.join(F.broadcast(sliced.groupBy(*_RUN).agg(carried)), _RUN).withColumn(
+        filled = sliced.join(F.broadcast(carried), _RUN, "left").withColumn(
             name, of_both(extreme(value).over(within_slice), "_carried")
         )
         return ordinary.withColumn(name, so_far).unionByName(filled.drop(*_TAGS, "_carried"))
@@ -197,9 +212,7 @@ class Groups:
     ) -> tuple[DataFrame, DataFrame]:
         """The ordinary rows, and the hot ones sorted across the cluster and tagged by place.
 
-        Slice borders come from a sample, so the checkpoint fixes them for all later readers. A run
-        is one group's rows in one slice. There are fewer runs than hot keys and slices together,
-        which bounds any table that has a row per run.
+        Slice borders come from a sample, so the checkpoint fixes them for all later readers.
         """
         columns = sort_columns([*self.key, *order])
         in_order = rows.where(self._is_hot()).repartitionByRange(*columns)

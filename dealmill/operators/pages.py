@@ -66,7 +66,7 @@ def _inspect(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("deal_ids", deal_ids).withColumn("verdict", verdict)
 
 
-def judge_pages(responses: DataFrame) -> DataFrame:
+def classify_pages(responses: DataFrame) -> DataFrame:
     """Call each response 'failed', 'bad_json', 'empty' or 'usable', and count its deals."""
     return _inspect(responses).select(
         "response_id", "verdict", F.size("deal_ids").alias("deal_count"), "reported_total"

@@ -14,6 +14,7 @@ from dealmill.operators.cleaning import complete_offers, strip_markup, typed_dea
 from dealmill.operators.groups import Groups
 from dealmill.operators.ranking import keep_first
 from dealmill.schemas import CLEAN_DEAL, NARROW_DEAL
+from dealmill.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -116,8 +117,9 @@ OFFER_UPDATE_HISTORY = QueryTable(
 
 def ranked_deals(messages: DataFrame, table: QueryTable) -> DataFrame:
     """A deal table from the deal topic's messages, with each row's ``position`` in its group."""
-    deals = typed_deals(messages)
-    return Groups.measure(deals, *table.group).number(table.fill(deals, NEWEST_DEAL), table.order)
+    # Few messages win a place in these tables, so it is the winners whose groups are sized up.
+    deals = checkpoint(table.fill(typed_deals(messages), NEWEST_DEAL))
+    return Groups.measure(deals, *table.group).number(deals, table.order)
 
 
 def ranked_offers(

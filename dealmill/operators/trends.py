@@ -32,8 +32,8 @@ def latest_event_time(events: DataFrame) -> Column:
 
 def _sent_within(events: DataFrame, as_of: Column, seconds: int) -> DataFrame:
     """Filters on the stored ``sent_time``, so that older events are neither read nor parsed."""
-    horizon = F.timestamp_seconds(F.unix_seconds(as_of) - seconds)
-    return events.where(F.col("sent_time") > compact_time(horizon))
+    oldest = F.timestamp_seconds(F.unix_seconds(as_of) - (seconds - 1))
+    return events.where(F.col("sent_time").between(compact_time(oldest), compact_time(as_of)))
 
 
 def younger_than(rows: DataFrame, time: str, as_of: Column, seconds: int) -> DataFrame:

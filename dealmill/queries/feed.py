@@ -73,7 +73,7 @@ def feed_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_usable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each feed response, with its number of deals and its reported total."""
-    return pages.judge_pages(_responses(spark, data_dir))
+    return pages.classify_pages(_responses(spark, data_dir))
 
 
 def flatten_deals(spark: SparkSession, data_dir: str) -> DataFrame:

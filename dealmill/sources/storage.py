@@ -68,6 +68,11 @@ class Storage:
             files.delete(location, True)
             self._made.remove(folder)
 
+    def make_folder(self, folder: str) -> None:
+        """Create ``folder`` unless it is there."""
+        files, location = self._locate(folder)
+        files.mkdirs(location)
+
     def make_temporary(self, folder: str) -> None:
         """Create ``folder``, which must be new, and have it removed when the application ends."""
         files, location = self._locate(folder)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.sources.files import AppendLog
+from dealmill.sources.storage import Storage
 from dealmill.sources.tables import MAX_BYTES_PER_BATCH
 
 MAX_OFFSETS_PER_BATCH = 50_000_000
@@ -43,6 +44,8 @@ class FolderTopic:
         return self._messages(self._spark.read)
 
     def stream(self) -> DataFrame:
+        # A consumer may start before the first producer has.
+        Storage(self._spark).make_folder(self._log.path)
         reader = self._spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         return self._messages(reader)
 

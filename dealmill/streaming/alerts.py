@@ -1,6 +1,6 @@
 """Real-time alerts: big discounts, price drops, and deals that a model expects to appeal."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.times import DAY_SECONDS, utc_date
@@ -81,7 +81,7 @@ class DealAlertJob(StreamJob):
         )
 
     def _first_matches(self, interests: DataFrame, deals: DataFrame) -> DataFrame:
-        arrivals = deals.selectExpr(
+        arrivals = keep_first(deals, ["category", "ingested_at"], ["message_id"]).selectExpr(
             "category", "ingested_at as first_time", "struct(* except (category)) as deal"
         )
         groups = self._by_category if self._by_category.hot else Groups.measure(deals, "category")
@@ -108,8 +108,8 @@ class PriceDropJob(StreamJob):
     """Alerts users when a deal gets cheaper within a day of their marking it as a favorite.
 
     Either side may arrive arbitrarily late, so both are kept in narrow tables. A micro-batch can
-    only affect watches of its own deals from a day before its oldest row on. Those are judged
-    afresh, which can also correct or withdraw an earlier alert.
+    only affect watches of its own deals from a day before its oldest row on. Those are worked
+    out afresh, which can also correct or withdraw an earlier alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -122,26 +122,22 @@ class PriceDropJob(StreamJob):
         self._alerts = KeyedTable(spark, f"{self.folder}/alerts", watch, ["-dropped_at"])
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        def updated(table: KeyedTable, *columns: str) -> DataFrame:
-            table.upsert(batch.select("deal_id", *columns), write_id)
-            return table.read(only=touched)
-
-        def open_watches() -> DataFrame:
-            watches = updated(self._watches, "user_id", "favorited_at")
-            return checkpoint(watches.where(F.col("favorited_at") >= horizon))
-
-        def telling_sightings() -> DataFrame:
-            sightings = updated(self._sightings, *_FIRST_ARRIVAL, "updated_at", "price")
-            # Of all that a deal showed before the horizon, only its newest version can be a base.
-            recent = F.when(F.col("ingested_at") >= horizon, F.col("message_id"))
-            marked = sightings.withColumn("_recent", recent)
-            newest = keep_first(marked, ["deal_id", "_recent"], ["-updated_at", *LATEST_MESSAGE])
-            return checkpoint(newest.drop("_recent"))
-
         with cached(batch):
-            touched = checkpoint(batch.select("deal_id").distinct())
-            horizon = earliest(batch, F.coalesce("favorited_at", "ingested_at"), -DAY_SECONDS)
-            watches, sightings = run_together(self.spark, open_watches, telling_sightings)
+            # Each table refuses the other side's rows, which lack part of its key.
+            favorites = batch.select("deal_id", "user_id", "favorited_at")
+            prices = batch.select("deal_id", *_FIRST_ARRIVAL, "updated_at", "price")
+            touched, horizon, *_ = run_together(
+                self.spark,
+                lambda: checkpoint(batch.select("deal_id").distinct()),
+                lambda: earliest(batch, F.coalesce("favorited_at", "ingested_at"), -DAY_SECONDS),
+                lambda: self._watches.upsert(favorites, write_id),
+                lambda: self._sightings.upsert(prices, write_id),
+            )
+        watches, sightings = run_together(
+            self.spark,
+            lambda: checkpoint(self._watches.read(touched).where(F.col("favorited_at") >= horizon)),
+            lambda: checkpoint(self._telling_sightings(touched, horizon)),
+        )
         drops = price_drops(watches, sightings, DAY_SECONDS)
         if self._alerts.exists():
             # A row with only its key withdraws an alert, unless this write also brings a drop.
@@ -149,6 +145,13 @@ class PriceDropJob(StreamJob):
             drops = stack([drops, earlier.select(*self._alerts.key)])
         self._alerts.upsert(drops, write_id)
 
+    def _telling_sightings(self, deals: DataFrame, horizon: Column) -> DataFrame:
+        """All sightings from the horizon on, and of the earlier ones just each deal's newest."""
+        recent = F.when(F.col("ingested_at") >= horizon, F.col("message_id"))
+        marked = self._sightings.read(only=deals).withColumn("_recent", recent)
+        newest = keep_first(marked, ["deal_id", "_recent"], ["-updated_at", *LATEST_MESSAGE])
+        return newest.drop("_recent")
+
     def alerts(self, only: DataFrame | None = None) -> DataFrame:
         """The standing alerts, at most one per user and deal."""
         standing = self._alerts.read(only).where("dropped_at is not null")
@@ -190,9 +193,8 @@ class LearnedAlertJob(StreamJob):
         seen = self._seen.read(only=batch.select("deal_id"))
         new = checkpoint(first_sightings.join(seen, "deal_id", "left_anti"))
         best_first = ("-discount_percentage", "price", "deal_id")
-        matches = self.model.match(
-            keep_first(new, ["alert_date", *SHELF], best_first), self.threshold
-        )
+        best_of_shelves = keep_first(new, ["alert_date", *SHELF], best_first)
+        matches = self.model.match(best_of_shelves, self.threshold)
         alerts = keep_first(matches, self.alerts.key, ["-appeal", *best_first])
         if self.alerts.exists():
             sent = self.alerts.read(only=new.select("alert_date"))

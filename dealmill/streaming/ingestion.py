@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.json_values import json_line
 from dealmill.operators.catalogue import merge_sightings, with_sighting_times
 from dealmill.operators.cleaning import strip_markup, typed_deals
-from dealmill.operators.decoding import accepted, decode_records, encode_messages, rejected
+from dealmill.operators.decoding import accepted, decode_records, rejected
 from dealmill.plans.crawl import crawl_to_topic
 from dealmill.schemas import CLEAN_DEAL, DECODED_DEAL
 from dealmill.session import cached, run_together
@@ -68,16 +68,25 @@ class RepublishJob(StreamJob):
         return stream.withColumn("ingested_at", F.current_timestamp())
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        with cached(decode_records(batch, "message")) as decoded:
-            deals = strip_markup(accepted(decoded))
-            lines = deals.select(json_line(REPUBLISHED_DEAL).alias("raw_line"), "ingested_at")
+        decoded = decode_records(batch, "message")
+        # Each hit keeps one text: the new payload if it holds a deal, else its original message.
+        outcomes = strip_markup(decoded).select(
+            *batch.drop("message").columns,
+            "encoding",
+            "id",
+            F.when(F.isnull("id"), F.col("message")).alias("message"),
+            F.when(F.isnotnull("id"), json_line(REPUBLISHED_DEAL)).alias("payload"),
+        )
+        with cached(outcomes):
+            messages = accepted(outcomes).selectExpr("string(id) as message_key", "payload")
+            lines = accepted(outcomes).selectExpr("payload as raw_line", "ingested_at")
             back_up = lines.select("raw_line").write.text
             run_together(
                 self.spark,
-                partial(self.topic.publish, encode_messages(deals, REPUBLISHED_DEAL), write_id),
+                partial(self.topic.publish, messages, write_id),
                 partial(self.archive.append, lines, write_id),
                 partial(Storage(self.spark).append, self.backup_path, write_id, back_up),
-                partial(self.rejects.append, rejected(decoded), write_id),
+                partial(self.rejects.append, rejected(outcomes).drop("payload"), write_id),
             )
 
     def backup(self) -> DataFrame:

@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # Checksum files double the cost of the many tiny writes that tests make.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Results must be UTC in any session, so tests run in a zone with an odd offset.
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -86,7 +86,7 @@ def test_only_one_complete_json_object_is_a_page(spark):
         '{"query": {"total": "7"}, "deals": {"deal": {}}}': ("empty", 0, None),
         '{"query": [], "deals": "[{\\"deal\\": {}}]"}': ("empty", 0, None),
     }
-    verdicts = rows_of(pages.judge_pages(responses(spark, *[("u", body) for body in cases])))
+    verdicts = rows_of(pages.classify_pages(responses(spark, *[("u", body) for body in cases])))
     assert dict(zip(cases, (verdict[1:] for verdict in verdicts))) == cases
 
 

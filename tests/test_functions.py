@@ -70,6 +70,11 @@ def test_strip_html_reads_very_long_texts_whole(spark):
     assert applied(spark, text.strip_html, "string", pages) == ["kept", pages[1], "x" * 100_000]
 
 
+def test_strip_html_is_not_quadratic_in_openings_that_never_close(spark):
+    pages = ["<a " * 500_000, "<!--" * 500_000, "<script>x<!-- >y<STYLE>" * 200_000]
+    assert applied(spark, text.strip_html, "string", pages) == [*pages[:2], "xy" * 200_000]
+
+
 def test_feed_times_must_be_exact_and_real(spark):
     unreadable = [
         "2024-02-30T00:00:00Z",

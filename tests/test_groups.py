@@ -92,6 +92,13 @@ def test_no_task_gets_a_whole_hot_key(spark):
             assert sum(sizes) == 30_000 and max(sizes) < 6_000
 
 
+def test_hot_keys_are_found_without_a_setting(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id % 10) as key")
+        assert len(Groups.measure(rows, "key").hot) == 1
+        assert not Groups.measure(rows.limit(30_000), "key").hot
+
+
 def test_broadcast_check_counts_bytes_not_rows(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(40).selectExpr("repeat(string(id), 1000000)"))

@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out data by measures computed outside Spark."""
+"""The learned models, measured on held-out data by plain Python, outside Spark."""
 
 import datetime
 import random

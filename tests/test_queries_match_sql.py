@@ -1,15 +1,39 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dealmill.queries import all_queries, sql
-from tests.support import assert_same_rows, by_sql
+from dealmill.session import settings
+from tests.support import AS_IF_HUGE, assert_same_rows, by_sql
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir) -> dict[str, str]:
+    return {"sample": data_dir, "odd": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run side by side because each leaves most cores idle."""
+
+    def run(name: str, tables: str):
+        session = spark.newSession()
+        with settings(session, AS_IF_HUGE if tables == "odd" else {}):
+            return QUERIES[name](session, folders[tables]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) & set(sql.definitions())))
-def test_query_matches_its_sql(spark, any_dir, name):
-    expected = by_sql(any_dir, name)
+def test_query_matches_its_sql(request, results, folders, name, tables):
+    expected = by_sql(folders[tables], name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, any_dir), expected)
+    assert_same_rows(results[request.node.name].result(), expected)
