@@ -131,8 +131,10 @@ def find_deals(
     deals = ingestion.CatalogueJob(spark, catalogue).catalogue()
     tree = read_parquet(spark, categories, "categories")
     if budget:
-        return search.search_by_price(deals, tree, budget, label, limit).orderBy("position")
-    return search.search_by_discount(deals, tree, label, limit=limit).orderBy("position")
+        hits = search.search_by_price(deals, tree, budget, label, limit)
+    else:
+        hits = search.search_by_discount(deals, tree, label, limit=limit)
+    return search.result_page(hits, tree).orderBy("position")
 
 
 def show_live(spark: SparkSession, activity_output: str, categories: str, chart: str) -> DataFrame:
@@ -326,11 +328,15 @@ def stream_activity(
     output: str,
     trends: str | None = None,
     purchases: str | None = None,
+    expire: bool = False,
     broker_log: str | None = None,
     interval: str | None = None,
 ) -> None:
-    """Keep the category trends and the purchase log from the subscription topic."""
-    job = activity.UserActivityJob(spark, output, trends, purchases)
+    """Keep the category trends and the purchase log from the subscription topic.
+
+    With --expire, the tables shed rows that are too old for the live charts.
+    """
+    job = activity.UserActivityJob(spark, output, trends, purchases, expire)
     _run(job, _messages(spark, topic, broker_log), interval)
 
 

@@ -81,6 +81,19 @@ def affinity_trends(usable: DataFrame) -> DataFrame:
     )
 
 
+def affinity_funnel(usable: DataFrame) -> DataFrame:
+    """Per category, how many users reach each level, and the share that climbs to the next."""
+    levels = usable.groupBy("category", "user_id").agg(level_tenths().alias("tenths"))
+    counts = levels.groupBy("category").agg(
+        F.count("*").alias("users"),
+        F.count_if(F.col("tenths") >= SCORE_TENTHS["favorite"]).alias("fans"),
+        F.count_if(F.col("tenths") == SCORE_TENTHS["purchase"]).alias("buyers"),
+    )
+    return counts.selectExpr(
+        "*", "fans / users as fan_rate", "try_divide(buyers, fans) as buy_rate"
+    )
+
+
 def hot_deals(usable: DataFrame, share: float = HOT_DEAL_SHARE) -> DataFrame:
     """The deals that draw at least ``share`` of their category's interactions.
 

@@ -42,12 +42,14 @@ def frequent_bundles(
         raise ValueError("min_support must be positive")
     basket = F.array_distinct(mentioned_categories()).alias("basket")
     baskets = events.select(basket).where(F.size("basket") > 0)
-    total = baskets.count()
+    # One pass counts the categories and, under a null that every basket is given, the baskets.
+    entries = baskets.selectExpr("explode(array_append(basket, null)) as category")
+    counts = checkpoint(entries.groupBy("category").count())
+    total = counts.agg(F.max("count")).first()[0] or 0
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
 
     # At most (mean basket size / min_support) categories are frequent, however many events come.
-    counts = baskets.select(F.explode("basket")).groupBy("col").count()
-    common = dict(sorted(counts.where(F.col("count") >= needed).collect()))
+    common = dict(sorted(counts.dropna().where(F.col("count") >= needed).collect()))
     names = F.lit(list(common)).cast("array<string>")
     supports = F.lit([count / total for count in common.values()]).cast("array<double>")
 

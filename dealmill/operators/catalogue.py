@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from dealmill.operators.cleaning import strip_markup, typed_deals
 from dealmill.operators.decoding import decode_records
-from dealmill.operators.groups import Groups
+from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.ranking import keep_first
 from dealmill.operators.stacking import stack
 from dealmill.schemas import CLEAN_DEAL
+from dealmill.session import checkpoint
 
 VERSION_KEY = ("id", "updated_at")
 LATEST_MESSAGE = ("-ingested_at", "-message_id")
@@ -38,6 +39,13 @@ def current_deals(messages: DataFrame) -> DataFrame:
     return strip_markup(latest).select(*CLEAN_DEAL)
 
 
+def with_current_deal(hits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give each of a few ``hits`` the current deal of its ``id``, shuffling no other message."""
+    hits = checkpoint(hits)
+    wanted = lookup(messages, hits, ["id"], ["message_id"], "left_semi")
+    return hits.join(current_deals(wanted), "id")
+
+
 def with_sighting_times(deals: DataFrame) -> DataFrame:
     """Start each row's ``first_seen`` and ``last_seen`` at its ``ingested_at``."""
     return deals.selectExpr("*", "ingested_at as first_seen", "ingested_at as last_seen")

@@ -28,6 +28,19 @@ def ingest_metrics(messages: DataFrame) -> DataFrame:
     )
 
 
+def consumer_lag(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its load, its unread backlog, and how long read messages waited."""
+    unread = F.col("consumed_at").isNull()
+    waited = (F.unix_micros("consumed_at") - F.unix_micros("produced_at")) / 1_000_000
+    return messages.groupBy("topic", "partition_no").agg(
+        F.count("*").alias("produced"),
+        F.count_if(unread).alias("unread"),
+        F.min(F.when(unread, F.col("produced_at"))).alias("oldest_unread"),
+        F.avg(waited).alias("mean_wait_seconds"),
+        F.max(waited).alias("longest_wait_seconds"),
+    )
+
+
 def messages_of_sender(mailbox: DataFrame, sender: str, date: datetime.date) -> DataFrame:
     """The messages that the sender with this ``id`` wrote on ``date``."""
     found = mailbox.where((F.col("id") == sender) & (F.col("date") == date))

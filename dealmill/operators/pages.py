@@ -73,6 +73,21 @@ def classify_pages(responses: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_retry(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requested pages whose one response is missing, failed or malformed, with the ``reason``.
+
+    An empty page is not among them: crawls ask for spare pages on purpose.
+    """
+    verdicts = _inspect(responses).selectExpr("url as page_url", "verdict as reason", "status")
+    return (
+        requests.groupBy("page_url")
+        .agg(F.count("*").alias("requests"))
+        .join(verdicts, "page_url", "left")
+        .fillna({"reason": "no_response"})
+        .where("reason not in ('usable', 'empty')")
+    )
+
+
 def _blanked(field: str, value: Column) -> Column:
     if field == "id":
         return F.nullif(value, F.lit(0))

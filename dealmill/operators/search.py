@@ -1,11 +1,10 @@
 """The searches that shoppers run on the catalogue, which has one clean row per deal.
 
 Each takes a display ``label``, which stands for all slugs that carry it. Without one it answers for
-every label at once, ready to be stored for serving. Numbers are ranked first and worded last.
+every label at once, ready to be stored for serving. A deal search returns catalogue rows with
+their ``label`` and ``position``. Wording them comes last, so that it cannot affect their order.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +31,8 @@ _MERCHANT_DETAILS = (
 )
 
 
-def _results(
-    candidates: DataFrame, categories: DataFrame, order: Sequence[str], limit: int
-) -> DataFrame:
-    hits = top_per_group(candidates, ["label"], order, limit)
+def result_page(hits: DataFrame, categories: DataFrame) -> DataFrame:
+    """The hits of a deal search as shoppers see them."""
     return with_label(hits, categories, name="category_label").select(
         "label",
         "position",
@@ -59,7 +56,7 @@ def search_by_discount(
     """The biggest discounts of at least ``threshold`` in the label's sub-categories."""
     discounted = catalogue.where(F.col("discount_percentage") >= threshold)
     candidates = match_label(discounted, categories, "sub_category", label)
-    return _results(candidates, categories, BEST_DISCOUNT_FIRST, limit)
+    return top_per_group(candidates, ["label"], BEST_DISCOUNT_FIRST, limit)
 
 
 def search_by_price(
@@ -72,7 +69,7 @@ def search_by_price(
     """The cheapest deals within ``budget`` in the label's categories."""
     affordable = catalogue.where(F.col("price") <= budget)
     candidates = match_label(affordable, categories, "category", label)
-    return _results(candidates, categories, CHEAPEST_FIRST, limit)
+    return top_per_group(candidates, ["label"], CHEAPEST_FIRST, limit)
 
 
 def top_merchants(

@@ -41,6 +41,17 @@ def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return stack([nothing, *datasets])
 
 
+def read_merchants(spark: SparkSession, path: str) -> DataFrame:
+    """Merchant records from JSON lines, which need not have a ``line_no``.
+
+    Coordinates may be numbers or, as the crawl writes them, text in which '' stands for zero.
+    """
+    coordinates = ("latitude", "longitude")
+    layout = TABLES["merchant_records"] | dict.fromkeys(coordinates, "string")
+    numbers = {c: F.expr(f"if({c} = '', 0d, try_cast({c} as double))") for c in coordinates}
+    return read_json_lines(spark, path, layout).withColumns(numbers).fillna({"line_no": 0})
+
+
 def _last_merchant_lines(merchants: DataFrame) -> DataFrame:
     return keep_first(merchants, ["id"], ["-line_no", *MERCHANT]).select(*MERCHANT_TABLE_COLUMNS)
 
@@ -62,8 +73,7 @@ def load_category_datasets(
 
     Returns a report with one row per table: the ``unique_rows`` offered and the ``stored_rows``.
     """
-    records = read_json_lines(spark, merchants_path, TABLES["merchant_records"])
-    complete = drop_incomplete_rows(records.fillna({"line_no": 0}))
+    complete = drop_incomplete_rows(read_merchants(spark, merchants_path))
     offers, merchants = run_together(
         spark,
         lambda: checkpoint(distinct_offers(read_datasets(spark, dataset_paths))),

@@ -122,6 +122,11 @@ def affinity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.affinity_trends(_interactions(spark, data_dir))
 
 
+def affinity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the users who look, those who mark a favorite, and those who then buy."""
+    return affinity.affinity_funnel(_interactions(spark, data_dir))
+
+
 def approx_hot_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals that draw at least a hundredth of their category's interactions."""
     return affinity.hot_deals(_interactions(spark, data_dir))

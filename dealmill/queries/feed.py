@@ -44,6 +44,12 @@ def scan_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_jobs.fetch_pages(expand_fetch_messages(spark, data_dir), feed)
 
 
+def pages_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested pages that still have no good response, and why."""
+    requests = expand_fetch_messages(spark, data_dir)
+    return pages.pages_to_retry(requests, scan_paged_feed(spark, data_dir))
+
+
 def crawl_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the requested pages and publish each of their deals as a flat JSON message."""
     feed = _recorded_feed(spark, data_dir)
@@ -110,6 +116,11 @@ def filter_updated_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.updated_since_last_visit(typed_deals(read_table(spark, data_dir, "wide_deals")))
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, how far its consumers are behind its producers."""
+    return messages.consumer_lag(read_table(spark, data_dir, "topic_messages"))
+
+
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, the messages produced and consumed, and how soon consumption began."""
     return messages.ingest_metrics(read_table(spark, data_dir, "topic_messages"))

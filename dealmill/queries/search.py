@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.text import discount_text, price_text
 from dealmill.operators import search, taxonomy, users
+from dealmill.operators.catalogue import with_current_deal
 from dealmill.queries.catalogue import current_deals
 from dealmill.sources.tables import read_table
 
@@ -13,6 +14,13 @@ def _catalogue_and_categories(spark: SparkSession, data_dir: str) -> tuple[DataF
     return current_deals(spark, data_dir), read_table(spark, data_dir, "categories")
 
 
+def _result_page(data_dir: str, hits: DataFrame) -> DataFrame:
+    """Ranking needs only numbers, so the texts are fetched afterwards, for the hits alone."""
+    spark, ranks = hits.sparkSession, hits.select("label", "position", "id")
+    deals = with_current_deal(ranks, read_table(spark, data_dir, "wide_deals"))
+    return search.result_page(deals, read_table(spark, data_dir, "categories"))
+
+
 def search_by_discount(
     spark: SparkSession,
     data_dir: str,
@@ -22,7 +30,7 @@ def search_by_discount(
 ) -> DataFrame:
     """The ten biggest discounts of at least 70%, for one category label or for each."""
     tables = _catalogue_and_categories(spark, data_dir)
-    return search.search_by_discount(*tables, label, threshold, limit)
+    return _result_page(data_dir, search.search_by_discount(*tables, label, threshold, limit))
 
 
 def search_by_price(
@@ -33,7 +41,8 @@ def search_by_price(
     limit: int = search.RESULTS_PER_SEARCH,
 ) -> DataFrame:
     """The ten cheapest deals within a budget, for one category label or for each."""
-    return search.search_by_price(*_catalogue_and_categories(spark, data_dir), budget, label, limit)
+    tables = _catalogue_and_categories(spark, data_dir)
+    return _result_page(data_dir, search.search_by_price(*tables, budget, label, limit))
 
 
 def top_merchants(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:

@@ -25,6 +25,11 @@ READER_GRACE_SECONDS = 60 * 60
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
+
+
 class _Part(NamedTuple):
     """The folder that holds the writes numbered ``first`` to ``last``."""
 
@@ -49,6 +54,7 @@ class KeyedTable:
     It is applied within each write. With ``replace``, a written row then replaces the stored row.
     Without it, stored and written rows are combined too, so the order of writes does not matter.
     ``finish`` runs on what is left of each write, which spares the losing rows any costly work.
+    ``retain`` picks the rows that survive when writes are merged for good.
     """
 
     def __init__(
@@ -59,7 +65,8 @@ class KeyedTable:
         prefer: Sequence[str] = (),
         combine: Transform | None = None,
         replace: bool = True,
-        finish: Transform = lambda rows: rows,
+        finish: Transform = unchanged,
+        retain: Transform = unchanged,
     ):
         self.path = path.rstrip("/")
         self.key = list(key)
@@ -68,6 +75,7 @@ class KeyedTable:
         self._combine = combine or (lambda rows: keep_first(rows, key, prefer or key))
         self._replace = replace
         self._finish = finish
+        self._retain = retain
         self._storage = Storage(spark)
         self._schema: StructType | None = None
         self._retired_at: dict[_Part, float] = {}
@@ -162,9 +170,8 @@ class KeyedTable:
 
     def _write(self, part: _Part, rows: DataFrame) -> _Part:
         # Sorted files let Parquet statistics skip most of the table in a lookup by key.
-        self._storage.publish(
-            self._path_of(part), rows.sortWithinPartitions(*self.key).write.parquet
-        )
+        in_key_order = rows.sortWithinPartitions(*self.key)
+        self._storage.publish(self._path_of(part), in_key_order.write.parquet)
         self._schema = self._schema or rows.schema
         return part
 
@@ -176,7 +183,7 @@ class KeyedTable:
 
     def _merge(self, parts: list[_Part]) -> None:
         if len(parts) > 1:
-            self._write(parts[-1]._replace(first=parts[0].first), self._read(parts))
+            self._write(parts[-1]._replace(first=parts[0].first), self._retain(self._read(parts)))
             self._retire(parts)
 
     def _retire(self, parts: list[_Part]) -> None:

@@ -19,14 +19,16 @@ from dealmill.operators.subscriptions import (
     valid_events,
 )
 from dealmill.operators.trends import (
+    PURCHASE_RETENTION_SECONDS,
     RECOMMENDATION_SECONDS,
+    TREND_RETENTION_SECONDS,
     rank_windows,
     sliding_windows,
     trend_counts,
 )
 from dealmill.session import cached, checkpoint, run_together
 from dealmill.sources.files import AppendLog
-from dealmill.sources.keyed_table import KeyedTable
+from dealmill.sources.keyed_table import KeyedTable, Transform, unchanged
 from dealmill.streaming.job import StreamJob
 
 ALLOWED_LATENESS = "30 seconds"
@@ -37,14 +39,20 @@ def _sum_mentions(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*TREND_KEY).agg(F.sum("mentions").alias("mentions"))
 
 
-def trend_table(spark: SparkSession, path: str) -> KeyedTable:
+def _expiry(time: str, seconds: int) -> Transform:
+    return lambda rows: rows.where(F.col(time) > latest(rows, time, -seconds))
+
+
+def trend_table(spark: SparkSession, path: str, expire: bool = False) -> KeyedTable:
     """A table of mentions per window and category, to which each write adds its counts."""
-    return KeyedTable(spark, path, TREND_KEY, combine=_sum_mentions, replace=False)
+    retain = _expiry("window_start", TREND_RETENTION_SECONDS) if expire else unchanged
+    return KeyedTable(spark, path, TREND_KEY, combine=_sum_mentions, replace=False, retain=retain)
 
 
-def purchase_table(spark: SparkSession, path: str) -> KeyedTable:
+def purchase_table(spark: SparkSession, path: str, expire: bool = False) -> KeyedTable:
     """A purchase log that keeps, per name and second, the event that was received last."""
-    return KeyedTable(spark, path, PURCHASE_KEY, LATEST_EVENT, replace=False)
+    retain = _expiry("event_time", PURCHASE_RETENTION_SECONDS) if expire else unchanged
+    return KeyedTable(spark, path, PURCHASE_KEY, LATEST_EVENT, replace=False, retain=retain)
 
 
 def _rejects(parsed: DataFrame) -> DataFrame:
@@ -72,7 +80,10 @@ class SubscriptionJob(StreamJob):
 
 
 class UserActivityJob(StreamJob):
-    """The real-time job: reads the subscription topic once, into ``trends`` and ``purchases``."""
+    """The real-time job: reads the subscription topic once, into ``trends`` and ``purchases``.
+
+    With ``expire``, rows too old for the live charts are dropped as the tables merge their writes.
+    """
 
     def __init__(
         self,
@@ -80,10 +91,11 @@ class UserActivityJob(StreamJob):
         folder: str,
         trends_path: str | None = None,
         purchases_path: str | None = None,
+        expire: bool = False,
     ):
         super().__init__(spark, folder)
-        self.trends = trend_table(spark, trends_path or f"{self.folder}/trends")
-        self.purchases = purchase_table(spark, purchases_path or f"{self.folder}/purchases")
+        self.trends = trend_table(spark, trends_path or f"{self.folder}/trends", expire)
+        self.purchases = purchase_table(spark, purchases_path or f"{self.folder}/purchases", expire)
         self.rejects = AppendLog(spark, f"{self.folder}/rejects")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import shlex
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealmill import cli
 from dealmill.operators import trends
@@ -10,7 +11,10 @@ from dealmill.operators.decoding import decode_messages, encode_messages
 from dealmill.operators.messages import of_topic
 from dealmill.operators.subscriptions import parse_messages, valid_events
 from dealmill.plans.catalogue import VersionView
+from dealmill.queries.cleaning import merge_index_exports
+from dealmill.queries.feed import feed_to_catalogue
 from dealmill.sources.files import AppendLog
+from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.tables import read_table
 from dealmill.sources.topics import FolderTopic
 from dealmill.streaming import activity, affinity, alerts, ingestion
@@ -61,6 +65,52 @@ def test_from_the_feed_to_a_search(spark, run, tmp_path):
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/ten"), "price")) == {(10.0,)}
 
 
+def test_from_the_feed_to_files_to_tables(spark, run, odd_dir, tmp_path):
+    tree = "--categories {data}/categories.parquet"
+    run(f"crawl-to-files {tree} --responses {{data}}/feed_pages.parquet --output {{out}}/files")
+    run(
+        "load-datasets --datasets events={out}/files/deals/folder=activities-events"
+        " --merchants {out}/files/merchants --database {out}/database --save {out}/report"
+    )
+    crawled = by_sql(odd_dir, "split_deals_merchants")
+    merchant_ids = set(rows_of(crawled, "merchant_id")) - {(None,), (0,)}
+    report = dict(rows_of(spark.read.parquet(f"{tmp_path}/report"), "table_name", "stored_rows"))
+    assert report["merchants"] == len(merchant_ids) and report["events"] > 0
+
+
+def test_one_step_crawl_and_index_republishing(spark, run, odd_dir, tmp_path):
+    zones = "--history {out}/history --cached {out}/cached"
+    run(
+        f"feed-to-catalogue {zones} --fetch-topic {{out}}/fetches --catalogue {{out}}/catalogue"
+        " --feed {data}/feed_pages.parquet --categories {data}/categories.parquet --save {out}/copy"
+    )
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), feed_to_catalogue(spark, odd_dir))
+    read_table(spark, odd_dir, "index_hits").write.json(f"{tmp_path}/exports")
+    run(
+        f"republish-indexes {zones} --exports {{out}}/exports --deal-topic {{out}}/deals"
+        " --backup {out}/backup --output {out}/republish"
+    )
+    published = decode_messages(FolderTopic(spark, f"{tmp_path}/deals").read())
+    assert rows_of(published, "id") == rows_of(merge_index_exports(spark, odd_dir), "id")
+
+
+def test_from_sign_ups_to_learned_alerts(spark, run, odd_dir, tmp_path):
+    (tmp_path / "zips.csv").write_text("zipcodes,latitude,longitude,state\n00123,10,179.9,East\n")
+    run(
+        "load-users --profiles {data}/user_profiles.parquet --locations {out}/zips.csv"
+        " --users {out}/users --rejects {out}/rejects"
+    )
+    arrivals = read_table(spark, odd_dir, "wide_deals").withColumn("id", -F.col("message_id") - 1)
+    FolderTopic(spark, f"{tmp_path}/deals").publish(encode_messages(arrivals))
+    run(
+        "alert-by-taste --deal-topic {out}/deals --past-deals {data}/wide_deals.parquet"
+        " --interactions {data}/interactions.parquet --users {out}/users --output {out}/taste"
+        " --threshold 0"
+    )
+    sent = KeyedTable(spark, f"{tmp_path}/taste/alerts", ["alert_date", "user_id"]).read()
+    assert max(rows_of(sent, "deal_id")) < (0,)
+
+
 def test_activity_streams(spark, run, odd_dir, tmp_path):
     source = "--topic user_subscription --broker-log {data}/topic_messages.parquet"
     for name in ("subscriptions", "activity", "trends", "rankings"):

@@ -10,7 +10,17 @@ QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys):
+def plan_of(spark, data_dir, capsys, monkeypatch):
+    """A query's plan, after the plans of all that it checkpoints on the way."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def explain_then_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explain_then_checkpoint)
+
     def plan(name: str) -> str:
         QUERIES[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
@@ -35,7 +45,7 @@ def operators(plan: str, name: str) -> int:
         ("price_matters", 2),
         ("cheapest_category_selection", 2),
         ("deal_price_changes", 2),
-        ("search_by_discount", 2),
+        ("deals_by_price", 2),
     ],
 )
 def test_plans_stay_in_the_jvm_with_few_shuffles(plan_of, name, shuffles):
@@ -51,6 +61,14 @@ def test_losing_rows_are_dropped_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_search_shuffles_texts_only_for_its_hits(plan_of):
+    _, ranking, fetching = plan_of("search_by_discount").split("== Physical Plan ==")
+    assert "description" not in ranking and operators(ranking, "Exchange") <= 2
+    tree = fetching.split("\n\n")[0]
+    assert operators(fetching, "Exchange") == 1
+    assert tree.index(" Exchange") < tree.index("BroadcastHashJoin LeftSemi")
+
+
 def test_columns_that_are_not_needed_are_not_read(plan_of):
     plan = plan_of("price_discount_variation")
     assert "description" not in plan and "IsNotNull(id)" in plan

@@ -38,11 +38,15 @@ def catalogue(spark):
 
 
 def test_searches_rank_numbers_and_cover_every_slug_of_a_label(catalogue, categories):
-    by_discount = search.search_by_discount(catalogue, categories, "Fitness")
+    by_discount = search.result_page(
+        search.search_by_discount(catalogue, categories, "Fitness"), categories
+    )
     assert rows_of(by_discount, "position", "discount_text") == [
         (1, "100.00%"), (2, "90.00%"), (3, "70.00%")
     ]
-    by_price = search.search_by_price(catalogue, categories, 100, "Fitness")
+    by_price = search.result_page(
+        search.search_by_price(catalogue, categories, 100, "Fitness"), categories
+    )
     assert rows_of(by_price, "position", "price_text") == [
         (1, "$4.00"), (2, "$10.00"), (3, "$100.00")
     ]

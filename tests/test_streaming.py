@@ -103,6 +103,20 @@ def test_user_activity(spark, table, expected, folder):
     )
 
 
+def test_expiring_tables_shed_only_what_the_charts_no_longer_show(spark, folder):
+    job = activity.UserActivityJob(spark, folder, expire=True)
+    for clock in ([0, 3], [130, 131, 200]):
+        events = [
+            {"name": "A", "subscribed_to": ["spa"], "timestamp": 20240229000000 + n} for n in clock
+        ]
+        deliver(job, frame(spark, "topic_messages", [{"payload": json.dumps(e)} for e in events]))
+    job.trends.compact()
+    job.purchases.compact()
+    starts = [f"{start:%M:%S}" for (start,) in rows_of(job.trends.read(), "window_start")]
+    assert starts == ["00:03", "01:30", "02:00"]
+    assert rows_of(job.purchases.read(), "purchase_time") == [(20240229000131,), (20240229000200,)]
+
+
 def test_purchase_log(spark, table, expected, folder):
     job = run_roughly(lambda: activity.PurchaseLogJob(spark, folder), table("subscriptions"))
     log = expected("stream_purchase_log")
