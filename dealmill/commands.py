@@ -305,10 +305,20 @@ def republish_indexes(
 
 
 def stream_catalogue(
-    spark: SparkSession, deal_topic: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    deal_topic: str,
+    output: str,
+    backfill: str | None = None,
+    interval: str | None = None,
 ) -> None:
-    """Keep the catalogue of current deals from the deal topic."""
-    _run(ingestion.CatalogueJob(spark, output), _deals(spark, deal_topic), interval)
+    """Keep the catalogue of current deals from the deal topic.
+
+    With --backfill, first take in a table of older deal messages that the topic no longer holds.
+    """
+    job = ingestion.CatalogueJob(spark, output)
+    if backfill:
+        job.backfill(read_parquet(spark, backfill, "wide_deals"), "ingested_at")
+    _run(job, _deals(spark, deal_topic), interval)
 
 
 def stream_subscriptions(

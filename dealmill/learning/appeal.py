@@ -63,7 +63,7 @@ def _choices(usable: DataFrame, catalogue: DataFrame) -> DataFrame:
     weights = usable.groupBy(*chosen).agg(F.max(action_tenths()).alias("weight"))
     shelves = shelve(catalogue).selectExpr("id as deal_id", *SHELF).drop("category")
     shelved = Groups.measure(usable, "deal_id").join(weights, shelves, ["user_id"], "left")
-    own = F.struct(*SHELF, "weight").alias("own")
+    own = F.struct("deal_id", *SHELF, "weight").alias("own")
     return shelved.select("user_id", F.xxhash64(*chosen).alias("draw"), own)
 
 
@@ -80,17 +80,19 @@ def _profiles(choices: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _examples(choices: DataFrame, tastes: DataFrame, habits: DataFrame) -> DataFrame:
-    """For each chosen deal, that deal (label 1) and one that some user or other chose (label 0).
+    """For each chosen deal, that deal (label 1) and one that only other users chose (label 0).
 
     Both are set against the user's profile without this choice, so neither gives away its label.
-    Popular deals are as common under one label as the other, so only the personal match is learned.
+    Popular deals turn up under both labels, so what is learned is the personal match.
     """
     deals = choices.where("own.price_band is not null")
     # Choices are shuffled into lots of about eight. Each then draws the first of another lot.
     lots = deals.count() // 8 + 1
     offered = deals.selectExpr("own as other", "draw", f"pmod(draw, {lots}) as lot")
-    pairs = deals.withColumn("lot", F.expr(f"pmod(xxhash64(draw), {lots})")).join(
-        keep_first(offered, ["lot"], ["draw"]).drop("draw"), "lot"
+    pairs = (
+        deals.withColumn("lot", F.expr(f"pmod(xxhash64(draw), {lots})"))
+        .join(keep_first(offered, ["lot"], ["draw"]).select("lot", "other", "other.deal_id"), "lot")
+        .join(deals.select("user_id", "own.deal_id"), ["user_id", "deal_id"], "left_anti")
     )
     rivals = pairs.selectExpr("*", "posexplode(array(other, own)) as (label, shelf)")
     rivals = rivals.select("user_id", "draw", "own", "label", "shelf.*")

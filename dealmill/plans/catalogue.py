@@ -70,6 +70,7 @@ def load_deal_tables(
 
 def upsert_weekly(rows: DataFrame, table: KeyedTable, quarantine: AppendLog) -> None:
     """Catch a table up on a backlog, one write per calendar week of ``ingested_at``."""
+    # Only the dates of the weeks are collected: 52 for a year's backlog.
     mondays = rows.select(F.trunc(utc_date("ingested_at"), "week")).distinct().collect()
     weeks = [
         rows.where(F.col("ingested_at") >= midnight(monday)).where(

@@ -40,23 +40,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, or without one until the backlog is used up."""
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-            self.write(batch, f"{batch_id:010d}-{query_id}")
-
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(write_batch)
-            .trigger(**trigger)
-        )
-        # A stream keeps the settings it starts with, and commits each state partition every batch.
-        partitions = self.state_partitions or self.spark.conf.get(_PARTITIONS)
-        with settings(self.spark, {_PARTITIONS: str(partitions)}):
-            return writer.start()
+        return self._start(stream, f"{self.folder}/checkpoint", interval)
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -65,14 +49,37 @@ class StreamJob(ABC):
     def backfill(self, history: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES) -> None:
         """Run a stored table through the job in the order of its ``arrival`` time.
 
-        A table's files have no order, so it is handed over in equal spans of time.
+        A table's files have no order, so it is handed over in equal spans of time. A backfill that
+        is run again carries on where it stopped. It has a checkpoint of its own, so a job without
+        streaming state can go on from its outputs with a live source.
         """
         arrived = F.unix_micros(arrival)
         first, last = history.agg(F.min(arrived), F.max(arrived)).fillna(0).first()
         span = (last - first) // batches + 1
-        inbox = AppendLog(self.spark, f"{self.folder}/inbox")
+        inbox = AppendLog(self.spark, f"{self.folder}/backfill/inbox")
         reader = self.spark.readStream.schema(history.schema).option("recursiveFileLookup", "true")
         for start in range(first, last + 1, span):
             begin, end = (F.timestamp_micros(F.lit(time)) for time in (start, start + span - 1))
             inbox.append(history.where(F.col(arrival).between(begin, end)), f"{start}+{span}")
-            self.drain(reader.parquet(inbox.path))
+            query = self._start(reader.parquet(inbox.path), f"{self.folder}/backfill/checkpoint")
+            query.awaitTermination()
+
+    def _start(
+        self, stream: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+            self.write(batch, f"{batch_id:010d}-{query_id}")
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write_batch)
+            .trigger(**trigger)
+        )
+        # A stream keeps the settings it starts with, and commits each state partition every batch.
+        partitions = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with settings(self.spark, partitions):
+            return writer.start()

@@ -18,7 +18,7 @@ from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.tables import read_table
 from dealmill.sources.topics import FolderTopic
 from dealmill.streaming import activity, affinity, alerts, ingestion
-from tests.support import assert_same_rows, by_sql, rows_of
+from tests.support import assert_same_rows, by_sql, frame, rows_of
 
 
 @pytest.fixture
@@ -111,6 +111,20 @@ def test_from_sign_ups_to_learned_alerts(spark, run, odd_dir, tmp_path):
     assert max(rows_of(sent, "deal_id")) < (0,)
 
 
+def test_the_catalogue_goes_live_after_a_backfill(spark, run, odd_dir, tmp_path):
+    command = (
+        "stream-catalogue --deal-topic {out}/deals --output {out}/live"
+        " --backfill {data}/wide_deals.parquet"
+    )
+    run(command)
+    news = frame(spark, "wide_deals", [{"id": -1}])
+    FolderTopic(spark, f"{tmp_path}/deals").publish(encode_messages(news))
+    run(command)
+    catalogue = ingestion.CatalogueJob(spark, f"{tmp_path}/live").catalogue()
+    assert_same_rows(catalogue.where("id != -1"), by_sql(odd_dir, "stream_current_deals"))
+    assert catalogue.where("id = -1").count() == 1
+
+
 def test_activity_streams(spark, run, odd_dir, tmp_path):
     source = "--topic user_subscription --broker-log {data}/topic_messages.parquet"
     for name in ("subscriptions", "activity", "trends", "rankings"):
