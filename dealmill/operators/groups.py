@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dealmill.session import checkpoint
+from dealmill.session import checkpoint, shuffle_tasks
 
 HOT_ROWS_SETTING = "spark.dealmill.hotGroupRows"
 BROADCAST_BYTES_SETTING = "spark.dealmill.broadcastBytes"
@@ -96,9 +96,8 @@ class Groups:
         ``spark.dealmill.hotGroupRows`` replaces that rule by a fixed size. A known bound on the
         rows of a group, ``at_most``, can spare the pass.
         """
-        conf = rows.sparkSession.conf
-        fixed = conf.get(HOT_ROWS_SETTING, None)
-        tasks = int(conf.get("spark.sql.shuffle.partitions"))
+        fixed = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+        tasks = shuffle_tasks(rows.sparkSession)
         limit = max(int(fixed or _ROWS_WORTH_SPLITTING) // fan_out, 1)
         if at_most is not None and at_most <= limit:
             return cls(key)

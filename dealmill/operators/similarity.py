@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.ranking import top_per_group
-from dealmill.session import checkpoint
+from dealmill.session import checkpoint, shuffle_tasks
 
 BUSY_USER_ITEMS = 100
 
@@ -45,21 +45,29 @@ def _class_overlaps(class_ratings: DataFrame) -> DataFrame:
         .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
     mirrored = tiled.selectExpr("user", "item", "weight", "column as row", "row as column")
-    return _overlaps(tiled, mirrored, ["user", "row", "column"])
+    # Few rows go in and many come out, so Spark must not size these tasks by their input.
+    tile = ["user", "row", "column"]
+    tasks = shuffle_tasks(class_ratings.sparkSession)
+    return _overlaps(tiled.repartition(tasks, *tile), mirrored.repartition(tasks, *tile), tile)
+
+
+def _item_classes(ratings: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``class``: the lowest item that has just the same ratings."""
+    # Two independent 64-bit digests stand in for an item's list of ratings, which may be long.
+    digests = [F.bit_xor(F.xxhash64(F.lit(n), "user", "weight")).alias(f"d{n}") for n in (1, 2)]
+    items = checkpoint(ratings.groupBy("item").agg(*digests))
+    classes = items.groupBy("d1", "d2").agg(F.min("item").alias("class"))
+    return Groups.measure(items, "d1", "d2").join(items, classes, ["item"]).select("item", "class")
 
 
 def _add_busy_users(
     pairs: DataFrame, ratings: DataFrame, masses: DataFrame, limit: int
 ) -> DataFrame:
     """Complete the ordinary users' ``pairs`` with the ``ratings`` of the busy users."""
-    # Two independent 64-bit digests of an item's ratings name its class.
-    digests = [F.bit_xor(F.xxhash64(F.lit(n), "user", "weight")).alias(f"d{n}") for n in (1, 2)]
-    classes = ratings.groupBy("item").agg(F.struct(*digests).alias("class"))
-    classes = checkpoint(classes.join(masses, "item"))
-    lightest = checkpoint(top_per_group(classes, ["class"], ["mass", "item"], limit + 1))
-    spokes = lightest.where("position = 1").select("item", "class")
-    class_ratings = Groups.measure(ratings, "item").join(ratings, spokes, ["user"])
-    class_ratings = checkpoint(class_ratings.selectExpr("user", "class as item", "weight"))
+    classes = checkpoint(_item_classes(ratings).join(masses, "item"))
+    lightest = top_per_group(classes, ["class"], ["mass", "item"], limit + 1)
+    name_givers = classes.where("item = class").select("item")
+    class_ratings = checkpoint(Groups.measure(ratings, "item").join(ratings, name_givers, ["user"]))
     between = checkpoint(_class_overlaps(class_ratings).toDF("class", "other_class", "overlap"))
 
     offers = lightest.selectExpr("class as other_class", "item as other", "mass as other_mass")

@@ -12,7 +12,7 @@ from dealmill.operators.moments import latest
 from dealmill.operators.proximity import nearest_join
 from dealmill.operators.ranking import top_per_group
 from dealmill.operators.similarity import nearest_items
-from dealmill.session import checkpoint
+from dealmill.session import checkpoint, shuffle_tasks
 
 NEARBY_KM = 25.0
 
@@ -70,8 +70,7 @@ def list_heads(
         "_from", F.explode(F.sequence(F.lit(1), F.col("depth").cast("int"), F.lit(_RANKS_PER_ROW)))
     )
     if deepest > _RANKS_PER_ROW:
-        tasks = int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        stretches = stretches.repartition(tasks, *stretches.columns)
+        stretches = stretches.repartition(shuffle_tasks(readers.sparkSession), *stretches.columns)
     ranks = F.expr(f"sequence(_from, int(least(_from + {_RANKS_PER_ROW - 1}, depth)))")
     wanted = stretches.withColumn("rank", F.explode(ranks))
     heads = lookup(wanted, ranked, [*list_key, "rank"], readers.columns, "inner")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmill.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -42,6 +43,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get(SHUFFLE_TASKS_SETTING))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

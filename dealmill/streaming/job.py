@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealmill.session import settings
+from dealmill.session import SHUFFLE_TASKS_SETTING, settings
 from dealmill.sources.files import AppendLog
 
 BACKFILL_BATCHES = 3
 
 # Spark sets this on the thread of a stream. It is stored in the checkpoint and survives restarts.
 _QUERY_ID = "sql.streaming.queryId"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -80,6 +79,6 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A stream keeps the settings it starts with, and commits each state partition every batch.
-        partitions = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
-        with settings(self.spark, partitions):
+        partitions = self.state_partitions
+        with settings(self.spark, {SHUFFLE_TASKS_SETTING: str(partitions)} if partitions else {}):
             return writer.start()

@@ -32,7 +32,8 @@ def test_components_of_long_chains_stars_and_loops(spark):
 
 
 @pytest.mark.parametrize("busy_user_items", [6, 1000])
-def test_nearest_items(spark, either_plan, busy_user_items):
+def test_nearest_items(spark, either_plan, busy_user_items, monkeypatch):
+    monkeypatch.setattr("dealmill.operators.similarity._CLASSES_PER_TILE", 7)
     draw = random.Random(1)
     sizes = [60, 45, 45, 20, 8] + [draw.randint(1, 5) for _ in range(60)]
     ratings = [
