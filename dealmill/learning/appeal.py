@@ -24,6 +24,7 @@ SHELF = ("category", "area", "price_band", "discount_band")
 # The area of online deals, which is in everyone's reach. Other areas are grid cubes.
 EVERYWHERE = 0
 
+# A user's home areas hold every shop within NEARBY_KM, and some up to five times as far away.
 _AREA_SIDE_KM = 2 * NEARBY_KM
 _VALIDATION_FOLDS = 5
 # About how many pairs of price band and discount band there are.
