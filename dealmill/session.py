@@ -64,13 +64,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, owner: Storage | None = None) -> str:
     """Make a new folder in the shared folder that lasts until the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    Storage(spark).make_temporary(folder)
+    (owner or Storage(spark)).make_temporary(folder)
     return folder
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed again at the end of a block."""
+    owner = Storage(spark)
+    folder = scratch_folder(spark, purpose, owner)
+    try:
+        yield folder
+    finally:
+        owner.withdraw(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a result that is read several times."""
     if rows not in _checkpoints:

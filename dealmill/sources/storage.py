@@ -62,7 +62,7 @@ class Storage:
         return path
 
     def withdraw(self, folder: str) -> None:
-        """Remove ``folder`` if this very object published it. Any other path is left alone."""
+        """Remove ``folder`` if this very object made it. Any other path is left alone."""
         if folder in self._made:
             files, location = self._locate(folder)
             files.delete(location, True)
@@ -79,3 +79,4 @@ class Storage:
         if files.exists(location) or not files.mkdirs(location):
             raise OSError(f"Could not create a new folder at {folder}")
         files.deleteOnExit(location)
+        self._made.add(folder)
