@@ -5,32 +5,55 @@ A *pattern* says how many items of each size share a bin.
 """
 
 from collections import Counter
+from collections.abc import Iterable
+from itertools import repeat
 
 import numpy as np
 
 _EPSILON = 1e-7
 # The search ends when the number of bins is proven to be this close to the least possible.
-_GAP = 5e-4
+_GAP = 1e-3
 _MAX_PRICING_ROUNDS = 200
-_ROUNDING_PASSES = 3
+_FEW_ITEMS = 3
+_PIVOTS_PER_ROUND = 48
+_ROUNDING_PASSES = 2
 
 Pattern = tuple[tuple[int, int], ...]
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the most valuable pattern that includes it, by an unbounded knapsack."""
-    worth, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(sizes[0], capacity + 1):
+    """For each size, the most valuable patterns that include it, by a knapsack program.
+
+    The program is run for one, two and three further items, and for any number. The last alone
+    proves optimality, but its patterns all lean on the one most overpriced size, and so go stale
+    together as soon as one of them enters the basis.
+    """
+    rooms = np.arange(capacity + 1)
+    left_over = rooms[:, None] - sizes
+    worth, choices = np.zeros(capacity + 1), []
+    for _ in range(_FEW_ITEMS):
+        options = np.where(left_over >= 0, prices + worth[left_over], 0)
+        worth = np.maximum(options.max(axis=1), 0)
+        choices.append(np.where(worth > 0, options.argmax(axis=1), -1))
+    unlimited = np.full(capacity + 1, -1)
+    for room in rooms[sizes[0] :]:
         fitting = np.searchsorted(sizes, room, "right")
-        options = prices[:fitting] + worth[room - sizes[:fitting]]
+        options = prices[:fitting] + worth[left_over[room, :fitting]]
         if options[best := options.argmax()] > 0:
-            worth[room], last_item[room] = options[best], best
-    patterns, room = np.eye(len(sizes)), capacity - sizes
-    while len(unfinished := np.flatnonzero(last_item[room] >= 0)):
-        items = last_item[room[unfinished]]
-        patterns[unfinished, items] += 1
-        room[unfinished] -= sizes[items]
-    return patterns
+            worth[room], unlimited[room] = options[best], best
+
+    def fill(choice_by_room: Iterable[np.ndarray]) -> np.ndarray:
+        patterns, room = np.eye(len(sizes)), capacity - sizes
+        for choice in choice_by_room:
+            if not len(unfinished := np.flatnonzero(choice[room] >= 0)):
+                break
+            items = choice[room[unfinished]]
+            patterns[unfinished, items] += 1
+            room[unfinished] -= sizes[items]
+        return patterns
+
+    limited = [fill(choices[most::-1]) for most in range(_FEW_ITEMS)]
+    return np.vstack([*limited, fill(repeat(unlimited))])
 
 
 def solve_relaxation(
@@ -50,14 +73,15 @@ def solve_relaxation(
         offered = best_patterns(sizes, prices, capacity)
         pattern_of, item_of = np.nonzero(offered)
         copies = offered[pattern_of, item_of]
-        best_worth = (offered @ prices).max()
-        fewest = max(fewest, uses.sum() / best_worth)
+        most_uses = 1 / (offered / demand).max(axis=1)
+        fewest = max(fewest, uses.sum() / (offered @ prices).max())
         if uses.sum() <= fewest * (1 + _GAP):
             break
-        for _ in sizes:
-            worth = np.bincount(pattern_of, copies * prices[item_of])
-            entering, gain = offered[worth.argmax()], worth.max() - 1
-            if gain < (best_worth - 1) / 10:
+        for _ in range(_PIVOTS_PER_ROUND):
+            gains = np.bincount(pattern_of, copies * prices[item_of]) - 1
+            chosen = (gains * most_uses).argmax()
+            entering, gain = offered[chosen], gains[chosen]
+            if gain < _EPSILON:
                 break
             items = np.flatnonzero(entering)
             direction = inverse[:, items] @ entering[items]

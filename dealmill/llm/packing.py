@@ -104,7 +104,7 @@ def pack_documents(
     vocabulary_path: str,
     end_id: int,
     capacity: int = 2048,
-    length_step: int = 4,
+    length_step: int = 8,
     min_fill: float = 0.97,
 ) -> DataFrame:
     """Pack the ids of all documents, each followed by ``end_id``, into sequences of ``capacity``.
