@@ -15,10 +15,11 @@ from dealmill.llm import frames
 from dealmill.llm.arrays import binaries, offsets_of, ranges
 from dealmill.llm.cutting_stock import Pattern, plan_bins
 from dealmill.llm.vocabularies import ID_TYPE, Vocabulary, encodable_text, load_vocabulary
-from dealmill.operators.groups import Groups
+from dealmill.operators.groups import Groups, lookup
 
 _ID_BYTES = ID_TYPE.itemsize
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
+_RESULT = "doc_id start length ids_crc32 doc_tokens sequence_id offset token_ids".split()
 _SLOT_COLUMNS = ("size", "first_rank", "end_rank", "first_sequence", "per_sequence")
 # Pieces that no pattern takes are laid end to end in chains of this many, each in one task.
 _CHAIN_PIECES = 8192
@@ -75,8 +76,8 @@ def _lay_end_to_end(leftovers: DataFrame, first_sequence: int, capacity: int) ->
     )
 
 
-def _place(pieces: DataFrame, capacity: int, length_step: int, min_fill: float) -> DataFrame:
-    """Where each ``piece`` goes: ``length`` ids after the ``skipped`` ones, at an ``offset``."""
+def _number(pieces: DataFrame, capacity: int, length_step: int, min_fill: float) -> tuple[DataFrame, int]:
+    """Give each piece the ``number`` that :func:`_slots` has for it; also count the sequences."""
     size = F.expr(f"(length + {length_step - 1}) div {length_step}").alias("size")
     sized = pieces.select("piece", "doc_id", "start", "length", size)
     histogram = dict(sized.groupBy("size").count().collect())
@@ -86,17 +87,7 @@ def _place(pieces: DataFrame, capacity: int, length_step: int, min_fill: float)
     slots = pieces.sparkSession.createDataFrame(_slots(plan, histogram))
     slotted = ranked.join(F.broadcast(slots), "size").where("rank > first_rank and rank <= end_rank")
     number = F.expr("first_sequence + (rank - 1 - first_rank) div coalesce(per_sequence, 1)")
-    numbered = slotted.withColumn("number", number)
-    in_sequence = Window.partitionBy("number").orderBy(F.desc("size"), "rank")
-    by_pattern = numbered.where("per_sequence is not null").select(
-        "piece",
-        F.col("number").alias("sequence_id"),
-        F.lit(0).alias("skipped"),
-        "length",
-        (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"),
-    )
-    leftovers = numbered.where("per_sequence is null")
-    return by_pattern.unionByName(_lay_end_to_end(leftovers, sum(plan.values()), capacity))
+    return frames.stored(slotted.withColumn("number", number)), sum(plan.values())
 
 
 def pack_documents(
@@ -110,9 +101,9 @@ def pack_documents(
     """Pack the ids of all documents, each followed by ``end_id``, into sequences of ``capacity``.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in the document, ``doc_tokens``,
-    ``sequence_id``, the gapless ``offset`` there, and ``token_ids`` (little-endian 32-bit). Each id
-    lies in exactly one piece. A null or empty text is the end id alone. Every row is packed, also a
-    repeated one or one without an id, and other input columns are ignored.
+    ``sequence_id``, the gapless ``offset`` there, ``token_ids`` (little-endian 32-bit) and their
+    ``ids_crc32``. Each id lies in exactly one piece. A null or empty text is the end id alone. Every
+    row is packed, also a repeated one or one without an id, and other input columns are ignored.
 
     The planner rounds lengths up to multiples of ``length_step``, so its work grows with
     ``capacity / length_step``. A document is cut where it exceeds a sequence. It may be cut once
@@ -123,20 +114,23 @@ def pack_documents(
     vocabulary = load_vocabulary(documents.sparkSession, vocabulary_path)
     pieces = _tokenise(documents, vocabulary, end_id, capacity)
     pieces = frames.stored(pieces.withColumn("piece", F.monotonically_increasing_id()))
-    places = _place(pieces, capacity, length_step, min_fill)
-    return (
-        pieces.drop("length")
-        .join(places, "piece")
-        .selectExpr(
-            "doc_id",
-            "start + skipped as start",
-            "length",
-            "doc_tokens",
-            "sequence_id",
-            "offset",
-            f"substring(token_ids, int(skipped) * {_ID_BYTES} + 1, int(length) * {_ID_BYTES}) token_ids",
-        )
+    numbered, planned = _number(pieces, capacity, length_step, min_fill)
+    checksum = {"ids_crc32": F.crc32("token_ids")}
+
+    in_sequence = Window.partitionBy("number").orderBy(F.desc("size"), "rank")
+    places = numbered.where("per_sequence is not null").select(
+        "piece",
+        F.col("number").alias("sequence_id"),
+        (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"),
+    )
+    whole = pieces.withColumns(checksum).join(places, "piece")
+
+    parts = _lay_end_to_end(numbered.where("per_sequence is null"), planned, capacity)
+    skipped, taken = (F.col(name).cast("int") * _ID_BYTES for name in ("skipped", "length"))
+    cut = lookup(pieces.drop("length"), parts, ["piece"], ["piece"], "inner").withColumns(
+        {"start": F.expr("start + skipped"), "token_ids": F.substring("token_ids", skipped + 1, taken)}
     )
+    return whole.select(_RESULT).union(cut.withColumns(checksum).select(_RESULT))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -50,10 +50,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """The pieces of sequences of 2,048 tokens, each with its ids and their checksum."""
-    pieces = pack_documents(documents, PACKING_VOCABULARY, END_OF_DOCUMENT_ID, capacity=2048)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    place = ["doc_tokens", "sequence_id", "offset"]
-    return pieces.select("doc_id", "start", "length", checksum, *place, "token_ids")
+    return pack_documents(documents, PACKING_VOCABULARY, END_OF_DOCUMENT_ID, capacity=2048)
 
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:

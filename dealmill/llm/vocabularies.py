@@ -28,7 +28,9 @@ ID_TYPE = np.dtype("<u4")
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _REMEMBERED_BYTES = 48 * 2**20
-_BYTES_PER_CALL = 2**17
+_BYTES_PER_CALL = 2**18
+# Words are encoded in lines of this many, with a control character as a word between each two.
+_WORDS_PER_LINE, _DIVIDER = 200, "\x01"
 # Field numbers of the SentencePiece model format.
 PIECES_FIELD, TRAINER_FIELD, NORMALIZER_FIELD = 1, 2, 3
 _MODEL_TYPE_FIELD = 3
@@ -149,6 +151,8 @@ class JsonVocabulary(Vocabulary):
     @cached_property
     def tokenizer(self) -> tokenizers.Tokenizer:
         """The library's tokenizer."""
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -172,9 +176,18 @@ class JsonVocabulary(Vocabulary):
         return words.flatten(), offsets_of(pc.list_value_length(words).to_numpy())
 
     def encode_words(self, words: list[str]) -> Ids:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        divider, _ = self._encode_each([_DIVIDER])
+        if self.drops_spaces and len(divider) == 1:
+            # The library's cost per text exceeds that of a word, so many words make up one text.
+            firsts, gap = range(0, len(words), _WORDS_PER_LINE), f" {_DIVIDER} "
+            lines = [gap.join(words[first : first + _WORDS_PER_LINE]) + gap for first in firsts]
+            ids, _ = self._encode_each(lines)
+            if len(ends := np.flatnonzero(ids == divider)) == len(words):
+                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        return self._encode_each(words)
+
+    def _encode_each(self, texts: list[str]) -> Ids:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return _flatten([encoding.ids for encoding in encoded])
 
 
