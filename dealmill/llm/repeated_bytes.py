@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.llm import frames, stretches
-from dealmill.llm.arrays import flat_bytes, ranges, true_runs
+from dealmill.llm.arrays import changes, flat_bytes, ranges, true_runs
 from dealmill.llm.stretches import PLACE, RUN_SCHEMA, SPANS_TYPE
 from dealmill.llm.suffix_array import common_prefixes, sort_suffixes
 from dealmill.operators.groups import lookup
@@ -45,7 +45,7 @@ def _split_crowded_anchors(
     return marked.where("crowded is null").drop("crowded").unionByName(rerouted)
 
 
-def _first_windows(shard: pa.RecordBatch, length: int) -> frames.Columns:
+def _search_index(shard: pa.RecordBatch, length: int) -> frames.Columns:
     """Index the stretches of a shard, and return the runs of windows that occur there first."""
     shard = stretches.in_corpus_order(shard)
     data, offsets = flat_bytes(shard["content"])
@@ -68,6 +68,14 @@ def _first_windows(shard: pa.RecordBatch, length: int) -> frames.Columns:
     return [doc, variant, start + starts - offsets[stretch], ends - starts]
 
 
+def _first_windows(shard: pa.RecordBatch, length: int) -> frames.Columns:
+    """A content that is alone under its anchor has no window to be compared with."""
+    new_anchor = changes(shard["anchor"].to_numpy())
+    alone = new_anchor & np.roll(new_anchor, -1)
+    unrivalled = shard.filter(alone).select([*PLACE, "windows"]).columns
+    return list(map(np.concatenate, zip(unrivalled, _search_index(shard.filter(~alone), length))))
+
+
 def _cut_bytes(texts: pa.Array, spans: list[stretches.Spans]) -> frames.Columns:
     whole = texts.to_pylist()
     kept = [
@@ -79,7 +87,7 @@ def _cut_bytes(texts: pa.Array, spans: list[stretches.Spans]) -> frames.Columns:
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, min_length: int = 100, shard_stretches: int = 800
+    documents: DataFrame, min_length: int = 100, shard_stretches: int = 2000
 ) -> DataFrame:
     """Find each byte of ``text`` in a string of ``min_length`` bytes that also starts earlier.
 

@@ -60,7 +60,7 @@ class Windows:
         border = changes(anchors)
         border[offsets] = border[window_ends] = True
         # Periodic text can repeat within one stretch. A cut where its anchor first recurs
-        # leaves two stretches with that anchor, which makes both of them suspects.
+        # leaves two different stretches with that anchor, which are then compared.
         recurs = np.flatnonzero((hashes[choices - 1 :] == anchors) & ~border)
         border[recurs[changes(np.searchsorted(np.flatnonzero(border), recurs))]] = True
 

@@ -87,18 +87,15 @@ def find_patterns(
 
     All patterns are searched at once, each symbol narrowing the range by two binary searches.
     """
-
-    def first_row_from(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, at: int):
-        while len(unsettled := np.flatnonzero(low < high)):
-            middle = (low[unsettled] + high[unsettled]) // 2
-            before = text[order[middle] + at] < symbols[unsettled]
-            low[unsettled[before]] = middle[before] + 1
-            high[unsettled[~before]] = middle[~before]
-        return low
-
+    symbols = int(max(text.max(), patterns.max())) + 1
+    padded, rows = np.pad(text, (0, patterns.shape[1])), np.arange(len(order))
     starts, ends = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(order))
+    range_start = np.zeros(len(order), np.int64)
     for at in range(patterns.shape[1]):
+        # A row's range so far and its next symbol make a key that ascends over the whole array.
+        keys = range_start * symbols + padded[order + at]
         alive = np.flatnonzero((lengths > at) & (starts < ends))
-        starts[alive] = first_row_from(patterns[alive, at], starts[alive], ends[alive], at)
-        ends[alive] = first_row_from(patterns[alive, at] + 1, starts[alive], ends[alive], at)
+        wanted = starts[alive] * symbols + patterns[alive, at]
+        starts[alive], ends[alive] = keys.searchsorted(wanted), keys.searchsorted(wanted, "right")
+        range_start = np.maximum.accumulate(rows * changes(keys))
     return starts, ends

@@ -56,7 +56,7 @@ def test_words_equal_the_walk_whatever_the_subtree_size(spark, window, subtree_l
         assert spans or row["text"] == (dict(rows)[row["doc_id"]] or "")
 
 
-@pytest.mark.parametrize("length, shard_stretches", [(100, 800), (100, 1), (7, 30)])
+@pytest.mark.parametrize("length, shard_stretches", [(100, 2000), (100, 1), (7, 30)])
 def test_bytes_equal_the_walk_whatever_the_shard_size(spark, length, shard_stretches):
     rows = repetitive_corpus(seed=1)
     expected = walk(rows, bytes_of, length)
