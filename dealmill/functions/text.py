@@ -12,26 +12,58 @@ _ENCLOSING = {
     r"style(?=[\s/>])": r"</style\s*+>",
 }
 # Possessive repeats keep the JVM's matcher from recursing, so tags of any length are safe.
-_TAG = r"""[a-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-# With no '>' left, the rest of the text is matched in one go and put back.
-_PLAIN_REST = r"(?=[a-z/!?][^>]*+\z)(?<=(<))(.*+)"
-_LONG_TEXT_BYTES = 4096
+_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_TO_TAG_END = f"""(?:[^>"']++|{_QUOTED})*+>"""
+_TO_OPENING = f"""(?:[^<"']++|{_QUOTED})*+<"""
+# A mark spoils an opening. The text's own NUL characters are escaped, so that none reads as a mark.
+_NUL, _ESCAPED_NUL, _MARK = "\0", "\0e", "\0m"
+_LONG_TEXT_BYTES = 1024
+
+
+def _without_markup(html: Column) -> Column:
+    # Markup that is no tag by itself can still open or end a comment, script or style.
+    any_mark = f"(?:{_MARK})?"
+    enclosing = "|".join(
+        f"{opening}.*?" + ending.replace("<", f"<{any_mark}")
+        for opening, ending in _ENCLOSING.items()
+    )
+    return F.regexp_replace(html, f"(?is)<(?:{any_mark}(?:{enclosing})|[a-z/!?]{_TO_TAG_END})", "")
+
+
+def _mark_unclosed(html: Column) -> Column:
+    """Mark each opening that has no ending, in six passes that each read the text once or twice.
+
+    A comment, script or style is unclosed if it opens after the last ending of its kind. For tags,
+    read the text three ways: starting outside quotes, inside single ones and inside double ones.
+    At every point just one reading is outside quotes, and a tag that opens there follows it. So the
+    tag is unclosed if it opens after the last ``>`` that this reading finds outside quotes.
+    """
+
+    def mark_each(text: Column, to_last_ending: str, to_opening: str) -> Column:
+        pattern = rf"(?is)\G(?:\A{to_last_ending}|(?!\A)){to_opening}"
+        return F.regexp_replace(text, pattern, f"$0{_MARK}")
+
+    for opening, ending in _ENCLOSING.items():
+        html = mark_each(html, f"(?:.*?{ending})*+", f".*?<(?={opening}).")
+    for to_outside in ("", "[^']*+'", '[^"]*+"'):
+        html = mark_each(html, f"{to_outside}(?:{_TO_TAG_END})*+", _TO_OPENING)
+    return html
 
 
 def strip_html(html: Column) -> Column:
     """Remove tags, comments, scripts and styles. Entities and stray ``<`` stay; null gives ''.
 
-    A long text is first searched for each kind of ending. Otherwise a text that repeats an opening
-    but lacks its ending would be read to the end again from every one of them.
+    The time is linear in the text. From each unclosed opening the search would run to the end in
+    vain, so in a long text those are marked beforehand. The result is the same either way.
     """
-    short = F.octet_length(html) < _LONG_TEXT_BYTES
-    enclosing = [
-        F.when(short | html.rlike(f"(?i){ending}"), f"{opening}.*?{ending}|")
-        for opening, ending in _ENCLOSING.items()
-    ]
-    markup = F.concat_ws("", F.lit("(?is)<(?:"), *enclosing, F.lit(f"{_TAG}|{_PLAIN_REST})"))
-    stripped = F.when(html.contains("<"), F.regexp_replace(html, markup, F.lit("$1$2")))
-    return F.coalesce(stripped, html, F.lit(""))
+    escaped = F.replace(html, F.lit(_NUL), F.lit(_ESCAPED_NUL))
+    unmarked = F.replace(_without_markup(_mark_unclosed(escaped)), F.lit(_MARK))
+    stripped = (
+        F.when(~html.contains("<"), html)
+        .when(F.octet_length(html) < _LONG_TEXT_BYTES, _without_markup(html))
+        .otherwise(F.replace(unmarked, F.lit(_ESCAPED_NUL), F.lit(_NUL)))
+    )
+    return F.coalesce(stripped, F.lit(""))
 
 
 def price_text(price: Column) -> Column:

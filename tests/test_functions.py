@@ -3,6 +3,7 @@
 import datetime
 import math
 import random
+import time
 from decimal import Decimal
 
 import pytest
@@ -40,25 +41,12 @@ def test_strip_html(spark):
     check(spark, text.strip_html, "string", cases)
 
 
-def test_strip_html_agrees_with_a_character_walk(spark):
-    pieces = [
-        "<",
-        ">",
-        "'",
-        '"',
-        "a",
-        " ",
-        "\n",
-        "/",
-        "<b",
-        "<!--",
-        "-->",
-        "<script>",
-        "</script>",
-        "<style ",
-    ]
+@pytest.mark.parametrize("long_text_bytes", [0, 1024])
+def test_strip_html_agrees_with_a_character_walk(spark, monkeypatch, long_text_bytes):
+    monkeypatch.setattr(text, "_LONG_TEXT_BYTES", long_text_bytes)
+    pieces = [*"<>'\"a \n/\0me-", "<b", "<!--", "-->", "<script>", "</script>", "<style ", "</STYLE >"]
     draw = random.Random(0)
-    pages = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(4000)]
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(24))) for _ in range(20_000)]
     assert applied(spark, text.strip_html, "string", pages) == list(
         map(brute_force.strip_html, pages)
     )
@@ -75,6 +63,20 @@ def test_strip_html_is_not_quadratic_in_openings_that_never_close(spark):
     assert applied(spark, text.strip_html, "string", pages) == [*pages[:2], "xy" * 200_000]
 
 
+def test_strip_html_is_linear_when_only_a_quoted_or_earlier_ending_exists(spark):
+    def pages(times: int) -> list[str]:
+        openings = ["<a " * times, "<a 'x' " * times, "<a \"'" * times]
+        quoted = [opening + end for opening in openings for end in ("'>", '">')]
+        return [*quoted, "-->" + "<!--" * times, "</script>" + "<script " * times]
+
+    assert applied(spark, text.strip_html, "string", pages(400)) == list(
+        map(brute_force.strip_html, pages(400))
+    )
+    started = time.monotonic()
+    assert applied(spark, text.strip_html, "string", pages(350_000))[:2] == pages(350_000)[:2]
+    assert time.monotonic() - started < 60
+
+
 def test_feed_times_must_be_exact_and_real(spark):
     unreadable = [
         "2024-02-30T00:00:00Z",
