@@ -4,17 +4,23 @@ Members are parsed as VARIANT values. They remember how they were written, so th
 told from the text "7", and one member of the wrong type does not spoil its neighbours.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from dealmill.functions.evaluation import computed_once
+from dealmill.functions.evaluation import computed_once, with_value
 from dealmill.functions.numbers import finite, parse_decimal
 from dealmill.schemas import ddl
 
 LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+_SEAL = "_seal"
+# Put first in every string of a text, this tells strings from other values once all are read as text.
+_STRING_TAG = "s"
+_STRING_BODY = r'"((?:[^"\\]++|\\.)*+"?)'
+
 
 def variant_members(names: Iterable[str]) -> str:
     """The schema of an object whose members may each hold any JSON value."""
@@ -26,16 +32,95 @@ def with_json_object(
 ) -> DataFrame:
     """Add ``text`` parsed as ``schema``; null unless it is one complete JSON object that fits.
 
-    Spark's parser stops after the first value and keeps what it read of a cut-off one. Inside a
-    frame, both trailing and missing text show up as a frame that does not close.
+    Spark's parser stops after the first value and keeps what it read of a cut-off one. So the text
+    is put in a list between two seals, and must come out as the one value between them. A seal holds
+    a hash of the text, which the text cannot forge. ``schema`` is a struct, or a map of strings.
+    """
+    kind = DataType.fromDDL(schema)
+    sealed = StructType([*kind]).add(_SEAL, "string") if isinstance(kind, StructType) else kind
+    frame = StructType().add("values", ArrayType(sealed)).add("fault", "string")
+    options = {
+        "allowSingleQuotes": str(single_quotes),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "fault",
+    }
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), F.col(_SEAL), F.lit('"}'))
+    framed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    values = F.col(name)["values"]
+    sound = F.col(name)["fault"].isNull() & (F.size(values) == 3)
+    for end in (0, 2):
+        sound &= F.get(values, end)[_SEAL] == F.col(_SEAL)
+    value = values[1].dropFields(_SEAL) if isinstance(kind, StructType) else values[1]
+    return (
+        rows.withColumn(_SEAL, F.hex(F.xxhash64(text)))
+        .withColumn(name, computed_once(F.from_json(framed, frame, options)))
+        .withColumn(name, F.when(sound, value))
+        .drop(_SEAL)
+    )
+
+
+def _members_as(members: Column, kind: StructType | MapType) -> Column:
+    if isinstance(kind, MapType):
+        values = F.transform_values(members, lambda _, raw: _read_as(raw, kind.valueType))
+        return F.transform_keys(values, lambda key, _: F.substr(key, F.lit(2)))
+    return F.struct(*(_read_as(members[_STRING_TAG + field.name], field.dataType) for field in kind))
+
+
+def _last_of_each_name(members: Column) -> Column:
+    def without_repeats(all_members: Column) -> Column:
+        names = F.map_keys(all_members)
+        distinct, values = F.array_distinct(names), F.reverse(F.map_values(all_members))
+        last = F.transform(distinct, lambda key: values[F.array_position(F.reverse(names), key) - 1])
+        unique = F.size(distinct) == F.size(names)
+        return F.when(unique, all_members).otherwise(F.map_from_arrays(distinct, last))
+
+    return with_value(members, without_repeats)
+
+
+def _read_as(raw: Column, kind: DataType) -> Column:
+    """Read a value's text, in which strings are tagged, a level at a time. Misfits become null."""
+    if isinstance(kind, StructType):
+        members = F.from_json(F.when(raw.startswith("{"), raw), "map<string, string>")
+        fields = with_value(_last_of_each_name(members), lambda found: _members_as(found, kind))
+        return F.when(raw.startswith("{"), fields)
+    if isinstance(kind, ArrayType):
+        elements = F.from_json(F.when(raw.startswith("["), raw), "array<string>")
+        return F.transform(elements, lambda element: _read_as(element, kind.elementType))
+    emptied = F.when(raw.startswith("{"), "{}").when(raw.startswith("["), "[]").otherwise(raw)
+    string = F.when(raw.startswith(_STRING_TAG), F.substr(raw, F.lit(2)).cast("variant"))
+    # Spark spells a number beyond the range of doubles as the string "Infinity".
+    number = F.regexp_replace(emptied, '"(-?)Infinity"', "$11e999")
+    return string.otherwise(F.try_parse_json(number)).try_cast(kind)
+
+
+def with_tolerant_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Like :func:`with_json_object`, but slower, and null only for text that is no JSON object.
+
+    A value that does not fit its type is null on its own. A repeated name counts by its last value,
+    whatever the session's settings. An object or array in the place of a plain value reads as empty.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    options = {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"}
-    frame = f"values array<{schema}>, closed boolean, fault string"
-    parsed = F.from_json(framed, frame, options | {"columnNameOfCorruptRecord": "fault"})
-    sound = f"{name}.closed and {name}.fault is null and size({name}.values) = 1"
-    value = F.expr(f"if({sound}, {name}.values[0], null)")
-    return rows.withColumn(name, computed_once(parsed)).withColumn(name, value)
+    kind = DataType.fromDDL(schema)
+    tagged = F.regexp_replace(text, _STRING_BODY, f'"{_STRING_TAG}$1')
+    rows = with_json_object(rows, name, tagged, "map<string, string>")
+    read = with_value(_last_of_each_name(F.col(name)), lambda members: _members_as(members, kind))
+    return rows.withColumn(name, computed_once(F.when(F.isnotnull(name), read).cast(kind)))
+
+
+def with_any_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Read ``text`` straight into ``schema`` and, only where it does not fit, again tolerantly."""
+    direct = with_json_object(rows, name, text, schema)
+    retried = with_tolerant_json_object(direct, "_retried", F.when(F.isnull(name), text), schema)
+    return retried.withColumn(name, F.coalesce(name, "_retried")).drop("_retried")
+
+
+def with_json_members(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
+    """:func:`with_any_json_object` for ``members`` that may each hold any value."""
+    direct = with_json_object(rows, name, text, variant_members(members))
+    misfit = F.when(F.isnull(name), text)
+    retried = with_tolerant_json_object(direct, "_retried", misfit, "map<string, variant>")
+    found = F.struct(*(F.col("_retried")[member].alias(member) for member in members))
+    merged = F.coalesce(name, F.when(F.isnotnull("_retried"), found))
+    return retried.withColumn(name, merged).drop("_retried")
 
 
 def _if_written_as(value: Column, kind: str) -> Column:

@@ -17,6 +17,7 @@ from dealmill.functions.json_values import (
     numeric_value,
     variant_members,
     whole_value,
+    with_json_members,
     with_json_object,
 )
 from dealmill.functions.printed_records import flat_record_as_json, printed_record_as_json
@@ -68,7 +69,8 @@ def decode_records(rows: DataFrame, text: str) -> DataFrame:
     pass, each line is tried as JSON, then as a flat printed record, and only then sent to Python.
     """
     line, members = F.col(text), variant_members(DECODED_DEAL)
-    tried = with_json_object(rows, "_json", F.when(line.rlike(_STARTS_LIKE_JSON), line), members)
+    like_json = F.when(line.rlike(_STARTS_LIKE_JSON), line)
+    tried = with_json_members(rows, "_json", like_json, list(DECODED_DEAL))
     tried = _with_flat_record(tried.withColumn("_rest", F.when(F.isnull("_json"), line)), "_rest")
     unusual = F.when(F.isnull("_flat"), F.col("_rest"))
     tried = tried.withColumn("_odd", printed_record_as_json(unusual))

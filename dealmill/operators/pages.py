@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.json_values import json_integer, variant_members, with_json_object
+from dealmill.functions.json_values import json_integer, with_any_json_object
 from dealmill.functions.numbers import decimal_text
+from dealmill.operators.ranking import keep_first
 from dealmill.operators.taxonomy import FOCUS_PARENTS, assign_parent_category
 from dealmill.schemas import INLINED_MERCHANT_FIELDS, MERCHANT, NARROW_DEAL, WIDE_DEAL, ddl
 
@@ -25,7 +26,7 @@ _FEED_DEAL = {
     _FEED_NAMES.get(name, name): kind for name, kind in NARROW_DEAL.items() if name != "merchant_id"
 } | {"merchant": f"struct<{ddl(MERCHANT)}>"}
 
-_PAGE_SUFFIX = r";page=\d+\z"
+PAGE_SUFFIX = r";page=\d+\z"
 
 
 def _parse(responses: DataFrame, deal_fields: Mapping[str, str] | None = None) -> DataFrame:
@@ -38,14 +39,8 @@ def _parse(responses: DataFrame, deal_fields: Mapping[str, str] | None = None) -
     if deal_fields:
         members["deals"] = f"array<struct<deal struct<{ddl(deal_fields)}>>>"
     layout, body = f"struct<{ddl(members)}>", F.when(F.col("status") < 400, F.col("body"))
-    parsed = with_json_object(responses, "page", body, layout)
-    misfit = F.when(F.isnull("page"), body)
-    parsed = with_json_object(parsed, "_loose", misfit, variant_members(members))
-    return (
-        parsed.withColumn("page", F.coalesce("page", F.col("_loose").try_cast(layout)))
-        .withColumn("reported_total", json_integer(F.col("page.query.total")))
-        .drop("body", "_loose")
-    )
+    parsed = with_any_json_object(responses, "page", body, layout)
+    return parsed.withColumn("reported_total", json_integer(F.col("page.query.total"))).drop("body")
 
 
 def reported_totals(responses: DataFrame) -> DataFrame:
@@ -164,9 +159,9 @@ def audit_crawls(responses: DataFrame) -> DataFrame:
 
     Pages shift while they are crawled, so some deals come twice and others never.
     """
-    pages = _inspect(responses.where(F.col("url").rlike(_PAGE_SUFFIX)))
+    pages = _inspect(responses.where(F.col("url").rlike(PAGE_SUFFIX)))
     entries = pages.select(
-        F.regexp_replace("url", _PAGE_SUFFIX, "").alias("crawl_url"),
+        F.regexp_replace("url", PAGE_SUFFIX, "").alias("crawl_url"),
         F.col("verdict").isin("failed", "bad_json").alias("bad"),
         "reported_total",
         "deal_ids",
@@ -186,3 +181,19 @@ def audit_crawls(responses: DataFrame) -> DataFrame:
         .withColumn("duplicates", F.col("entries") - F.col("unique_deals"))
         .withColumn("missing", F.when(shortfall < 0, 0).otherwise(shortfall))
     )
+
+
+def feed_categories(responses: DataFrame) -> DataFrame:
+    """The category tree in responses like ``{"categories": [{"category": {"slug": ...}}]}``.
+
+    A slug that is listed twice counts by its last entry. Its ``name``, if any, is its ``label``.
+    """
+    category = "struct<slug string, parent_slug string, name string>"
+    layout = f"struct<categories array<struct<category {category}>>>"
+    body = F.when(F.col("status") < 400, F.col("body"))
+    entries = with_any_json_object(responses, "feed", body, layout).select(
+        "fetched_at", F.posexplode("feed.categories.category").alias("index", "category")
+    )
+    listed = entries.select("*", "category.*").where("slug is not null")
+    latest = keep_first(listed, ["slug"], ["-fetched_at", "-index"])
+    return latest.selectExpr("slug", "parent_slug", "name as label")

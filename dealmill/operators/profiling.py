@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.json_values import with_json_object
+from dealmill.functions.json_values import with_tolerant_json_object
 
 SAMPLE_ROWS = 5
 
@@ -38,18 +38,10 @@ def infer_json_fields(rows: DataFrame, text: str) -> DataFrame:
     Unlike the JSON reader's inference, this counts the fields and ignores lines of other kinds.
     """
     candidates = rows.select(text).where(F.col(text).rlike(r'\A\s*+\{\s*+"'))
-    objects = with_json_object(candidates, "object", F.col(text), "map<string, variant>")
-    members = objects.selectExpr("map_keys(object) as names", "map_entries(object) as entries")
-
-    def is_last_of_name(entry, index):
-        return ~F.array_contains(F.slice("names", index + 2, F.size("names")), entry["key"])
-
-    all_different = F.size(F.array_distinct("names")) == F.size("names")
-    last_values = F.filter("entries", is_last_of_name)
-    entries = F.when(all_different, F.col("entries")).otherwise(last_values)
+    objects = with_tolerant_json_object(candidates, "object", F.col(text), "map<string, variant>")
     schema_word = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
     tallies = (
-        members.select(F.inline(entries))
+        objects.select(F.explode("object"))
         .groupBy(F.col("key").alias("field_name"), schema_word.alias("word"))
         .count()
     )

@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.evaluation import computed_once
-from dealmill.functions.json_values import (
-    json_integer,
-    json_text,
-    variant_members,
-    with_json_object,
-)
+from dealmill.functions.json_values import json_integer, json_text, with_any_json_object
 from dealmill.functions.text import spoken_list
 from dealmill.functions.times import (
     bucket_start,
@@ -38,9 +33,9 @@ _REACH_SKETCH_BITS = 14
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Read topic messages as subscription rows. What a ``payload`` lacks comes out null."""
-    members = variant_members(["name", "subscribed_to", "timestamp"])
-    slugs = F.try_variant_get("event.subscribed_to", "$", "array<string>")
-    return with_json_object(messages, "event", F.col("payload"), members).select(
+    members = "struct<name variant, subscribed_to array<variant>, timestamp variant>"
+    slugs = F.col("event.subscribed_to").try_cast("array<string>")
+    return with_any_json_object(messages, "event", F.col("payload"), members).select(
         "message_id",
         F.col("produced_at").alias("received_at"),
         json_text(F.col("event.name")).alias("full_name"),

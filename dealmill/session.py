@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -22,7 +22,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per column expression dominates the planning of wide rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -91,13 +90,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that the planner sees the true size.
+def scratch_table(rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that readers skip what they do not need.
 
     Loops need this: a checkpoint inherits its size estimate, which each join then multiplies.
+    A filter on the columns ``sorted_by`` reads only the part of the table that it touches.
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    if sorted_by:
+        rows = rows.orderBy(*sorted_by)
+    # Only this encoding of timestamps has statistics by which a filter can skip rows.
+    as_micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"} if sorted_by else {}
+    with settings(rows.sparkSession, as_micros):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
