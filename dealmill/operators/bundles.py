@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealmill.operators.groups import fits_broadcast
 from dealmill.operators.stacking import stack
 from dealmill.operators.subscriptions import mentioned_categories
-from dealmill.session import checkpoint
+from dealmill.session import checkpoint, scratch_table
 
 MIN_SUPPORT = 0.01
 MIN_BASKETS = 5
@@ -65,7 +65,7 @@ def frequent_bundles(
         levels.append(checkpoint(tallies.where(F.col("baskets") >= needed)))
         frequent = levels[-1].select("bundle")
         frequent = F.broadcast(frequent) if fits_broadcast(frequent) else frequent
-        stems = candidates.join(frequent, "bundle", "left_semi")
+        stems = scratch_table(candidates.join(frequent, "bundle", "left_semi"))
 
     support = F.col("baskets") / max(total, 1)
     by_chance = F.aggregate(

@@ -1,8 +1,10 @@
-"""The first and last time in a DataFrame, as literals that later scans can use to skip files."""
+"""The times and keys of a DataFrame, as literals that later scans can use to skip files."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_VALUES = 10_000
+
 
 def _literal(rows: DataFrame, aggregate: Column, shift_seconds: int) -> Column:
     micros = rows.agg(F.unix_micros(aggregate) + shift_seconds * 1_000_000).first()[0]
@@ -17,3 +19,23 @@ def earliest(rows: DataFrame, time: Column | str, shift_seconds: int = 0) -> Col
 def latest(rows: DataFrame, time: Column | str, shift_seconds: int = 0) -> Column:
     """The greatest ``time``, moved by ``shift_seconds``; null if there is none."""
     return _literal(rows, F.max(time), shift_seconds)
+
+
+def within_times_of(rows: DataFrame, time: str) -> Column:
+    """A condition that holds from the least to the greatest ``time`` of ``rows``."""
+    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends))
+
+
+def among(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for each non-null ``key`` of ``rows``, a bigint or a string.
+
+    It lists the values if they are few, and else holds for all. Use it to skip work, not to select.
+    """
+    values = [value for (value,) in rows.select(key).dropna().distinct().take(MAX_LISTED_VALUES + 1)]
+    if not 0 < len(values) <= MAX_LISTED_VALUES:
+        return F.lit(bool(values))
+    if isinstance(values[0], int):
+        # One text crosses to the JVM far faster than thousands of literals.
+        return F.expr(f"`{key}` in ({', '.join(f'{value}L' for value in values)})")
+    return F.col(key).isin(values)

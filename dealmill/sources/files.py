@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.json_values import LOSSLESS
 from dealmill.schemas import TABLES, ddl
 from dealmill.sources.storage import Storage
-from dealmill.sources.tables import MAX_BYTES_PER_BATCH
+from dealmill.sources.tables import file_stream
 
 # A bare empty field is null and a quoted one is ''. Quotes are doubled, as spreadsheets write them.
 _CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": r"\N"}
@@ -22,6 +22,17 @@ def read_json_lines(
     return (reader.schema(ddl(fields)) if fields else reader).json(path)
 
 
+def read_checked_json_lines(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
+    """Like :func:`read_json_lines`, with a ``fault`` that is null for each sound line.
+
+    For a line that is malformed or does not fit ``fields``, it has ``file_name`` and ``raw_line``.
+    """
+    raw_line = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+    lines = read_json_lines(spark, path, {**fields, raw_line: "string"})
+    fault = F.struct(F.col("_metadata.file_path").alias("file_name"), lines[raw_line].alias("raw_line"))
+    return lines.select(*fields, F.when(F.isnotnull(raw_line), fault).alias("fault"))
+
+
 def append_json_lines(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Add ``rows`` to the JSON-lines files under ``path``, in a folder per value of a column.
 
@@ -57,8 +68,7 @@ def read_index_export(spark: SparkSession, path: str, file_format: str = "json")
 
 def stream_index_export(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
     """Follow a folder to which search index exports are added."""
-    reader = spark.readStream.schema(ddl(TABLES["index_hits"])).format(file_format)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).load(folder)
+    return file_stream(spark).schema(ddl(TABLES["index_hits"])).format(file_format).load(folder)
 
 
 class AppendLog:

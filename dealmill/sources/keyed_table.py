@@ -84,6 +84,10 @@ class KeyedTable:
         """Whether anything has been written yet."""
         return bool(self._live_parts())
 
+    def write_count(self) -> int:
+        """How many writes have been made so far."""
+        return max((part.last for part in self._live_parts()), default=0)
+
     def has_write(self, write_id: str) -> bool:
         """Whether ``write_id`` is the latest write, so that repeating it would do nothing."""
         return [part.write_id for part in self._live_parts()[-1:]] == [write_id]
@@ -115,12 +119,21 @@ class KeyedTable:
         self._retire(parts)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The stored rows; with ``only``, just those that match it on its key columns."""
+        """The stored rows; with ``only``, just those that match it on its key columns.
+
+        A filter on key columns is applied before the writes are merged, and reaches the files.
+        """
         parts = self._live_parts()
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self._read(parts, only)
 
+    def scan(self) -> DataFrame:
+        """The rows of all writes, unmerged, for a reader to whom outdated rows do no harm."""
+        folders = [self._path_of(part) for part in self._live_parts()]
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*folders)
+
     def compact(self) -> None:
         """Merge all writes into one folder, after which reading is a plain scan."""
         self._merge(self._live_parts())

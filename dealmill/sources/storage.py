@@ -30,6 +30,12 @@ class Storage:
         files, location = self._locate(path)
         return files.getFileStatus(location).getLen() if files.isFile(location) else None
 
+    def move(self, path: str, folder: str) -> None:
+        """Make a file appear in ``folder``, whole and at once."""
+        files, source = self._locate(path)
+        if not files.rename(source, self._path_class(folder, source.getName())):
+            raise OSError(f"Could not move {path} to {folder}")
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under ``folder`` that match a glob pattern, relative to it and sorted."""
         files, location = self._locate(folder)

@@ -3,13 +3,27 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from dealmill.schemas import TABLES, ddl
 from dealmill.sources.storage import Storage
 
 # Keeps a stream that starts on a large backlog from taking all of it in one micro-batch.
 MAX_BYTES_PER_BATCH = 64 * 2**30
-_LONE_FILE_BYTES = range(2**19, 2**28)
+PARSE_TASKS_SETTING = "spark.dealmill.parseTasks"
+
+# By default Spark skips, without a trace, any file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "365000d"
+
+
+def file_stream(
+    spark: SparkSession, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+) -> DataStreamReader:
+    """A reader that takes every file, however old, in micro-batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if max_bytes_per_batch is None:
+        return reader
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,8 +44,7 @@ def stream_parquet(
         # The file source watches folders and patterns, so one file is given as a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
-    reader = spark.readStream.schema(ddl(TABLES[layout]))
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+    return file_stream(spark, max_bytes_per_batch).schema(ddl(TABLES[layout])).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,13 +55,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, for a table whose rows take far longer to parse than to read.
 
-    A lone file of moderate size is usually one row group, which a single task would have to parse.
-    Its rows are dealt out to all cores. Larger tables split by themselves and are not shuffled.
+    A table with fewer row groups than there are cores would leave cores idle. Where that is known,
+    ``spark.dealmill.parseTasks`` has its rows dealt out to so many tasks first.
     """
     rows = read_table(spark, data_dir, name)
-    if (Storage(spark).file_size(table_path(data_dir, name)) or 0) in _LONE_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
+    tasks = spark.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), rows.columns[0]) if tasks else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dealmill.sources.files import AppendLog
 from dealmill.sources.storage import Storage
-from dealmill.sources.tables import MAX_BYTES_PER_BATCH
+from dealmill.sources.tables import file_stream
 
 MAX_OFFSETS_PER_BATCH = 50_000_000
 
@@ -46,8 +46,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         # A consumer may start before the first producer has.
         Storage(self._spark).make_folder(self._log.path)
-        reader = self._spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        return self._messages(reader)
+        return self._messages(file_stream(self._spark))
 
     def _messages(self, reader) -> DataFrame:
         reader = reader.schema("message_key string, payload string")
