@@ -11,9 +11,8 @@ from dealmill.session import checkpoint
 
 # One labelled deal in this many, by id, is kept out of training to measure accuracy.
 TEST_ID_DIVISOR = 5
-WORD_FEATURES = 2**14
 # The model has a weight per category and word feature, and every task holds a copy.
-_MAX_WEIGHTS = 2**22
+WORD_FEATURES = 2**14
 
 
 def assign_roles(catalogue: DataFrame, categories: DataFrame) -> DataFrame:
@@ -36,10 +35,9 @@ def train_categoriser(examples: DataFrame, word_features: int = WORD_FEATURES) -
     form (Rennie and others, 2003) copes with both, as it learns each category from all the others.
     """
     labels = StringIndexer(inputCol="category", outputCol="label").fit(examples)
-    features = min(word_features, _MAX_WEIGHTS // len(labels.labels))
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=word_features, binary=True),
         NaiveBayes(modelType="complement", smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]

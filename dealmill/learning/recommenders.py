@@ -1,8 +1,10 @@
 """Collaborative filtering: suggest what users with a like history went on to choose.
 
-The model is item-based (Deshpande and Karypis, "Item-based top-N recommendation algorithms", 2004).
-It learns how strongly each item pulls towards its nearest neighbours, and how popular each item is.
-It is sparse, so scoring costs as much as the histories, and never users times items.
+Categories are few, so their model is item-based (Deshpande and Karypis, "Item-based top-N
+recommendation algorithms", 2004): each pulls towards its nearest neighbours. Deals are many and
+short-lived, so theirs is an aspect model (Hofmann and Puzicha, "Latent class models for
+collaborative filtering", 1999), which never pairs two deals. Both are sparse, so scoring costs as
+much as the histories, and never users times items.
 """
 
 from dataclasses import dataclass
@@ -14,7 +16,7 @@ from dealmill.functions.times import DAY_SECONDS, bucket_start
 from dealmill.operators.affinity import action_tenths, level_tenths
 from dealmill.operators.groups import lookup
 from dealmill.operators.moments import latest
-from dealmill.operators.ranking import top_per_group
+from dealmill.operators.ranking import keep_first, top_per_group
 from dealmill.operators.similarity import nearest_items
 from dealmill.operators.stacking import stack
 from dealmill.operators.suggestions import list_heads
@@ -25,6 +27,8 @@ NEIGHBOURS = 20
 SHRINKAGE_USERS = 100
 # Having met a category at all says as much about a taste as the top score does.
 _ENCOUNTER_TENTHS = 10
+# A user's own taste counts as much as the common taste once they have given this many ratings.
+COMMON_TASTE_RATINGS = 30
 
 
 def hold_out_last_day(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +46,13 @@ def category_ratings(usable: DataFrame) -> DataFrame:
 def deal_ratings(on_deals: DataFrame) -> DataFrame:
     """Users' ratings of deals by their strongest action: view 0.1, favorite 0.5, purchase 1."""
     pairs = on_deals.groupBy(F.col("user_id").alias("user"), F.col("deal_id").alias("item"))
-    return pairs.agg(F.max(action_tenths()).alias("weight"))
+    return pairs.agg(F.max(action_tenths()).alias("weight"), F.min("category").alias("aspect"))
+
+
+def _rated_items(ratings: DataFrame, unit: float) -> DataFrame:
+    """Each item's ``users``, and its ``popularity``: the sum of its weights, in some unit."""
+    totals = [(F.sum("weight") / unit).alias("popularity"), F.count("*").alias("users")]
+    return ratings.groupBy("item").agg(*totals)
 
 
 @dataclass(frozen=True)
@@ -59,10 +69,7 @@ class NeighbourModel:
         users, mean_mass = (
             ratings.selectExpr("count(distinct user)", "avg(weight * weight)").first()
         )
-        popularity = F.sum("weight") / max(users, 1)
-        items = checkpoint(
-            ratings.groupBy("item").agg(popularity.alias("popularity"), F.count("*").alias("users"))
-        )
+        items = checkpoint(_rated_items(ratings, max(users, 1)))
         pull = F.col("overlap") / (F.col("mass") + SHRINKAGE_USERS * (mean_mass or 0))
         nearest = nearest_items(ratings, neighbours).select("item", "other", pull.alias("pull"))
         popular = items.selectExpr("item as other", "popularity")
@@ -75,9 +82,38 @@ class NeighbourModel:
         votes = pulled.selectExpr("user", "other as item", "weight * pull as vote", "popularity")
         return _best_unseen(ratings, self.items.drop("users"), limit, votes)
 
-    def recommend_popular(self, ratings: DataFrame, limit: int) -> DataFrame:
-        """The baseline to beat: each user's new items that the most users have rated."""
-        return _best_unseen(ratings, self.items.selectExpr("item", "users as popularity"), limit)
+
+@dataclass(frozen=True)
+class AspectModel:
+    """A user picks an aspect by their own taste, and then an item as that aspect's users all do.
+
+    ``items`` has each item's ``aspect``, its ``share`` of the weight there, and its ``popularity``.
+    """
+
+    items: DataFrame
+
+    @classmethod
+    def train(cls, ratings: DataFrame) -> "AspectModel":
+        """Learn from ratings that also name an ``aspect``. An item gets its weightiest one."""
+        named = ratings.groupBy("item", "aspect").agg(F.sum("weight").alias("weight"))
+        aspects = keep_first(named, ["item"], ["-weight", "aspect"]).drop("weight")
+        rated = _rated_items(ratings, max(ratings.count(), 1) / COMMON_TASTE_RATINGS)
+        items = checkpoint(rated.join(aspects, "item"))
+        totals = items.groupBy("aspect").agg(F.sum("popularity").alias("total"))
+        shared = lookup(items, totals, ["aspect"], ["item"], "inner")
+        return cls(checkpoint(shared.selectExpr("* except (total)", "popularity / total as share")))
+
+    def recommend(self, ratings: DataFrame, limit: int) -> DataFrame:
+        """Each user's best new items: their weight in the aspect times the share, plus popularity."""
+        aspects, weights = self.items.select("item", "aspect"), ratings.drop("aspect")
+        tastes = (
+            lookup(weights, aspects, ["item"], ["user"], "inner")
+            .groupBy("user", "aspect")
+            .agg(F.sum("weight").alias("taste"), (F.count("*") + limit).alias("depth"))
+        )
+        heads = list_heads(tastes, self.items, ["aspect"], ["-popularity", "item"])
+        votes = heads.selectExpr("user", "item", "taste * share as vote", "popularity")
+        return _best_unseen(ratings, self.items.select("item", "popularity"), limit, votes)
 
 
 def _best_unseen(
@@ -138,14 +174,18 @@ def evaluate(
 
 
 def recommend_and_evaluate(
-    training: DataFrame, held_out: DataFrame, limit: int
+    kind: type[NeighbourModel | AspectModel], training: DataFrame, held_out: DataFrame, limit: int
 ) -> tuple[DataFrame, Evaluation]:
-    """Train on one set of ratings, recommend ``limit`` items per user, and test on another."""
+    """Train on one set of ratings, recommend ``limit`` items per user, and test on another.
+
+    The baseline to beat is each user's new items that the most users have rated.
+    """
     training = checkpoint(training)
-    model = NeighbourModel.train(training)
+    model = kind.train(training)
+    most_rated = model.items.selectExpr("item", "users as popularity")
     recommended, baseline = run_together(
         training.sparkSession,
         lambda: checkpoint(model.recommend(training, limit)),
-        lambda: model.recommend_popular(training, limit),
+        lambda: _best_unseen(training, most_rated, limit),
     )
     return recommended, evaluate(recommended, baseline, training, held_out)

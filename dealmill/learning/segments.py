@@ -1,39 +1,44 @@
 """Taste segments: clusters of shoppers who subscribe to a similar mix of categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dealmill.operators.ranking import top_rows
+from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.subscriptions import mentions
-from dealmill.session import checkpoint
+from dealmill.session import checkpoint, scratch_table
 
 SEGMENTS = 10
-# The most mentioned categories get a dimension each; any others are hashed onto the same ones.
-MAX_DIMENSIONS = 256
 
 
-def taste_profiles(events: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
-    """Per name, its ``mentions`` and, as ``features``, their counts by category at length 1."""
-    mentioned = mentions(events).select("full_name", "category")
-    by_count = top_rows(
-        mentioned.groupBy("category").count(), ["-count", "category"], max_dimensions
-    )
-    slots = checkpoint(by_count.selectExpr("category", "position - 1 as slot"))
-    dimensions = max(slots.count(), 1)
-    slot = F.coalesce("slot", F.pmod(F.hash("category"), F.lit(dimensions)))
-    names = [f"slot_{number}" for number in range(dimensions)]
-    tallies = [F.expr(f"count_if(slot = {number}) as {name}") for number, name in enumerate(names)]
-    counts = (
-        mentioned.join(F.broadcast(slots), "category", "left")
-        .withColumn("slot", slot)
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    fields = F.struct(*(part.alias(name) for name, part in parts.items()))
+    spelled = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(spelled, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def taste_profiles(events: DataFrame) -> DataFrame:
+    """Per name, its ``mentions`` and, as ``features``, their counts by category at length 1.
+
+    Every category has a dimension of its own. The vectors are sparse, so that costs nothing.
+    """
+    tallies = scratch_table(mentions(events).groupBy("full_name", "category").count())
+    categories = tallies.select("category").distinct()
+    slots = checkpoint(Groups.measure(categories).number(categories, ["category"]))
+    entries = F.expr("sort_array(collect_list(struct(position - 1 as slot, count))) as entries")
+    profiles = (
+        lookup(tallies, slots, ["category"], ["full_name"], "inner")
         .groupBy("full_name")
-        .agg(F.count("*").alias("mentions"), *tallies)
+        .agg(F.sum("count").alias("mentions"), entries)
     )
-    vectors = VectorAssembler(inputCols=names, outputCol="counts").transform(counts)
-    scaled = Normalizer(inputCol="counts", outputCol="features").transform(vectors)
-    return scaled.select("full_name", "mentions", "features")
+    counts = _sparse_vector(slots.count(), F.col("entries.slot"), F.col("entries.count"))
+    scale = Normalizer(inputCol="counts", outputCol="features")
+    return scale.transform(profiles.withColumn("counts", counts)).drop("entries", "counts")
 
 
 def segment_shoppers(events: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:

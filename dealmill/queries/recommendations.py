@@ -41,23 +41,24 @@ def similar_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _learned(
-    usable: DataFrame, rate: Callable[[DataFrame], DataFrame], item: str, limit: int
+    model: type, usable: DataFrame, rate: Callable[[DataFrame], DataFrame], item: str, limit: int
 ) -> DataFrame:
-    earlier, last_day = recommenders.hold_out_last_day(usable)
-    picks, evaluation = recommenders.recommend_and_evaluate(rate(earlier), rate(last_day), limit)
+    earlier, last_day = map(rate, recommenders.hold_out_last_day(usable))
+    picks, evaluation = recommenders.recommend_and_evaluate(model, earlier, last_day, limit)
     _log.info("Recommendations by %s on the held-out day: %s", item, evaluation)
     return picks.toDF("user_id", "position", item, "score")
 
 
 def recommend_categories_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new categories per user, learned from the affinity scores before the latest day."""
-    return _learned(_interactions(spark, data_dir), recommenders.category_ratings, "category", 5)
+    usable, rate = _interactions(spark, data_dir), recommenders.category_ratings
+    return _learned(recommenders.NeighbourModel, usable, rate, "category", 5)
 
 
 def recommend_deals_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new deals per user, learned from views, favorites and purchases before the latest day."""
     on_deals = _interactions(spark, data_dir).where("deal_id is not null")
-    return _learned(on_deals, recommenders.deal_ratings, "deal_id", 10)
+    return _learned(recommenders.AspectModel, on_deals, recommenders.deal_ratings, "deal_id", 10)
 
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
