@@ -5,18 +5,31 @@ first sorted into classes: items that all busy users rate alike. Busy users add
 every pair drawn from two given classes, so that amount is computed per class. Among items that
 share only busy users with some item, the most similar are those of least mass; so each class needs
 to offer only its ``limit + 1`` lightest items, and no neighbour is missed.
+
+Pairs of classes exist only inside a task, as the product of two blocks of their rating vectors.
+The task returns each class's closest few, and the pairs that ordinary users have also linked.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.groups import Groups, lookup
 from dealmill.operators.ranking import top_per_group
-from dealmill.session import checkpoint, shuffle_tasks
+from dealmill.session import checkpoint, scratch_table, shuffle_tasks
+
+# Ship the block helpers with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUSY_USER_ITEMS = 100
 
-_CLASSES_PER_TILE = 1000
+_CLASSES_PER_TILE = 2000
+_USERS_AT_ONCE = 1024
 _CLOSEST_FIRST = ("-closeness", "other")
 
 
@@ -35,51 +48,117 @@ def _overlaps(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     return left.join(others, on).groupBy("item", "other").agg(products.alias("overlap"))
 
 
-def _class_overlaps(class_ratings: DataFrame) -> DataFrame:
-    """Overlaps between classes. A user's classes are paired tile by tile, across many tasks."""
-    tiles = F.ceil(F.count("*") / _CLASSES_PER_TILE).alias("tiles")
+def _multiply(left: pa.Table, right: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """The classes of two blocks of ratings, in order of name, and the overlap of each two."""
+    users, names, cells = pc.unique(left["user"]), [], []
+    for block in (left, right):
+        names.append(block.group_by("class").aggregate([("mass", "min")]).sort_by("class"))
+        places = pc.index_in(block["user"], users), pc.index_in(block["class"], names[-1]["class"])
+        entries = np.array([column.to_numpy() for column in (*places, block["weight"])])
+        cells.append(entries[:, np.argsort(entries[0])])
+
+    def matrix(side: int, first: int) -> np.ndarray:
+        low, high = np.searchsorted(cells[side][0], [first, first + _USERS_AT_ONCE])
+        user, column, weight = cells[side][:, low:high]
+        weights = np.zeros((min(len(users) - first, _USERS_AT_ONCE), len(names[side])))
+        weights[user - first, column] = weight
+        return weights
+
+    firsts = range(0, len(users), _USERS_AT_ONCE)
+    return *names, sum(matrix(0, first).T @ matrix(1, first) for first in firsts)
+
+
+def _tile_overlaps(ratings: pa.Table, wanted: pa.Table, keep: int) -> pa.Table:
+    """The ``keep`` closest right classes of each left one, and the ``wanted`` pairs that overlap."""
+    pairs = wanted.select(["class", "other_class"])
+    if not len(ratings):
+        numbers = dict.fromkeys(("other_mass", "overlap"), pa.array([], pa.int64()))
+        return pa.table({name: pairs[name][:0] for name in pairs.column_names} | numbers)
+    on_left = ratings["on_left"]
+    left, right, overlaps = _multiply(ratings.filter(on_left), ratings.filter(pc.invert(on_left)))
+    closeness = overlaps * overlaps / right["mass_min"].to_numpy()
+    closest = np.argsort(-closeness, axis=1, kind="stable")[:, :keep]
+    asked = pa.table(
+        [pc.index_in(names, side["class"]) for names, side in zip(pairs.columns, (left, right))],
+        ["row", "column"],
+    ).drop_null()
+    rows = np.concatenate([np.indices(closest.shape)[0].ravel(), asked["row"].to_numpy()])
+    columns = np.concatenate([closest.ravel(), asked["column"].to_numpy()])
+    masses = pa.array(right["mass_min"].to_numpy()[columns], mask=np.arange(len(rows)) >= closest.size)
+    found = {
+        "class": left["class"].take(rows),
+        "other_class": right["class"].take(columns),
+        "other_mass": masses,
+        "overlap": overlaps[rows, columns].astype(np.int64),
+    }
+    return pa.table(found).filter(found["overlap"] > 0)
+
+
+def class_overlaps(class_ratings: DataFrame, wanted: DataFrame, keep: int) -> DataFrame:
+    """The ``overlap`` of each ``class`` with its ``keep`` closest, and that of ``wanted`` pairs.
+
+    Classes are dealt into blocks. Two blocks meet in a tile only if they have a user in common.
+    """
+    blocks = class_ratings.select("class").distinct().count() // _CLASSES_PER_TILE + 1
+    own, other = (F.pmod(F.xxhash64(name), blocks) for name in ("class", "other_class"))
+    reach = class_ratings.groupBy("user").agg(F.collect_set(own).alias("blocks"))
     tiled = (
-        Groups.measure(class_ratings, "user")
-        .join(class_ratings, class_ratings.groupBy("user").agg(tiles), ["item"])
-        .withColumn("row", F.pmod(F.xxhash64("item"), "tiles"))
-        .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        Groups.measure(class_ratings, "user", fan_out=blocks)
+        .join(class_ratings, reach, ["class"])
+        .select(*class_ratings.columns, own.alias("own"), F.explode("blocks").alias("met"))
+        .selectExpr(
+            *class_ratings.columns, "stack(2, own, met, true, met, own, false) as (row, column, on_left)"
+        )
+    )
+    # Few rows go in and much is computed, so Spark must not size these tasks by their input.
+    tile, tasks = ["row", "column"], shuffle_tasks(class_ratings.sparkSession)
+    ratings, asked = (
+        rows.repartition(tasks, *tile).groupBy(*tile)
+        for rows in (tiled, wanted.withColumns({"row": own, "column": other}))
     )
-    mirrored = tiled.selectExpr("user", "item", "weight", "column as row", "row as column")
-    # Few rows go in and many come out, so Spark must not size these tasks by their input.
-    tile = ["user", "row", "column"]
-    tasks = shuffle_tasks(class_ratings.sparkSession)
-    return _overlaps(tiled.repartition(tasks, *tile), mirrored.repartition(tasks, *tile), tile)
+    schema = wanted.selectExpr("class", "other_class", "0L as other_mass", "0L as overlap").schema
+    found = ratings.cogroup(asked).applyInArrow(
+        lambda block, pairs: _tile_overlaps(block, pairs, keep), schema.toNullable()
+    )
+    # A wanted pair comes without a mass. It is ranked on its own, and so is always kept.
+    contests = _with_closeness(found).selectExpr("*", "nvl2(other_mass, null, other_class) as alone")
+    kept = top_per_group(contests, ["class", "alone"], ["-closeness", "other_class"], keep)
+    return kept.select("class", "other_class", "overlap").distinct()
 
 
-def _item_classes(ratings: DataFrame) -> DataFrame:
-    """Each ``item`` with its ``class``: the lowest item that has just the same ratings."""
+def _item_classes(ratings: DataFrame, masses: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``mass`` and ``class``: the lightest item with just its ratings."""
     # Two independent 64-bit digests stand in for an item's list of ratings, which may be long.
     digests = [F.bit_xor(F.xxhash64(F.lit(n), "user", "weight")).alias(f"d{n}") for n in (1, 2)]
-    items = checkpoint(ratings.groupBy("item").agg(*digests))
-    classes = items.groupBy("d1", "d2").agg(F.min("item").alias("class"))
-    return Groups.measure(items, "d1", "d2").join(items, classes, ["item"]).select("item", "class")
+    items = checkpoint(ratings.groupBy("item").agg(*digests).join(masses, "item"))
+    classes = items.groupBy("d1", "d2").agg(F.expr("min(struct(mass, item)).item as class"))
+    return Groups.measure(items, "d1", "d2").join(items, classes, ["item"]).drop("d1", "d2")
 
 
 def _add_busy_users(
     pairs: DataFrame, ratings: DataFrame, masses: DataFrame, limit: int
 ) -> DataFrame:
     """Complete the ordinary users' ``pairs`` with the ``ratings`` of the busy users."""
-    classes = checkpoint(_item_classes(ratings).join(masses, "item"))
-    lightest = top_per_group(classes, ["class"], ["mass", "item"], limit + 1)
-    name_givers = classes.where("item = class").select("item")
-    class_ratings = checkpoint(Groups.measure(ratings, "item").join(ratings, name_givers, ["user"]))
-    between = checkpoint(_class_overlaps(class_ratings).toDF("class", "other_class", "overlap"))
+    classes = checkpoint(_item_classes(ratings, masses))
+    pairs = checkpoint(pairs)
+    by_item = Groups.measure(pairs, "item")
+    classed = by_item.join(pairs, classes.select("item", "class"), ["other"])
+    other_classes = classes.selectExpr("item as other", "class as other_class")
+    classed = scratch_table(by_item.renamed("other").join(classed, other_classes, ["item"]))
 
+    of_name_givers = Groups.measure(ratings, "item").join(
+        ratings, classes.where("item = class"), ["user"]
+    )
+    class_ratings = scratch_table(of_name_givers.select("user", "class", "weight", "mass"))
+    linked = classed.select("class", "other_class").distinct()
+    between = scratch_table(class_overlaps(class_ratings, linked, limit + 1))
+
+    lightest = top_per_group(classes, ["class"], ["mass", "item"], limit + 1)
     offers = lightest.selectExpr("class as other_class", "item as other", "mass as other_mass")
     offered = lookup(between, offers, ["other_class"], ["class"], "inner", fan_out=limit + 1)
     best = top_per_group(_with_closeness(offered), ["class"], _CLOSEST_FIRST, limit + 1)
     through_busy_users = lookup(classes, best, ["class"], ["item"], "inner", fan_out=limit + 1)
 
-    pairs = checkpoint(pairs)
-    by_item = Groups.measure(pairs, "item")
-    classed = by_item.join(pairs, classes.select("item", "class"), ["other"])
-    other_classes = classes.selectExpr("item as other", "class as other_class")
-    classed = checkpoint(by_item.renamed("other").join(classed, other_classes, ["item"]))
     through_both = (
         Groups.measure(classed, "class", "other_class")
         .join(classed, between.withColumnRenamed("overlap", "added"), ["item", "other"])

@@ -14,7 +14,7 @@ from dealmill.operators.bundles import frequent_bundles
 from dealmill.operators.components import connected_components
 from dealmill.operators.pricing import price_drops
 from dealmill.operators.proximity import nearest_join
-from dealmill.operators.similarity import nearest_items
+from dealmill.operators.similarity import class_overlaps, nearest_items
 from dealmill.session import settings
 from tests.support import assert_rows, at, frame, rows_of
 
@@ -63,6 +63,14 @@ def test_users_who_like_everything_do_not_cost_all_pairs(spark):
     assert_rows(neighbours, [(0, 2, 99_999), (1, 2, 99_999), (2, 2, 2)])
 
 
+def test_what_is_kept_of_class_pairs_grows_with_the_classes(spark):
+    draw, nothing = random.Random(0), frame(spark, "class bigint, other_class bigint", [])
+    for classes in (500, 1000):
+        ratings = [(user, n, 1, 8) for n in range(classes) for user in draw.sample(range(16), 8)]
+        rated = frame(spark, "user bigint, class bigint, weight bigint, mass bigint", ratings)
+        assert class_overlaps(rated, nothing, keep=11).count() == 11 * classes
+
+
 def haversine_km(one, other) -> float:
     north, east, other_north, other_east = map(math.radians, (*one, *other))
     sideways = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
