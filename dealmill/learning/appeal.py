@@ -1,7 +1,7 @@
 """How much an arriving deal will appeal to a user: taste, place, price and discount together.
 
 The model sees a deal only as its shelf: its category, area, price band and discount band. All deals
-on a shelf score alike for a user, so matching needs one deal per shelf however many arrive.
+on a shelf score alike for a user, so users are matched with shelves, however many deals arrive.
 """
 
 from collections.abc import Mapping
@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 from dealmill.functions.geo import cube_of, cubes_around, point_in_space
 from dealmill.operators.affinity import action_tenths
 from dealmill.operators.groups import Groups, lookup
+from dealmill.operators.moments import among
 from dealmill.operators.ranking import keep_first
 from dealmill.operators.suggestions import NEARBY_KM, is_in_store
-from dealmill.session import checkpoint
+from dealmill.session import checkpoint, scratch_table
 
 SHELF = ("category", "area", "price_band", "discount_band")
-# The area of online deals, which is in everyone's reach. Other areas are grid cubes.
-EVERYWHERE = 0
+# The areas of online deals and of deals without a place, which are in everyone's reach.
+# Other areas are grid cubes.
+EVERYWHERE, UNPLACED = 0, 1
 
 # A user's home areas hold every shop within NEARBY_KM, and some up to five times as far away.
 _AREA_SIDE_KM = 2 * NEARBY_KM
 _VALIDATION_FOLDS = 5
+_AISLE = ("category", "area")
 # About how many pairs of price band and discount band there are.
 _SHELVES_PER_AISLE = 50
 _FEATURES = {
@@ -46,12 +49,12 @@ _HABIT_TERMS = {
 
 
 def shelve(deals: DataFrame) -> DataFrame:
-    """Add the shelf columns to typed deals. A deal neither online nor on the map has no area."""
+    """Add the shelf columns to typed deals. Every deal has a shelf."""
     shop = point_in_space(F.col("merchant_latitude"), F.col("merchant_longitude"))
     area = F.when(F.col("online"), EVERYWHERE).when(is_in_store(), cube_of(shop, _AREA_SIDE_KM))
     return deals.withColumns(
         {
-            "area": area,
+            "area": area.otherwise(UNPLACED),
             "price_band": F.expr("floor(log2(1 + greatest(price, 0)))"),
             "discount_band": F.expr("floor(5 * least(greatest(discount_percentage, 0), 1))"),
         }
@@ -125,8 +128,10 @@ class AppealModel:
         """Learn from past interactions. With too few of them, every deal scores one half."""
         choices = checkpoint(_choices(usable, catalogue))
         tastes, habits = map(checkpoint, _profiles(choices, users))
-        areas = F.expr(f"explode(array_append(coalesce(home_areas, array()), {EVERYWHERE}L))")
-        audience = checkpoint(tastes.join(habits, "user_id")).withColumn("area", areas)
+        areas = F.array_union(F.coalesce("home_areas", F.array()), F.lit([EVERYWHERE, UNPLACED]))
+        audience = tastes.join(habits, "user_id").withColumn("area", F.explode(areas))
+        own_area = F.array_intersect("home_areas", F.array("area"))
+        audience = scratch_table(audience.withColumn("home_areas", own_area), sorted_by=_AISLE)
 
         examples = checkpoint(_examples(choices, tastes, habits))
         held_out = F.pmod(F.xxhash64("user_id"), F.lit(_VALIDATION_FOLDS)) == 0
@@ -143,7 +148,11 @@ class AppealModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def match(self, shelves: DataFrame, threshold: float) -> DataFrame:
-        """Pair deals, one per shelf, with the users in reach whose ``appeal`` is high enough."""
-        aisle = ["category", "area"]
-        in_reach = lookup(self.audience, shelves, aisle, ["user_id"], "inner", _SHELVES_PER_AISLE)
+        """Pair shelves with the users in reach whose ``appeal`` is high enough.
+
+        The audience is stored by category and area, so only its part for these shelves is read.
+        """
+        shelves = checkpoint(shelves)
+        audience = self.audience.where(among(shelves, "category") & among(shelves, "area"))
+        in_reach = lookup(audience, shelves, _AISLE, ["user_id"], "inner", _SHELVES_PER_AISLE)
         return in_reach.withColumn("appeal", self.appeal()).where(F.col("appeal") >= threshold)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.times import DAY_SECONDS
+from dealmill.functions.times import DAY_SECONDS, utc_date
 from dealmill.operators.catalogue import deal_versions
-from dealmill.operators.cleaning import UNKNOWN_MERCHANT_ID
+from dealmill.operators.cleaning import DEFAULTS, UNKNOWN_MERCHANT_ID
 from dealmill.operators.groups import Groups
+from dealmill.operators.stacking import stack
 from dealmill.session import checkpoint
 
 _PLAUSIBLE_DISCOUNT = "discount_percentage >= 0 and discount_percentage < 1"
@@ -129,7 +130,7 @@ def purchase_savings(usable: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _halvings(rows: DataFrame, bit: int) -> DataFrame:
+def _halvings(rows: DataFrame, bit: Column) -> DataFrame:
     """Repeat each row for every binary digit of its ``version`` that equals ``bit``.
 
     ``branch`` is what the higher digits spell. Version a is greater than version b just when, at
@@ -138,37 +139,12 @@ def _halvings(rows: DataFrame, bit: int) -> DataFrame:
     levels = F.explode(F.sequence(F.lit(0), F.length(F.bin("last_version")) - 1))
     return (
         rows.withColumn("level", levels)
-        .where(f"getbit(version, level) = {bit}")
+        .where(F.getbit("version", "level") == bit)
         .withColumn("branch", F.expr("shiftright(version, level + 1)"))
-        .drop("version", "last_version")
+        .drop("last_version")
     )
 
 
-def _first_cheaper_successors(bases: DataFrame, sightings: DataFrame, deals: Groups) -> DataFrame:
-    """For each base, the ``drop``: the first sighting of a later version at a lower price.
-
-    Joining bases to sightings would be quadratic in a deal's versions. Halving the range of
-    versions turns "later and cheaper" into one as-of join on price per binary digit.
-    """
-    drop = F.struct("ingested_at", "message_id", "price").alias("drop")
-    offers = sightings.where("price > 0").select("deal_id", "updated_at", "price", drop)
-    entries = (
-        offers.groupBy("deal_id", "updated_at", "price")
-        .agg(F.min("drop").alias("drop"))
-        .unionByName(bases, allowMissingColumns=True)
-        .withColumn("is_base", F.col("drop").isNull())
-    )
-    # A base is numbered after the sightings of its own version, so those do not count as later.
-    numbered = deals.number(entries, ["updated_at", "is_base", "price"], "version")
-    numbered = deals.running(numbered, ["-version"], "last_version", F.max, F.col("version"))
-    numbered = checkpoint(numbered)
-    probes = _halvings(numbered.where("is_base").drop("drop"), bit=0)
-    candidates = _halvings(numbered.where("not is_base"), bit=1)
-    branches = deals.refined("level", "branch")
-    matches = branches.as_of(probes, candidates, "price", "drop", F.min, strict=True)
-    return matches.groupBy(*bases.columns).agg(F.min("drop").alias("drop"))
-
-
 def _seconds_between(earlier: str, later: str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000
 
@@ -180,25 +156,39 @@ def price_drops(
 
     A watch is a ``user_id``, a ``deal_id`` and ``favorited_at``. A sighting is a ``deal_id`` with
     ``message_id``, ``ingested_at``, ``updated_at`` and ``price``. The price to beat is that of the
-    newest version known at ``favorited_at``, so any later version arrived after that moment, and
-    all watches that share this base share its first drop.
+    newest version known at ``favorited_at``, so any later version arrived after that moment.
+
+    Joining watches to sightings would be quadratic in a deal's rows. Instead both go through the
+    same sorts, and halving the range of versions turns "later and cheaper" into a running minimum
+    along the price, once per binary digit. Unless a deal is hot, all that takes one shuffle.
     """
     deals = _by_deal(watches, sightings)
-    known = sightings.selectExpr(
-        "deal_id",
-        "ingested_at as favorited_at",
-        "struct(updated_at, ingested_at, message_id, price) as base",
-    )
-    based = checkpoint(
-        deals.as_of(watches, known, "favorited_at", "base")
-        .select(*watches.columns, "base.updated_at", "base.price")
+    seen = sightings.selectExpr(
+        "deal_id", "ingested_at as time", "struct(updated_at, ingested_at, message_id, price) as own"
+    )
+    events = stack([watches.withColumn("time", F.col("favorited_at")), seen])
+    events = events.withColumn("is_watch", F.isnull("own"))
+    based = deals.running(events, ["time", "is_watch"], "base", F.max, F.col("own"))
+    offers = (
+        based.withColumn("offer", F.coalesce("own", "base"))
+        .select(*watches.columns, "is_watch", "offer.*")
         .where("price > 0")
     )
-    base = ("deal_id", "updated_at", "price")
-    drops = _first_cheaper_successors(based.select(*base).distinct(), sightings, deals)
+    # A watch is numbered after the sightings of its own version, so those do not count as later.
+    numbered = deals.number(offers, ["updated_at", "is_watch", "message_id", "user_id"], "version")
+    numbered = deals.running(numbered, ["-version"], "last_version", F.max, F.col("version"))
+    arrival = F.when(~F.col("is_watch"), F.struct("ingested_at", "message_id", "price"))
+    matches = deals.refined("level", "branch").running(
+        _halvings(numbered, F.expr("int(not is_watch)")),
+        ["price", "-is_watch", "version"],
+        "drop",
+        F.min,
+        arrival,
+    )
     return (
-        deals.refined(*base[1:])
-        .join(based, drops, ["user_id"])
+        matches.where("is_watch")
+        .groupBy(*watches.columns, "price")
+        .agg(F.min("drop").alias("drop"))
         .where(_seconds_between("favorited_at", "drop.ingested_at") <= within_seconds)
         .selectExpr(
             *watches.columns,
@@ -207,3 +197,27 @@ def price_drops(
             "drop.ingested_at as dropped_at",
         )
     )
+
+
+def daily_sales(messages: DataFrame) -> DataFrame:
+    """Units and revenue per day, category and provider, from the deals' running sold counts.
+
+    A version sells what its count adds to the highest count before it, so a count that dips and
+    recovers is not taken twice. A deal's first version sells nothing, and undated ones are ignored.
+    """
+    undated = F.expr(f"timestamp '{DEFAULTS['updated_at']}'")
+    versions = deal_versions(messages).where(F.col("updated_at") != undated)
+    versions = versions.select("id", "updated_at", "category", "provider_name", "price", "number_sold")
+    compared = Groups.measure(messages.where("id is not null"), "id").running(
+        versions, ["updated_at"], "sold_before", F.max, F.col("number_sold"), include_current=False
+    )
+    return (
+        compared.withColumn("units", F.try_subtract("number_sold", "sold_before"))
+        .where("units > 0")
+        .groupBy(utc_date("updated_at").alias("sale_date"), "category", "provider_name")
+        .agg(
+            F.count_distinct("id").alias("deals"),
+            F.try_sum("units").alias("units"),
+            F.sum(F.col("units") * F.col("price")).alias("revenue"),
+        )
+    )

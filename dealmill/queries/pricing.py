@@ -32,3 +32,8 @@ def purchase_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each purchase cost and saved, by the deal version in force at that moment."""
     usable = usable_interactions(read_table(spark, data_dir, "interactions"))
     return pricing.purchase_savings(usable, read_table(spark, data_dir, "wide_deals"))
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals, units and revenue sold each day, per category and provider."""
+    return pricing.daily_sales(read_table(spark, data_dir, "wide_deals"))

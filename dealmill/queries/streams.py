@@ -10,14 +10,16 @@ from dealmill.learning.appeal import AppealModel
 from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.catalogue import current_deals
 from dealmill.operators.messages import of_topic
+from dealmill.operators.sessions import SESSION_GAP_SECONDS
 from dealmill.operators.subscriptions import interests, valid_events
 from dealmill.plans.catalogue import split_at_latest_day
 from dealmill.queries.search import attach_user_location
 from dealmill.session import scratch_folder
 from dealmill.sources.archive import RawArchive
-from dealmill.sources.tables import read_table, stream_table
+from dealmill.sources.tables import read_table, stream_table, table_path
 from dealmill.sources.topics import FolderTopic
-from dealmill.streaming import activity, affinity, alerts, ingestion
+from dealmill.streaming import activity, affinity, alerts, ingestion, sessions
+from dealmill.streaming.job import StreamJob
 
 SUBSCRIPTION_TOPIC = "user_subscription"
 
@@ -28,6 +30,10 @@ def _subscription_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_topic(stream_table(spark, data_dir, "topic_messages"), SUBSCRIPTION_TOPIC)
 
 
+def _backfill(job: StreamJob, data_dir: str, table: str) -> None:
+    job.backfill(table_path(data_dir, table), table)
+
+
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw deal messages into the archive, and list the lines of both its zones."""
     folder = scratch_folder(spark, "archive")
@@ -51,7 +57,7 @@ def stream_clean_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue as kept straight from the deal topic, with first and last sightings."""
     job = ingestion.CatalogueJob(spark, scratch_folder(spark, "catalogue"))
-    job.backfill(read_table(spark, data_dir, "wide_deals"), "ingested_at")
+    _backfill(job, data_dir, "wide_deals")
     return job.catalogue()
 
 
@@ -73,7 +79,7 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category mentions per three seconds, counted with bounded state and a lateness limit."""
     job = activity.TrendJob(spark, scratch_folder(spark, "trends"))
-    job.backfill(read_table(spark, data_dir, "subscriptions"), "received_at")
+    _backfill(job, data_dir, "subscriptions")
     return job.trends.read()
 
 
@@ -94,15 +100,24 @@ def stream_most_purchased(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_affinity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affinity scores as kept from the interaction stream, with when each was earned."""
     job = affinity.AffinityJob(spark, scratch_folder(spark, "affinity"))
-    job.backfill(read_table(spark, data_dir, "interactions"), "received_at")
+    _backfill(job, data_dir, "interactions")
     return job.scores()
 
 
+def stream_shopping_sessions(
+    spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
+    """Each user's shopping visits, with what they did there and when they first bought."""
+    job = sessions.SessionJob(spark, scratch_folder(spark, "sessions"), gap_seconds)
+    _backfill(job, data_dir, "interactions")
+    return job.sessions()
+
+
 def stream_deal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per subscriber and category, at the first discount of 70% or more to arrive."""
     followed = interests(valid_events(read_table(spark, data_dir, "subscriptions")))
     job = alerts.DealAlertJob(spark, scratch_folder(spark, "alerts"), followed)
-    job.backfill(read_table(spark, data_dir, "wide_deals").select(*job.columns_read), "ingested_at")
+    _backfill(job, data_dir, "wide_deals")
     return job.alerts.read()
 
 
@@ -129,4 +144,4 @@ def stream_learned_deal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     job.drain(
         stream_table(spark, data_dir, "wide_deals").where(F.col("ingested_at") >= midnight(day))
     )
-    return job.alerts.read()
+    return job.alerts()

@@ -121,6 +121,7 @@ class TrendJob(StreamJob):
     """
 
     output_mode = "update"
+    ordered_input = ("received_at", "message_id", "full_name", "subscribed_to", "sent_time")
 
     def __init__(
         self,

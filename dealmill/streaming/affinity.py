@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from dealmill.operators.affinity import SCORE_TENTHS, time_of, usable_interactions
 from dealmill.operators.groups import Groups
-from dealmill.operators.moments import earliest
+from dealmill.operators.moments import among, earliest
 from dealmill.operators.stacking import stack
-from dealmill.session import checkpoint
+from dealmill.session import cached
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.streaming.job import StreamJob
 
@@ -31,42 +31,40 @@ def _score(milestones: DataFrame) -> DataFrame:
 class AffinityJob(StreamJob):
     """Keeps affinity scores right as interactions arrive late, out of order and more than once.
 
-    The streaming state is three times per user and category. Purchases are kept in a table
-    instead, because a late favorite can make any of them the one that earned the top score. A
-    micro-batch reads that table only back to its own oldest favorite or purchase.
+    There is no streaming state. Each micro-batch writes its own milestones, and the table combines
+    them by minimum and maximum. Only the top score needs a look back: the batch's purchases at the
+    stored favorites of their users, and its favorites at the purchases made since.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        super().__init__(spark, folder, state_partitions or spark.sparkContext.defaultParallelism)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         path = f"{self.folder}/scores"
         self.table = KeyedTable(spark, path, _PAIR, combine=_score, replace=False)
         self._purchases = KeyedTable(spark, f"{self.folder}/purchases", ["event_time", *_PAIR])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = usable_interactions(stream)
-        milestones = usable.groupBy(*_PAIR).agg(
-            F.min("event_time").alias("first_seen"),
-            F.min(time_of("favorite")).alias("first_favorite"),
-            F.max("event_time").alias("last_seen"),
-        )
-        actions = usable.where("action_type != 'view'").select(*_PAIR, "action_type", "event_time")
-        return stack([milestones, actions])
+        return usable_interactions(stream).select(*_PAIR, "action_type", "event_time")
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        batch = checkpoint(batch)
-        bought = batch.where("action_type = 'purchase'").select(*self._purchases.key)
-        self._purchases.upsert(bought, write_id)
-        recent = self._purchases.read().where(F.col("event_time") >= earliest(batch, "event_time"))
-        milestones = batch.where("action_type is null").drop("action_type", "event_time")
-        after_favorite = (
-            Groups.measure(recent, *_PAIR)
-            .join(recent, milestones, ["event_time"])
-            .where("event_time >= first_favorite")
-            .withColumnRenamed("event_time", "top_level_at")
-        )
-        self.table.upsert(stack([milestones, after_favorite]), write_id)
+        with cached(batch):
+            bought = batch.where("action_type = 'purchase'").select(*self._purchases.key)
+            self._purchases.upsert(bought, write_id)
+            milestones = batch.groupBy(*_PAIR).agg(
+                F.min("event_time").alias("first_seen"),
+                F.min(time_of("favorite")).alias("first_favorite"),
+                F.max("event_time").alias("last_seen"),
+            )
+            known = [self.table.read().where(among(bought, "user_id"))] if self.table.exists() else []
+            favorites = stack([milestones, *known]).select(*_PAIR, "first_favorite").dropna()
+            oldest = earliest(batch.where("action_type != 'view'"), "event_time")
+            recent = self._purchases.read().where(F.col("event_time") >= oldest)
+            after_favorite = (
+                Groups.measure(recent, *_PAIR)
+                .join(recent, favorites, ["event_time"])
+                .where("event_time >= first_favorite")
+                .withColumnRenamed("event_time", "top_level_at")
+            )
+            self.table.upsert(stack([milestones, after_favorite]), write_id)
 
     def scores(self) -> DataFrame:
         """Each user's score per category, when it was earned, and their latest interaction."""

@@ -1,6 +1,6 @@
 """Real-time alerts: big discounts, price drops, and deals that a model expects to appeal."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.times import DAY_SECONDS, utc_date
@@ -9,12 +9,12 @@ from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.catalogue import LATEST_MESSAGE
 from dealmill.operators.cleaning import typed_deals
 from dealmill.operators.groups import Groups, lookup
-from dealmill.operators.moments import earliest
+from dealmill.operators.moments import among, earliest, latest
 from dealmill.operators.pricing import price_drops
 from dealmill.operators.ranking import keep_first
 from dealmill.operators.search import BIG_DISCOUNT
 from dealmill.operators.stacking import stack
-from dealmill.session import cached, checkpoint, run_together
+from dealmill.session import cached, checkpoint, run_together, scratch_table
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.streaming.job import StreamJob
@@ -23,6 +23,8 @@ from dealmill.streaming.job import StreamJob
 APPEAL_THRESHOLD = 0.6
 
 _FIRST_ARRIVAL = ("ingested_at", "message_id")
+_NEWEST_VERSION = ("-updated_at", *LATEST_MESSAGE)
+_DAILY_SHELF = ["alert_date", *SHELF]
 _ALERTED_DEAL = ("id as deal_id", "title", "price", "discount_percentage")
 
 
@@ -31,10 +33,11 @@ class DealAlertJob(StreamJob):
 
     An interest is a ``full_name``, a ``category`` and the ``first_time`` it was mentioned. Deals
     are expected in order of arrival. So one mark per category, its latest big discount, tells which
-    interests have been served, and past alerts need not be read.
+    interests have been served, and past alerts need not be read. The interests are stored by
+    category and time, so a micro-batch reads only those that lie between its marks.
     """
 
-    columns_read = (
+    ordered_input = (
         *_FIRST_ARRIVAL,
         "id",
         "category",
@@ -52,7 +55,8 @@ class DealAlertJob(StreamJob):
         threshold: float = BIG_DISCOUNT,
     ):
         super().__init__(spark, folder)
-        self.interests = checkpoint(interests.select("full_name", "category", "first_time"))
+        by_category = ("category", "first_time")
+        self.interests = scratch_table(interests.select("full_name", *by_category), by_category)
         self.threshold = threshold
         self.alerts = AppendLog(spark, f"{self.folder}/alerts")
         path = f"{self.folder}/marks"
@@ -73,9 +77,17 @@ class DealAlertJob(StreamJob):
     def _due(self, marks: DataFrame) -> DataFrame:
         """The interests that lie between their category's stored mark and its new one."""
         stored = self._marks.read() if self._marks.exists() else marks.limit(0)
-        spans = marks.join(stored.toDF("category", "served_before"), "category", "left")
+        spans = checkpoint(marks.join(stored.toDF("category", "served_before"), "category", "left"))
+        since = F.coalesce("served_before", F.expr("timestamp '0001-01-01T00:00:00Z'"))
+        categories, first, last = run_together(
+            self.spark,
+            lambda: among(spans, "category"),
+            lambda: earliest(spans, since),
+            lambda: latest(spans, "served_until"),
+        )
+        in_reach = self.interests.where(categories & F.col("first_time").between(first, last))
         return (
-            lookup(self.interests, spans, ["category"], ["full_name"], "inner")
+            lookup(in_reach, spans, ["category"], ["full_name"], "inner")
             .where("first_time < served_until and coalesce(first_time >= served_before, true)")
             .select(*self.interests.columns)
         )
@@ -107,54 +119,53 @@ def watch_events(interactions: DataFrame, messages: DataFrame) -> DataFrame:
 class PriceDropJob(StreamJob):
     """Alerts users when a deal gets cheaper within a day of their marking it as a favorite.
 
-    Either side may arrive arbitrarily late, so both are kept in narrow tables. A micro-batch can
-    only affect watches of its own deals from a day before its oldest row on. Those are worked
-    out afresh, which can also correct or withdraw an earlier alert.
+    Either side may arrive arbitrarily late, so both are kept in narrow tables, in order of time.
+    A micro-batch can only affect favorites of its own deals from a day before its oldest row on.
+    Just those are read and worked out afresh, which can also correct or withdraw an earlier alert.
+    Of the days before, it needs no more than each deal's newest version, which has its own table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        watch, sighting = ["deal_id", "user_id"], ["deal_id", "message_id"]
-        self._watches = KeyedTable(
-            spark, f"{self.folder}/watches", watch, ["favorited_at"], replace=False
-        )
-        self._sightings = KeyedTable(spark, f"{self.folder}/sightings", sighting)
-        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", watch, ["-dropped_at"])
+
+        def table(name: str, key: list[str], prefer: tuple[str, ...] = ()) -> KeyedTable:
+            return KeyedTable(spark, f"{self.folder}/{name}", key, prefer, replace=False)
+
+        self._favorites = table("favorites", ["favorited_at", "deal_id", "user_id"])
+        self._sightings = table("sightings", ["day", *_FIRST_ARRIVAL, "deal_id"])
+        self._daily_bases = table("bases", ["deal_id", "day"], _NEWEST_VERSION)
+        # Every favorite gets an outcome. That of a user's first one stands, as last worked out.
+        self._alerts = table("alerts", ["deal_id", "user_id"], ("favorited_at", "-revision"))
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         with cached(batch):
             # Each table refuses the other side's rows, which lack part of its key.
-            favorites = batch.select("deal_id", "user_id", "favorited_at")
-            prices = batch.select("deal_id", *_FIRST_ARRIVAL, "updated_at", "price")
+            day = utc_date("ingested_at").alias("day")
+            prices = batch.select(day, *_FIRST_ARRIVAL, "deal_id", "updated_at", "price")
             touched, horizon, *_ = run_together(
                 self.spark,
-                lambda: checkpoint(batch.select("deal_id").distinct()),
+                lambda: among(batch, "deal_id"),
                 lambda: earliest(batch, F.coalesce("favorited_at", "ingested_at"), -DAY_SECONDS),
-                lambda: self._watches.upsert(favorites, write_id),
+                lambda: self._favorites.upsert(batch.select(self._favorites.key), write_id),
                 lambda: self._sightings.upsert(prices, write_id),
+                lambda: self._daily_bases.upsert(prices, write_id),
             )
-        watches, sightings = run_together(
-            self.spark,
-            lambda: checkpoint(self._watches.read(touched).where(F.col("favorited_at") >= horizon)),
-            lambda: checkpoint(self._telling_sightings(touched, horizon)),
+        recent = F.col("day") >= utc_date(horizon)
+        watches = self._favorites.scan().where(touched & (F.col("favorited_at") >= horizon))
+        sightings = stack(
+            [self._sightings.scan().where(recent), self._daily_bases.scan().where(~recent)]
+        )
+        drops = price_drops(watches, sightings.where(touched), DAY_SECONDS)
+        # A row without a drop withdraws an earlier alert.
+        outcomes = keep_first(
+            stack([drops, watches]), self._alerts.key, ["favorited_at", "-dropped_at"]
         )
-        drops = price_drops(watches, sightings, DAY_SECONDS)
-        if self._alerts.exists():
-            # A row with only its key withdraws an alert, unless this write also brings a drop.
-            earlier = self.alerts(only=watches.select(*self._alerts.key))
-            drops = stack([drops, earlier.select(*self._alerts.key)])
-        self._alerts.upsert(drops, write_id)
-
-    def _telling_sightings(self, deals: DataFrame, horizon: Column) -> DataFrame:
-        """All sightings from the horizon on, and of the earlier ones just each deal's newest."""
-        recent = F.when(F.col("ingested_at") >= horizon, F.col("message_id"))
-        marked = self._sightings.read(only=deals).withColumn("_recent", recent)
-        newest = keep_first(marked, ["deal_id", "_recent"], ["-updated_at", *LATEST_MESSAGE])
-        return newest.drop("_recent")
-
-    def alerts(self, only: DataFrame | None = None) -> DataFrame:
+        revision = F.lit(self._alerts.write_count()).cast("bigint")
+        self._alerts.upsert(outcomes.withColumn("revision", revision), write_id)
+
+    def alerts(self) -> DataFrame:
         """The standing alerts, at most one per user and deal."""
-        standing = self._alerts.read(only).where("dropped_at is not null")
+        standing = self._alerts.read().where("dropped_at is not null")
         return standing.select(
             "user_id", "deal_id", "favorited_at", "old_price", "new_price", "dropped_at"
         )
@@ -163,8 +174,10 @@ class PriceDropJob(StreamJob):
 class LearnedAlertJob(StreamJob):
     """Tells users of newly arriving deals that ``model`` expects to appeal to them.
 
-    A user gets at most one alert a day: the most appealing deal of the first micro-batch that has
-    one above ``threshold``. Deals in ``known_ids``, or seen earlier on the stream, are not new.
+    All deals on a shelf appeal alike. So a user gets one alert per shelf and day, when its first new
+    deal arrives, and :meth:`new_deals` lists what each shelf holds. No match is lost that way, and
+    nothing is stored per user and deal. Deals in ``known_ids`` are not new, and any other is new on
+    the day and the shelf of its first sighting.
     """
 
     def __init__(
@@ -178,30 +191,46 @@ class LearnedAlertJob(StreamJob):
         super().__init__(spark, folder)
         self.model = model
         self.threshold = threshold
-        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", ["alert_date", "user_id"])
-        self._seen = KeyedTable(spark, f"{self.folder}/seen", ["deal_id"])
-        if not self._seen.exists():
-            self._seen.upsert(known_ids.toDF("deal_id"))
+        self.sent = AppendLog(spark, f"{self.folder}/alerts")
+        self._known = scratch_table(known_ids.toDF("deal_id").distinct(), ["deal_id"])
+        path = f"{self.folder}/new_deals"
+        self._deals = KeyedTable(spark, path, ["deal_id"], _FIRST_ARRIVAL, replace=False)
+        self._announced = KeyedTable(spark, f"{self.folder}/announced", _DAILY_SHELF)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         running = typed_deals(stream).where("expires_at > ingested_at")
         dated = shelve(running).withColumn("alert_date", utc_date("ingested_at"))
-        return dated.selectExpr("alert_date", *SHELF, *_FIRST_ARRIVAL, *_ALERTED_DEAL)
+        return dated.selectExpr(*_DAILY_SHELF, *_FIRST_ARRIVAL, *_ALERTED_DEAL)
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        first_sightings = keep_first(batch, ["deal_id"], _FIRST_ARRIVAL)
-        seen = self._seen.read(only=batch.select("deal_id"))
-        new = checkpoint(first_sightings.join(seen, "deal_id", "left_anti"))
-        best_first = ("-discount_percentage", "price", "deal_id")
-        best_of_shelves = keep_first(new, ["alert_date", *SHELF], best_first)
-        matches = self.model.match(best_of_shelves, self.threshold)
-        alerts = keep_first(matches, self.alerts.key, ["-appeal", *best_first])
-        if self.alerts.exists():
-            sent = self.alerts.read(only=new.select("alert_date"))
-            alerts = alerts.join(sent, self.alerts.key, "left_anti")
-        details = ("deal_id", "category", "title", "price", "discount_percentage", "appeal")
-        self.alerts.upsert(
-            alerts.selectExpr("user_id", "alert_date", *details, "ingested_at as alerted_at"),
-            write_id,
+        with cached(batch):
+            touched = among(batch, "deal_id")
+            arrivals = keep_first(batch, ["deal_id"], _FIRST_ARRIVAL)
+            unknown = arrivals.join(self._known.where(touched), "deal_id", "left_anti")
+            self._deals.upsert(unknown, write_id)
+            on_its_days = F.col("alert_date") >= utc_date(earliest(batch, "ingested_at"))
+        shelves = self.new_deals().where(touched & on_its_days).select(_DAILY_SHELF).distinct()
+        if self._announced.exists():
+            announced = self._announced.scan().where(on_its_days)
+            shelves = shelves.join(announced, _DAILY_SHELF, "left_anti")
+        shelves = checkpoint(shelves)
+        matches = self.model.match(shelves, self.threshold)
+        self.sent.append(matches.select("user_id", *_DAILY_SHELF, "appeal"), write_id)
+        self._announced.upsert(shelves, write_id)
+
+    def new_deals(self) -> DataFrame:
+        """Each new deal as first seen, with the ``alert_date`` and shelf that alerts refer to."""
+        return self._deals.read()
+
+    def alerts(self) -> DataFrame:
+        """One row per user, shelf and day, with the number of ``new_deals`` and the best of them."""
+        offer = F.struct("deal_id", "title", "price", "discount_percentage")
+        best = F.min_by(offer, F.struct(-F.col("discount_percentage"), "price", "deal_id"))
+        shelves = self.new_deals().groupBy(_DAILY_SHELF).agg(
+            F.min("ingested_at").alias("alerted_at"),
+            F.count("*").alias("new_deals"),
+            best.alias("best"),
+        )
+        return lookup(self.sent.read(), shelves, _DAILY_SHELF, ["user_id"], "inner").select(
+            "user_id", *_DAILY_SHELF, "appeal", "alerted_at", "new_deals", "best.*"
         )
-        self._seen.upsert(new.select("deal_id"), write_id)

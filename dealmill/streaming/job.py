@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, draining and backfilling."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.session import SHUFFLE_TASKS_SETTING, settings
-from dealmill.sources.files import AppendLog
+from dealmill.sources.storage import Storage
+from dealmill.sources.tables import MAX_BYTES_PER_BATCH, file_stream, read_parquet, stream_parquet
 
-BACKFILL_BATCHES = 3
+# However small a backfill is, it commits its progress this often.
+MIN_BACKFILL_BATCHES = 3
+
+_SORTED_FILE_BYTES = 256 * 2**20
 
 # Spark sets this on the thread of a stream. It is stored in the checkpoint and survives restarts.
 _QUERY_ID = "sql.streaming.queryId"
@@ -23,6 +28,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # A job that needs its input in order names the columns that it reads, arrival time first.
+    ordered_input: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
@@ -45,23 +52,41 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
-    def backfill(self, history: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES) -> None:
-        """Run a stored table through the job in the order of its ``arrival`` time.
+    def backfill(self, path: str, layout: str, batch_bytes: int = MAX_BYTES_PER_BATCH) -> None:
+        """Run a stored table through the job, in micro-batches of about ``batch_bytes`` at most.
 
-        A table's files have no order, so it is handed over in equal spans of time. A backfill that
-        is run again carries on where it stopped. It has a checkpoint of its own, so a job without
-        streaming state can go on from its outputs with a live source.
+        Run again on the same table, a backfill carries on where it stopped. It has checkpoints of
+        its own, so a job without streaming state can go on from its outputs with a live source.
         """
-        arrived = F.unix_micros(arrival)
-        first, last = history.agg(F.min(arrived), F.max(arrived)).fillna(0).first()
-        span = (last - first) // batches + 1
-        inbox = AppendLog(self.spark, f"{self.folder}/backfill/inbox")
-        reader = self.spark.readStream.schema(history.schema).option("recursiveFileLookup", "true")
-        for start in range(first, last + 1, span):
-            begin, end = (F.timestamp_micros(F.lit(time)) for time in (start, start + span - 1))
-            inbox.append(history.where(F.col(arrival).between(begin, end)), f"{start}+{span}")
-            query = self._start(reader.parquet(inbox.path), f"{self.folder}/backfill/checkpoint")
-            query.awaitTermination()
+        files = self.spark.read.format("binaryFile").load(path)
+        total, largest = files.agg(F.sum("length"), F.max("length")).fillna(1).first()
+        batch_bytes = min(batch_bytes, math.ceil(total / MIN_BACKFILL_BATCHES))
+        if self.ordered_input:
+            history = read_parquet(self.spark, path, layout).select(*self.ordered_input)
+            self._replay_in_order(history, math.ceil(total / batch_bytes), batch_bytes)
+            return
+        # A file stream takes whole files. Those larger than a batch are followed share by share.
+        shares = math.ceil(largest / batch_bytes)
+        for share in range(shares):
+            stream = stream_parquet(self.spark, path, layout, shares * batch_bytes)
+            own = stream.where(F.pmod(F.xxhash64(stream.columns[0]), shares) == share)
+            checkpoint = f"{self.folder}/backfill/checkpoint-{share}-of-{shares}"
+            self._start(own, checkpoint).awaitTermination()
+
+    def _replay_in_order(self, history: DataFrame, batches: int, batch_bytes: int) -> None:
+        """A table's files have no order, so it is sorted once and handed over span by span."""
+        storage, arrival = Storage(self.spark), self.ordered_input[0]
+        waiting, inbox = (f"{self.folder}/backfill/{name}" for name in ("waiting", "inbox"))
+        per_batch = math.ceil(batch_bytes / _SORTED_FILE_BYTES)
+        spans = history.repartitionByRange(batches * per_batch, arrival)
+        storage.publish(waiting, spans.write.parquet)
+        storage.make_folder(inbox)
+        files = storage.find(waiting, "part-*")
+        for first in range(0, max(len(files), 1), per_batch):
+            for name in files[first : first + per_batch]:
+                storage.move(f"{waiting}/{name}", inbox)
+            stream = file_stream(self.spark, None).schema(history.schema).parquet(inbox)
+            self._start(stream, f"{self.folder}/backfill/checkpoint").awaitTermination()
 
     def _start(
         self, stream: DataFrame, checkpoint: str, interval: str | None = None

@@ -6,16 +6,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dealmill.learning import categoriser, recommenders, segments
-from dealmill.learning.appeal import AppealModel
+from dealmill.learning.appeal import SHELF, AppealModel
 from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.catalogue import current_deals
 from dealmill.queries import recommendations, streams
+from dealmill.queries.search import attach_user_location
+from dealmill.sources.tables import read_parquet, read_table, table_path
 from dealmill.streaming.alerts import APPEAL_THRESHOLD, LearnedAlertJob
 from tests.brute_force import grouped, sql_rows, table, values
 from tests.rough_runs import deliver
-from tests.support import at, frame, records_of, rows_of
+from tests.support import assert_same_rows, at, frame, records_of, rows_of
 
 
 def items_by_user(rows, item: str) -> dict[int, set]:
@@ -26,7 +29,7 @@ def items_by_user(rows, item: str) -> dict[int, set]:
     ("query", "item", "limit", "share_of_baseline"),
     [
         (recommendations.recommend_categories_learned, "category", 5, 1.1),
-        (recommendations.recommend_deals_learned, "deal_id", 10, 0.8),
+        (recommendations.recommend_deals_learned, "deal_id", 10, 1.0),
     ],
 )
 def test_recommendations_are_new_complete_and_good(
@@ -128,6 +131,30 @@ def test_equal_profiles_share_a_segment_when_there_are_few(spark):
     assert a == b != c
 
 
+def test_every_category_has_a_dimension_of_its_own(spark):
+    layout = "message_id bigint, full_name string, subscribed_to array<string>, event_time timestamp"
+    events = frame(spark, layout, [(n, f"name{n}", [f"category{n}"] * 2) for n in range(600)])
+    vectors = [row["features"] for row in segments.taste_profiles(events).collect()]
+    assert sorted(tuple(vector.indices) for vector in vectors) == [(n,) for n in range(600)]
+    assert {tuple(vector.values) for vector in vectors} == {(1.0,)}
+
+
+def test_word_features_are_honoured_however_many_categories_there_are(spark):
+    examples = frame(spark, "category string, text string", [(f"c{n}", f"w{n}") for n in range(260)])
+    assert categoriser.train_categoriser(examples, 2**14).stages[1].getNumFeatures() == 2**14
+
+
+def test_appeal_follows_price_and_place_where_users_prefer_them(spark, data_dir):
+    reactions = read_parquet(spark, table_path(data_dir, "deal_reactions"), "interactions")
+    model = AppealModel.train(
+        usable_interactions(reactions),
+        current_deals(read_table(spark, data_dir, "wide_deals")),
+        attach_user_location(spark, data_dir),
+    )
+    assert model.held_out_auc > 0.7
+    assert model.weights["taste"] > 0 and model.weights["is_near"] > 0 > model.weights["price_gap"]
+
+
 def test_learned_alerts_follow_taste_place_and_price(spark, tmp_path):
     # Made-up shoppers who each keep to one category, one town and one price level.
     kinds = [
@@ -179,15 +206,22 @@ def test_learned_alerts_follow_taste_place_and_price(spark, tmp_path):
     assert model.held_out_auc > 0.8
     assert model.weights["taste"] > 0 and model.weights["is_near"] > 0 > model.weights["price_gap"]
 
-    def run(arrivals, crash=False):
-        return deliver(
-            LearnedAlertJob(spark, str(tmp_path), model, known.select("id"), 0.4), arrivals, crash
-        )
-
-    run(deals(range(392, 408), "2024-02-02"), crash=True)
-    job = run(deals(range(408, 416), "2024-02-02").union(deals(range(392, 408), "2024-02-03")))
-    assert rows_of(job.alerts.read(), "user_id", "deal_id") == [
-        (user, 400 + user % 8) for user in range(80)
+    def run(folder: str, arrivals, crash=False):
+        job = LearnedAlertJob(spark, f"{tmp_path}/{folder}", model, known.select("id"), 0)
+        return deliver(job, arrivals, crash)
+
+    unplaced = deals([416], "2024-02-02").withColumn("merchant_latitude", F.lit("999"))
+    early = deals(range(392, 408), "2024-02-02").union(unplaced)
+    late = deals(range(408, 416), "2024-02-02 09:00").union(deals(range(392, 408), "2024-02-03"))
+    run("pieces", late, crash=True)
+    job = run("pieces", early)
+    assert_same_rows(job.alerts(), run("whole", early.union(late)).alerts())
+    assert rows_of(job.new_deals(), "deal_id") == [(deal,) for deal in range(400, 417)]
+    assert job.alerts().where("deal_id = 416").count() == 40
+    placed = job.alerts().where("deal_id < 416")
+    assert placed.count() == 160
+    assert rows_of(placed.where("appeal >= 0.4"), "user_id", "deal_id", "new_deals") == [
+        (user, 400 + user % 8, 2) for user in range(80)
     ]
 
 
@@ -200,7 +234,7 @@ def test_learned_alerts_on_the_sample_are_for_new_deals_in_known_tastes(spark, d
     ]
     tastes = items_by_user(history, "category")
     sent = records_of(streams.stream_learned_deal_alerts(spark, data_dir))
-    assert 0 < len(sent) == len({alert["user_id"] for alert in sent})
+    assert 0 < len(sent) == len(set(map(values("user_id", *SHELF), sent)))
     for alert in sent:
         assert alert["deal_id"] not in old and alert["category"] in tastes[alert["user_id"]]
         assert APPEAL_THRESHOLD <= alert["appeal"] < 1 and alert["alerted_at"].date() == day

@@ -1,6 +1,7 @@
 """Streams give the batch answer when input comes in pieces, out of order and with a crash."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,10 @@ from dealmill.queries import cleaning
 from dealmill.schemas import WIDE_DEAL
 from dealmill.sources.archive import RawArchive
 from dealmill.sources.feed import RecordedFeed
-from dealmill.sources.tables import read_table
+from dealmill.sources.tables import read_table, stream_table
 from dealmill.sources.topics import FolderTopic
-from dealmill.streaming import activity, affinity, alerts, ingestion
+from dealmill.streaming import activity, affinity, alerts, ingestion, sessions
+from dealmill.streaming.job import StreamJob
 from tests.rough_runs import deliver, run_roughly
 from tests.support import assert_rows, assert_same_rows, at, by_sql, frame, rows_of
 
@@ -148,6 +150,83 @@ def test_affinity(spark, table, expected, folder, arrival):
     assert_same_rows(job.scores(), expected("stream_affinity_scores"))
 
 
+@pytest.mark.parametrize("arrival", ["backwards", "shuffled"])
+def test_sessions(spark, table, expected, folder, arrival):
+    pieces = ARRIVALS[arrival](F.col("event_time"))
+    job = run_roughly(lambda: sessions.SessionJob(spark, folder), table("interactions"), pieces)
+    assert_same_rows(job.sessions(), expected("stream_shopping_sessions"))
+
+
+def test_a_late_interaction_joins_two_sessions_and_a_repeat_counts_once(spark, folder):
+    def visits(*minutes: int) -> DataFrame:
+        times = [at(f"2024-02-28 12:{minute}") for minute in minutes]
+        rows = [(t.minute, t, t, 1, None, f"at {t.minute}", "view") for t in times]
+        return frame(spark, "interactions", rows)
+
+    job = deliver(sessions.SessionJob(spark, folder, gap_seconds=600), visits(10, 30, 30, 41))
+    assert job.sessions().count() == 3
+    merged = rows_of(deliver(job, visits(20, 10)).sessions(), "entry_category", "views")
+    assert merged == [("at 10", 3), ("at 41", 1)]
+
+
+class RecordingJob(StreamJob):
+    """Notes the arrival times in each micro-batch."""
+
+    def __init__(self, spark, folder, ordered_input):
+        super().__init__(spark, folder)
+        self.ordered_input, self.batches = ordered_input, []
+
+    def write(self, batch: DataFrame, write_id: str) -> None:
+        self.batches.append(rows_of(batch, "received_at"))
+
+
+@pytest.mark.parametrize("ordered_input", [(), ("received_at",)])
+@pytest.mark.parametrize("files", [1, 12])
+def test_backfills_are_bounded_by_bytes(spark, data_dir, tmp_path, files, ordered_input):
+    history = read_table(spark, data_dir, "interactions")
+    history.repartition(files).write.parquet(f"{tmp_path}/history")
+    fifth = sum(file.stat().st_size for file in tmp_path.glob("history/part-*")) // 5 + 1
+    job = RecordingJob(spark, f"{tmp_path}/job", ordered_input)
+    for _ in range(2):
+        job.backfill(f"{tmp_path}/history", "interactions", batch_bytes=fifth)
+    arrivals = sum(job.batches, [])
+    assert (arrivals if ordered_input else sorted(arrivals)) == rows_of(history, "received_at")
+    assert max(map(len, job.batches)) < len(arrivals) / 3
+    assert any(tmp_path.glob("job/**/*.parquet")) == bool(ordered_input)
+
+
+def test_affinity_holds_no_streaming_state(spark, odd_dir, folder):
+    query = affinity.AffinityJob(spark, folder).start(stream_table(spark, odd_dir, "interactions"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+
+
+def pushed_filters(rows: DataFrame, capsys) -> list[str]:
+    rows.explain("formatted")
+    return re.findall(r"PushedFilters: (.*)", capsys.readouterr().out)
+
+
+def test_deal_alerts_read_only_the_interests_that_are_due(spark, table, folder, capsys):
+    job = alerts.DealAlertJob(spark, folder, interests(valid_events(table("subscriptions"))))
+    marks = frame(spark, "category string, served_until timestamp", [("spa", at("2024-02-27"))])
+    (filters,) = pushed_filters(job._due(marks), capsys)
+    assert "EqualTo(category,spa)" in filters and "LessThanOrEqual(first_time" in filters
+
+
+def test_price_drop_alerts_read_only_their_deals_and_days(spark, table, folder, capsys, monkeypatch):
+    scans, price_drops = [], alerts.price_drops
+
+    def note_scans(watches, sightings, seconds):
+        scans.extend(pushed_filters(watches, capsys) + pushed_filters(sightings, capsys))
+        return price_drops(watches, sightings, seconds)
+
+    monkeypatch.setattr(alerts, "price_drops", note_scans)
+    events = alerts.watch_events(table("interactions"), table("wide_deals"))
+    alerts.PriceDropJob(spark, folder).write(events, "first")
+    ranges = ["GreaterThanOrEqual(favorited_at", "GreaterThanOrEqual(day", "LessThan(day"]
+    assert all("In(deal_id" in scan and part in scan for scan, part in zip(scans, ranges, strict=True))
+
+
 def test_deal_alerts_are_sent_once(spark, table, expected, folder):
     followed = interests(valid_events(table("subscriptions")))
     in_order = thirds(F.col("ingested_at"))
