@@ -4,6 +4,7 @@ import datetime
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +14,13 @@ from dealmill.operators.cleaning import conform_deals, deals_without_id, strip_m
 from dealmill.operators.decoding import accepted, decode_records, rejected
 from dealmill.operators.query_tables import DEAL_TABLES, QueryTable
 from dealmill.schemas import CLEAN_DEAL
-from dealmill.session import checkpoint, run_together
+from dealmill.session import run_together, scratch_table
+from dealmill.sources.archive import RawArchive, with_stored_order
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 
-LATEST_LINE = ("-ingested_at", "-updated_at", "-id", "-line_id")
+LATEST_LINE = ("-ingested_at", "-updated_at", "-id", "-stored_order", "-line_id")
+_LINE_ORDER = ("ingested_at", "stored_order", "line_id")
 
 
 def clean_messages(messages: DataFrame, quarantine: AppendLog) -> DataFrame:
@@ -29,8 +32,8 @@ def clean_messages(messages: DataFrame, quarantine: AppendLog) -> DataFrame:
 def decode_archive(lines: DataFrame, quarantine: AppendLog) -> DataFrame:
     """Decode archive lines once, setting aside those that yield no deal with their file name."""
     decoded = decode_records(lines, "raw_line")
-    # Only the rejects still need their text, which halves what the checkpoint has to hold.
-    decoded = checkpoint(decoded.withColumn("raw_line", F.expr("if(id is null, raw_line, null)")))
+    # Only the rejects still need their text, which halves what has to be stored.
+    decoded = scratch_table(decoded.withColumn("raw_line", F.expr("nvl2(id, null, raw_line)")))
     quarantine.append(rejected(decoded))
     return accepted(decoded).drop("raw_line")
 
@@ -50,7 +53,7 @@ def publish_query_tables(
     """Upsert ``deals`` into each table of the folder ``database``, creating what is missing.
 
     Among deals that share a table's key, the first in ``prefer`` is written. The tables are written
-    side by side, so ``deals`` should be checkpointed or cheap to read.
+    side by side, so ``deals`` should be stored or cheap to read.
     """
     spark, stores = deals.sparkSession, {}
     for table in tables:
@@ -64,7 +67,7 @@ def load_deal_tables(
     lines: DataFrame, database: str, quarantine: AppendLog
 ) -> Mapping[str, KeyedTable]:
     """The main batch job: decode and clean archive lines, and load the three deal tables."""
-    deals = typed_deals(decode_archive(lines, quarantine))
+    deals = typed_deals(decode_archive(with_stored_order(lines), quarantine))
     return publish_query_tables(deals, database, DEAL_TABLES, LATEST_LINE, ["line_id"])
 
 
@@ -91,23 +94,42 @@ class VersionView:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        merge = partial(merge_sightings, key=VERSION_KEY, recency=("ingested_at", "line_id"))
+        merge = partial(merge_sightings, key=VERSION_KEY, recency=_LINE_ORDER)
         self.table = KeyedTable(
             spark, path, VERSION_KEY, combine=merge, replace=False, finish=strip_markup
         )
+        self._spark = spark
+        self._taken_writes = KeyedTable(spark, f"{self.table.path}/taken", ["write"])
 
     @staticmethod
     def _versions(lines: DataFrame) -> DataFrame:
-        deals = typed_deals(decode_records(lines, "raw_line"))
-        return with_sighting_times(deals.select(*CLEAN_DEAL, "line_id", "ingested_at"))
+        deals = typed_deals(decode_records(with_stored_order(lines), "raw_line"))
+        return with_sighting_times(deals.select(*CLEAN_DEAL, *_LINE_ORDER))
+
+    def catch_up(self, archive: RawArchive, rebuild: bool = False) -> None:
+        """Take in the archive's writes that the view lacks, whatever their days, and no others.
+
+        They are noted only afterwards, so a run that is stopped in between is simply repeated.
+        """
+        writes = archive.writes()
+        if rebuild or not self._taken_writes.exists():
+            self.rebuild(archive.history(writes=writes))
+        else:
+            # These are folder names, no more than the listing of the archive has just returned.
+            taken = {write for (write,) in self._taken_writes.read().collect()}
+            if not (writes := sorted(set(writes) - taken)):
+                return
+            self.refresh(archive.history(writes=writes))
+        names = pa.table({"write": pa.array(writes, pa.string())})
+        self._taken_writes.upsert(self._spark.createDataFrame(names))
 
     def rebuild(self, history_lines: DataFrame) -> None:
         """Replace the view by one built from all the lines of the history zone."""
         self.table.overwrite(self._versions(history_lines))
 
-    def refresh(self, cached_lines: DataFrame) -> None:
-        """Merge in the lines of the cached zone, reading neither older lines nor the view."""
-        self.table.upsert(self._versions(cached_lines))
+    def refresh(self, new_lines: DataFrame) -> None:
+        """Merge in further lines, reading neither older lines nor the view."""
+        self.table.upsert(self._versions(new_lines))
 
     def changes_since(self, day: datetime.date) -> DataFrame:
         """All versions, with what the lines from ``day`` on did: 'inserted', 'replaced', 'kept'."""

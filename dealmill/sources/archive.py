@@ -2,16 +2,22 @@
 
 import datetime
 import math
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.times import utc_date
-from dealmill.session import run_together
+from dealmill.functions.times import DAY_SECONDS, utc_date
 from dealmill.sources.storage import Storage, new_write_id
 
 FILE_BYTES = 100_000_000
 
+_DAY_FOLDERS = "write=*/ingest_date=*"
+# An empty folder of this name tells every reader that a zone holds only its latest day.
+_CACHED_ZONE_SIGN = "_latest_day_only"
+_LINE_SCHEMA = "line_id bigint, file_name string, ingested_at timestamp, raw_line string"
+
 # A text line cannot hold a line feed, and readers swallow a byte order mark that starts a file.
 # Only such messages are stored percent-encoded, behind the ASCII record separator.
 _ENCODED = "\x1e"
@@ -28,22 +34,73 @@ def _from_line(line: Column) -> Column:
     return F.coalesce(decoded, line)
 
 
-def _archive_lines(files: DataFrame, *extra: str) -> DataFrame:
+def _write_days(spark: SparkSession, zone: str) -> dict[str, datetime.date]:
+    """The latest day in each write of a zone."""
+    pairs = (folder.split("/ingest_date=") for folder in Storage(spark).find(zone, _DAY_FOLDERS))
+    return {write: datetime.date.fromisoformat(day) for write, day in pairs}
+
+
+def _read_zone(
+    spark: SparkSession, zone: str, writes: Sequence[str], since: datetime.date | None = None
+) -> DataFrame:
+    """The lines of some writes, described only by what is stored, so that a copy reads alike.
+
+    ``ingested_at`` is the start of the ``ingest_date``, ``stored_order`` sorts a day's lines as they
+    were written, and ``line_id`` is a hash of the line.
+    """
+    if not writes:
+        return spark.createDataFrame([], f"{_LINE_SCHEMA}, stored_order string, ingest_date date")
+    reader = spark.read.schema("value string, write string, ingest_date date")
+    files = reader.option("basePath", zone).text([f"{zone}/{name}" for name in writes], lineSep="\n")
+    if since:
+        files = files.where(F.col("ingest_date") >= since)
+    numbers = [F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    places = [F.lpad(F.hex(number), 16, "0") for number in numbers]
     return files.select(
-        F.monotonically_increasing_id().alias("line_id"),
+        F.xxhash64("value").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.timestamp_seconds(F.unix_date("ingest_date").cast("long") * DAY_SECONDS).alias("ingested_at"),
         _from_line(F.col("value")).alias("raw_line"),
-        *extra,
+        F.concat_ws("/", "write", "_metadata.file_name", *places).alias("stored_order"),
+        "ingest_date",
     )
 
 
+def _read_cached_zone(spark: SparkSession, zone: str) -> DataFrame:
+    days = _write_days(spark, zone)
+    latest = max(days.values(), default=None)
+    return _read_zone(spark, zone, [write for write, day in days.items() if day == latest])
+
+
+def expired_folders(spark: SparkSession, cached_zone: str) -> list[str]:
+    """The folders of a cached zone that hold an earlier day, and that no reader opens."""
+    days = _write_days(spark, cached_zone)
+    latest = max(days.values(), default=None)
+    return [f"{cached_zone}/{write}" for write, day in days.items() if day < latest]
+
+
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every text file under ``path``, laid out like the ``archive_lines`` table.
+    """The lines of a zone of a :class:`RawArchive`, or else of every text file under ``path``.
 
-    ``ingested_at`` is when the file was stored. ``line_id`` follows the order of the lines.
+    They are laid out like the ``archive_lines`` table. For plain files, ``ingested_at`` is when the
+    file was stored, and ``line_id`` follows the order of the lines.
     """
-    return _archive_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    path = path.rstrip("/")
+    if Storage(spark).find(path, _CACHED_ZONE_SIGN):
+        return _read_cached_zone(spark, path)
+    if writes := _write_days(spark, path):
+        return _read_zone(spark, path, list(writes))
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        _from_line(F.col("value")).alias("raw_line"),
+    )
+
+
+def with_stored_order(lines: DataFrame) -> DataFrame:
+    """Give lines that come from no zone the same ``stored_order``, so that it decides nothing."""
+    return lines if "stored_order" in lines.columns else lines.withColumn("stored_order", F.lit(""))
 
 
 class RawArchive:
@@ -69,7 +126,7 @@ class RawArchive:
 
         Returns the history folder of this write.
         """
-        write_id = write_id or new_write_id()
+        write_id = self._in_order(write_id)
         lines = messages.select(
             _to_line(F.col("raw_line")).alias("value"), utc_date("ingested_at").alias("ingest_date")
         )
@@ -81,44 +138,40 @@ class RawArchive:
             writer = writer.options(lineSep="\n", maxRecordsPerFile=lines_per_file)
             return self._storage.append(zone, write_id, writer.text)
 
-        writes = [lambda: store(self.history_path, lines)]
+        # History comes first, because a repeat of this write finds its name there.
+        history_folder = store(self.history_path, lines)
         if newest and newest >= (self.cached_date() or newest):
-            latest_day = lines.where(F.col("ingest_date") == newest)
-            writes.append(lambda: store(self.cached_path, latest_day))
-        history_folder = run_together(self._spark, *writes)[0]
+            self._storage.make_folder(f"{self.cached_path}/{_CACHED_ZONE_SIGN}")
+            store(self.cached_path, lines.where(F.col("ingest_date") == newest))
         for folder in self.expired_folders():
             self._storage.withdraw(folder)
         return history_folder
 
-    def history(self, since: datetime.date | None = None) -> DataFrame:
-        """The archived lines with their ``ingest_date``; days before ``since`` are not opened."""
-        return self._read_zone(self.history_path, since)
+    def _in_order(self, write_id: str | None) -> str:
+        """Put the time of its first attempt before a write's id, so that names sort by age."""
+        if write_id and (made := self._storage.find(self.history_path, f"write=*_{write_id}")):
+            return made[0].removeprefix("write=")
+        return f"{time.time_ns():020d}_{write_id or new_write_id()}"
+
+    def writes(self) -> list[str]:
+        """The names of the history zone's writes that hold any line, oldest first."""
+        return list(_write_days(self._spark, self.history_path))
+
+    def history(
+        self, since: datetime.date | None = None, writes: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The archived lines, or those of some ``writes``; days before ``since`` are not opened."""
+        writes = self.writes() if writes is None else writes
+        return _read_zone(self._spark, self.history_path, writes, since)
 
     def cached(self) -> DataFrame:
         """The lines of the latest ingest date."""
-        return self._read_zone(self.cached_path, self.cached_date())
+        return _read_cached_zone(self._spark, self.cached_path)
 
     def cached_date(self) -> datetime.date | None:
         """The day that the cached zone holds, if any."""
-        return max(self._cached_writes().values(), default=None)
+        return max(_write_days(self._spark, self.cached_path).values(), default=None)
 
     def expired_folders(self) -> list[str]:
         """Folders of the cached zone that hold an earlier day."""
-        writes = self._cached_writes()
-        latest = max(writes.values(), default=None)
-        return [f"{self.cached_path}/{write}" for write, day in writes.items() if day < latest]
-
-    def _cached_writes(self) -> dict[str, datetime.date]:
-        folders = self._storage.find(self.cached_path, "write=*/ingest_date=*")
-        pairs = (folder.split("/ingest_date=") for folder in folders)
-        return {write: datetime.date.fromisoformat(day) for write, day in pairs}
-
-    def _read_zone(self, zone: str, since: datetime.date | None) -> DataFrame:
-        reader = self._spark.read.schema("value string, write string, ingest_date date")
-        if not self._storage.find(zone, "write=*/ingest_date=*"):
-            schema = "line_id bigint, file_name string, ingested_at timestamp, raw_line string"
-            return self._spark.createDataFrame([], f"{schema}, ingest_date date")
-        files = reader.text(zone, lineSep="\n")
-        if since:
-            files = files.where(F.col("ingest_date") >= since)
-        return _archive_lines(files, "ingest_date")
+        return expired_folders(self._spark, self.cached_path)

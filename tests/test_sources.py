@@ -1,6 +1,8 @@
 """Files, topics, the archive and the feed. Odd texts are made up for the tests."""
 
 import datetime
+import os
+import time
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +17,7 @@ from dealmill.sources.files import (
     read_index_export,
     read_json_lines,
     read_locations_csv,
+    stream_index_export,
 )
 from dealmill.sources.storage import Storage
 from dealmill.sources.topics import FolderTopic, kafka_messages, open_topic
@@ -102,7 +105,21 @@ def test_cached_zone_holds_only_the_latest_day(spark, tmp_path):
         "a", "b", "c", "d", "late"
     ]
     assert archive.history(since=datetime.date(2024, 2, 17)).count() == 3
-    assert archive.expired_folders() == [f"{archive.cached_path}/write=earlier-run"]
+    (expired,) = archive.expired_folders()
+    assert expired.startswith(archive.cached_path) and expired.endswith("_earlier-run")
+    assert rows_of(read_archive_folder(spark, archive.cached_path), "raw_line") == [("d",)]
+
+
+def test_streams_read_files_of_any_age(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for hit_id, age_days in (("new", 0), ("old", 400)):
+        export = tmp_path / "exports" / f"{hit_id}.json"
+        export.write_text(f'{{"hit_id": "{hit_id}"}}')
+        os.utime(export, (time.time() - age_days * 86_400,) * 2)
+        writer = stream_index_export(spark, f"{tmp_path}/exports").writeStream
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+        writer.start(f"{tmp_path}/read").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/read"), "hit_id") == [("new",), ("old",)]
 
 
 def test_half_a_write_is_never_visible(spark, tmp_path):
