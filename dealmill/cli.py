@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,13 @@ def _add_option(parser: argparse.ArgumentParser, keyword: inspect.Parameter) ->
     if keyword.annotation is bool:
         parser.add_argument(flag, action="store_true")
         return
+    kind = (get_args(keyword.annotation) or [keyword.annotation])[0]
     parser.add_argument(
         flag,
         required=keyword.default is keyword.empty,
         default=keyword.default,
         nargs="+" if "Sequence" in str(keyword.annotation) else None,
-        type=keyword.annotation if keyword.annotation in (int, float) else str,
+        type=kind if kind in (int, float) else str,
     )
 
 

@@ -9,6 +9,7 @@ Its checkpoint, and any tables without an option of their own, lie in the --outp
 import ast
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.learning.appeal import AppealModel
@@ -16,11 +17,13 @@ from dealmill.operators import search
 from dealmill.operators import trends as trend_charts
 from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.catalogue import current_deals, run_sql
-from dealmill.operators.crawl import latest_visits
+from dealmill.operators.crawl import SWEEP_PAGES, latest_visits, sweep_feeds
 from dealmill.operators.decoding import decode_messages
 from dealmill.operators.groups import sort_columns
 from dealmill.operators.messages import of_topic
 from dealmill.operators.query_tables import DEAL_TABLES
+from dealmill.operators.sessions import SESSION_GAP_SECONDS
+from dealmill.operators.stacking import stack
 from dealmill.operators.subscriptions import interests, parse_messages, valid_events
 from dealmill.operators.taxonomy import FOCUS_PARENTS
 from dealmill.operators.trends import (
@@ -28,20 +31,29 @@ from dealmill.operators.trends import (
     RECOMMENDATION_SECONDS,
     TREND_RETENTION_SECONDS,
 )
+from dealmill.operators.users import USERS_ON_MAP, user_map
 from dealmill.plans import catalogue as catalogue_jobs
 from dealmill.plans import crawl as crawl_jobs
-from dealmill.plans.datasets import SHARED_TABLES, load_category_datasets
+from dealmill.plans import datasets as dataset_jobs
+from dealmill.plans.sweep import read_category_tree, sweep_to_query_tables
 from dealmill.plans.users import load_user_profiles, users_table
 from dealmill.queries import all_queries
 from dealmill.schemas import TABLES
-from dealmill.sources.archive import RawArchive, read_archive_folder
+from dealmill.sources.archive import RawArchive, expired_folders, read_archive_folder
 from dealmill.sources.feed import Feed, HttpFeed, RecordedFeed
 from dealmill.sources.files import AppendLog, stream_index_export
+from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.tables import read_parquet, read_table, stream_parquet
 from dealmill.sources.topics import open_topic
-from dealmill.streaming import activity, affinity, alerts, ingestion
+from dealmill.streaming import activity, affinity, alerts, ingestion, sessions
 from dealmill.streaming.job import StreamJob
 
+_OFFER_TABLES = (*dataset_jobs.SHARED_TABLES, *dataset_jobs.FURTHER_TABLES)
+
+
+def _listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
+
 
 def _is_live(feed: str) -> bool:
     return feed.startswith(("http://", "https://"))
@@ -51,6 +63,12 @@ def _open_feed(spark: SparkSession, feed: str) -> Feed:
     return HttpFeed() if _is_live(feed) else RecordedFeed(read_parquet(spark, feed, "feed_pages"))
 
 
+def _category_responses(spark: SparkSession, category_feed: str) -> DataFrame:
+    if _is_live(category_feed):
+        return HttpFeed().fetch(_listed(spark, "url", [category_feed]))
+    return read_parquet(spark, category_feed, "feed_pages")
+
+
 def _probes(
     feed: str, categories: DataFrame, slugs: Sequence[str] | None = None, seen: str | None = None
 ) -> DataFrame:
@@ -124,19 +142,31 @@ def find_deals(
     catalogue: str,
     categories: str,
     label: str,
-    budget: float = 0,
+    budget: float | None = None,
     limit: int = search.RESULTS_PER_SEARCH,
 ) -> DataFrame:
     """Search the output of stream-catalogue: cheapest within a budget, else biggest discounts."""
     deals = ingestion.CatalogueJob(spark, catalogue).catalogue()
     tree = read_parquet(spark, categories, "categories")
-    if budget:
+    if budget is not None:
         hits = search.search_by_price(deals, tree, budget, label, limit)
     else:
         hits = search.search_by_discount(deals, tree, label, limit=limit)
     return search.result_page(hits, tree).orderBy("position")
 
 
+def find_merchants(spark: SparkSession, catalogue: str, categories: str, label: str) -> DataFrame:
+    """List a label's providers from the output of stream-catalogue, each with its top merchant."""
+    deals = ingestion.CatalogueJob(spark, catalogue).catalogue()
+    tree = read_parquet(spark, categories, "categories")
+    return search.top_merchants(deals, tree, label).orderBy("position")
+
+
+def show_users(spark: SparkSession, users: str, limit: int = USERS_ON_MAP) -> DataFrame:
+    """Feed the user map from the table that load-users writes."""
+    return user_map(users_table(spark, users).read(), limit).orderBy("position")
+
+
 def show_live(spark: SparkSession, activity_output: str, categories: str, chart: str) -> DataFrame:
     """Feed a live chart from the output of stream-activity: trends, timeline or most-purchased."""
     stored = activity.UserActivityJob(spark, activity_output)
@@ -157,14 +187,53 @@ def show_live(spark: SparkSession, activity_output: str, categories: str, chart:
 
 def show_table(spark: SparkSession, database: str, name: str, where: str = "true") -> DataFrame:
     """List a stored query table in its own order, or its rows that meet a SQL condition."""
-    tables = {table.name: table for table in (*DEAL_TABLES, *SHARED_TABLES)}
+    tables = {table.name: table for table in (*DEAL_TABLES, *_OFFER_TABLES)}
     if name not in tables:
         raise SystemExit(f"No query table is called {name}. Choose from: {', '.join(tables)}")
     table = tables[name]
-    rows = catalogue_jobs.open_query_table(spark, database, table).where(where)
+    rows = dataset_jobs.read_stored_table(spark, database, table).where(where)
     return rows.orderBy(*sort_columns([*table.group, *table.order]))
 
 
+def list_expired(
+    spark: SparkSession, cached: str | None = None, tables: Sequence[str] = ()
+) -> DataFrame:
+    """List the folders of a cached zone and of keyed tables that no reader opens any more."""
+    folders = expired_folders(spark, cached) if cached else []
+    for path in tables:
+        folders += KeyedTable(spark, path, key=()).superseded_folders()
+    return _listed(spark, "folder", folders)
+
+
+def compact_catalogue(spark: SparkSession, catalogue: str) -> None:
+    """Merge the writes of stream-catalogue, which must be stopped, so that searches only scan."""
+    ingestion.CatalogueJob(spark, catalogue).table.compact()
+
+
+def fetch_categories(spark: SparkSession, category_feed: str) -> DataFrame:
+    """Read the category tree from its feed. Saved, it serves other commands as --categories."""
+    return read_category_tree(_category_responses(spark, category_feed))
+
+
+def sweep(
+    spark: SparkSession,
+    category_feed: str,
+    feeds: Sequence[str],
+    files: str,
+    database: str,
+    focus: Sequence[str] = FOCUS_PARENTS,
+    pages: int = SWEEP_PAGES,
+) -> DataFrame:
+    """Sweep feeds of all categories into deal files, and load three query tables from those."""
+    if all(map(_is_live, feeds)):
+        source, addresses = HttpFeed(), _listed(spark, "url", feeds)
+    else:
+        recorded = stack(read_parquet(spark, feed, "feed_pages") for feed in feeds)
+        source, addresses = RecordedFeed(recorded, all_passes=True), sweep_feeds(recorded)
+    tree = _category_responses(spark, category_feed)
+    return sweep_to_query_tables(tree, addresses, source, files, database, focus, pages)
+
+
 def plan_crawl(
     spark: SparkSession,
     feed: str,
@@ -172,14 +241,17 @@ def plan_crawl(
     fetch_topic: str,
     slugs: Sequence[str] | None = None,
     after_deals_of: str | None = None,
+    rejects: str | None = None,
 ) -> None:
     """Probe the feed's totals and publish fetch messages.
 
     With --after-deals-of, a topic, ask a live feed only for what changed since the deals there.
+    Probes that yield no plan are kept in the --rejects folder.
     """
     tree = read_parquet(spark, categories, "categories")
     probes = _probes(feed, tree, slugs, after_deals_of)
-    crawl_jobs.plan_crawl(probes, tree, open_topic(spark, fetch_topic), slugs)
+    quarantine = AppendLog(spark, rejects) if rejects else None
+    crawl_jobs.plan_crawl(probes, tree, open_topic(spark, fetch_topic), slugs, quarantine)
 
 
 def fetch_deals(
@@ -250,19 +322,16 @@ def load_deal_tables(
 def refresh_versions(
     spark: SparkSession, history: str, cached: str, view: str, rebuild: bool = False
 ) -> None:
-    """Refresh the table of deal versions from the cached zone, or --rebuild it from history."""
-    archive, versions = RawArchive(spark, history, cached), catalogue_jobs.VersionView(spark, view)
-    if rebuild or not versions.table.exists():
-        versions.rebuild(archive.history())
-    else:
-        versions.refresh(archive.cached())
+    """Bring the table of deal versions up to date with the archive's new writes, or --rebuild it."""
+    catalogue_jobs.VersionView(spark, view).catch_up(RawArchive(spark, history, cached), rebuild)
 
 
 def load_datasets(
     spark: SparkSession, datasets: Sequence[str], merchants: str, database: str
 ) -> DataFrame:
     """Load JSON-lines deal datasets, given as NAME=PATH, and merchants into keyed tables."""
-    return load_category_datasets(spark, _named(datasets), merchants, database)
+    paths = _named(datasets)
+    return dataset_jobs.load_category_datasets(spark, paths, merchants, database, _OFFER_TABLES)
 
 
 def load_users(
@@ -317,7 +386,7 @@ def stream_catalogue(
     """
     job = ingestion.CatalogueJob(spark, output)
     if backfill:
-        job.backfill(read_parquet(spark, backfill, "wide_deals"), "ingested_at")
+        job.backfill(backfill, "wide_deals")
     _run(job, _deals(spark, deal_topic), interval)
 
 
@@ -376,18 +445,23 @@ def stream_rankings(
 
 
 def stream_affinity(
+    spark: SparkSession, interactions: str, output: str, interval: str | None = None
+) -> None:
+    """Keep affinity scores from a folder to which interactions are added."""
+    events = stream_parquet(spark, interactions, "interactions")
+    _run(affinity.AffinityJob(spark, output), events, interval)
+
+
+def stream_sessions(
     spark: SparkSession,
     interactions: str,
     output: str,
-    state_partitions: int = 0,
+    gap_seconds: int = SESSION_GAP_SECONDS,
     interval: str | None = None,
 ) -> None:
-    """Keep affinity scores from a folder to which interactions are added.
-
-    The first start fixes the number of state partitions, by default at one per core.
-    """
+    """Keep shopping sessions from a folder to which interactions are added."""
     events = stream_parquet(spark, interactions, "interactions")
-    _run(affinity.AffinityJob(spark, output, state_partitions), events, interval)
+    _run(sessions.SessionJob(spark, output, gap_seconds), events, interval)
 
 
 def alert_discounts(

@@ -6,12 +6,12 @@ messages like ``2024-02-16T08:00:00 => URL => [1, 2, 3]``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.times import iso_time, utc_date, whole_quotient
 from dealmill.operators.groups import Groups, lookup
-from dealmill.operators.pages import reported_totals
+from dealmill.operators.pages import PAGE_SUFFIX, reported_totals
 from dealmill.operators.taxonomy import subcategories
 
 DEALS_PER_PAGE = 100
@@ -19,6 +19,7 @@ DEALS_PER_PAGE = 100
 SPARE_PAGES = 10
 PAGES_PER_MESSAGE = 10
 TOPIC_PARTITIONS = 4
+SWEEP_PAGES = 100
 
 _PAGE_LIST = r"\A\[ *+\d{1,9} *+(?:, *+\d{1,9} *+)*+\]\z"
 
@@ -33,6 +34,25 @@ def crawl_targets(
     return targets if slugs is None else targets.where(F.col("slug").isin(*slugs))
 
 
+def _with_page_size(url: Column) -> Column:
+    """Ask for the page size that plans count on, unless the address names one already."""
+    asking = F.concat(url, F.lit(f";per_page={DEALS_PER_PAGE}"))
+    return F.when(url.rlike("[?;]per_page="), url).otherwise(asking)
+
+
+def sweep_feeds(responses: DataFrame) -> DataFrame:
+    """The ``url`` of each feed of all categories that recorded responses hold a page of."""
+    url = F.col("url")
+    pages = responses.where(url.rlike(PAGE_SUFFIX) & ~url.contains(";category_slug="))
+    return pages.select(F.regexp_replace(url, PAGE_SUFFIX, "").alias("url")).distinct()
+
+
+def sweep_urls(feeds: DataFrame, pages: int = SWEEP_PAGES) -> DataFrame:
+    """The ``url`` of the first ``pages`` pages of each feed, whatever total it may report."""
+    numbered = feeds.select("url", F.explode(F.sequence(F.lit(1), F.lit(pages), F.lit(1))))
+    return numbered.select(F.concat_ws(";page=", _with_page_size(F.col("url")), "col").alias("url"))
+
+
 def probe_urls(
     targets: DataFrame, base_url: str, last_visits: DataFrame | None = None
 ) -> DataFrame:
@@ -40,13 +60,26 @@ def probe_urls(
 
     Categories found in ``last_visits`` ask only for deals updated since their own last visit.
     """
-    url = F.concat(F.lit(f"{base_url};category_slug="), "slug")
+    url = F.concat(_with_page_size(F.lit(base_url)), F.lit(";category_slug="), "slug")
     if last_visits is not None:
         targets = targets.join(last_visits.withColumnRenamed("category", "slug"), "slug", "left")
         url = F.concat_ws(";updated_after=", url, iso_time("last_visit"))
     return targets.select(url.alias("url"))
 
 
+def _probe_totals(responses: DataFrame, targets: DataFrame) -> DataFrame:
+    url = F.col("url")
+    probes = responses.where(url.contains(";category_slug=") & ~url.contains(";page="))
+    slug = F.regexp_extract(url, ";category_slug=([^;]*)", 1)
+    return reported_totals(probes).withColumn("slug", slug).join(targets, "slug")
+
+
+def unplanned_probes(responses: DataFrame, targets: DataFrame, plan: DataFrame) -> DataFrame:
+    """The probes that failed, could not be read, or report more pages than can be numbered."""
+    probes = _probe_totals(responses, targets).where("reported_total is distinct from 0")
+    return probes.join(plan.select("response_id").distinct(), "response_id", "left_anti")
+
+
 def plan_page_fetches(
     responses: DataFrame,
     targets: DataFrame,
@@ -55,19 +88,15 @@ def plan_page_fetches(
     pages_per_message: int = PAGES_PER_MESSAGE,
 ) -> DataFrame:
     """One fetch message per chunk of pages, for every probe of a target that reports deals."""
-    url = F.col("url")
-    probes = responses.where(url.contains(";category_slug=") & ~url.contains(";page="))
     last_page = whole_quotient(F.col("reported_total"), deals_per_page) + spare_pages
     counted = (
-        reported_totals(probes)
-        .withColumn("slug", F.regexp_extract(url, ";category_slug=([^;]*)", 1))
+        _probe_totals(responses, targets)
         .withColumn("last_page", last_page.try_cast("int"))
         .where("reported_total > 0 and last_page > 0")
-        .join(targets, "slug")
     )
     first_pages = F.sequence(F.lit(1), "last_page", F.lit(pages_per_message))
     chunk_end = F.least(F.col("first_page") + (pages_per_message - 1), "last_page")
-    payload = F.concat_ws(" => ", iso_time("fetched_at"), url, F.col("pages").cast("string"))
+    payload = F.concat_ws(" => ", iso_time("fetched_at"), "url", F.col("pages").cast("string"))
     return (
         counted.select("*", F.posexplode(first_pages).alias("index", "first_page"))
         .withColumn("pages", F.sequence("first_page", chunk_end))

@@ -7,7 +7,7 @@ deal id, so deals that look alike to a table displace each other there.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.cleaning import complete_offers, strip_markup, typed_deals
@@ -25,7 +25,7 @@ class QueryTable:
     group: tuple[str, ...]
     order: tuple[str, ...]
     columns: tuple[str, ...] = tuple(NARROW_DEAL)
-    condition: str = "true"
+    condition: str | Column = "true"
     plain_text: bool = False
 
     @property
@@ -139,10 +139,9 @@ def price_ladders(narrow_deals: DataFrame) -> DataFrame:
     return ranked_offers(narrow_deals, table, cheapest_rank=("price", *table.order[1:]))
 
 
-def best_sellers(narrow_deals: DataFrame, lowest_price: float, highest_price: float) -> DataFrame:
-    """The most sold offers first at each price point within a range, both ends included."""
-    in_range = narrow_deals.where(F.col("price").between(lowest_price, highest_price))
-    return ranked_offers(in_range, BEST_SELLERS_BY_PRICE_POINT)
+def offers_in_price_range(narrow_deals: DataFrame, lowest: float, highest: float) -> DataFrame:
+    """The complete offers within a range of prices, both ends included."""
+    return complete_offers(narrow_deals.where(F.col("price").between(lowest, highest)))
 
 
 def unique_deal_sets(narrow_deals: DataFrame, page_size: int | None = None) -> DataFrame:

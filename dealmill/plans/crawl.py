@@ -12,6 +12,7 @@ from dealmill.operators.crawl import (
     expand_fetch_messages,
     plan_page_fetches,
     probe_urls,
+    unplanned_probes,
 )
 from dealmill.operators.decoding import encode_messages
 from dealmill.operators.groups import Groups
@@ -21,7 +22,7 @@ from dealmill.schemas import CLEAN_DEAL, MERCHANT, NARROW_DEAL, WIDE_DEAL, ddl
 from dealmill.session import cached, checkpoint, run_together
 from dealmill.sources.archive import RawArchive, read_archive_folder
 from dealmill.sources.feed import Feed
-from dealmill.sources.files import append_json_lines, read_json_lines
+from dealmill.sources.files import AppendLog, append_json_lines, read_json_lines
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.topics import Topic
 
@@ -42,10 +43,20 @@ def probe_feed(
 
 
 def plan_crawl(
-    probes: DataFrame, categories: DataFrame, fetch_topic: Topic, slugs: Sequence[str] | None = None
+    probes: DataFrame,
+    categories: DataFrame,
+    fetch_topic: Topic,
+    slugs: Sequence[str] | None = None,
+    quarantine: AppendLog | None = None,
 ) -> DataFrame:
-    """Publish the fetch messages that the probes call for, keyed by partition, and return them."""
-    plan = checkpoint(plan_page_fetches(probes, crawl_targets(categories, slugs)))
+    """Publish the fetch messages that the probes call for, keyed by partition, and return them.
+
+    Probes from which no plan can be made go to the ``quarantine``.
+    """
+    targets = crawl_targets(categories, slugs)
+    plan = checkpoint(plan_page_fetches(probes, targets))
+    if quarantine:
+        quarantine.append(unplanned_probes(probes, targets, plan))
     fetch_topic.publish(plan.selectExpr("string(partition_key) as message_key", "payload"))
     return plan
 

@@ -1,6 +1,7 @@
 """Loading the per-category deal files and the merchant file into a database of keyed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from urllib.parse import quote
 
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from dealmill.operators import query_tables
 from dealmill.operators.catalogue import VERSION_KEY
 from dealmill.operators.cleaning import distinct_offers, drop_incomplete_rows
+from dealmill.operators.groups import Groups
 from dealmill.operators.merchants import MERCHANT_TABLE_COLUMNS
+from dealmill.operators.query_tables import BEST_SELLERS_BY_PRICE_POINT, HIGHEST_ID, QueryTable
 from dealmill.operators.ranking import keep_first
 from dealmill.operators.stacking import stack
-from dealmill.plans.catalogue import publish_query_tables
-from dealmill.schemas import MERCHANT, NARROW_DEAL, TABLES, ddl
-from dealmill.session import checkpoint, run_together
-from dealmill.sources.files import read_json_lines
+from dealmill.plans.catalogue import open_query_table, publish_query_tables
+from dealmill.schemas import DEAL_TIMES, MERCHANT, NARROW_DEAL, TABLES, ddl
+from dealmill.session import run_together, scratch_table
+from dealmill.sources.files import AppendLog, read_checked_json_lines
 from dealmill.sources.keyed_table import KeyedTable
+from dealmill.sources.storage import Storage
 
 SHARED_TABLES = (
     query_tables.CHEAPEST_CATEGORY_SELECTION,
@@ -26,79 +30,134 @@ SHARED_TABLES = (
     query_tables.CATEGORY_DISCOUNT_MATTERS,
     query_tables.PRODUCTS_BY_PRICE,
 )
+# Unlike all others, the best sellers have a table per parent category.
+FURTHER_TABLES = (
+    query_tables.DISCOUNT_MATTERS,
+    query_tables.OFFER_UPDATE_HISTORY,
+    BEST_SELLERS_BY_PRICE_POINT,
+)
 
 # Files have no order of writing. Of rows that claim one version, the best offer is kept.
 _BEST_OFFER = ("price", "-discount_percentage", "-number_sold", *NARROW_DEAL)
 
 
 def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The narrow deals of all named JSON-lines datasets, with the name as ``dataset``."""
+    """The narrow deals of all named JSON-lines datasets, with ``dataset`` and any ``fault``."""
     datasets = (
-        read_json_lines(spark, path, NARROW_DEAL).withColumn("dataset", F.lit(name))
+        read_checked_json_lines(spark, path, NARROW_DEAL).withColumn("dataset", F.lit(name))
         for name, path in paths.items()
     )
-    nothing = spark.createDataFrame([], ddl(TABLES["narrow_deals"])).limit(0)
+    layout = TABLES["narrow_deals"] | {"fault": "struct<file_name string, raw_line string>"}
+    nothing = spark.createDataFrame([], ddl(layout)).limit(0)
     return stack([nothing, *datasets])
 
 
 def read_merchants(spark: SparkSession, path: str) -> DataFrame:
-    """Merchant records from JSON lines, which need not have a ``line_no``.
+    """Merchant records from JSON lines, which need not have a ``line_no``, with any ``fault``.
 
     Coordinates may be numbers or, as the crawl writes them, text in which '' stands for zero.
     """
     coordinates = ("latitude", "longitude")
     layout = TABLES["merchant_records"] | dict.fromkeys(coordinates, "string")
     numbers = {c: F.expr(f"if({c} = '', 0d, try_cast({c} as double))") for c in coordinates}
-    return read_json_lines(spark, path, layout).withColumns(numbers).fillna({"line_no": 0})
+    return read_checked_json_lines(spark, path, layout).withColumns(numbers).fillna({"line_no": 0})
 
 
 def _last_merchant_lines(merchants: DataFrame) -> DataFrame:
     return keep_first(merchants, ["id"], ["-line_no", *MERCHANT]).select(*MERCHANT_TABLE_COLUMNS)
 
 
-def _tally(kind: str, name: str, offered: DataFrame, table: KeyedTable) -> DataFrame:
-    rows = offered.selectExpr("false as stored").union(table.read().selectExpr("true"))
-    return rows.agg(
+def without_faults(lines: DataFrame, quarantine: AppendLog) -> DataFrame:
+    """Parse JSON lines once, set aside those with a ``fault``, and return the others."""
+    parsed = scratch_table(lines)
+    quarantine.append(parsed.where("fault is not null").select("fault.*"))
+    return parsed.where("fault is null").drop("fault")
+
+
+def _tally(kind: str, name: str, offered: int, table: KeyedTable) -> DataFrame:
+    return table.read().agg(
         F.lit(kind).alias("kind"),
         F.lit(name).alias("table_name"),
-        F.expr("count_if(not stored) as unique_rows"),
-        F.expr("count_if(stored) as stored_rows"),
+        F.lit(offered).cast("bigint").alias("unique_rows"),
+        F.count("*").alias("stored_rows"),
     )
 
 
 def load_category_datasets(
-    spark: SparkSession, dataset_paths: Mapping[str, str], merchants_path: str, database: str
+    spark: SparkSession,
+    dataset_paths: Mapping[str, str],
+    merchants_path: str,
+    database: str,
+    tables: Sequence[QueryTable] = SHARED_TABLES,
 ) -> DataFrame:
-    """Upsert complete, distinct rows into a table per dataset, the merchant and the shared tables.
+    """Upsert complete, distinct rows into a table per dataset, the merchant and the query tables.
 
-    Returns a report with one row per table: the ``unique_rows`` offered and the ``stored_rows``.
+    Lines that cannot be read go to the database's ``rejects``. Returns a report with one row per
+    table: the ``unique_rows`` offered and the ``stored_rows``.
     """
-    complete = drop_incomplete_rows(read_merchants(spark, merchants_path))
+    sound = partial(without_faults, quarantine=AppendLog(spark, f"{database}/rejects"))
+
+    def distinct_merchants() -> DataFrame:
+        complete = drop_incomplete_rows(sound(read_merchants(spark, merchants_path)))
+        return scratch_table(complete.groupBy(*MERCHANT).agg(F.max("line_no").alias("line_no")))
+
     offers, merchants = run_together(
         spark,
-        lambda: checkpoint(distinct_offers(read_datasets(spark, dataset_paths))),
-        lambda: checkpoint(complete.groupBy(*MERCHANT).agg(F.max("line_no").alias("line_no"))),
+        lambda: scratch_table(distinct_offers(sound(read_datasets(spark, dataset_paths)))),
+        distinct_merchants,
     )
-
     merchant_table = KeyedTable(
         spark, f"{database}/merchants", ["id"], combine=_last_merchant_lines
     )
-    loads = [("merchants", "merchants", merchants, merchant_table)]
-    for name in dataset_paths:
-        path = f"{database}/dataset_{quote(name, safe='')}"
-        deals = offers.where(F.col("dataset") == name).drop("dataset")
-        loads.append(("dataset", name, deals, KeyedTable(spark, path, VERSION_KEY, _BEST_OFFER)))
-    shared, *_ = run_together(
+    own_tables = {
+        name: KeyedTable(spark, f"{database}/dataset_{quote(name, '')}", VERSION_KEY, _BEST_OFFER)
+        for name in dataset_paths
+    }
+    shared, sizes, merchant_rows, *_ = run_together(
         spark,
-        partial(publish_query_tables, offers, database, SHARED_TABLES, query_tables.HIGHEST_ID),
-        *[partial(table.upsert, rows) for _, _, rows, table in loads],
+        partial(publish_offer_tables, offers, database, tables),
+        lambda: dict(offers.groupBy("dataset").count().collect()),
+        merchants.count,
+        partial(merchant_table.upsert, merchants),
+        *[
+            partial(table.upsert, offers.where(F.col("dataset") == name).drop("dataset"))
+            for name, table in own_tables.items()
+        ],
     )
-    loads += [("query", name, offers, table) for name, table in shared.items()]
+    loads = [("merchants", "merchants", merchant_rows, merchant_table)]
+    loads += [("dataset", name, sizes.get(name, 0), table) for name, table in own_tables.items()]
+    loads += [("query", name, sum(sizes.values()), table) for name, table in shared.items()]
     return stack(_tally(*load) for load in loads)
 
 
-def store_per_parent(offers: DataFrame, path: str) -> DataFrame:
-    """Store offers under the new folder ``path``, as a table per parent category, and read them."""
-    offers.withColumn("parent", F.col("category")).write.partitionBy("parent").parquet(path)
-    reader = offers.sparkSession.read.schema(offers.schema)
-    return reader.option("recursiveFileLookup", "true").parquet(path)
+def _parent_table(parent: str) -> QueryTable:
+    name = f"{BEST_SELLERS_BY_PRICE_POINT.name}/{quote(f'of_{parent}', '')}"
+    return replace(BEST_SELLERS_BY_PRICE_POINT, name=name, condition=F.col("category") == parent)
+
+
+def publish_offer_tables(
+    offers: DataFrame, database: str, tables: Sequence[QueryTable]
+) -> Mapping[str, KeyedTable]:
+    """Upsert complete offers into query tables, the best sellers into one per parent category."""
+    stored = [table for table in tables if table is not BEST_SELLERS_BY_PRICE_POINT]
+    if len(stored) < len(tables):
+        # Only the few roots of the category tree are collected.
+        parents = sorted(offers.select("category").distinct().collect())
+        stored += [_parent_table(parent) for (parent,) in parents]
+    return publish_query_tables(offers, database, stored, HIGHEST_ID)
+
+
+def read_stored_table(spark: SparkSession, database: str, table: QueryTable) -> DataFrame:
+    """The rows of any query table; for the best sellers, those of all parent categories."""
+    if table is not BEST_SELLERS_BY_PRICE_POINT:
+        return open_query_table(spark, database, table)
+    names = Storage(spark).find(database, f"{table.name}/of_*")
+    parents = (open_query_table(spark, database, replace(table, name=name)) for name in names)
+    layout = NARROW_DEAL | dict.fromkeys(DEAL_TIMES, "timestamp")
+    return stack([spark.createDataFrame([], ddl(layout)).limit(0), *parents])
+
+
+def read_ranked_table(spark: SparkSession, database: str, table: QueryTable) -> DataFrame:
+    """A stored query table, with each row's ``position`` in its group."""
+    rows = read_stored_table(spark, database, table)
+    return Groups.measure(rows, *table.group).number(rows, table.order)

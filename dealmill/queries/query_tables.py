@@ -9,9 +9,9 @@ from dealmill.operators import query_tables as tables
 from dealmill.operators.cleaning import typed_deals
 from dealmill.operators.stacking import stack
 from dealmill.plans import catalogue as catalogue_jobs
-from dealmill.plans.datasets import store_per_parent
+from dealmill.plans.datasets import publish_offer_tables, read_ranked_table
 from dealmill.schemas import CLEAN_DEAL
-from dealmill.session import scratch_folder
+from dealmill.session import scratch_folder, scratch_table
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.tables import read_for_parsing, read_table
@@ -102,8 +102,10 @@ def best_sellers_by_price_point(
 ) -> DataFrame:
     """The most sold offers at each price point in a range, stored per parent category."""
     deals = read_table(spark, data_dir, "narrow_deals")
-    ranked = tables.best_sellers(deals, lowest_price, highest_price)
-    return store_per_parent(ranked, f"{scratch_folder(spark, 'database')}/best_sellers")
+    offers = scratch_table(tables.offers_in_price_range(deals, lowest_price, highest_price))
+    database, table = scratch_folder(spark, "database"), tables.BEST_SELLERS_BY_PRICE_POINT
+    publish_offer_tables(offers, database, [table])
+    return read_ranked_table(spark, database, table)
 
 
 def unique_deal_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,21 +29,24 @@ class Feed(Protocol):
     """A source of feed pages."""
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """At most one response per distinct ``url``.
+        """At most one response per distinct ``url`` and pass over the feed.
 
         A response has ``response_id``, ``url``, ``fetched_at``, ``status`` and ``body``.
         """
 
 
 class RecordedFeed:
-    """Answers each url with the latest response recorded for it, good or bad."""
+    """Answers each url with the latest response recorded for it, good or bad.
 
-    def __init__(self, responses: DataFrame):
-        self._responses = responses
+    With ``all_passes`` it gives every recorded response, as a crawl that is repeated would get them.
+    """
+
+    def __init__(self, responses: DataFrame, all_passes: bool = False):
+        latest = keep_first(responses, ["url"], ["-fetched_at", "-response_id"])
+        self._responses = responses if all_passes else latest
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        latest = keep_first(self._responses, ["url"], ["-fetched_at", "-response_id"])
-        return latest.join(urls.select("url").distinct(), "url")
+        return self._responses.join(urls.select("url").distinct(), "url")
 
 
 def http_get(url: str, timeout_seconds: float = 30) -> tuple[int | None, str | None]:

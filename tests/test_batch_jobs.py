@@ -97,6 +97,10 @@ def test_category_datasets_load_twice_to_the_same_tables(spark, tmp_path):
             spark, paths, merchants, str(tmp_path / "database")
         )
         assert_rows(report, expected)
+    rejects = rows_of(AppendLog(spark, f"{tmp_path}/database/rejects").read())
+    assert {(name.rpartition("/")[2], line) for name, line in rejects} == {
+        (f"{name}.json", "{cut") for name in ("products", "events", "merchants")
+    }
 
 
 def test_users_load_twice_to_the_same_table(spark, tmp_path):

@@ -1,24 +1,30 @@
 """The commands, chained as an operator would chain them."""
 
+import json
 import shlex
+import shutil
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from dealmill import cli
+from dealmill import cli, commands
 from dealmill.operators import trends
 from dealmill.operators.decoding import decode_messages, encode_messages
 from dealmill.operators.messages import of_topic
 from dealmill.operators.subscriptions import parse_messages, valid_events
 from dealmill.plans.catalogue import VersionView
+from dealmill.queries import search
 from dealmill.queries.cleaning import merge_index_exports
 from dealmill.queries.feed import feed_to_catalogue
+from dealmill.sources.archive import RawArchive
+from dealmill.sources.feed import HttpFeed
 from dealmill.sources.files import AppendLog
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.tables import read_table
 from dealmill.sources.topics import FolderTopic
-from dealmill.streaming import activity, affinity, alerts, ingestion
-from tests.support import assert_same_rows, by_sql, frame, rows_of
+from dealmill.streaming import activity, affinity, alerts, ingestion, sessions
+from tests.support import assert_same_rows, at, by_sql, frame, rows_of
 
 
 @pytest.fixture
@@ -76,6 +82,9 @@ def test_from_the_feed_to_files_to_tables(spark, run, odd_dir, tmp_path):
     merchant_ids = set(rows_of(crawled, "merchant_id")) - {(None,), (0,)}
     report = dict(rows_of(spark.read.parquet(f"{tmp_path}/report"), "table_name", "stored_rows"))
     assert report["merchants"] == len(merchant_ids) and report["events"] > 0
+    for name in ("discount_matters", "offer_update_history", "best_sellers_by_price_point"):
+        run(f"show-table --database {{out}}/database --name {name} --save {{out}}/{name}")
+        assert not spark.read.parquet(f"{tmp_path}/{name}").isEmpty()
 
 
 def test_one_step_crawl_and_index_republishing(spark, run, odd_dir, tmp_path):
@@ -107,8 +116,11 @@ def test_from_sign_ups_to_learned_alerts(spark, run, odd_dir, tmp_path):
         " --interactions {data}/interactions.parquet --users {out}/users --output {out}/taste"
         " --threshold 0"
     )
-    sent = KeyedTable(spark, f"{tmp_path}/taste/alerts", ["alert_date", "user_id"]).read()
-    assert max(rows_of(sent, "deal_id")) < (0,)
+    new_deals = KeyedTable(spark, f"{tmp_path}/taste/new_deals", ["deal_id"]).read()
+    assert max(rows_of(new_deals, "deal_id")) < (0,)
+    assert not AppendLog(spark, f"{tmp_path}/taste/alerts").read().isEmpty()
+    run("show-users --users {out}/users --limit 1 --save {out}/map")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/map"), "position", "longitude") == [(1, 179.9)]
 
 
 def test_the_catalogue_goes_live_after_a_backfill(spark, run, odd_dir, tmp_path):
@@ -124,12 +136,84 @@ def test_the_catalogue_goes_live_after_a_backfill(spark, run, odd_dir, tmp_path)
     assert_same_rows(catalogue.where("id != -1"), by_sql(odd_dir, "stream_current_deals"))
     assert catalogue.where("id = -1").count() == 1
 
+    run("compact-catalogue --catalogue {out}/live")
+    run("list-expired --tables {out}/live/catalogue --save {out}/expired")
+    assert spark.read.parquet(f"{tmp_path}/expired").count() >= 4
+    stored = "--catalogue {out}/live --categories {data}/categories.parquet --label Goods"
+    run(f"find-deals {stored} --budget 0 --save {{out}}/free")
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/free"), search.search_by_price(spark, odd_dir, "Goods", 0)
+    )
+    run(f"find-merchants {stored} --save {{out}}/merchants")
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/merchants"), search.top_merchants(spark, odd_dir, "Goods")
+    )
+
+
+def test_refreshes_equal_a_rebuild_whenever_the_lines_arrive(spark, run, tmp_path):
+    def archive_after_restart(*lines: tuple[int, str, int]) -> None:
+        rows = [(json.dumps({"id": n, "title": t}), at(f"2024-02-{day}")) for n, t, day in lines]
+        messages = frame(spark, "raw_line string, ingested_at timestamp", rows)
+        RawArchive(spark, f"{tmp_path}/history", f"{tmp_path}/cached").append(messages)
+
+    refresh = "refresh-versions --history {out}/history --cached {out}/cached --view {out}/"
+    archive_after_restart((1, "first", 16), (2, "outdated", 16))
+    run(refresh + "refreshed")
+    archive_after_restart((2, "outdated too", 16), (2, "after the refresh", 16))
+    archive_after_restart((3, "on a skipped day", 17))
+    archive_after_restart((4, "latest", 18))
+    run(refresh + "refreshed")
+    archive_after_restart((3, "late and older", 16), (5, "late", 16))
+    for _ in range(2):
+        run(refresh + "refreshed")
+    shutil.copytree(tmp_path / "history", tmp_path / "copy", copy_function=shutil.copy)
+    run(refresh.replace("/history", "/copy") + "rebuilt --rebuild")
+
+    refreshed, rebuilt = (VersionView(spark, f"{tmp_path}/{n}").table for n in ("refreshed", "rebuilt"))
+    titles = ["first", "after the refresh", "on a skipped day", "latest", "late"]
+    assert rows_of(refreshed.read(), "id", "title") == list(enumerate(titles, 1))
+    assert_same_rows(refreshed.read().drop("stored_order"), rebuilt.read().drop("stored_order"))
+    assert refreshed.write_count() == 3
+    run("list-expired --cached {out}/cached --save {out}/expired")
+    assert spark.read.parquet(f"{tmp_path}/expired").count() == 3
+
+
+def test_a_live_sweep_can_be_repeated(spark, run, tmp_path, monkeypatch):
+    # The feed and its deals are made up for the test.
+    def download(url: str) -> tuple[int, str]:
+        if url == "https://feed.test/categories":
+            tree = [("hats", "product"), ("bars", "dining-nightlife"), ("spa", "body")]
+            entries = [{"category": {"slug": slug, "parent_slug": up}} for slug, up in tree]
+            return 200, json.dumps({"categories": entries})
+        page = int(url.removeprefix("https://feed.test/deals?all;per_page=100;page="))
+        texts = "short_title description fine_print untracked_url provider_name".split()
+        times = dict.fromkeys(["expires_at", "created_at", "updated_at"], "2024-02-16T08:00:00Z")
+        numbers = dict.fromkeys(["id", "number_sold", "price", "discount_percentage"], page)
+        deal = dict.fromkeys(texts, "text") | times | numbers | {"online": True}
+        deal |= {"merchant": {"id": 7}, "category_slug": ["spa", "hats", "", "bars"][page % 4]}
+        return 404 if page == 2 else 200, json.dumps({"deals": [{"deal": deal}] * 2})
+
+    monkeypatch.setattr(commands, "HttpFeed", partial(HttpFeed, 2, download=download))
+    run("fetch-categories --category-feed https://feed.test/categories --save {out}/tree")
+    assert spark.read.parquet(f"{tmp_path}/tree").count() == 3
+    for result in ("once", "twice"):
+        run(
+            "sweep --category-feed https://feed.test/categories --feeds https://feed.test/deals?all"
+            f" --pages 4 --files {{out}}/files --database {{out}}/database --save {{out}}/{result}"
+        )
+        swept = rows_of(spark.read.parquet(f"{tmp_path}/{result}"), "id", "category", "position")
+        assert swept == [(1, "product", 1)] * 3 + [(3, "dining-nightlife", 1)] * 3
+    assert len(list(tmp_path.glob("database/best_sellers_by_price_point/*"))) == 2
+
 
 def test_activity_streams(spark, run, odd_dir, tmp_path):
     source = "--topic user_subscription --broker-log {data}/topic_messages.parquet"
     for name in ("subscriptions", "activity", "trends", "rankings"):
         run(f"stream-{name} {source} --output {{out}}/{name}")
     run("stream-affinity --interactions {data}/interactions.parquet --output {out}/affinity")
+    run("stream-sessions --interactions {data}/interactions.parquet --output {out}/sessions")
+    visits = sessions.SessionJob(spark, f"{tmp_path}/sessions").sessions()
+    assert_same_rows(visits, by_sql(odd_dir, "stream_shopping_sessions"))
     counts = by_sql(odd_dir, "stream_user_activity").drop_columns("ts")
     assert_same_rows(activity.UserActivityJob(spark, f"{tmp_path}/activity").trends.read(), counts)
     assert_same_rows(activity.TrendJob(spark, f"{tmp_path}/trends").trends.read(), counts)

@@ -4,22 +4,29 @@ import re
 
 import pytest
 
+from dealmill.plans.datasets import load_category_datasets
 from dealmill.queries import all_queries
+from dealmill.sources.tables import read_table
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys, monkeypatch):
-    """A query's plan, after the plans of all that it checkpoints on the way."""
+    """A query's plan, after the plans of all that it stores on the way."""
     frame_class = type(spark.range(0))
-    checkpoint = frame_class.checkpoint
+    checkpoint, write = frame_class.checkpoint, frame_class.write
 
     def explain_then_checkpoint(rows):
         rows.explain("formatted")
         return checkpoint(rows)
 
+    def explain_then_write(rows):
+        rows.explain("formatted")
+        return write.fget(rows)
+
     monkeypatch.setattr(frame_class, "checkpoint", explain_then_checkpoint)
+    monkeypatch.setattr(frame_class, "write", property(explain_then_write))
 
     def plan(name: str) -> str:
         QUERIES[name](spark, data_dir).explain("formatted")
@@ -75,11 +82,31 @@ def test_columns_that_are_not_needed_are_not_read(plan_of):
 
 
 def test_pages_have_one_parser_and_one_fallback(plan_of):
-    typed, fallback = re.findall(r"from_json\(.*", plan_of("flatten_deals"))
+    typed, fallback = re.findall(r"from_json\(StructField\(values.*", plan_of("flatten_deals"))
     assert "isnull(" not in typed and "isnull(" in fallback
     assert (typed + fallback).count("from_json(") == 2
 
 
+def test_the_archive_is_decoded_once_for_all_its_tables(plan_of):
+    plan = plan_of("archive_to_query_tables")
+    assert operators(plan, "ArrowEvalPython") == 1 and "ExistingRDD" not in plan
+
+
+def test_datasets_are_parsed_once_and_the_report_reads_each_table_once(
+    spark, odd_dir, tmp_path, plan_of, capsys
+):
+    paths = {name: f"{tmp_path}/{name}" for name in ("narrow_deals", "merchant_records")}
+    for name, path in paths.items():
+        read_table(spark, odd_dir, name).write.json(path)
+    capsys.readouterr()
+    report = load_category_datasets(
+        spark, {"all": paths["narrow_deals"]}, paths["merchant_records"], f"{tmp_path}/database"
+    )
+    assert operators(capsys.readouterr().out, "Scan json") == 2
+    report.explain("formatted")
+    assert operators(capsys.readouterr().out, "Scan") == report.count() == 7
+
+
 def test_printed_records_are_decoded_in_one_pass(plan_of):
     plan = plan_of("merge_index_exports")
     assert (operators(plan, "Scan parquet"), operators(plan, "ArrowEvalPython")) == (1, 1)
