@@ -4,7 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder.
 return the documents that remain, with the columns that they came with.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import argparse
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.llm import frames
@@ -12,6 +14,8 @@ from dealmill.llm.near_duplicates import group_near_duplicates
 from dealmill.llm.quality_rules import apply_quality_rules
 from dealmill.llm.queries import pack_for_training, read_corpus_table, score_quality
 from dealmill.llm.repeated_words import remove_repeated_words
+from dealmill.operators.ranking import keep_first
+from dealmill.session import build_session
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -44,12 +48,9 @@ def enforce_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, once even if its row is repeated."""
     grouped = group_near_duplicates(_wrapped(docs), shingle_words=5, threshold=0.8)
-    key = frames.document_key()
-    kept = grouped.where("kept").select("original")
-    documents = kept.select("original.doc_id", "original.text", "original")
-    keyed = documents.select(*frames.named(key), "original")
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("original").cast("string")))
-    return keyed.withColumn("copy", copy).where("copy = 1").select("original.*")
+    kept = grouped.where("kept").select(*frames.named(frames.document_key()), "original")
+    spelled = kept.withColumn("spelled", F.xxhash64(F.col("original").cast("string")))
+    return keep_first(spelled, ["doc", "variant"], ["spelled"]).select("original.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +75,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = frames.stored(stage(spark, docs, sf_dir))
-    return docs
+    with frames.interim_tables(spark) as store:
+        for _, stage in STAGES[:-1]:
+            docs = store(stage(spark, docs, sf_dir))
+        return frames.stored(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
