@@ -90,7 +90,9 @@ class _Join:
         to_pivots = pivots.where("similar").selectExpr("set as left", "pivot as right")
         return to_pivots.unionByName(self._compare(reduce(DataFrame.unionByName, leaves), pivots))
 
-    def _try_pivots(self, members: DataFrame, nodes: Groups, earlier: DataFrame | None) -> DataFrame:
+    def _try_pivots(
+        self, members: DataFrame, nodes: Groups, earlier: DataFrame | None
+    ) -> DataFrame:
         """Give each set without a family a new ``pivot``, and find whether they are ``similar``."""
         if earlier is not None:
             members = members.join(earlier.where("not similar"), "set", "left_semi")
@@ -115,9 +117,11 @@ class _Join:
         """Keep the nodes that have ``strangers``, sets outside their largest family."""
         families = pivots.selectExpr("set", "if(similar, pivot, set) as family")
         sizes = members.join(families, "set").groupBy("node", "family").count()
-        mixed = sizes.groupBy("node").agg((F.sum("count") - F.max("count")).alias("strangers"))
-        counted = nodes.join(members, mixed.where("strangers > 0"), ["set"])
-        return self.store(counted.select("node", "set", "strangers"))
+        mixed = sizes.groupBy("node").agg(
+            F.expr("sum(count) - max(count) as strangers"),
+            F.expr("max(struct(count, family)).family as largest"),
+        )
+        return self.store(nodes.join(members, mixed.where("strangers > 0"), ["set"]))
 
     def _descend(self, crowded: DataFrame) -> DataFrame:
         parents = crowded.groupBy("set").agg(F.collect_list("node").alias("parents"))
@@ -125,7 +129,8 @@ class _Join:
         branch = partial(_branch, forest=self.forest)
         return self.store(frames.map_batches(sets, branch, "node bigint, set bigint"))
 
-    def _compare(self, leaves: DataFrame, pivots: DataFrame) -> DataFrame:
+    def _blocks(self, pivots: DataFrame) -> DataFrame:
+        """Each set's ``own`` block. It holds sets of one pivot, all or none of them its family."""
         kind = ["pivot", "similar"]
         load = F.sum(F.col("size") + _SET_OVERHEAD)
         shares = pivots.groupBy(kind).agg(F.ceil(load / self.block_shingles).alias("blocks"))
@@ -133,27 +138,37 @@ class _Join:
         block = F.struct(
             F.xxhash64(*kind, share).alias("id"), F.expr("if(similar, pivot, null)").alias("family")
         )
-        blocks = frames.salted_join(pivots, shares, kind, ["set"]).select("set", block.alias("own"))
-        placed = self.store(leaves.select("node", "set").join(blocks, "set"))
-
-        present = placed.groupBy("node").agg(F.collect_set("own").alias("present"))
-        others = F.array_distinct(F.flatten(F.collect_list("present"))).alias("others")
-        visits = (
-            frames.salted_join(placed, present, ["node"], ["set"])
-            .groupBy("set")
-            .agg(F.first("own").alias("own"), others)
-            .join(self.shingles, "set")
-            .withColumn("other", F.explode("others"))
-            .where("(own.family = other.family) is not true")
-            .selectExpr(
-                "xxhash64(least(own.id, other.id), greatest(own.id, other.id)) as meeting",
-                "own.id as block",
-                "coalesce(own.family, set) as name",
-                "shingles",
-            )
+        return frames.salted_join(pivots, shares, kind, ["set"]).select("set", block.alias("own"))
+
+    def _visits(self, leaves: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Each set with every ``other`` block that it has to meet.
+
+        All sets of a leaf meet its strangers' few blocks. Only the strangers meet the blocks of its
+        largest family, of which there may be any number.
+        """
+        placed = self.store(leaves.join(self._blocks(pivots), "set"))
+        nodes, at_home = Groups.measure(placed, "node"), "coalesce(own.family, set) = largest"
+        strangers = placed.where(f"not {at_home}")
+        present = strangers.groupBy("node").agg(F.collect_set("own").alias("present"))
+        to_strangers = (
+            nodes.join(placed, present, ["set"])
+            .groupBy("set", "own")
+            .agg(F.explode(F.array_distinct(F.flatten(F.collect_list("present")))).alias("other"))
+        )
+        family_blocks = placed.where(at_home).selectExpr("node", "own as other").distinct()
+        to_family = nodes.join(family_blocks, strangers, ["other"]).select("set", "own", "other")
+        return to_strangers.union(to_family).where("(own.family = other.family) is not true")
+
+    def _compare(self, leaves: DataFrame, pivots: DataFrame) -> DataFrame:
+        visits = self._visits(leaves, pivots).distinct().join(self.shingles, "set")
+        meetings = visits.selectExpr(
+            "xxhash64(least(own.id, other.id), greatest(own.id, other.id)) as meeting",
+            "own.id as block",
+            "coalesce(own.family, set) as name",
+            "shingles",
         )
         compare = partial(_compare_blocks, threshold=self.forest.threshold)
-        return frames.map_groups(visits, "meeting", compare, "left bigint, right bigint")
+        return frames.map_groups(meetings, "meeting", compare, "left bigint, right bigint")
 
 
 def _smallest_ids(sets: DataFrame, links: DataFrame, store: frames.Store) -> DataFrame:
@@ -161,8 +176,8 @@ def _smallest_ids(sets: DataFrame, links: DataFrame, store: frames.Store) -> Dat
     components = connected_components(links).withColumnRenamed("node", "set")
     linked = store(sets.select("set", "digest", "first_id").join(components, "set"))
     smallest = linked.groupBy("leader").agg(F.min("first_id").alias("smallest"))
-    named = frames.salted_join(linked, smallest, ["leader"], ["set"]).select("digest", "smallest")
-    return sets.join(named, "digest", "left").selectExpr(
+    led = frames.salted_join(linked, smallest, ["leader"], ["set"]).select("digest", "smallest")
+    return sets.join(led, "digest", "left").selectExpr(
         "digest", "coalesce(smallest, first_id) as component_id"
     )
 
@@ -181,13 +196,13 @@ def group_near_duplicates(
 
     A document's set is its distinct runs of ``shingle_words`` words, with A-Z in lower case, as
     64-bit hashes. A shorter text is one shingle, and a text that is null or has no words is linked
-    with nothing. Documents are linked if the Jaccard similarity of their sets reaches ``threshold``.
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Repeated rows get the same result.
-    A document without an id is kept only if none in its group has one.
+    with nothing. Documents are linked if the Jaccard similarity of their sets reaches
+    ``threshold``. ``component_id`` is the smallest ``doc_id`` that links lead to. Repeated rows get
+    the same result. A document without an id is kept only if none in its group has one.
 
     There are no false links. A pair exactly at the threshold is found with probability ``recall``
-    at least, and a closer pair more surely. Nodes with more than ``leaf_sets`` unrelated sets branch
-    up to ``depth`` times; those still larger then are compared whole, in blocks of about
+    at least, and a closer pair more surely. Nodes with more than ``leaf_sets`` unrelated sets
+    branch up to ``depth`` times; those still larger then are compared whole, in blocks of about
     ``block_shingles`` shingles, so no candidate is ever dropped.
     """
     forest = Forest(Fraction(threshold).limit_denominator(10**6), recall, depth, seed)
