@@ -1,4 +1,4 @@
-"""The random trees of a chosen-path similarity join, and the exact comparison of two blocks of sets.
+"""The random trees of a chosen-path similarity join, and the exact comparison of blocks of sets.
 
 See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018).
 """
@@ -70,7 +70,11 @@ def children(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def similar_pairs(
-    shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: Fraction
+    shingles: np.ndarray,
+    sizes: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    threshold: Fraction,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Of sets that lie in a row in ``shingles``, all similar pairs of a left and a right one."""
     _, column, holders = np.unique(shingles, return_inverse=True, return_counts=True)

@@ -25,7 +25,9 @@ _SLOT_COLUMNS = ("size", "first_rank", "end_rank", "first_sequence", "per_sequen
 _CHAIN_PIECES = 8192
 
 
-def _tokenise(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:
+def _tokenise(
+    documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int
+) -> DataFrame:
     """Each document's ids, as pieces that fill a sequence and a last one that may not."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -76,16 +78,20 @@ def _lay_end_to_end(leftovers: DataFrame, first_sequence: int, capacity: int) ->
     )
 
 
-def _number(pieces: DataFrame, capacity: int, length_step: int, min_fill: float) -> tuple[DataFrame, int]:
+def _number(
+    pieces: DataFrame, capacity: int, length_step: int, min_fill: float
+) -> tuple[DataFrame, int]:
     """Give each piece the ``number`` that :func:`_slots` has for it; also count the sequences."""
     size = F.expr(f"(length + {length_step - 1}) div {length_step}").alias("size")
     sized = pieces.select("piece", "doc_id", "start", "length", size)
+    # What is collected and broadcast here is bounded by the number of sizes, and its square.
     histogram = dict(sized.groupBy("size").count().collect())
     plan = plan_bins(histogram, capacity // length_step, min_fill)
 
     ranked = Groups.measure(sized, "size").number(sized, ["doc_id", "start", "piece"], "rank")
     slots = pieces.sparkSession.createDataFrame(_slots(plan, histogram))
-    slotted = ranked.join(F.broadcast(slots), "size").where("rank > first_rank and rank <= end_rank")
+    in_slot = "rank > first_rank and rank <= end_rank"
+    slotted = ranked.join(F.broadcast(slots), "size").where(in_slot)
     number = F.expr("first_sequence + (rank - 1 - first_rank) div coalesce(per_sequence, 1)")
     return frames.stored(slotted.withColumn("number", number)), sum(plan.values())
 
@@ -102,8 +108,9 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in the document, ``doc_tokens``,
     ``sequence_id``, the gapless ``offset`` there, ``token_ids`` (little-endian 32-bit) and their
-    ``ids_crc32``. Each id lies in exactly one piece. A null or empty text is the end id alone. Every
-    row is packed, also a repeated one or one without an id, and other input columns are ignored.
+    ``ids_crc32``. Each id lies in exactly one piece. A null or empty text is the end id alone.
+    Every row is packed, also a repeated one or one without an id, and other input columns are
+    ignored.
 
     The planner rounds lengths up to multiples of ``length_step``, so its work grows with
     ``capacity / length_step``. A document is cut where it exceeds a sequence. It may be cut once
@@ -128,7 +135,10 @@ def pack_documents(
     parts = _lay_end_to_end(numbered.where("per_sequence is null"), planned, capacity)
     skipped, taken = (F.col(name).cast("int") * _ID_BYTES for name in ("skipped", "length"))
     cut = lookup(pieces.drop("length"), parts, ["piece"], ["piece"], "inner").withColumns(
-        {"start": F.expr("start + skipped"), "token_ids": F.substring("token_ids", skipped + 1, taken)}
+        {
+            "start": F.expr("start + skipped"),
+            "token_ids": F.substring("token_ids", skipped + 1, taken),
+        }
     )
     return whole.select(_RESULT).union(cut.withColumns(checksum).select(_RESULT))
 

@@ -57,7 +57,8 @@ class Lattice:
         self._score_of, self._by_merges = scores, by_merges
         self._pieces = [*scores, *(letter for letter in alphabet if letter not in scores)]
         self._symbol_of = np.full(0x110000, _FOREIGN, np.int32)
-        self._symbol_of[_code_points("".join(alphabet))] = _FIRST_CHARACTER + np.arange(len(alphabet))
+        letters = _code_points("".join(alphabet))
+        self._symbol_of[letters] = _FIRST_CHARACTER + np.arange(len(letters))
 
         self._lengths = np.array([*map(len, self._pieces), 1])
         symbols = np.append(self._symbol_of[_code_points("".join(self._pieces))], _FOREIGN)
@@ -149,13 +150,19 @@ class PieceCodec(PieceVocabulary):
     def __init__(self, definition: bytes):
         super().__init__(definition)
         fields = message_fields(definition)
-        pieces = [dict(message_fields(v)) for field, v in fields if field == vocabularies.PIECES_FIELD]
+        pieces = [
+            dict(message_fields(v)) for field, v in fields if field == vocabularies.PIECES_FIELD
+        ]
         self._texts = [piece[_TEXT_FIELD].decode() for piece in pieces]
-        self._scores = [struct.unpack("<f", piece.get(_SCORE_FIELD, bytes(4)))[0] for piece in pieces]
+        self._scores = [
+            struct.unpack("<f", piece.get(_SCORE_FIELD, bytes(4)))[0] for piece in pieces
+        ]
         self._types = np.array([piece.get(_TYPE_FIELD, _NORMAL) for piece in pieces])
         plain = np.isin(self._types, [_NORMAL, _UNKNOWN, _CONTROL, _BYTE]).all()
         if not plain or self.model_type not in (vocabularies.UNIGRAM, vocabularies.BPE):
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError(
+                "Only unigram and BPE models without user-defined pieces are supported"
+            )
         self._normal_ids = np.flatnonzero(self._types == _NORMAL)
         self._byte_ids = sorted(np.flatnonzero(self._types == _BYTE), key=self._texts.__getitem__)
         self._dummy_prefix = self.section(vocabularies.NORMALIZER_FIELD).get(_DUMMY_PREFIX_FIELD, 1)
@@ -231,8 +238,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` stand for.
 
-    A null or empty list gives the empty text. Control ids leave no trace, null ids and those outside
-    the model read as the unknown piece, and bytes that form no character become U+FFFD.
+    A null or empty list gives the empty text. Control ids leave no trace, null ids and those
+    outside the model read as the unknown piece, and bytes that form no character become U+FFFD.
     """
     codec = _shared_codec(rows, model_path)
 

@@ -40,7 +40,9 @@ class FourierFeatures:
         return 2 * self.frequencies.shape[1] + 1
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        standard = np.clip((statistics - self.centre) / self.scale, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        standard = np.clip(
+            (statistics - self.centre) / self.scale, -_MAX_DEVIATIONS, _MAX_DEVIATIONS
+        )
         phases = standard @ self.frequencies
         waves = np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(phases.shape[1])
         return np.column_stack([waves, np.ones(len(waves))])
@@ -102,7 +104,9 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
         frames.CACHE_SIZED_BYTES,
     )
     examples = measured.drop("text").distinct().join(targets, "doc_id")
-    return examples.select("statistics", "label", F.pmod(F.hash("statistics"), _FOLDS).alias("fold"))
+    return examples.select(
+        "statistics", "label", F.pmod(F.hash("statistics"), _FOLDS).alias("fold")
+    )
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures, count: int) -> np.ndarray:
@@ -122,9 +126,10 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, count: int
 
     shares = examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK))
     partial_sums = shares.mapInArrow(sum_partition, "cell bigint, value double")
-    cells = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    cells = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    triangles = cells.sort_by("cell")["value"].to_numpy().reshape(_FOLDS, -1)
     sums = np.zeros((_FOLDS, size, size))
-    sums[:, rows, columns] = sums[:, columns, rows] = cells["value"].to_numpy().reshape(_FOLDS, -1)
+    sums[:, rows, columns] = sums[:, columns, rows] = triangles
     return sums
 
 
@@ -144,7 +149,9 @@ def _calibrate(examples: DataFrame, features: FourierFeatures, by_fold: np.ndarr
         raw = (features(_matrix(statistics)) * by_fold[folds.to_numpy()]).sum(axis=1)
         return [np.clip(raw, -0.5, 1.5)]
 
-    scored = frames.extend(examples, unseen_score, [F.col("statistics"), F.col("fold")], "raw double")
+    scored = frames.extend(
+        examples, unseen_score, [F.col("statistics"), F.col("fold")], "raw double"
+    )
     steps = scored.groupBy(F.floor(F.col("raw") * _CALIBRATION_STEPS)).agg(
         F.avg("raw"), F.avg("label"), F.count("*")
     )
@@ -178,9 +185,12 @@ def fit_quality_model(
         ).first()
         features = FourierFeatures(np.array(means[:-1]), np.maximum(spreads[:-1], 0.01), drawn)
         if spreads[-1] == 0:
-            return QualityModel(features, np.zeros(features.width), np.zeros(1), np.array(means[-1:]))
+            return QualityModel(
+                features, np.zeros(features.width), np.zeros(1), np.array(means[-1:])
+            )
         folds = _normal_equations(examples, features, count)
         total = folds.sum(axis=0)
         penalty = min(_PENALTIES, key=lambda penalty: _unseen_error(folds, penalty))
         by_fold = np.array([_solve(total - fold, penalty) for fold in folds])
-        return QualityModel(features, _solve(total, penalty), *_calibrate(examples, features, by_fold))
+        calibration = _calibrate(examples, features, by_fold)
+    return QualityModel(features, _solve(total, penalty), *calibration)

@@ -71,7 +71,9 @@ def measure_texts(documents: DataFrame, limits: QualityLimits = QualityLimits())
     words, lines, triples = (f"{name}_{part}" for part in ("words", "lines", "triples"))
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
     parsed = (
-        documents.withColumn(words, computed_once(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)))
+        documents.withColumn(
+            words, computed_once(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0))
+        )
         .withColumn(triples, computed_once(_sorted_triples(F.col(words))))
         .withColumn(lines, worded_lines)
     )
@@ -129,10 +131,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Remove boilerplate lines from ``text``, and add whether each document is to be ``kept``.
 
-    Lines are compared in lower case, with white space folded and every number as 0. They are counted
-    per ``host`` in distinct documents. Exact copies count once, so that a text does not become
-    boilerplate by being copied. A document is ``depleted`` if less than the minimum share of its
-    characters remains, and is kept unless it is depleted or ``base_failed``. Also adds
+    Lines are compared in lower case, with white space folded and every number as 0. They are
+    counted per ``host`` in distinct documents. Exact copies count once, so that a text does not
+    become boilerplate by being copied. A document is ``depleted`` if less than the minimum share of
+    its characters remains, and is kept unless it is depleted or ``base_failed``. Also adds
     ``n_removed_lines`` and the columns of :func:`measure_texts`, which describe the input text.
 
     A null host is a host of its own. A null text stays null and fails for want of words. Repeated

@@ -93,11 +93,11 @@ def remove_repeated_bytes(
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document. Strings are judged
     on the input, may overlap and never cross documents. Adds ``kept_bytes`` (binary, because a cut
-    may fall inside a character), ``n_bytes``, ``n_removed`` and ``removed_spans`` (maximal ranges of
-    UTF-8 bytes, end exclusive).
+    may fall inside a character), ``n_bytes``, ``n_removed`` and ``removed_spans`` (maximal ranges
+    of UTF-8 bytes, end exclusive).
 
-    A null text counts as empty, and one shorter than the minimum stays whole. Rows with equal id and
-    text are one document and get the same result; null ids come last.
+    A null text counts as empty, and one shorter than the minimum stays whole. Rows with equal id
+    and text are one document and get the same result; null ids come last.
 
     An index holds about ``shard_stretches`` stretches, and never more than nine times as many.
     """

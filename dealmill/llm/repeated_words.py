@@ -42,7 +42,9 @@ def partition_by_prefix(
     suffixes = (
         suspects.withColumn("words", F.split(F.col("content").cast("string"), " "))
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .withColumns({"start": F.expr("start + skipped"), "prefix": F.lit(0), "crowded": F.lit(True)})
+        .withColumns(
+            {"start": F.expr("start + skipped"), "prefix": F.lit(0), "crowded": F.lit(True)}
+        )
     )
     length, any_crowded = 0, True
     while any_crowded and length < depth:
@@ -50,7 +52,9 @@ def partition_by_prefix(
         longer = F.when(F.col("crowded"), F.xxhash64(_leading_words(length)))
         suffixes = suffixes.withColumn("prefix", longer.otherwise(F.col("prefix")))
         sizes = suffixes.where("crowded").groupBy("prefix").count()
-        crowded = store(sizes.where(f"count > {subtree_leaves}").selectExpr("prefix", "true crowded"))
+        crowded = store(
+            sizes.where(f"count > {subtree_leaves}").selectExpr("prefix", "true crowded")
+        )
         suffixes, any_crowded = suffixes.drop("crowded"), not crowded.isEmpty()
         if any_crowded and fits_broadcast(crowded):
             suffixes = suffixes.join(F.broadcast(crowded), "prefix", "left")
@@ -104,7 +108,8 @@ def _cut_words(texts: pa.Array, spans: list[stretches.Spans]) -> frames.Columns:
                 parts.append(text[kept_from : words.starts[start] - begin])
                 kept_from = words.starts[end] - begin
             else:
-                parts.append(text[kept_from : word_ends[start - 1] - begin] if start > first else b"")
+                kept_to = word_ends[start - 1] - begin if start > first else 0
+                parts.append(text[kept_from:kept_to])
                 kept_from = len(text)
         remaining.append(b"".join([*parts, text[kept_from:]]))
         begin += len(text)
@@ -125,8 +130,8 @@ def remove_repeated_words(
     A null text comes back empty, and one shorter than the window comes back whole. Rows with equal
     id and text are one document and get the same result; null ids come last.
 
-    ``subtree_leaves`` bounds a task's memory. The subtrees are built in ``passes`` shares, one after
-    the other, which bounds the shuffle files that exist at once. Neither changes the result.
+    ``subtree_leaves`` bounds a task's memory. The subtrees are built in ``passes`` shares, one
+    after the other, which bounds the shuffle files that exist at once. Neither changes the result.
     """
 
     def first_occurrences(suspects: DataFrame, store: frames.Store) -> DataFrame:

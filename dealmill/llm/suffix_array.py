@@ -45,7 +45,7 @@ def sort_suffixes(text: np.ndarray, depth: int | None = None) -> np.ndarray:
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
-    """From a Burrows-Wheeler transform, what each suffix shares with the row above, up to ``limit``.
+    """From a Burrows-Wheeler transform, what each row shares with that above, up to ``limit``.
 
     The rows that begin with one string form an interval. Extending the intervals of all strings of
     length n backwards by a symbol gives those of length n + 1, and where such an interval ends for

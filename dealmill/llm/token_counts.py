@@ -62,7 +62,9 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, cache_folder: str)
 
     with frames.interim_tables(spark) as store:
         holders = digests.groupBy("digest").agg(F.min(F.struct(*key)).alias("holder"))
-        misses = store(holders.join(cache.read(), "digest", "left_anti").select("digest", "holder.*"))
+        misses = store(
+            holders.join(cache.read(), "digest", "left_anti").select("digest", "holder.*")
+        )
         if not misses.isEmpty():
             contents = texts.join(misses, list(key)).dropDuplicates(list(key))
             cache.append(_encode_and_count(contents, vocabulary))

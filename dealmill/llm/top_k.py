@@ -59,7 +59,9 @@ class Vectors:
         """Runs of similar length, longest first."""
         ordered, first = self[np.lexsort((self.ids, -self.norms))], 0
         while first < len(ordered.ids):
-            similar = np.count_nonzero(ordered.norms[first:] * _LENGTH_RATIO >= ordered.norms[first])
+            similar = np.count_nonzero(
+                ordered.norms[first:] * _LENGTH_RATIO >= ordered.norms[first]
+            )
             size = min(max(similar, _BUCKET_VECTORS.start), _BUCKET_VECTORS.stop)
             yield ordered[first : first + size]
             first += size
@@ -97,7 +99,9 @@ def prune_by_coordinates(
         yield near[(np.abs(angles[np.ix_(focus, near)] - own[focus, None]) <= reach).all(axis=0)]
 
 
-def _search_bucket(queries: Vectors, floors: np.ndarray, bucket: Vectors, k: int) -> Iterator[Pairs]:
+def _search_bucket(
+    queries: Vectors, floors: np.ndarray, bucket: Vectors, k: int
+) -> Iterator[Pairs]:
     """Query rows, vector ids and scores, among them all of each query's k best above its floor."""
     most = queries.norms * bucket.norms[0] * (1 + _SLACK)
     cosines = np.divide(floors, most, out=np.zeros(len(most)), where=most > 0)
@@ -106,7 +110,8 @@ def _search_bucket(queries: Vectors, floors: np.ndarray, bucket: Vectors, k: int
     if len(rows := np.flatnonzero((floors <= most) & selective)):
         for row, near in zip(rows, prune_by_coordinates(queries[rows], cosines[rows], bucket)):
             if len(near):
-                yield np.full(len(near), row), bucket.ids[near], queries[[row]].times(bucket[near])[0]
+                (scores,) = queries[[row]].times(bucket[near])
+                yield np.full(len(near), row), bucket.ids[near], scores
 
     if len(rows := np.flatnonzero((floors <= most) & ~selective)):
         long_enough = bucket[bucket.norms >= max(cosines[rows].min(), 0) * bucket.norms[0]]
@@ -170,16 +175,19 @@ def top_inner_products(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Ties go to the smaller
-    id, and with ``exclude_self`` a query does not find its own id. Integer vectors give exact bigint
-    scores. A row takes no part if its id or vector is null, or a component is null or not finite.
-    A repeated id counts once, with its smallest vector, and missing components count as zero.
+    id, and with ``exclude_self`` a query does not find its own id. Integer vectors give exact
+    bigint scores. A row takes no part if its id or vector is null, or a component is null or not
+    finite. A repeated id counts once, with its smallest vector, and missing components count as
+    zero.
 
     A task holds about ``shard_vectors`` vectors and ``block_queries`` queries at a time.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
-    elements = [rows.select("embedding").schema[0].dataType.elementType for rows in (queries, vectors)]
+    elements = [
+        rows.select("embedding").schema[0].dataType.elementType for rows in (queries, vectors)
+    ]
     kind = "bigint" if all(isinstance(element, IntegralType) for element in elements) else "double"
     band = F.coalesce(F.ceil(F.log(_LENGTH_RATIO, "norm")), F.lit(_ZERO_BAND))
     vectors = frames.stored(_usable(vectors, kind).withColumn("band", band))

@@ -8,8 +8,8 @@ Rules are rows of ``rule``, ``verdict`` (``allow`` or ``block``) and ``kind``:
 
 * A ``site`` rule is a host and the start of a path, like ``example.org/en/``. It fits that host and
   all its subdomains. The longest site rule that fits decides; of equally long ones, a block.
-* A ``pattern`` rule is searched in all that follows ``://``, in any case. ``*`` is any text, ``^`` a
-  separator or the end, a leading ``||`` the start of a host label, and a final ``|`` the end.
+* A ``pattern`` rule is searched in all that follows ``://``, in any case. ``*`` is any text, ``^``
+  a separator or the end, a leading ``||`` the start of a host label, and a final ``|`` the end.
   Patterns decide where no site rule fits, and one that allows overrides those that block.
 """
 
@@ -107,14 +107,12 @@ def compile_rules(rules: DataFrame) -> DataFrame:
     start, end = either(rule.startswith("||"), _LABEL_START), either(rule.endswith("|"), r"\z")
     pattern_regex = F.concat(F.lit("(?is)"), start, body, end)
 
-    as_pattern = F.when(is_site, F.concat(F.lit("||"), rule, either(host_only, "^"))).otherwise(rule)
+    site_as_pattern = F.concat(F.lit("||"), rule, either(host_only, "^"))
     tier = F.when(is_site, 2).when(F.col("verdict") == ALLOW, 1).otherwise(0)
     return rules.where(known).select(
         F.when(is_site, site_regex).otherwise(pattern_regex).alias("regex"),
-        _whole_tokens(as_pattern).alias("tokens"),
-        F.struct(tier.alias("tier"), F.length(rule).alias("length"), "verdict", "kind", "rule").alias(
-            "precedence"
-        ),
+        _whole_tokens(F.when(is_site, site_as_pattern).otherwise(rule)).alias("tokens"),
+        F.struct(tier, F.length(rule), "verdict", "kind", "rule").alias("precedence"),
     )
 
 
@@ -131,10 +129,10 @@ def index_rules(compiled: DataFrame, url_tokens: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Add each ``url``'s ``host``, ``path`` and ``verdict``, and the rule that decided.
 
-    That is in ``rule`` if it is a site rule and in ``pattern`` if it is a pattern. With neither, the
-    verdict is ``default``. The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``,
-    with A-Z in lower case, and the path goes on from there up to ``?`` or ``#``. A null URL or one
-    without ``://`` has both empty. No row is dropped, and repeated URLs are judged once.
+    That is in ``rule`` if it is a site rule and in ``pattern`` if it is a pattern. With neither,
+    the verdict is ``default``. The host is what follows the first ``://`` up to ``/``, ``?`` or
+    ``#``, with A-Z in lower case, and the path goes on from there up to ``?`` or ``#``. A null URL
+    or one without ``://`` has both empty. No row is dropped, and repeated URLs are judged once.
     """
     name = frames.spare_name(pages)
     after_scheme = F.regexp_extract(F.col("url").cast("string"), "(?s)://(.*)", 1)

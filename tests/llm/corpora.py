@@ -40,7 +40,8 @@ def prose(chance: random.Random, count: int) -> str:
     """So many invented words, of which a few are frequent."""
     syllables = ["ka", "lo", "mi", "nu", "ré", "so", "ti", "ung", "ver", "zu"]
     return " ".join(
-        "".join(chance.choices(syllables, k=chance.choice([1, 1, 2, 3, 4, 5]))) for _ in range(count)
+        "".join(chance.choices(syllables, k=chance.choice([1, 1, 2, 3, 4, 5])))
+        for _ in range(count)
     )
 
 
@@ -53,7 +54,7 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
 
 
 def repetitive_corpus(seed: int = 0) -> list[tuple[int, str | None]]:
-    """Odd texts, copies, near copies, shared passages and one very long text, under shuffled ids."""
+    """Odd texts, copies, near copies, shared passages and a long text, under shuffled ids."""
     chance = random.Random(seed)
     base, passage, long = prose(chance, 200), prose(chance, 60), prose(chance, 30_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base, base.replace(" ", "\n "), f"{long} {long[:900]}"]

@@ -55,7 +55,9 @@ def test_query_on_the_samples(spark, data_dir):
 
 def test_defaults_are_five_words_and_a_similarity_of_four_fifths(spark):
     rows = tangled_corpus()
-    assert_rows(group_near_duplicates(documents(spark, rows)).select(*RESULT), all_pairs(rows, 5, 80))
+    assert_rows(
+        group_near_duplicates(documents(spark, rows)).select(*RESULT), all_pairs(rows, 5, 80)
+    )
 
 
 def test_tiny_leaves_and_blocks_lose_no_link(spark, either_plan):

@@ -16,8 +16,9 @@ from dealmill.session import scratch_folder
 from tests.support import frame, rows_of
 
 SCHEMA = "doc_id long, text string, source string, url string, vec_id long, embedding array<float>"
-CLASHING = """doc variant _working _WORKING_doc digest set node host address token rule verdict score
-    kept n_words n_bytes n_tokens ids start length piece rank norm id count original""".split()
+CLASHING = """doc variant _working _WORKING_doc digest set node host address token rule verdict
+    score kept n_words n_bytes n_tokens ids start length piece rank norm id count
+    original""".split()
 
 OPERATORS = {
     "top_k": lambda rows: top_inner_products(rows, rows, 2),

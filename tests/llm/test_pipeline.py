@@ -28,7 +28,9 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     bodies = {doc_id: prose(chance, 150) for doc_id in range(100, 115)}
     footer, passage = prose(chance, 12), " ".join(words_of(clean[1])[:60])
     texts = clean | junk | {doc_id: f"{body}\n{footer}" for doc_id, body in bodies.items()}
-    texts |= {200: clean[0], 201: edited(chance, clean[0], 1), 202: f"{passage} {prose(chance, 99)}"}
+    texts |= {
+        200: clean[0], 201: edited(chance, clean[0], 1), 202: f"{passage} {prose(chance, 99)}"
+    }
     rows = [*texts.items(), (2, clean[2]), (None, clean[3]), *enumerate(ODD_TEXTS, 300)]
     labels = [(doc_id, int(doc_id not in junk)) for doc_id in texts]
     folder = write_folder(spark, tmp_path, rows, labels)

@@ -72,7 +72,9 @@ def measures_of(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeats = {at + word for at, each in enumerate(triples) if counts[each] > 1 for word in range(3)}
+    repeats = {
+        at + word for at, each in enumerate(triples) if counts[each] > 1 for word in range(3)
+    }
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(repeats) > 50 * len(words)
     duplicates = len(lines) - len(set(lines))

@@ -74,7 +74,9 @@ def unigram_model(scores: dict[str, float]) -> bytes:
     """A model file with hand-picked scores, made up for the test."""
     entries = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in scores.items())]
     pieces = [
-        b"\x0a%c%s\x15%s\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        b"\x0a%c%s\x15%s\x18%c" % (
+            len(text.encode()), text.encode(), struct.pack("<f", score), kind
+        )
         for text, score, kind in entries
     ]
     return b"".join(b"\x0a%c%s" % (len(piece), piece) for piece in pieces)
@@ -83,9 +85,8 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 @settings(deadline=None, database=None, max_examples=40)
 @given(st.lists(st.text("abc xy", max_size=30), min_size=1, max_size=20))
 def test_unigram_models_get_the_best_path(texts):
-    model = unigram_model(
-        {"▁": -3, "a": -2, "b": -2.5, "c": -4, "ab": -4.5, "▁a": -3.25, "bc": -3, "aaa": -5, "cy": -9}
-    )
+    letters = {"▁": -3, "a": -2, "b": -2.5, "c": -4}
+    model = unigram_model(letters | {"ab": -4.5, "▁a": -3.25, "bc": -3, "aaa": -5, "cy": -9})
     expected = SentencePieceProcessor(model_proto=model).encode(texts)
     assert encoded(PieceCodec(model), texts) == expected
 
@@ -105,7 +106,9 @@ def test_encoding_and_decoding_in_spark(spark):
 def test_decoding_odd_ids(spark):
     hello, half_a_letter = library().encode("hello"), library().piece_to_id("<0xC3>")
     lists = [None, [], [1, *hello, 2], [*hello, None, 10**6], [half_a_letter, *hello]]
-    decoded = decode_pieces(frame(spark, "n int, ids array<int>", enumerate(lists)), queries.PIECE_MODEL)
+    decoded = decode_pieces(
+        frame(spark, "n int, ids array<int>", enumerate(lists)), queries.PIECE_MODEL
+    )
     texts = ["", "", "hello", library().decode([*hello, 0, 0]), "\ufffd hello"]
     assert rows_of(decoded, "n", "text") == list(enumerate(texts))
 

@@ -47,7 +47,9 @@ def test_many_shards_with_ties_zeros_and_a_hot_vector(spark, dimensions, spread)
 
 def test_unusable_rows_take_no_part_and_a_repeated_id_counts_once(spark):
     vectors = {1: [1.5, -2.0], 2: [-1.0], 3: [], 4: [0.5, 0.25, 8.0]}
-    odd = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0]), (2, [3.0])]
+    odd = [
+        (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0]), (2, [3.0])
+    ]
     rows = frame(spark, SCHEMA.format("double"), [*vectors.items(), *vectors.items(), *odd])
     found = top_inner_products(rows, rows, 10, exclude_self=False)
     assert_rows(found, brute_force(vectors, vectors, 10, exclude_self=False))
@@ -56,7 +58,9 @@ def test_unusable_rows_take_no_part_and_a_repeated_id_counts_once(spark):
 def test_integer_scores_stay_exact_beyond_double_precision(spark):
     vectors = {vec_id: [2**30, vec_id] for vec_id in range(1, 6)}
     rows = frame(spark, SCHEMA.format("bigint"), vectors.items())
-    assert_rows(top_inner_products(rows, rows, 2, shard_vectors=2), brute_force(vectors, vectors, 2))
+    assert_rows(
+        top_inner_products(rows, rows, 2, shard_vectors=2), brute_force(vectors, vectors, 2)
+    )
 
 
 def test_coordinate_pruning_excludes_most_of_a_bucket_and_no_result():

@@ -33,9 +33,13 @@ def test_query_on_the_samples(spark, data_dir):
 def test_site_rules_on_odd_addresses(spark, either_plan):
     hosts = ["org", "EXAMPLE.org", "a.b.example.org", "myexample.org", "example.org:80", ".com"]
     hosts += ["", "xorg", "É.COM", "u@example.org", "line\n.org", "example.org.", "org\n"]
-    tails = ["", "/", "/es/", "/ES/", "/es", "/en/12?q#r", "?x=/de/", "#a.com/de/", "/fr/\n", "/de/x"]
+    tails = [
+        "", "/", "/es/", "/ES/", "/es", "/en/12?q#r", "?x=/de/", "#a.com/de/", "/fr/\n", "/de/x"
+    ]
     urls = [f"http://{host}{tail}" for host in hosts for tail in tails]
-    urls += [None, "", "example.org/es/", "://org/", "a://b/c://example.org/es/", *["x://org/"] * 30]
+    urls += [
+        None, "", "example.org/es/", "://org/", "a://b/c://example.org/es/", *["x://org/"] * 30
+    ]
     rows = [*enumerate(urls), (None, "http://com/de/")]
     judged = judge_urls(frame(spark, PAGE_SCHEMA, rows), rule_table(spark, queries.SITE_RULES))
     assert_rows(judged, [(page_id, url, *by_site_rules(url), None) for page_id, url in rows])
@@ -43,7 +47,9 @@ def test_site_rules_on_odd_addresses(spark, either_plan):
 
 def test_patterns_decide_where_no_site_rule_fits(spark):
     blocked = ["||ads.", "/login^", ".exe|", "/a/*/z^", "track", "/(x+)/"]
-    patterns = [*((BLOCK, rule) for rule in blocked), (ALLOW, "/login/help^"), (None, "/"), (BLOCK, "")]
+    patterns = [
+        *((BLOCK, rule) for rule in blocked), (ALLOW, "/login/help^"), (None, "/"), (BLOCK, "")
+    ]
     expected = {
         "http://ADS.site.test/": ("||ads.", BLOCK),
         "http://eu.ads.site.test": ("||ads.", BLOCK),
@@ -61,11 +67,15 @@ def test_patterns_decide_where_no_site_rule_fits(spark):
     }
     rules = rule_table(spark, [(ALLOW, "Trusted.test")], patterns)
     judged = judge_urls(frame(spark, PAGE_SCHEMA, enumerate(expected)), rules)
-    assert {url: tuple(rest) for url, *rest in rows_of(judged, "url", "pattern", "verdict")} == expected
+    assert {
+        url: tuple(rest) for url, *rest in rows_of(judged, "url", "pattern", "verdict")
+    } == expected
 
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark):
     tokens = frame(spark, "token string", [("example",)] * 5 + [("org",)] * 9 + [("en",)] * 2)
-    rules = rule_table(spark, [(BLOCK, "example.org/en/1")], [(BLOCK, "*en*"), (BLOCK, "/org/new/")])
+    rules = rule_table(
+        spark, [(BLOCK, "example.org/en/1")], [(BLOCK, "*en*"), (BLOCK, "/org/new/")]
+    )
     index = index_rules(compile_rules(rules), tokens).select(F.col("precedence.rule"), "token")
     assert dict(rows_of(index)) == {"example.org/en/1": "en", "*en*": "", "/org/new/": "new"}
