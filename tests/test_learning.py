@@ -20,6 +20,8 @@ from tests.brute_force import grouped, sql_rows, table, values
 from tests.rough_runs import deliver
 from tests.support import assert_same_rows, at, frame, records_of, rows_of
 
+EVENT = "message_id bigint, full_name string, subscribed_to array<string>, event_time timestamp"
+
 
 def items_by_user(rows, item: str) -> dict[int, set]:
     return {own[0]["user_id"]: {row[item] for row in own} for own in grouped(rows, "user_id")}
@@ -123,35 +125,36 @@ def test_segments_explain_a_good_part_of_the_variation(spark, data_dir):
 
 
 def test_equal_profiles_share_a_segment_when_there_are_few(spark):
-    layout = (
-        "message_id bigint, full_name string, subscribed_to array<string>, event_time timestamp"
-    )
-    events = frame(spark, layout, [(1, "a", ["spa"]), (2, "b", ["spa"] * 3), (3, "c", ["gym"])])
+    events = frame(spark, EVENT, [(1, "a", ["spa"]), (2, "b", ["spa"] * 3), (3, "c", ["gym"])])
     a, b, c = (segment for *_, segment in rows_of(segments.segment_shoppers(events)))
     assert a == b != c
 
 
 def test_every_category_has_a_dimension_of_its_own(spark):
-    layout = "message_id bigint, full_name string, subscribed_to array<string>, event_time timestamp"
-    events = frame(spark, layout, [(n, f"name{n}", [f"category{n}"] * 2) for n in range(600)])
+    events = frame(spark, EVENT, [(n, f"name{n}", [f"category{n}"] * 2) for n in range(600)])
     vectors = [row["features"] for row in segments.taste_profiles(events).collect()]
     assert sorted(tuple(vector.indices) for vector in vectors) == [(n,) for n in range(600)]
     assert {tuple(vector.values) for vector in vectors} == {(1.0,)}
 
 
 def test_word_features_are_honoured_however_many_categories_there_are(spark):
-    examples = frame(spark, "category string, text string", [(f"c{n}", f"w{n}") for n in range(260)])
+    examples = frame(
+        spark, "category string, text string", [(f"c{n}", f"w{n}") for n in range(260)]
+    )
     assert categoriser.train_categoriser(examples, 2**14).stages[1].getNumFeatures() == 2**14
 
 
 def test_appeal_follows_price_and_place_where_users_prefer_them(spark, data_dir):
-    reactions = read_parquet(spark, table_path(data_dir, "deal_reactions"), "interactions")
-    model = AppealModel.train(
-        usable_interactions(reactions),
-        current_deals(read_table(spark, data_dir, "wide_deals")),
-        attach_user_location(spark, data_dir),
+    catalogue = current_deals(read_table(spark, data_dir, "wide_deals"))
+    model, by_taste_alone = (
+        AppealModel.train(
+            usable_interactions(read_parquet(spark, table_path(data_dir, log), "interactions")),
+            catalogue,
+            attach_user_location(spark, data_dir),
+        )
+        for log in ("deal_reactions", "interactions")
     )
-    assert model.held_out_auc > 0.7
+    assert model.held_out_auc > by_taste_alone.held_out_auc > 0.5
     assert model.weights["taste"] > 0 and model.weights["is_near"] > 0 > model.weights["price_gap"]
 
 
