@@ -322,7 +322,7 @@ def load_deal_tables(
 def refresh_versions(
     spark: SparkSession, history: str, cached: str, view: str, rebuild: bool = False
 ) -> None:
-    """Bring the table of deal versions up to date with the archive's new writes, or --rebuild it."""
+    """Take the archive's new writes into the table of deal versions, or --rebuild it."""
     catalogue_jobs.VersionView(spark, view).catch_up(RawArchive(spark, history, cached), rebuild)
 
 

@@ -17,7 +17,7 @@ from dealmill.schemas import ddl
 LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _SEAL = "_seal"
-# Put first in every string of a text, this tells strings from other values once all are read as text.
+# Put first in every string, this tells strings from other values once all are read as text.
 _STRING_TAG = "s"
 _STRING_BODY = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -33,8 +33,9 @@ def with_json_object(
     """Add ``text`` parsed as ``schema``; null unless it is one complete JSON object that fits.
 
     Spark's parser stops after the first value and keeps what it read of a cut-off one. So the text
-    is put in a list between two seals, and must come out as the one value between them. A seal holds
-    a hash of the text, which the text cannot forge. ``schema`` is a struct, or a map of strings.
+    is put in a list between two seals, and must come out as the one value between them. A seal
+    holds a hash of the text, which the text cannot forge. ``schema`` is a struct, or a map of
+    strings.
     """
     kind = DataType.fromDDL(schema)
     sealed = StructType([*kind]).add(_SEAL, "string") if isinstance(kind, StructType) else kind
@@ -63,14 +64,18 @@ def _members_as(members: Column, kind: StructType | MapType) -> Column:
     if isinstance(kind, MapType):
         values = F.transform_values(members, lambda _, raw: _read_as(raw, kind.valueType))
         return F.transform_keys(values, lambda key, _: F.substr(key, F.lit(2)))
-    return F.struct(*(_read_as(members[_STRING_TAG + field.name], field.dataType) for field in kind))
+    return F.struct(
+        *(_read_as(members[_STRING_TAG + field.name], field.dataType) for field in kind)
+    )
 
 
 def _last_of_each_name(members: Column) -> Column:
     def without_repeats(all_members: Column) -> Column:
         names = F.map_keys(all_members)
         distinct, values = F.array_distinct(names), F.reverse(F.map_values(all_members))
-        last = F.transform(distinct, lambda key: values[F.array_position(F.reverse(names), key) - 1])
+        last = F.transform(
+            distinct, lambda key: values[F.array_position(F.reverse(names), key) - 1]
+        )
         unique = F.size(distinct) == F.size(names)
         return F.when(unique, all_members).otherwise(F.map_from_arrays(distinct, last))
 
@@ -97,7 +102,8 @@ def with_tolerant_json_object(rows: DataFrame, name: str, text: Column, schema:
     """Like :func:`with_json_object`, but slower, and null only for text that is no JSON object.
 
     A value that does not fit its type is null on its own. A repeated name counts by its last value,
-    whatever the session's settings. An object or array in the place of a plain value reads as empty.
+    whatever the session's settings. An object or array in the place of a plain value reads as
+    empty.
     """
     kind = DataType.fromDDL(schema)
     tagged = F.regexp_replace(text, _STRING_BODY, f'"{_STRING_TAG}$1')
@@ -113,7 +119,9 @@ def with_any_json_object(rows: DataFrame, name: str, text: Column, schema: str)
     return retried.withColumn(name, F.coalesce(name, "_retried")).drop("_retried")
 
 
-def with_json_members(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
+def with_json_members(
+    rows: DataFrame, name: str, text: Column, members: Sequence[str]
+) -> DataFrame:
     """:func:`with_any_json_object` for ``members`` that may each hold any value."""
     direct = with_json_object(rows, name, text, variant_members(members))
     misfit = F.when(F.isnull(name), text)

@@ -104,7 +104,7 @@ class AspectModel:
         return cls(checkpoint(shared.selectExpr("* except (total)", "popularity / total as share")))
 
     def recommend(self, ratings: DataFrame, limit: int) -> DataFrame:
-        """Each user's best new items: their weight in the aspect times the share, plus popularity."""
+        """Each user's best new items, by their weight in the aspect times share plus popularity."""
         aspects, weights = self.items.select("item", "aspect"), ratings.drop("aspect")
         tastes = (
             lookup(weights, aspects, ["item"], ["user"], "inner")

@@ -32,7 +32,9 @@ def among(rows: DataFrame, key: str) -> Column:
 
     It lists the values if they are few, and else holds for all. Use it to skip work, not to select.
     """
-    values = [value for (value,) in rows.select(key).dropna().distinct().take(MAX_LISTED_VALUES + 1)]
+    values = [
+        value for (value,) in rows.select(key).dropna().distinct().take(MAX_LISTED_VALUES + 1)
+    ]
     if not 0 < len(values) <= MAX_LISTED_VALUES:
         return F.lit(bool(values))
     if isinstance(values[0], int):

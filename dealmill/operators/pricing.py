@@ -164,7 +164,9 @@ def price_drops(
     """
     deals = _by_deal(watches, sightings)
     seen = sightings.selectExpr(
-        "deal_id", "ingested_at as time", "struct(updated_at, ingested_at, message_id, price) as own"
+        "deal_id",
+        "ingested_at as time",
+        "struct(updated_at, ingested_at, message_id, price) as own",
     )
     events = stack([watches.withColumn("time", F.col("favorited_at")), seen])
     events = events.withColumn("is_watch", F.isnull("own"))
@@ -207,7 +209,9 @@ def daily_sales(messages: DataFrame) -> DataFrame:
     """
     undated = F.expr(f"timestamp '{DEFAULTS['updated_at']}'")
     versions = deal_versions(messages).where(F.col("updated_at") != undated)
-    versions = versions.select("id", "updated_at", "category", "provider_name", "price", "number_sold")
+    versions = versions.select(
+        "id", "updated_at", "category", "provider_name", "price", "number_sold"
+    )
     compared = Groups.measure(messages.where("id is not null"), "id").running(
         versions, ["updated_at"], "sold_before", F.max, F.col("number_sold"), include_current=False
     )

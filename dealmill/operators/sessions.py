@@ -18,7 +18,10 @@ def as_sessions(usable: DataFrame) -> DataFrame:
         "user_id",
         F.col("event_time").alias("started_at"),
         F.col("event_time").alias("ended_at"),
-        *(F.expr(f"bigint(action_type = '{action}') as {name}") for action, name in _COUNTS.items()),
+        *(
+            F.expr(f"bigint(action_type = '{action}') as {name}")
+            for action, name in _COUNTS.items()
+        ),
         F.col("category").alias("entry_category"),
         time_of("purchase").alias("first_purchase_at"),
         F.col("event_id").alias("entry_event_id"),

@@ -69,7 +69,7 @@ def _multiply(left: pa.Table, right: pa.Table) -> tuple[pa.Table, pa.Table, np.n
 
 
 def _tile_overlaps(ratings: pa.Table, wanted: pa.Table, keep: int) -> pa.Table:
-    """The ``keep`` closest right classes of each left one, and the ``wanted`` pairs that overlap."""
+    """The ``keep`` closest right classes of each left one, and all ``wanted`` pairs."""
     pairs = wanted.select(["class", "other_class"])
     if not len(ratings):
         numbers = dict.fromkeys(("other_mass", "overlap"), pa.array([], pa.int64()))
@@ -84,7 +84,9 @@ def _tile_overlaps(ratings: pa.Table, wanted: pa.Table, keep: int) -> pa.Table:
     ).drop_null()
     rows = np.concatenate([np.indices(closest.shape)[0].ravel(), asked["row"].to_numpy()])
     columns = np.concatenate([closest.ravel(), asked["column"].to_numpy()])
-    masses = pa.array(right["mass_min"].to_numpy()[columns], mask=np.arange(len(rows)) >= closest.size)
+    masses = pa.array(
+        right["mass_min"].to_numpy()[columns], mask=np.arange(len(rows)) >= closest.size
+    )
     found = {
         "class": left["class"].take(rows),
         "other_class": right["class"].take(columns),
@@ -106,9 +108,8 @@ def class_overlaps(class_ratings: DataFrame, wanted: DataFrame, keep: int) -> Da
         Groups.measure(class_ratings, "user", fan_out=blocks)
         .join(class_ratings, reach, ["class"])
         .select(*class_ratings.columns, own.alias("own"), F.explode("blocks").alias("met"))
-        .selectExpr(
-            *class_ratings.columns, "stack(2, own, met, true, met, own, false) as (row, column, on_left)"
-        )
+        .selectExpr("*", "stack(2, own, met, true, met, own, false) as (row, column, on_left)")
+        .drop("own", "met")
     )
     # Few rows go in and much is computed, so Spark must not size these tasks by their input.
     tile, tasks = ["row", "column"], shuffle_tasks(class_ratings.sparkSession)
@@ -121,7 +122,9 @@ def class_overlaps(class_ratings: DataFrame, wanted: DataFrame, keep: int) -> Da
         lambda block, pairs: _tile_overlaps(block, pairs, keep), schema.toNullable()
     )
     # A wanted pair comes without a mass. It is ranked on its own, and so is always kept.
-    contests = _with_closeness(found).selectExpr("*", "nvl2(other_mass, null, other_class) as alone")
+    contests = _with_closeness(found).selectExpr(
+        "*", "nvl2(other_mass, null, other_class) as alone"
+    )
     kept = top_per_group(contests, ["class", "alone"], ["-closeness", "other_class"], keep)
     return kept.select("class", "other_class", "overlap").distinct()
 

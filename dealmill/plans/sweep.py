@@ -18,7 +18,7 @@ from dealmill.sources.files import AppendLog
 
 
 def read_category_tree(responses: DataFrame) -> DataFrame:
-    """The tree in the category feed's responses. No crawl can do without it, so none is an error."""
+    """The tree in the category feed's responses. It is an error if all of them failed."""
     tree = scratch_table(feed_categories(responses))
     if tree.isEmpty() and responses.where("status < 400").isEmpty():
         raise OSError("The category feed gave no successful response")

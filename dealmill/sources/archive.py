@@ -45,21 +45,24 @@ def _read_zone(
 ) -> DataFrame:
     """The lines of some writes, described only by what is stored, so that a copy reads alike.
 
-    ``ingested_at`` is the start of the ``ingest_date``, ``stored_order`` sorts a day's lines as they
-    were written, and ``line_id`` is a hash of the line.
+    ``ingested_at`` is the start of the ``ingest_date``, ``stored_order`` sorts a day's lines as
+    they were written, and ``line_id`` is a hash of the line.
     """
     if not writes:
         return spark.createDataFrame([], f"{_LINE_SCHEMA}, stored_order string, ingest_date date")
     reader = spark.read.schema("value string, write string, ingest_date date")
-    files = reader.option("basePath", zone).text([f"{zone}/{name}" for name in writes], lineSep="\n")
+    files = reader.option("basePath", zone).text(
+        [f"{zone}/{name}" for name in writes], lineSep="\n"
+    )
     if since:
         files = files.where(F.col("ingest_date") >= since)
     numbers = [F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     places = [F.lpad(F.hex(number), 16, "0") for number in numbers]
+    day_start = F.timestamp_seconds(F.unix_date("ingest_date").cast("bigint") * DAY_SECONDS)
     return files.select(
         F.xxhash64("value").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.timestamp_seconds(F.unix_date("ingest_date").cast("long") * DAY_SECONDS).alias("ingested_at"),
+        day_start.alias("ingested_at"),
         _from_line(F.col("value")).alias("raw_line"),
         F.concat_ws("/", "write", "_metadata.file_name", *places).alias("stored_order"),
         "ingest_date",

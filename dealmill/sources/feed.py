@@ -38,7 +38,8 @@ class Feed(Protocol):
 class RecordedFeed:
     """Answers each url with the latest response recorded for it, good or bad.
 
-    With ``all_passes`` it gives every recorded response, as a crawl that is repeated would get them.
+    With ``all_passes`` it gives every recorded response, as a crawl that is repeated would get
+    them.
     """
 
     def __init__(self, responses: DataFrame, all_passes: bool = False):

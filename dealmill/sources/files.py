@@ -29,7 +29,9 @@ def read_checked_json_lines(spark: SparkSession, path: str, fields: Mapping[str,
     """
     raw_line = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
     lines = read_json_lines(spark, path, {**fields, raw_line: "string"})
-    fault = F.struct(F.col("_metadata.file_path").alias("file_name"), lines[raw_line].alias("raw_line"))
+    fault = F.struct(
+        F.col("_metadata.file_path").alias("file_name"), lines[raw_line].alias("raw_line")
+    )
     return lines.select(*fields, F.when(F.isnotnull(raw_line), fault).alias("fault"))
 
 

@@ -12,7 +12,7 @@ from dealmill.sources.storage import Storage
 MAX_BYTES_PER_BATCH = 64 * 2**30
 PARSE_TASKS_SETTING = "spark.dealmill.parseTasks"
 
-# By default Spark skips, without a trace, any file that is a week older than the newest it has seen.
+# By default Spark silently skips any file that is a week older than the newest it has seen.
 _ANY_FILE_AGE = "365000d"
 
 

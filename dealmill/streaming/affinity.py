@@ -54,10 +54,12 @@ class AffinityJob(StreamJob):
                 F.min(time_of("favorite")).alias("first_favorite"),
                 F.max("event_time").alias("last_seen"),
             )
-            known = [self.table.read().where(among(bought, "user_id"))] if self.table.exists() else []
-            favorites = stack([milestones, *known]).select(*_PAIR, "first_favorite").dropna()
+            known = milestones
+            if self.table.exists():
+                known = stack([milestones, self.table.scan().where(among(bought, "user_id"))])
+            favorites = known.groupBy(*_PAIR).agg(F.min("first_favorite").alias("first_favorite"))
             oldest = earliest(batch.where("action_type != 'view'"), "event_time")
-            recent = self._purchases.read().where(F.col("event_time") >= oldest)
+            recent = self._purchases.scan().where(F.col("event_time") >= oldest)
             after_favorite = (
                 Groups.measure(recent, *_PAIR)
                 .join(recent, favorites, ["event_time"])

@@ -174,10 +174,10 @@ class PriceDropJob(StreamJob):
 class LearnedAlertJob(StreamJob):
     """Tells users of newly arriving deals that ``model`` expects to appeal to them.
 
-    All deals on a shelf appeal alike. So a user gets one alert per shelf and day, when its first new
-    deal arrives, and :meth:`new_deals` lists what each shelf holds. No match is lost that way, and
-    nothing is stored per user and deal. Deals in ``known_ids`` are not new, and any other is new on
-    the day and the shelf of its first sighting.
+    All deals on a shelf appeal alike. So a user gets one alert per shelf and day, when its first
+    new deal arrives, and :meth:`new_deals` lists what each shelf holds. No match is lost that way,
+    and nothing is stored per user and deal. Deals in ``known_ids`` are not new, and any other is
+    new on the day and the shelf of its first sighting.
     """
 
     def __init__(
@@ -223,7 +223,7 @@ class LearnedAlertJob(StreamJob):
         return self._deals.read()
 
     def alerts(self) -> DataFrame:
-        """One row per user, shelf and day, with the number of ``new_deals`` and the best of them."""
+        """One row per user, shelf and day, with the number of ``new_deals`` and the best one."""
         offer = F.struct("deal_id", "title", "price", "discount_percentage")
         best = F.min_by(offer, F.struct(-F.col("discount_percentage"), "price", "deal_id"))
         shelves = self.new_deals().groupBy(_DAILY_SHELF).agg(

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.operators.affinity import usable_interactions
 from dealmill.operators.moments import within_times_of
-from dealmill.operators.sessions import SESSION_GAP_SECONDS, SESSION_KEY, as_sessions, merge_sessions
+from dealmill.operators.sessions import (
+    SESSION_GAP_SECONDS,
+    SESSION_KEY,
+    as_sessions,
+    merge_sessions,
+)
 from dealmill.session import cached
 from dealmill.sources.keyed_table import KeyedTable
 from dealmill.streaming.job import StreamJob
@@ -17,9 +22,10 @@ _EVENT = ["event_time", "event_id"]
 class SessionJob(StreamJob):
     """Keeps each user's sessions right as interactions arrive late, out of order and repeatedly.
 
-    A watermark would drop late interactions, so there is no streaming state. Each micro-batch writes
-    the sessions of its own new interactions, and the table merges those that touch. Redeliveries are
-    recognised in a table of event ids, of which a batch reads only its own span of time.
+    A watermark would drop late interactions, so there is no streaming state. Each micro-batch
+    writes the sessions of its own new interactions, and the table merges those that touch.
+    Redeliveries are recognised in a table of event ids, of which a batch reads only its own span of
+    time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
@@ -36,7 +42,7 @@ class SessionJob(StreamJob):
         with cached(batch):
             new = batch.distinct()
             if self._counted.exists():
-                counted = self._counted.read().where(within_times_of(batch, "event_time"))
+                counted = self._counted.scan().where(within_times_of(batch, "event_time"))
                 new = new.join(counted, _EVENT, "left_anti")
             # In this order, a replay finds either the same new events or its sessions written.
             self.table.upsert(as_sessions(new), write_id)

@@ -244,6 +244,19 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def _swept_pages(make: _Maker) -> list[tuple]:
+    """Several passes over two feeds of all categories, and pages that no sweep asks for."""
+    urls = [
+        f"feed?per_page=100;market={market};page={page}"
+        for market in "ab"
+        for page in (0, 1, 2, "03", 100, 101)
+    ]
+    return [
+        (number, url, make.moment(), make.pick(*[200] * 8, 500), make.page_body())
+        for number, url in enumerate(urls * 10, 1000)
+    ]
+
+
 def write(folder: Path, seed: int = 0) -> str:
     """Write the odd tables to ``folder``."""
     make = _Maker(seed)
@@ -269,7 +282,8 @@ def write(folder: Path, seed: int = 0) -> str:
                     make.page_body(),
                 )
                 for number in range(120)
-            ],
+            ]
+            + _swept_pages(_Maker(seed + 1)),
             "topic_messages": [make.topic_message(number) for number in range(200)],
             "archive_lines": [
                 (n, f"{n % 3}.dat", make.moment(), make.raw_line()) for n in range(200)

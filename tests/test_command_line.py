@@ -169,7 +169,9 @@ def test_refreshes_equal_a_rebuild_whenever_the_lines_arrive(spark, run, tmp_pat
     shutil.copytree(tmp_path / "history", tmp_path / "copy", copy_function=shutil.copy)
     run(refresh.replace("/history", "/copy") + "rebuilt --rebuild")
 
-    refreshed, rebuilt = (VersionView(spark, f"{tmp_path}/{n}").table for n in ("refreshed", "rebuilt"))
+    refreshed, rebuilt = (
+        VersionView(spark, f"{tmp_path}/{n}").table for n in ("refreshed", "rebuilt")
+    )
     titles = ["first", "after the refresh", "on a skipped day", "latest", "late"]
     assert rows_of(refreshed.read(), "id", "title") == list(enumerate(titles, 1))
     assert_same_rows(refreshed.read().drop("stored_order"), rebuilt.read().drop("stored_order"))

@@ -65,14 +65,17 @@ def test_named_slugs_keep_their_partition_and_their_own_last_visit(spark):
     seen = [("b", at("2024-02-15")), ("b", at("2024-02-16 08:00:00")), ("a", at("2024-02-17"))]
     visits = crawl.latest_visits(frame(spark, "category string, ingested_at timestamp", seen))
     expected = [
-        ("feed;per_page=100;category_slug=b;updated_after=2024-02-16T08:00:00",), ("feed;per_page=100;category_slug=d",)
+        ("feed;per_page=100;category_slug=b;updated_after=2024-02-16T08:00:00",),
+        ("feed;per_page=100;category_slug=d",),
     ]
     assert_rows(crawl.probe_urls(targets, "feed", visits), expected)
 
 
 def test_probes_that_yield_no_plan_are_quarantined(spark, tmp_path):
     probes = responses(spark, probe("a", 0), probe("b", 1), probe("c", 10**15), probe("d", "many"))
-    topic, rejects = FolderTopic(spark, f"{tmp_path}/topic"), AppendLog(spark, f"{tmp_path}/rejects")
+    topic, rejects = FolderTopic(spark, f"{tmp_path}/topic"), AppendLog(
+        spark, f"{tmp_path}/rejects"
+    )
     jobs.plan_crawl(probes, frame(spark, "categories", CATEGORIES), topic, quarantine=rejects)
     assert rows_of(rejects.read(), "slug", "reported_total") == [("c", 10**15), ("d", None)]
 

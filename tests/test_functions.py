@@ -44,7 +44,9 @@ def test_strip_html(spark):
 @pytest.mark.parametrize("long_text_bytes", [0, 1024])
 def test_strip_html_agrees_with_a_character_walk(spark, monkeypatch, long_text_bytes):
     monkeypatch.setattr(text, "_LONG_TEXT_BYTES", long_text_bytes)
-    pieces = [*"<>'\"a \n/\0me-", "<b", "<!--", "-->", "<script>", "</script>", "<style ", "</STYLE >"]
+    pieces = [
+        *"<>'\"a \n/\0me-", "<b", "<!--", "-->", "<script>", "</script>", "<style ", "</STYLE >"
+    ]
     draw = random.Random(0)
     pages = ["".join(draw.choices(pieces, k=draw.randrange(24))) for _ in range(20_000)]
     assert applied(spark, text.strip_html, "string", pages) == list(

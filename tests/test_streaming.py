@@ -213,7 +213,9 @@ def test_deal_alerts_read_only_the_interests_that_are_due(spark, table, folder,
     assert "EqualTo(category,spa)" in filters and "LessThanOrEqual(first_time" in filters
 
 
-def test_price_drop_alerts_read_only_their_deals_and_days(spark, table, folder, capsys, monkeypatch):
+def test_price_drop_alerts_read_only_their_deals_and_days(
+    spark, table, folder, capsys, monkeypatch
+):
     scans, price_drops = [], alerts.price_drops
 
     def note_scans(watches, sightings, seconds):
@@ -224,7 +226,9 @@ def test_price_drop_alerts_read_only_their_deals_and_days(spark, table, folder,
     events = alerts.watch_events(table("interactions"), table("wide_deals"))
     alerts.PriceDropJob(spark, folder).write(events, "first")
     ranges = ["GreaterThanOrEqual(favorited_at", "GreaterThanOrEqual(day", "LessThan(day"]
-    assert all("In(deal_id" in scan and part in scan for scan, part in zip(scans, ranges, strict=True))
+    assert all(
+        "In(deal_id" in scan and part in scan for scan, part in zip(scans, ranges, strict=True)
+    )
 
 
 def test_deal_alerts_are_sent_once(spark, table, expected, folder):

@@ -50,7 +50,9 @@ def test_repeated_names_and_misfits_cost_no_page(spark):
     )
     verdicts = [(0, "usable", 2, None), (1, "usable", 1, 9), (2, "usable", 1, None)]
     assert_rows(pages.classify_pages(answered), verdicts)
-    assert rows_of(pages.flatten_deals(answered), "response_id", "entry_no", "id", "price", "title") == [
+    assert rows_of(
+        pages.flatten_deals(answered), "response_id", "entry_no", "id", "price", "title"
+    ) == [
         (0, 1, 1, None, None),
         (0, 2, 2, 2.5, None),
         (1, 2, 3, None, '"s\\'),
@@ -60,13 +62,18 @@ def test_repeated_names_and_misfits_cost_no_page(spark):
 
 def test_repeated_names_inside_a_member_cost_no_line(spark):
     nested = '{"a":1,"a":2}'
-    line = f'{{"id":"x","id":2,"title":{nested},"name":"A","subscribed_to":["b"],"timestamp":[{nested}]}}'
+    line = '{"id":"x","id":2,"name":"A","subscribed_to":["b"],'
+    line += f'"title":{nested},"timestamp":[{nested}]}}'
     messages = frame(spark, "topic_messages", [{"payload": line}])
     types = {"id": "bigint", "title": "struct", "name": "string"}
     types |= {"subscribed_to": "array", "timestamp": "array"}
-    assert dict(rows_of(infer_json_fields(messages, "payload"), "field_name", "field_type")) == types
+    assert dict(
+        rows_of(infer_json_fields(messages, "payload"), "field_name", "field_type")
+    ) == types
     assert rows_of(parse_messages(messages), "full_name", "subscribed_to") == [("A", ["b"])]
-    assert rows_of(decode_records(messages, "payload"), "encoding", "id", "title") == [("json", 2, None)]
+    assert rows_of(
+        decode_records(messages, "payload"), "encoding", "id", "title"
+    ) == [("json", 2, None)]
 
 
 def test_category_feed(spark):
