@@ -1,7 +1,5 @@
 """Control over how often Spark evaluates a costly expression."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +11,3 @@ def computed_once(value: Column) -> Column:
     would parse the same text again for each filter. It cannot do that across a generator.
     """
     return F.explode(F.array(value))
-
-
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for an expression that refers to it many times."""
-    return F.transform(F.array(value), use)[0]

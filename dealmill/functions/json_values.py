@@ -4,13 +4,13 @@ Members are parsed as VARIANT values. They remember how they were written, so th
 told from the text "7", and one member of the wrong type does not spoil its neighbours.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from dealmill.functions.evaluation import computed_once, with_value
+from dealmill.functions.evaluation import computed_once
 from dealmill.functions.numbers import finite, parse_decimal
 from dealmill.schemas import ddl
 
@@ -20,6 +20,13 @@ _SEAL = "_seal"
 # Put first in every string, this tells strings from other values once all are read as text.
 _STRING_TAG = "s"
 _STRING_BODY = r'"((?:[^"\\]++|\\.)*+"?)'
+# The tagged text ``raw`` as a VARIANT. Spark has spelled any number beyond doubles as "Infinity".
+_RAW_AS_VARIANT = f"""case left(raw, 1)
+    when '{_STRING_TAG}' then cast(substr(raw, 2) as variant)
+    when '{{' then parse_json('{{}}')
+    when '[' then parse_json('[]')
+    when '"' then cast(double(trim(both '"' from raw)) as variant)
+    else try_parse_json(raw) end"""
 
 
 def variant_members(names: Iterable[str]) -> str:
@@ -34,8 +41,7 @@ def with_json_object(
 
     Spark's parser stops after the first value and keeps what it read of a cut-off one. So the text
     is put in a list between two seals, and must come out as the one value between them. A seal
-    holds a hash of the text, which the text cannot forge. ``schema`` is a struct, or a map of
-    strings.
+    holds a hash of the text, which the text cannot forge. ``schema`` is a struct or a string map.
     """
     kind = DataType.fromDDL(schema)
     sealed = StructType([*kind]).add(_SEAL, "string") if isinstance(kind, StructType) else kind
@@ -45,71 +51,73 @@ def with_json_object(
         "allowNonNumericNumbers": "false",
         "columnNameOfCorruptRecord": "fault",
     }
-    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), F.col(_SEAL), F.lit('"}'))
-    framed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    values = F.col(name)["values"]
-    sound = F.col(name)["fault"].isNull() & (F.size(values) == 3)
-    for end in (0, 2):
-        sound &= F.get(values, end)[_SEAL] == F.col(_SEAL)
-    value = values[1].dropFields(_SEAL) if isinstance(kind, StructType) else values[1]
-    return (
-        rows.withColumn(_SEAL, F.hex(F.xxhash64(text)))
-        .withColumn(name, computed_once(F.from_json(framed, frame, options)))
-        .withColumn(name, F.when(sound, value))
+    seal = F.expr(f"""concat('{{"{_SEAL}":"', {_SEAL}, '"}}')""")
+    framed = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+    seals = " and ".join(f"get({name}.values, {end}).{_SEAL} = {_SEAL}" for end in (0, 2))
+    sound = f"{name}.fault is null and size({name}.values) = 3 and {seals}"
+    value = F.expr(f"if({sound}, {name}.values[1], null)")
+    parsed = (
+        rows.withColumn(_SEAL, F.when(text.isNotNull(), F.hex(F.xxhash64(text))))
+        .withColumn(name, computed_once(F.from_json(F.when(seal != "", framed), frame, options)))
+        .withColumn(name, computed_once(value))
         .drop(_SEAL)
     )
+    return parsed if sealed is kind else parsed.withColumn(name, F.col(name).dropFields(_SEAL))
 
 
-def _members_as(members: Column, kind: StructType | MapType) -> Column:
-    if isinstance(kind, MapType):
-        values = F.transform_values(members, lambda _, raw: _read_as(raw, kind.valueType))
-        return F.transform_keys(values, lambda key, _: F.substr(key, F.lit(2)))
-    return F.struct(
-        *(_read_as(members[_STRING_TAG + field.name], field.dataType) for field in kind)
-    )
-
+def _raw_members(kind: StructType) -> str:
+    return f"struct<{ddl({_STRING_TAG + name: 'string' for name in kind.names})}>"
 
-def _last_of_each_name(members: Column) -> Column:
-    def without_repeats(all_members: Column) -> Column:
-        names = F.map_keys(all_members)
-        distinct, values = F.array_distinct(names), F.reverse(F.map_values(all_members))
-        last = F.transform(
-            distinct, lambda key: values[F.array_position(F.reverse(names), key) - 1]
-        )
-        unique = F.size(distinct) == F.size(names)
-        return F.when(unique, all_members).otherwise(F.map_from_arrays(distinct, last))
 
-    return with_value(members, without_repeats)
+def _members_as(members: str, kind: StructType) -> str:
+    """SQL that gives raw members their types. The plain ones share one reader."""
+    raws = [f"{members}.`{_STRING_TAG}{name}`" for name in kind.names]
+    fields = [
+        _read_as(raw, field.dataType, f"plain[{place}]")
+        for place, (raw, field) in enumerate(zip(raws, kind))
+    ]
+    plain = f"transform(array({', '.join(raws)}), raw -> {_RAW_AS_VARIANT})"
+    typed = f"transform(array({plain}), plain -> struct({', '.join(fields)}))[0]"
+    return f"if({members} is null, null, {typed})"
 
 
-def _read_as(raw: Column, kind: DataType) -> Column:
-    """Read a value's text, in which strings are tagged, a level at a time. Misfits become null."""
+def _read_as(raw: str, kind: DataType, as_variant: str) -> str:
+    """SQL that reads a value's tagged text, a level at a time. What does not fit becomes null."""
     if isinstance(kind, StructType):
-        members = F.from_json(F.when(raw.startswith("{"), raw), "map<string, string>")
-        fields = with_value(_last_of_each_name(members), lambda found: _members_as(found, kind))
-        return F.when(raw.startswith("{"), fields)
+        members = f"from_json(if(left({raw}, 1) = '{{', {raw}, null), '{_raw_members(kind)}')"
+        return f"transform(array({members}), members -> {_members_as('members', kind)})[0]"
     if isinstance(kind, ArrayType):
-        elements = F.from_json(F.when(raw.startswith("["), raw), "array<string>")
-        return F.transform(elements, lambda element: _read_as(element, kind.elementType))
-    emptied = F.when(raw.startswith("{"), "{}").when(raw.startswith("["), "[]").otherwise(raw)
-    string = F.when(raw.startswith(_STRING_TAG), F.substr(raw, F.lit(2)).cast("variant"))
-    # Spark spells a number beyond the range of doubles as the string "Infinity".
-    number = F.regexp_replace(emptied, '"(-?)Infinity"', "$11e999")
-    return string.otherwise(F.try_parse_json(number)).try_cast(kind)
+        elements = f"from_json(if(left({raw}, 1) = '[', {raw}, null), 'array<string>')"
+        return f"transform({elements}, raw -> {_read_as('raw', kind.elementType, _RAW_AS_VARIANT)})"
+    return f"try_cast({as_variant} as {kind.simpleString()})"
 
 
 def with_tolerant_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Like :func:`with_json_object`, but slower, and null only for text that is no JSON object.
 
     A value that does not fit its type is null on its own. A repeated name counts by its last value,
-    whatever the session's settings. An object or array in the place of a plain value reads as
-    empty.
+    whatever the session's settings. An object or array in place of a plain value reads as empty.
     """
-    kind = DataType.fromDDL(schema)
-    tagged = F.regexp_replace(text, _STRING_BODY, f'"{_STRING_TAG}$1')
-    rows = with_json_object(rows, name, tagged, "map<string, string>")
-    read = with_value(_last_of_each_name(F.col(name)), lambda members: _members_as(members, kind))
-    return rows.withColumn(name, computed_once(F.when(F.isnotnull(name), read).cast(kind)))
+    kind = StructType.fromDDL(schema)
+    rows = with_json_object(rows, name, _tag_strings(text), _raw_members(kind))
+    return rows.withColumn(name, computed_once(F.expr(_members_as(name, kind)).cast(kind)))
+
+
+def _tag_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_BODY, f'"{_STRING_TAG}$1')
+
+
+def json_members(rows: DataFrame, text: Column) -> DataFrame:
+    """The ``key`` and VARIANT ``value`` of every member of every text that is one JSON object.
+
+    A repeated name counts by its last value, and objects and arrays read as empty.
+    """
+    objects = with_json_object(rows, "object", _tag_strings(text), "map<string, string>")
+    members = objects.selectExpr("map_keys(object) as names", "map_entries(object) as entries")
+    is_last = "(entry, at) -> not array_contains(slice(names, at + 2, size(names)), entry.key)"
+    last = f"if(size(array_distinct(names)) = size(names), entries, filter(entries, {is_last}))"
+    entries = members.selectExpr(f"inline({last}) as (key, raw)")
+    return entries.selectExpr("substr(key, 2) as key", f"{_RAW_AS_VARIANT} as value")
 
 
 def with_any_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
@@ -119,18 +127,6 @@ def with_any_json_object(rows: DataFrame, name: str, text: Column, schema: str)
     return retried.withColumn(name, F.coalesce(name, "_retried")).drop("_retried")
 
 
-def with_json_members(
-    rows: DataFrame, name: str, text: Column, members: Sequence[str]
-) -> DataFrame:
-    """:func:`with_any_json_object` for ``members`` that may each hold any value."""
-    direct = with_json_object(rows, name, text, variant_members(members))
-    misfit = F.when(F.isnull(name), text)
-    retried = with_tolerant_json_object(direct, "_retried", misfit, "map<string, variant>")
-    found = F.struct(*(F.col("_retried")[member].alias(member) for member in members))
-    merged = F.coalesce(name, F.when(F.isnotnull("_retried"), found))
-    return retried.withColumn(name, merged).drop("_retried")
-
-
 def _if_written_as(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.json_values import with_tolerant_json_object
+from dealmill.functions.json_values import json_members
 
 SAMPLE_ROWS = 5
 
@@ -38,10 +38,9 @@ def infer_json_fields(rows: DataFrame, text: str) -> DataFrame:
     Unlike the JSON reader's inference, this counts the fields and ignores lines of other kinds.
     """
     candidates = rows.select(text).where(F.col(text).rlike(r'\A\s*+\{\s*+"'))
-    objects = with_tolerant_json_object(candidates, "object", F.col(text), "map<string, variant>")
     schema_word = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
     tallies = (
-        objects.select(F.explode("object"))
+        json_members(candidates, F.col(text))
         .groupBy(F.col("key").alias("field_name"), schema_word.alias("word"))
         .count()
     )

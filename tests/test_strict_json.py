@@ -81,3 +81,10 @@ def test_category_feed(spark):
     body = '{"categories":[' + ",".join(f'{{"category":{entry}}}' for entry in entries) + "]}"
     tree = pages.feed_categories(responses(spark, body, body[:-1], None))
     assert_rows(tree, [("a", None, "A"), ("b", "a", None)])
+
+
+def test_field_types_follow_how_values_are_written(spark):
+    line = '{"a":1,"b":1.0,"c":-1e999,"d":99999999999999999999,"e":"1","f":"{}","g":true,"h":null}'
+    fields = infer_json_fields(frame(spark, "line string", [(line,)]), "line")
+    types = ["bigint", *["double"] * 3, "string", "string", "boolean", "string"]
+    assert rows_of(fields, "field_name", "field_type") == list(zip("abcdefgh", types))
