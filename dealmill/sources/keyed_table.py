@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealmill.operators.groups import lookup
 from dealmill.operators.ranking import keep_first
 from dealmill.operators.stacking import stack
 from dealmill.sources.storage import Storage, new_write_id
@@ -118,15 +117,12 @@ class KeyedTable:
         self._schema = None
         self._retire(parts)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The stored rows; with ``only``, just those that match it on its key columns.
-
-        A filter on key columns is applied before the writes are merged, and reaches the files.
-        """
+    def read(self) -> DataFrame:
+        """The stored rows. A filter on key columns is applied before the writes are merged."""
         parts = self._live_parts()
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._read(parts, only)
+        return self._read(parts)
 
     def scan(self) -> DataFrame:
         """The rows of all writes, unmerged, for a reader to whom outdated rows do no harm."""
@@ -171,10 +167,8 @@ class KeyedTable:
         if difference:
             raise ValueError(f"Columns differ from those of {self.path}: {sorted(difference)}")
 
-    def _read(self, parts: list[_Part], only: DataFrame | None = None) -> DataFrame:
+    def _read(self, parts: list[_Part]) -> DataFrame:
         rows = stack(self._scan(part).withColumn("_write", F.lit(part.last)) for part in parts)
-        if only is not None:
-            rows = lookup(rows, only.distinct(), only.columns, self.key, "left_semi")
         if len(parts) > 1 and self._replace:
             rows = keep_first(rows, self.key, ["-_write"])
         elif len(parts) > 1:

@@ -28,7 +28,7 @@ def test_without_replace_the_order_of_writes_does_not_matter(spark, rows, tmp_pa
     table.upsert(rows((1, 2, "newer"), (2, 1, "older")))
     table.upsert(rows((1, 1, "older"), (2, 2, "newer")))
     assert_rows(table.read(), [(1, 2, "newer"), (2, 2, "newer")])
-    assert_rows(table.read(only=rows((2, 0, "")).select("key")), [(2, 2, "newer")])
+    assert_rows(table.scan().where("key = 2"), [(2, 1, "older"), (2, 2, "newer")])
 
 
 def test_null_keys_and_other_columns_are_refused(spark, rows, tmp_path):
