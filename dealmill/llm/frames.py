@@ -79,7 +79,9 @@ def spare_name(rows: DataFrame) -> str:
     return name
 
 
-def attach(rows: DataFrame, key: Mapping[str, Column], table: DataFrame) -> tuple[DataFrame, str]:
+def attach(
+    rows: DataFrame, key: Mapping[str, Column], table: DataFrame, once_per_key: bool = False
+) -> tuple[DataFrame, str]:
     """Left-join ``table`` on computed keys, as one struct column whose name is returned too.
 
     The keys are computed before the shuffle, so a column that only they need is not shuffled.
@@ -87,7 +89,8 @@ def attach(rows: DataFrame, key: Mapping[str, Column], table: DataFrame) -> tupl
     name = spare_name(rows)
     on = {f"{name}_{field}": value for field, value in key.items()}
     wrapped = table.select(*key, F.struct("*")).toDF(*on, name)
-    return rows.withColumns(on).join(wrapped, list(on), "left").drop(*on), name
+    joined = rows.withColumns(on).join(wrapped, list(on), "left")
+    return (joined.dropDuplicates(list(on)) if once_per_key else joined).drop(*on), name
 
 
 def salted_join(

@@ -191,14 +191,16 @@ def group_near_duplicates(
     leaf_sets: int = 250,
     block_shingles: int = 2**19,
     seed: int = 0,
+    fold_repeated_rows: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept``, which is true for one id of each group.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A-Z in lower case, as
     64-bit hashes. A shorter text is one shingle, and a text that is null or has no words is linked
     with nothing. Documents are linked if the Jaccard similarity of their sets reaches
-    ``threshold``. ``component_id`` is the smallest ``doc_id`` that links lead to. Repeated rows get
-    the same result. A document without an id is kept only if none in its group has one.
+    ``threshold``. ``component_id`` is the smallest ``doc_id`` that links lead to. A document
+    without an id is kept only if none in its group has one. Rows with equal id and text get the
+    same result, or become one row with ``fold_repeated_rows``.
 
     There are no false links. A pair exactly at the threshold is found with probability ``recall``
     at least, and a closer pair more surely. Nodes with more than ``leaf_sets`` unrelated sets
@@ -242,7 +244,7 @@ def group_near_duplicates(
 
         grouped = frames.salted_join(sketches.drop("nodes"), groups, ["digest"], list(key), "left")
         results = frames.stored(grouped.select(*key, "n_shingles", "component_id").distinct())
-    marked, name = frames.attach(documents, key, results)
+    marked, name = frames.attach(documents, key, results, once_per_key=fold_repeated_rows)
     component = F.coalesce(F.col(name)["component_id"], F.col("doc_id").cast("bigint"))
     return marked.withColumns(
         {
