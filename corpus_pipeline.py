@@ -14,48 +14,52 @@ from dealmill.llm.near_duplicates import group_near_duplicates
 from dealmill.llm.quality_rules import apply_quality_rules
 from dealmill.llm.queries import pack_for_training, read_corpus_table, score_quality
 from dealmill.llm.repeated_words import remove_repeated_words
-from dealmill.operators.ranking import keep_first
 from dealmill.session import build_session
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """Put the ``original`` row beside the operator's inputs, out of reach of its result columns."""
-    return docs.select("doc_id", "text", *needed, F.struct("*").alias("original"))
+    """Put the ``original`` row beside an operator's inputs, out of reach of its result columns.
 
+    It holds the length of the text in place of a second copy.
+    """
+    original = F.struct("*").withField("text", F.length("text"))
+    return docs.select("doc_id", "text", *needed, original.alias("original"))
 
-def _with_new_text(rows: DataFrame) -> DataFrame:
-    """The original rows with the operator's ``text``. A text that it left alone changes nothing."""
-    original = F.col("original")
-    edited = original.withField("text", F.col("text"))
-    if "n_chars" in rows.schema["original"].dataType.names:
-        kind = rows.schema["original"].dataType["n_chars"].dataType
-        edited = edited.withField("n_chars", F.length("text").cast(kind))
-    current = F.when(original["text"] != F.col("text"), edited).otherwise(original)
-    return rows.select(F.inline(F.array(current)))
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    """The original rows with the operator's ``text``, and a new ``n_chars`` if that is shorter."""
+    original, length = F.col("original"), F.length("text")
+    layout = rows.schema["original"].dataType
+    columns = {name: original[name] for name in layout.names}
+    columns["text"] = F.when(original["text"].isNotNull(), F.col("text"))
+    if "n_chars" in columns:
+        counted = F.when(length < original["text"], length.cast(layout["n_chars"].dataType))
+        columns["n_chars"] = counted.otherwise(original["n_chars"])
+    return rows.select(frames.named(columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, fitted on the folder's labels, accepts."""
     scored = score_quality(_wrapped(docs), read_corpus_table(spark, sf_dir, "labels"))
-    return scored.where("predicted = 1").select("original.*")
+    return _unwrapped(scored.where("predicted = 1"))
 
 
 def enforce_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the short, repetitive and depleted documents."""
-    return _with_new_text(apply_quality_rules(_wrapped(docs, "source")).where("kept"))
+    return _unwrapped(apply_quality_rules(_wrapped(docs, "source")).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, once even if its row is repeated."""
-    grouped = group_near_duplicates(_wrapped(docs), shingle_words=5, threshold=0.8)
-    kept = grouped.where("kept").select(*frames.named(frames.document_key()), "original")
-    spelled = kept.withColumn("spelled", F.xxhash64(F.col("original").cast("string")))
-    return keep_first(spelled, ["doc", "variant"], ["spelled"]).select("original.*")
+    grouped = group_near_duplicates(
+        _wrapped(docs), shingle_words=5, threshold=0.8, fold_repeated_rows=True
+    )
+    return _unwrapped(grouped.where("kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove every run of 20 words or more that occurs earlier in the corpus."""
-    return _with_new_text(remove_repeated_words(_wrapped(docs), window=20))
+    return _unwrapped(remove_repeated_words(_wrapped(docs), window=20))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
