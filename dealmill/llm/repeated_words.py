@@ -7,7 +7,7 @@ task. An internal node as deep as the window is a repeat, and its earliest leaf
 that stays. Overlapping repeats of a document join into maximal spans, which are cut out.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from dealmill.llm import frames, stretches
 from dealmill.llm.stretches import PLACE, RUN_SCHEMA, SPANS_TYPE
 from dealmill.llm.words import Words
-from dealmill.operators.groups import fits_broadcast
+from dealmill.operators.stacking import stack
+
+_MAX_LISTED_PREFIXES = 50_000
 
 
 def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +32,18 @@ def _leading_words(count: int) -> Column:
     return F.slice("words", F.col("skipped") + 1, count)
 
 
+def _mark_crowded(suffixes: DataFrame, limit: int, store: frames.Store) -> DataFrame | None:
+    """Add whether more than ``limit`` suffixes share each one's ``prefix``; None if none does."""
+    crowded = store(suffixes.groupBy("prefix").count().where(F.col("count") > limit))
+    listed = [f"{prefix}L" for prefix, _ in crowded.take(_MAX_LISTED_PREFIXES + 1)]
+    if not listed:
+        return None
+    if len(listed) <= _MAX_LISTED_PREFIXES:
+        return suffixes.withColumn("crowded", F.expr(f"prefix in ({', '.join(listed)})"))
+    counted = frames.salted_join(suffixes, crowded, ["prefix"], PLACE, "left")
+    return store(counted.withColumn("crowded", F.isnotnull("count")).drop("count"))
+
+
 def partition_by_prefix(
     suspects: DataFrame, depth: int, subtree_leaves: int, store: frames.Store
 ) -> DataFrame:
@@ -39,32 +53,22 @@ def partition_by_prefix(
     share. If even more agree on all ``depth`` words, their subtree is one node, and only its
     earliest leaf is passed on.
     """
-    suffixes = (
-        suspects.withColumn("words", F.split(F.col("content").cast("string"), " "))
+    pending = (
+        suspects.select(*PLACE, "windows", F.split(F.expr("string(content)"), " ").alias("words"))
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .withColumns(
-            {"start": F.expr("start + skipped"), "prefix": F.lit(0), "crowded": F.lit(True)}
-        )
+        .withColumn("start", F.expr("start + skipped"))
     )
-    length, any_crowded = 0, True
-    while any_crowded and length < depth:
-        length = min(max(1, 2 * length), depth)
-        longer = F.when(F.col("crowded"), F.xxhash64(_leading_words(length)))
-        suffixes = suffixes.withColumn("prefix", longer.otherwise(F.col("prefix")))
-        sizes = suffixes.where("crowded").groupBy("prefix").count()
-        crowded = store(
-            sizes.where(f"count > {subtree_leaves}").selectExpr("prefix", "true crowded")
-        )
-        suffixes, any_crowded = suffixes.drop("crowded"), not crowded.isEmpty()
-        if any_crowded and fits_broadcast(crowded):
-            suffixes = suffixes.join(F.broadcast(crowded), "prefix", "left")
-        elif any_crowded:
-            suffixes = store(frames.salted_join(suffixes, crowded, ["prefix"], PLACE, "left"))
     leaf = [*PLACE, "prefix", F.concat_ws(" ", _leading_words(depth)).alias("content")]
-    if not any_crowded:
-        return suffixes.select(leaf)
-    single_nodes = stretches.earliest_of_each(suffixes.where("crowded").select(leaf))
-    return suffixes.where("crowded is null").select(leaf).unionByName(store(single_nodes))
+    settled, length = [], 0
+    while length < depth:
+        length = min(max(1, 2 * length), depth)
+        pending = pending.withColumn("prefix", F.xxhash64(_leading_words(length)))
+        marked = _mark_crowded(pending, subtree_leaves, store)
+        if marked is None:
+            return stack([*settled, pending.select(leaf)])
+        settled.append(marked.where("not crowded").select(leaf))
+        pending = marked.where("crowded")
+    return stack([*settled, store(stretches.earliest_of_each(pending.select(leaf)))])
 
 
 def deep_nodes(suffixes: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,11 +142,10 @@ def remove_repeated_words(
         suffixes = partition_by_prefix(suspects, window, subtree_leaves, store)
         shares = (suffixes.where(F.pmod("prefix", passes) == share) for share in range(passes))
         search = partial(_first_leaves, depth=window)
-        found = [
+        return stack(
             store(frames.map_groups(share, "prefix", search, RUN_SCHEMA, subtree_leaves))
             for share in shares
-        ]
-        return reduce(DataFrame.unionByName, found)
+        )
 
     windows = stretches.Windows(window, (window + 1) // 2, _word_symbols, bytes.split, b" ".join)
     schema = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"

@@ -95,7 +95,9 @@ def test_a_repeated_row_is_one_document_and_null_ids_come_last(spark):
     assert rows_of(cut, "doc_id", "n_removed") == [(5, 0), (5, 0), (5, 0), (None, 5), (None, 5)]
 
 
-def test_prefixes_grow_until_every_subtree_fits(spark, either_plan):
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_prefixes_grow_until_every_subtree_fits(spark, either_plan, monkeypatch, listed):
+    monkeypatch.setattr("dealmill.llm.repeated_words._MAX_LISTED_PREFIXES", listed)
     contents = [f"the w{number % 7} x{number} end" for number in range(60)]
     contents += [f"same old words n{number}" for number in range(60)]
     rows = [(doc, 0, 0, 2, content.encode()) for doc, content in enumerate(contents)]
