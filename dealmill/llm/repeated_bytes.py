@@ -78,12 +78,9 @@ def _first_windows(shard: pa.RecordBatch, length: int) -> frames.Columns:
 
 def _cut_bytes(texts: pa.Array, spans: list[stretches.Spans]) -> frames.Columns:
     whole = texts.to_pylist()
-    kept = [
-        b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
-        for text, (starts, ends) in zip(whole, spans)
-    ]
+    kept = list(map(stretches.without, whole, spans))
     removed = [len(text) - len(rest) for text, rest in zip(whole, kept)]
-    return [kept, list(map(len, whole)), removed, list(map(stretches.span_records, spans))]
+    return [kept, list(map(len, whole)), removed, spans]
 
 
 def remove_repeated_bytes(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.llm import frames, stretches
+from dealmill.llm.arrays import flat_bytes
 from dealmill.llm.stretches import PLACE, RUN_SCHEMA, SPANS_TYPE
 from dealmill.llm.words import Words
 from dealmill.operators.stacking import stack
@@ -101,25 +102,23 @@ def _first_leaves(subtrees: pa.RecordBatch, depth: int) -> frames.Columns:
 
 def _cut_words(texts: pa.Array, spans: list[stretches.Spans]) -> frames.Columns:
     """Take out each span with the white space up to the next word, or else that before it."""
-    words, remaining, begin = Words.of(texts), [], 0
-    word_ends = words.starts + words.lengths
-    for text, first, count, (starts, ends) in zip(
-        texts.to_pylist(), words.offsets, words.counts, spans
-    ):
-        parts, kept_from = [], 0
-        for start, end in zip(first + starts, first + ends):
-            if end < first + count:
-                parts.append(text[kept_from : words.starts[start] - begin])
-                kept_from = words.starts[end] - begin
-            else:
-                kept_to = word_ends[start - 1] - begin if start > first else 0
-                parts.append(text[kept_from:kept_to])
-                kept_from = len(text)
-        remaining.append(b"".join([*parts, text[kept_from:]]))
-        begin += len(text)
-    removed = [int((ends - starts).sum()) for starts, ends in spans]
-    text = pa.array(remaining, pa.binary()).view(pa.string())
-    return [text, words.counts, removed, list(map(stretches.span_records, spans))]
+    words, (_, text_offsets) = Words.of(texts), flat_bytes(texts)
+
+    def in_bytes(document: int, start: int, end: int) -> tuple[int, int]:
+        own = slice(*words.offsets[document : document + 2])
+        starts, lengths = words.starts[own], words.lengths[own]
+        begin, finish = text_offsets[document : document + 2]
+        if end < len(starts):
+            return starts[start] - begin, starts[end] - begin
+        last_kept = starts[start - 1] + lengths[start - 1] if start else begin
+        return last_kept - begin, finish - begin
+
+    remaining = [
+        stretches.without(text, [in_bytes(document, *span) for span in spans[document]])
+        for document, text in enumerate(texts.to_pylist())
+    ]
+    removed = [sum(end - start for start, end in own) for own in spans]
+    return [pa.array(remaining, pa.binary()).view(pa.string()), words.counts, removed, spans]
 
 
 def remove_repeated_words(

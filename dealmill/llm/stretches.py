@@ -9,8 +9,9 @@ to the index. It names the first occurrence of every window; any other suspect w
 Hashes only decide what is compared. A collision adds suspects and never changes a result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.llm import frames
-from dealmill.llm.arrays import changes, offsets_of, ranges, true_runs
+from dealmill.llm.arrays import changes, offsets_of, ranges
 from dealmill.llm.words import sequence_hashes
 
 # Where a window begins in the corpus. Sorting by these columns puts earlier windows first.
@@ -27,7 +28,10 @@ PLACE = ("doc", "variant", "start")
 RUN_SCHEMA = "doc bigint, variant bigint, start int, windows int"
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
-Spans = tuple[np.ndarray, np.ndarray]
+# No text is this long, so the places of a whole batch fit on one line of numbers.
+_DOCUMENT_STRIDE = 2**32
+
+Spans = list[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -86,22 +90,20 @@ class Windows:
         keys = [batch[name].take(owner) for name in PLACE[:2]]
         return [*keys, starts, counts, batch["suspects"].flatten().field("anchor"), contents]
 
-    def repeated_spans(self, suspects: pa.Array, firsts: pa.Array) -> Iterator[Spans]:
+    def repeated_spans(self, suspects: pa.Array, firsts: pa.Array) -> list[Spans]:
         """Per document, the maximal ranges of units that windows seen before cover."""
-        runs = [_unpack_runs(suspects), _unpack_runs(firsts)]
-        for document in range(len(suspects)):
-            own = [slice(*offsets[document : document + 2]) for _, _, offsets in runs]
-            if own[0].start == own[0].stop:
-                yield np.zeros(0, np.int64), np.zeros(0, np.int64)
-                continue
-            suspect, first = (ranges(run[0][part], run[1][part]) for run, part in zip(runs, own))
-            repeated = np.zeros(suspect.max() + 1, bool)
-            repeated[suspect] = True
-            repeated[first] = False
-            starts, ends = true_runs(repeated)
-            ends = ends + self.length - 1
-            bridged = np.flatnonzero(starts[1:] <= ends[:-1])
-            yield np.delete(starts, bridged + 1), np.delete(ends, bridged)
+        borders = []
+        for starts, counts, offsets in map(_unpack_runs, (suspects, firsts)):
+            base = np.repeat(np.arange(len(suspects)), np.diff(offsets)) * _DOCUMENT_STRIDE
+            borders += [base + starts, base + starts + counts]
+        # The firsts lie within the suspects, so what remains ends where borders do not pair up.
+        places, meeting = np.unique(np.concatenate(borders), return_counts=True)
+        starts, ends = places[meeting % 2 == 1].reshape(-1, 2).T + [[0], [self.length - 1]]
+        bridged = np.flatnonzero(starts[1:] <= ends[:-1])
+        starts, ends = np.delete(starts, bridged + 1), np.delete(ends, bridged)
+        offsets = np.searchsorted(starts, np.arange(len(suspects) + 1) * _DOCUMENT_STRIDE)
+        spans = list(zip((starts % _DOCUMENT_STRIDE).tolist(), (ends % _DOCUMENT_STRIDE).tolist()))
+        return [spans[first:last] for first, last in pairwise(offsets)]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -118,9 +120,10 @@ def _unpack_runs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs.field("start").to_numpy(), runs.field("windows").to_numpy(), offsets
 
 
-def span_records(spans: Spans) -> list[tuple[int, int]]:
-    """One document's spans as a value of ``SPANS_TYPE``."""
-    return list(zip(spans[0].tolist(), spans[1].tolist()))
+def without(text: bytes, spans: Spans) -> bytes:
+    """The text less some ascending ranges of bytes."""
+    borders = [0, *chain.from_iterable(spans), len(text)]
+    return b"".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
 
 
 def in_corpus_order(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -179,7 +182,7 @@ def remove_repeats(
         marked, name = frames.attach(documents, key, frames.stored(marks))
 
     def apply(texts: pa.Array, suspects: pa.Array, firsts: pa.Array) -> frames.Columns:
-        return cut(texts, list(windows.repeated_spans(suspects, firsts)))
+        return cut(texts, windows.repeated_spans(suspects, firsts))
 
     inputs = [text, F.col(name)["suspects"], F.col(name)["firsts"]]
     return frames.extend(marked, apply, inputs, schema).drop(name)
