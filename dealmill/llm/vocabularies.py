@@ -7,6 +7,7 @@ encoding running text. Any other vocabulary gets the whole texts. The ids are th
 
 import hashlib
 import os
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dealmill.llm import frames
 from dealmill.llm.arrays import binaries, flat_bytes, offsets_of, portions
+from dealmill.llm.words import is_space
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
@@ -86,6 +88,16 @@ def _flatten(lists: Sequence[list[int]]) -> Ids:
     return np.fromiter(chain.from_iterable(lists), ID_TYPE, offsets[-1]), offsets
 
 
+def _cut_before(
+    data: np.ndarray, starts: np.ndarray, offsets: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Divide texts into words that begin at ``starts``; also return each text's first word."""
+    border = np.zeros(len(data) + 1, bool)
+    border[starts] = border[offsets] = True
+    borders = np.flatnonzero(border)
+    return binaries(data, borders), np.searchsorted(borders, offsets)
+
+
 class Vocabulary(ABC):
     """A tokenizer that adds no special tokens, and neither truncates nor pads.
 
@@ -160,20 +172,24 @@ class JsonVocabulary(Vocabulary):
 
     @cached_property
     def drops_spaces(self) -> bool:
-        """Whether every ASCII space ends a word and leaves no trace in the tokens."""
+        """Whether ASCII spaces end words without a trace, and a pause after a letter does too."""
         splitter, normalizer = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        if splitter is None or any(token.split() != [token] for token in added):
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if splitter is None or re.search(r"[\s.,]", "".join(added)):
             return False
-        probe = " a b\tc\nd\ve\ff\rg  h "
+        probe = " a b\tc\nd\ve\ff\rg  h,i.j "
         parts = splitter.pre_tokenize_str(normalizer.normalize_str(probe) if normalizer else probe)
-        return [part for part, _ in parts] == probe.split()
+        return [part for part, _ in parts] == list("".join(probe.split()))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if not self.drops_spaces:
             return texts, np.arange(len(texts) + 1)
-        words = pc.ascii_split_whitespace(texts)
-        return words.flatten(), offsets_of(pc.list_value_length(words).to_numpy())
+        data, offsets = flat_bytes(texts)
+        spaces = is_space(data)
+        pauses = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        after_letter = (data[pauses - 1] >= ord("a")) & (data[pauses - 1] <= ord("z"))
+        starts = np.concatenate([np.flatnonzero(spaces), pauses[after_letter]])
+        return _cut_before(np.where(spaces, np.uint8(ord(" ")), data), starts, offsets)
 
     def encode_words(self, words: list[str]) -> Ids:
         divider, _ = self._encode_each([_DIVIDER])
@@ -231,10 +247,7 @@ class PieceVocabulary(Vocabulary):
         data, offsets = flat_bytes(normal)
         lead, middle, last = SPACE_MARK.encode()
         marks = np.flatnonzero((data[:-2] == lead) & (data[1:-1] == middle) & (data[2:] == last))
-        border = np.zeros(len(data) + 1, bool)
-        border[marks[np.diff(marks, prepend=-4) > 3]] = border[offsets] = True
-        borders = np.flatnonzero(border)
-        return binaries(data, borders), np.searchsorted(borders, offsets)
+        return _cut_before(data, marks[np.diff(marks, prepend=-4) > 3], offsets)
 
     def encode_words(self, words: list[str]) -> Ids:
         return _flatten(self._bare_processor.encode(words, num_threads=1))

@@ -21,7 +21,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, vocabula
 from tests.support import assert_rows, frame, rows_of
 
 TEXTS = [text or "" for text in ODD_TEXTS] + [prose(random.Random(0), 5000)]
-TRICKY_TEXTS = st.lists(st.text() | st.text(" \n\taeinst'.-=1\u2581\u0301"), min_size=1, max_size=8)
+TRICKY_TEXTS = st.lists(
+    st.text() | st.text(" \n\taeinst'.,-=1\x01\u2581\u0301"), min_size=1, max_size=8
+)
 
 
 @cache
