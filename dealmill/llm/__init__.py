@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Ship the batch helpers with the tasks, so executors need no copy of the package.
+# Ship the batch helpers with the tasks, so executors need no copy of the package. Code that runs in
+# a task must therefore import its helpers by name: using a module would ship all that it imports.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,7 @@ An operator passes all input columns through. Its result columns replace input c
 name, and its working columns never clash with any.
 """
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,6 +102,21 @@ def salted_join(
     return Groups.measure(rows, *key).join(rows, table, spread, how)
 
 
+class _WithItsCode:
+    """Unpickles as a value, also where the value's class cannot be imported."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def keep_on_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size, which each Python worker then keeps between its tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def _arrow_layout(rows: DataFrame, schema: str) -> pa.Schema:
     """Translate ``schema``, and keep the session's Arrow batches small unless it has a limit."""
     conf = rows.sparkSession.conf

@@ -29,7 +29,7 @@ def _tokenise(
     documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int
 ) -> DataFrame:
     """Each document's ids, as pieces that fill a sequence and a last one that may not."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = frames.keep_on_workers(documents.sparkSession, vocabulary)
 
     def cut(batch: pa.RecordBatch) -> frames.Columns:
         ids, offsets = shared.value.encode(batch["text"])

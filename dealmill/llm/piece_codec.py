@@ -19,13 +19,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.llm import frames, vocabularies
+from dealmill.llm import frames
 from dealmill.llm.arrays import binaries, changes, flat_bytes, offsets_of, ranges
 from dealmill.llm.suffix_array import find_patterns, sort_suffixes
-from dealmill.llm.vocabularies import ID_TYPE, SPACE_MARK, Ids, PieceVocabulary, message_fields
+from dealmill.llm.vocabularies import (
+    BPE,
+    ID_TYPE,
+    NORMALIZER_FIELD,
+    PIECES_FIELD,
+    SPACE_MARK,
+    UNIGRAM,
+    Ids,
+    PieceVocabulary,
+    encodable_text,
+    message_fields,
+    read_definition,
+)
 
 # Piece types, and the fields of a piece and of the normalizer, in the SentencePiece model format.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -150,27 +163,25 @@ class PieceCodec(PieceVocabulary):
     def __init__(self, definition: bytes):
         super().__init__(definition)
         fields = message_fields(definition)
-        pieces = [
-            dict(message_fields(v)) for field, v in fields if field == vocabularies.PIECES_FIELD
-        ]
+        pieces = [dict(message_fields(value)) for field, value in fields if field == PIECES_FIELD]
         self._texts = [piece[_TEXT_FIELD].decode() for piece in pieces]
         self._scores = [
             struct.unpack("<f", piece.get(_SCORE_FIELD, bytes(4)))[0] for piece in pieces
         ]
         self._types = np.array([piece.get(_TYPE_FIELD, _NORMAL) for piece in pieces])
         plain = np.isin(self._types, [_NORMAL, _UNKNOWN, _CONTROL, _BYTE]).all()
-        if not plain or self.model_type not in (vocabularies.UNIGRAM, vocabularies.BPE):
+        if not plain or self.model_type not in (UNIGRAM, BPE):
             raise ValueError(
                 "Only unigram and BPE models without user-defined pieces are supported"
             )
         self._normal_ids = np.flatnonzero(self._types == _NORMAL)
         self._byte_ids = sorted(np.flatnonzero(self._types == _BYTE), key=self._texts.__getitem__)
-        self._dummy_prefix = self.section(vocabularies.NORMALIZER_FIELD).get(_DUMMY_PREFIX_FIELD, 1)
+        self._dummy_prefix = self.section(NORMALIZER_FIELD).get(_DUMMY_PREFIX_FIELD, 1)
 
     @cached_property
     def _lattice(self) -> Lattice:
         scores = {self._texts[piece]: self._scores[piece] for piece in self._normal_ids}
-        return Lattice(scores, by_merges=self.model_type == vocabularies.BPE)
+        return Lattice(scores, by_merges=self.model_type == BPE)
 
     def encode_words(self, words: list[str]) -> Ids:
         pieces, points, offsets = self._lattice.segment(words)
@@ -212,9 +223,9 @@ class PieceCodec(PieceVocabulary):
         return binaries(data, byte_offsets[offsets])
 
 
-def _shared_codec(rows: DataFrame, model_path: str):
+def _shared_codec(rows: DataFrame, model_path: str) -> Broadcast:
     spark = rows.sparkSession
-    return spark.sparkContext.broadcast(PieceCodec(vocabularies.read_definition(spark, model_path)))
+    return frames.keep_on_workers(spark, PieceCodec(read_definition(spark, model_path)))
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
@@ -231,7 +242,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
         restored = pc.equal(codec.value.decode(ids, offsets), texts.cast(pa.binary()))
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view("<i4")), restored]
 
-    inputs = [vocabularies.encodable_text()]
+    inputs = [encodable_text()]
     return frames.extend(documents, encode, inputs, "ids array<int>, round_trip boolean")
 
 

@@ -63,10 +63,11 @@ class QualityModel:
         A score depends on nothing but the whole ``text``, and a null text scores as the empty one.
         Rows are neither shuffled nor merged.
         """
+        features, weights = self.features, self.weights
+        curve = self.raw_scores, self.probabilities
 
         def predict(texts: pa.Array) -> frames.Columns:
-            raw = self.features(text_statistics(texts)) @ self.weights
-            return [np.interp(raw, self.raw_scores, self.probabilities).round(9)]
+            return [np.interp(features(text_statistics(texts)) @ weights, *curve).round(9)]
 
         inputs = [frames.text_or_empty()]
         scored = frames.extend(documents, predict, inputs, "score double", frames.CACHE_SIZED_BYTES)

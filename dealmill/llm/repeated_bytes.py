@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealmill.llm import frames, stretches
 from dealmill.llm.arrays import changes, flat_bytes, ranges, true_runs
-from dealmill.llm.stretches import PLACE, RUN_SCHEMA, SPANS_TYPE
+from dealmill.llm.stretches import PLACE, RUN_SCHEMA, SPANS_TYPE, in_corpus_order, without
 from dealmill.llm.suffix_array import common_prefixes, sort_suffixes
 from dealmill.operators.groups import lookup
 
@@ -47,7 +47,7 @@ def _split_crowded_anchors(
 
 def _search_index(shard: pa.RecordBatch, length: int) -> frames.Columns:
     """Index the stretches of a shard, and return the runs of windows that occur there first."""
-    shard = stretches.in_corpus_order(shard)
+    shard = in_corpus_order(shard)
     data, offsets = flat_bytes(shard["content"])
     # A filler after each stretch keeps their runs of windows apart.
     text = np.append(np.insert(data.astype(np.uint16) + 1, offsets[1:], 1), np.uint16(0))
@@ -78,7 +78,7 @@ def _first_windows(shard: pa.RecordBatch, length: int) -> frames.Columns:
 
 def _cut_bytes(texts: pa.Array, spans: list[stretches.Spans]) -> frames.Columns:
     whole = texts.to_pylist()
-    kept = list(map(stretches.without, whole, spans))
+    kept = list(map(without, whole, spans))
     removed = [len(text) - len(rest) for text, rest in zip(whole, kept)]
     return [kept, list(map(len, whole)), removed, spans]
 

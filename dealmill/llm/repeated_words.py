@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealmill.llm import frames, stretches
 from dealmill.llm.arrays import flat_bytes
-from dealmill.llm.stretches import PLACE, RUN_SCHEMA, SPANS_TYPE
+from dealmill.llm.stretches import PLACE, RUN_SCHEMA, SPANS_TYPE, in_corpus_order, without
 from dealmill.llm.words import Words
 from dealmill.operators.stacking import stack
 
@@ -91,7 +91,7 @@ def deep_nodes(suffixes: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _first_leaves(subtrees: pa.RecordBatch, depth: int) -> frames.Columns:
     """The leaves that branch off above ``depth``, and the earliest below each deep node."""
-    leaves = stretches.in_corpus_order(subtrees)
+    leaves = in_corpus_order(subtrees)
     below, node = deep_nodes(leaves["content"], depth)
     first = np.ones(len(leaves), bool)
     first[below] = False
@@ -114,7 +114,7 @@ def _cut_words(texts: pa.Array, spans: list[stretches.Spans]) -> frames.Columns:
         return last_kept - begin, finish - begin
 
     remaining = [
-        stretches.without(text, [in_bytes(document, *span) for span in spans[document]])
+        without(text, [in_bytes(document, *span) for span in spans[document]])
         for document, text in enumerate(texts.to_pylist())
     ]
     removed = [sum(end - start for start, end in own) for own in spans]

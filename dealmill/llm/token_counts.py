@@ -35,7 +35,7 @@ class CountCache:
 
 
 def _encode_and_count(contents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = contents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = frames.keep_on_workers(contents.sparkSession, vocabulary)
 
     def count(batch: pa.RecordBatch) -> frames.Columns:
         _, offsets = shared.value.encode(batch["text"])

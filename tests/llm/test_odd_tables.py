@@ -1,6 +1,10 @@
 """Every operator on an empty table, and on one whose extra columns bear its own names."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from dealmill.llm import queries
@@ -38,11 +42,31 @@ OPERATORS = {
 }
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_empty_tables_and_clashing_columns(spark, name):
+@pytest.fixture
+def plain(spark):
     text = " ".join(f"word{number}" for number in range(60))
     rows = [(n, text[: 900 // n], "a", f"http://{n}.org/", n, [n, 1.0]) for n in range(1, 5)]
-    plain = frame(spark, SCHEMA, [*rows, (None,) * 6])
+    return frame(spark, SCHEMA, [*rows, (None,) * 6])
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_tasks_need_no_copy_of_the_package(plain, name, monkeypatch, tmp_path):
+    shipped, dumps = [], cloudpickle.dumps
+
+    def note_and_dump(*arguments):
+        shipped.append(dumps(*arguments))
+        return shipped[-1]
+
+    monkeypatch.setattr(cloudpickle, "dumps", note_and_dump)
+    OPERATORS[name](plain)
+    load = "import pickle, sys; list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    elsewhere = [sys.executable, "-E", "-c", load]
+    subprocess.run(elsewhere, input=dumps(shipped), cwd=tmp_path, check=True, timeout=120)
+    assert bool(shipped) == (name not in ("quality_rules", "url_filter"))
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_empty_tables_and_clashing_columns(spark, plain, name):
     expected = OPERATORS[name](plain)
 
     empty = OPERATORS[name](frame(spark, SCHEMA, []))
