@@ -24,6 +24,14 @@ CLASHING = """doc variant _working _WORKING_doc digest set node host address tok
     score kept n_words n_bytes n_tokens ids start length piece rank norm id count
     original""".split()
 
+# Outside a real worker, the handle of a broadcast has nothing to refer to. Its value loads apart.
+LOAD_LIKE_A_WORKER = """
+import pickle, sys, pyspark.core.broadcast
+pyspark.core.broadcast._from_id = int
+for payload in pickle.load(sys.stdin.buffer):
+    pickle.loads(payload)
+"""
+
 OPERATORS = {
     "top_k": lambda rows: top_inner_products(rows, rows, 2),
     "token_counts": lambda rows: count_tokens(
@@ -59,8 +67,7 @@ def test_tasks_need_no_copy_of_the_package(plain, name, monkeypatch, tmp_path):
 
     monkeypatch.setattr(cloudpickle, "dumps", note_and_dump)
     OPERATORS[name](plain)
-    load = "import pickle, sys; list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
-    elsewhere = [sys.executable, "-E", "-c", load]
+    elsewhere = [sys.executable, "-E", "-c", LOAD_LIKE_A_WORKER]
     subprocess.run(elsewhere, input=dumps(shipped), cwd=tmp_path, check=True, timeout=120)
     assert bool(shipped) == (name not in ("quality_rules", "url_filter"))
 
