@@ -2,17 +2,20 @@
 
 A task concatenates the words of its batch that it has not met before and sorts their suffixes. Two
 binary searches per piece give all its occurrences, which are the edges of the segmentation lattice.
-The edges are sorted by position and relaxed from left to right, in all words at once.
+The lattice falls apart at every *border*, a place that no edge spans. The edges are sorted by their
+position after the last border and relaxed from left to right, in all parts at once. So text without
+spaces, such as Chinese or encoded data, takes about as few steps as prose.
 
 * For a unigram model, the edge that gives the highest total score wins a position.
 * For a BPE model, a row of pieces is the encoding exactly if each two neighbours, encoded on their
-  own, stay those two. Just one edge into a position passes that test, and it wins.
+  own, stay those two. Just one edge into a position passes that test, and it wins. User-defined
+  pieces are taken beforehand, the leftmost and longest first, and merge with nothing.
 
 The library is used only to normalise the text, and the ids equal those that it gives.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -41,10 +44,12 @@ from dealmill.llm.vocabularies import (
 )
 
 # Piece types, and the fields of a piece and of the normalizer, in the SentencePiece model format.
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _TEXT_FIELD, _SCORE_FIELD, _TYPE_FIELD = 1, 2, 3
 _DUMMY_PREFIX_FIELD = 3
-_UNKNOWN_PENALTY = 10.0
+# In a unigram model, an unknown character scores so much below the worst piece, and a user-defined
+# piece so much for each byte after its first.
+_UNKNOWN_PENALTY, _USER_DEFINED_BONUS = 10.0, 0.1
 
 # Symbols of the indexed text. The model's characters follow these.
 _WORD_END, _FOREIGN, _FIRST_CHARACTER = 1, 2, 3
@@ -58,14 +63,35 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _borders(edges: Edges, size: int) -> np.ndarray:
+    """True for each place of the text that lies inside no edge."""
+    starts, ends, _ = edges
+    entered, left = (np.bincount(places, minlength=size) for places in (starts + 1, ends))
+    return np.cumsum(entered - left) == 0
+
+
+def _by_position(edges: Edges, border: np.ndarray) -> Iterator[Edges]:
+    """Group the edges by how far after a border they end. Those from a border start at place 0.
+
+    Nothing ends at that place, so a part does not wait for the one before it.
+    """
+    starts, ends, pieces = edges
+    columns = ends - np.maximum.accumulate(np.arange(len(border)) * border)[starts]
+    columns = columns.astype(np.min_scalar_type(columns.max(initial=0)))
+    order = np.argsort(columns, kind="stable")
+    starts, ends, pieces = np.where(border[starts], 0, starts)[order], ends[order], pieces[order]
+    for first, last in pairwise([*np.flatnonzero(changes(columns[order])), len(ends)]):
+        yield starts[first:last], ends[first:last], pieces[first:last]
+
+
 class Lattice:
     """Segments words into the scored pieces of a model.
 
     Pieces are numbered in the order of ``scores``. Higher numbers stand for single characters that
-    have no piece.
+    have no piece. The ``frozen`` pieces are taken wherever they occur, whatever their score.
     """
 
-    def __init__(self, scores: dict[str, float], by_merges: bool):
+    def __init__(self, scores: dict[str, float], by_merges: bool, frozen: Collection[str] = ()):
         alphabet = sorted(set("".join(scores)))
         self._score_of, self._by_merges = scores, by_merges
         self._pieces = [*scores, *(letter for letter in alphabet if letter not in scores)]
@@ -79,6 +105,7 @@ class Lattice:
         self._patterns[np.arange(self._lengths.max()) < self._lengths[:, None]] = symbols
         self._scores = np.full(len(self._lengths), min(scores.values()) - _UNKNOWN_PENALTY)
         self._scores[: len(scores)] = list(scores.values())
+        self._frozen = np.array([*(piece in frozen for piece in self._pieces), False])
         self._tested = np.full(_VERDICT_SLOTS, -1)
         self._verdicts = np.zeros(_VERDICT_SLOTS, bool)
 
@@ -90,29 +117,42 @@ class Lattice:
         text = self._symbol_of[points]
         text[begins[1:] - 1], text[-1] = _WORD_END, 0
 
+        edges = self._without_rivals_of_frozen(self._occurrences(text), len(text))
+        border = _borders(edges, len(text))
         relax = self._relax_by_merges if self._by_merges else self._relax_by_scores
-        last_piece = relax(self._edges_by_position(text, ranges(0, sizes + 1)), len(text))
-        on_path = np.zeros(len(text), bool)
-        ends = begins[1:] - 1
-        while len(ends := ends[last_piece[ends] != _NO_PIECE]):
-            on_path[ends] = True
+        last_piece = relax(_by_position(edges, border), len(text))
+        on_path = border & (last_piece != _NO_PIECE)
+        ends = np.flatnonzero(on_path)
+        while len(ends):
             ends = ends - self._lengths[last_piece[ends]]
+            ends = ends[~border[ends]]
+            on_path[ends] = True
         ends = np.flatnonzero(on_path)
         pieces = last_piece[ends]
         return pieces, points[ends - self._lengths[pieces]], np.searchsorted(ends, begins)
 
-    def _edges_by_position(self, text: np.ndarray, column: np.ndarray) -> Iterator[Edges]:
-        """The starts, ends and pieces of all occurrences, by how far into a word they end."""
+    def _occurrences(self, text: np.ndarray) -> Edges:
+        """The starts, ends and pieces of all occurrences of all pieces."""
         order = sort_suffixes(text, self._patterns.shape[1])
         low, high = find_patterns(text, order, self._patterns, self._lengths)
-        pieces = np.repeat(np.arange(len(low)), high - low)
-        ends = order[ranges(low, high - low)] + np.repeat(self._lengths, high - low)
-        columns = column.astype(np.min_scalar_type(column.max()))[ends]
-        by_position = np.argsort(columns, kind="stable")
-        ends, pieces = ends[by_position], pieces[by_position]
-        starts = ends - self._lengths[pieces]
-        for first, last in pairwise([*np.flatnonzero(changes(columns[by_position])), len(ends)]):
-            yield starts[first:last], ends[first:last], pieces[first:last]
+        pieces, starts = np.repeat(np.arange(len(low)), high - low), order[ranges(low, high - low)]
+        return starts, starts + self._lengths[pieces], pieces
+
+    def _without_rivals_of_frozen(self, edges: Edges, size: int) -> Edges:
+        """Take frozen pieces, the leftmost and longest first, and drop all that overlaps them."""
+        starts, ends, pieces = edges
+        if not len(frozen := np.flatnonzero(self._frozen[pieces])):
+            return edges
+        taken = []
+        for edge in frozen[np.lexsort((-ends[frozen], starts[frozen]))].tolist():
+            if not taken or starts[edge] >= ends[taken[-1]]:
+                taken.append(edge)
+        covered = np.zeros(size, bool)
+        covered[ranges(starts[taken], ends[taken] - starts[taken])] = True
+        covered_before = offsets_of(covered)
+        staying = covered_before[starts] == covered_before[ends]
+        staying[taken] = True
+        return starts[staying], ends[staying], pieces[staying]
 
     def _relax_by_scores(self, edges: Iterator[Edges], size: int) -> np.ndarray:
         best, last_piece = np.zeros(size), np.full(size, _NO_PIECE)
@@ -146,6 +186,8 @@ class Lattice:
 
     def _stay_apart(self, before: int, after: int) -> bool:
         """Whether merging the characters of two pieces, best score first, gives back the two."""
+        if self._frozen[after]:
+            return True
         pair = [self._pieces[piece] for piece in (before, after) if 0 <= piece < len(self._pieces)]
         parts = list("".join(pair))
         while len(parts) > 1:
@@ -158,7 +200,7 @@ class Lattice:
 
 
 class PieceCodec(PieceVocabulary):
-    """A unigram or BPE model without user-defined pieces, encoded through a :class:`Lattice`."""
+    """A unigram or BPE model with all its pieces in use, encoded through a :class:`Lattice`."""
 
     def __init__(self, definition: bytes):
         super().__init__(definition)
@@ -169,24 +211,25 @@ class PieceCodec(PieceVocabulary):
             struct.unpack("<f", piece.get(_SCORE_FIELD, bytes(4)))[0] for piece in pieces
         ]
         self._types = np.array([piece.get(_TYPE_FIELD, _NORMAL) for piece in pieces])
-        plain = np.isin(self._types, [_NORMAL, _UNKNOWN, _CONTROL, _BYTE]).all()
-        if not plain or self.model_type not in (UNIGRAM, BPE):
-            raise ValueError(
-                "Only unigram and BPE models without user-defined pieces are supported"
-            )
-        self._normal_ids = np.flatnonzero(self._types == _NORMAL)
+        if _UNUSED in self._types or self.model_type not in (UNIGRAM, BPE):
+            raise ValueError("Only unigram and BPE models without unused pieces are supported")
+        self._text_ids = np.flatnonzero(np.isin(self._types, [_NORMAL, _USER_DEFINED]))
         self._byte_ids = sorted(np.flatnonzero(self._types == _BYTE), key=self._texts.__getitem__)
         self._dummy_prefix = self.section(NORMALIZER_FIELD).get(_DUMMY_PREFIX_FIELD, 1)
 
     @cached_property
     def _lattice(self) -> Lattice:
-        scores = {self._texts[piece]: self._scores[piece] for piece in self._normal_ids}
-        return Lattice(scores, by_merges=self.model_type == BPE)
+        scores = {self._texts[piece]: self._scores[piece] for piece in self._text_ids}
+        own = {self._texts[piece] for piece in np.flatnonzero(self._types == _USER_DEFINED)}
+        if self.model_type == BPE:
+            return Lattice(scores, by_merges=True, frozen=own)
+        bonuses = {text: _USER_DEFINED_BONUS * (len(text.encode()) - 1) for text in own}
+        return Lattice(scores | bonuses, by_merges=False)
 
     def encode_words(self, words: list[str]) -> Ids:
         pieces, points, offsets = self._lattice.segment(words)
-        unknown = pieces >= len(self._normal_ids)
-        ids = np.where(unknown, self.processor.unk_id(), self._normal_ids.take(pieces, mode="clip"))
+        unknown = pieces >= len(self._text_ids)
+        ids = np.where(unknown, self.processor.unk_id(), self._text_ids.take(pieces, mode="clip"))
         counts = np.ones(len(pieces), np.int64)
         if self._byte_ids:
             spelled = [chr(point).encode() for point in points[unknown]]

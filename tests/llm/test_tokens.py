@@ -1,5 +1,6 @@
 """Vocabularies, the SentencePiece codec and cached counts, against the libraries themselves."""
 
+import base64
 import random
 import struct
 from functools import cache
@@ -13,10 +14,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from dealmill.llm import queries
+from dealmill.llm import piece_codec, queries
 from dealmill.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from dealmill.llm.token_counts import count_tokens
-from dealmill.llm.vocabularies import JsonVocabulary, PieceVocabulary
+from dealmill.llm.vocabularies import BPE, UNIGRAM, JsonVocabulary, PieceVocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, vocabulary_file
 from tests.support import assert_rows, frame, rows_of
 
@@ -72,27 +73,57 @@ def test_a_full_word_memory_changes_no_ids(monkeypatch):
         assert encoded(vocabulary, texts) == library().encode(texts)
 
 
-def unigram_model(scores: dict[str, float]) -> bytes:
+def small_model(scores: dict[str, float], user_defined=(), model_type=UNIGRAM) -> bytes:
     """A model file with hand-picked scores, made up for the test."""
     entries = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in scores.items())]
+    entries += [(piece, 0, 4) for piece in user_defined]
     pieces = [
         b"\x0a%c%s\x15%s\x18%c" % (
             len(text.encode()), text.encode(), struct.pack("<f", score), kind
         )
         for text, score, kind in entries
     ]
-    return b"".join(b"\x0a%c%s" % (len(piece), piece) for piece in pieces)
+    trainer = b"\x12\x02\x18%c" % model_type
+    return b"".join(b"\x0a%c%s" % (len(piece), piece) for piece in pieces) + trainer
 
 
 @settings(deadline=None, database=None, max_examples=40)
 @given(st.lists(st.text("abc xy", max_size=30), min_size=1, max_size=20))
 def test_unigram_models_get_the_best_path(texts):
     letters = {"▁": -3, "a": -2, "b": -2.5, "c": -4}
-    model = unigram_model(letters | {"ab": -4.5, "▁a": -3.25, "bc": -3, "aaa": -5, "cy": -9})
+    model = small_model(letters | {"ab": -4.5, "▁a": -3.25, "bc": -3, "aaa": -5, "cy": -9})
     expected = SentencePieceProcessor(model_proto=model).encode(texts)
     assert encoded(PieceCodec(model), texts) == expected
 
 
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+@settings(deadline=None, database=None, max_examples=60, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from([*"abc <>x\n", "<a>"])).map("".join), min_size=1))
+def test_user_defined_pieces_are_taken_like_the_library(model_type, texts):
+    scores = {"▁": -3, "a": -2, "b": -2.5, "c": -4, "ab": -4.25, "▁a": -3.25, "bc": -3, "a>": -1}
+    model = small_model(scores, ["<a>", "<a>b", "ca", "\n"], model_type)
+    codec, expected = PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    assert encoded(codec, texts) == expected.encode(texts)
+    restored = codec.decode(*codec.encode(pa.array(texts))).cast(pa.string()).to_pylist()
+    assert restored == [expected.decode(ids) for ids in expected.encode(texts)]
+
+
+def test_long_texts_without_spaces_take_few_steps(monkeypatch):
+    chance, steps, by_position = random.Random(0), [], piece_codec._by_position
+
+    def counted(*arguments):
+        groups = list(by_position(*arguments))
+        steps.append(len(groups))
+        return groups
+
+    monkeypatch.setattr(piece_codec, "_by_position", counted)
+    # Random characters and bytes, made up for the test.
+    ideographs = "".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(100_000))
+    texts = [ideographs, base64.b64encode(chance.randbytes(100_000)).decode()]
+    assert encoded(loaded(PieceCodec, queries.PIECE_MODEL), texts) == library().encode(texts)
+    assert 0 < sum(steps) < 100
+
+
 def test_encoding_and_decoding_in_spark(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "one"), (None, TEXTS[-1] * 30)]
     with_ids = encode_pieces(documents(spark, rows), queries.PIECE_MODEL)
