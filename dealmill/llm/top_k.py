@@ -7,6 +7,7 @@ lengths do. What remains is multiplied out (Teflioudi, Gemulla and Mykytiuk, "LE
 
 Spark divides the vectors by length into shards, and the queries into blocks. All queries visit the
 shard of the longest vectors first, and then only the shards that can still improve their results.
+A shard is copied once per block of its own visitors, so one that has none is not even shuffled.
 """
 
 import math
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -164,6 +165,30 @@ def _plan_shards(band_sizes: dict[int, int], shard_vectors: int) -> list[tuple[i
     return plan
 
 
+def deal_tiles(
+    queries: DataFrame, sharded: DataFrame, first_shard: int, block_queries: int
+) -> tuple[DataFrame, DataFrame]:
+    """Copy queries and vectors to each ``shard`` and ``block`` in which they have to meet.
+
+    A query visits the shards from ``first_shard`` to its ``last``, which is the last of some band.
+    """
+    queries = queries.where(F.col("last") >= first_shard)
+    lasts, counts = np.reshape(sorted(queries.groupBy("last").count().collect()), (-1, 2)).T
+    visitors = np.cumsum(counts[::-1])[::-1]
+
+    def listed(values: np.ndarray) -> Column:
+        return F.lit(values.tolist()).cast("array<bigint>")
+
+    passed = F.size(F.filter(listed(lasts), lambda last: last < F.col("shard")))
+    blocks = F.get(listed(-(-visitors // block_queries)), passed)
+    visits = queries.withColumn("shard", F.expr(f"explode(sequence({first_shard}L, last))"))
+    visited = sharded.where(F.col("shard").between(first_shard, int(lasts.max(initial=-1))))
+    return (
+        visits.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), blocks)),
+        visited.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))),
+    )
+
+
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -200,9 +225,6 @@ def top_inner_products(
     sharded = vectors.join(F.broadcast(layout), "band").selectExpr(
         "first + pmod(xxhash64(id), last - first + 1) as shard", "id", "vector", "norm"
     )
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int"))
-    sharded = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
         sizes = [pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, shard)]
@@ -210,12 +232,13 @@ def top_inner_products(
         found = search_shard(asked, asking["floor"].to_numpy(), held, k, exclude_self)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    def visit(asking: DataFrame, shards: DataFrame) -> DataFrame:
+    def visit(visitors: DataFrame, first_shard: int) -> DataFrame:
+        asking, shards = deal_tiles(visitors, sharded, first_shard, block_queries)
         tiles = asking.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
         return tiles.applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
 
-    opening = queries.withColumns({"shard": F.lit(0).cast("bigint"), "floor": F.lit(-math.inf)})
-    seeds = frames.stored(visit(opening, sharded.where("shard = 0")))
+    opening = queries.withColumns({"last": F.lit(0).cast("bigint"), "floor": F.lit(-math.inf)})
+    seeds = frames.stored(visit(opening, first_shard=0))
     floor = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
     floors = seeds.groupBy(F.col("query_id").alias("id")).agg(floor)
     longest = F.lit((_LENGTH_RATIO ** bands.astype(float) * (1 + _SLACK)).tolist())
@@ -224,9 +247,7 @@ def top_inner_products(
         queries.join(floors, "id", "left")
         .fillna({"floor": -math.inf})
         .withColumn("last", F.get(F.lit([0, *lasts.tolist()]), promising).cast("bigint"))
-        .where("last > 0")
-        .withColumn("shard", F.explode(F.sequence(F.lit(1).cast("bigint"), "last")))
     )
-    results = seeds.unionByName(visit(onward, sharded.where("shard > 0")))
+    results = seeds.unionByName(visit(onward, first_shard=1))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return results.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")

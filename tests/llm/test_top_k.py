@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from dealmill.llm import queries
-from dealmill.llm.top_k import Vectors, prune_by_coordinates, top_inner_products
+from dealmill.llm.top_k import Vectors, deal_tiles, prune_by_coordinates, top_inner_products
 from tests.llm.corpora import sample_rows
 from tests.support import assert_rows, frame
 
@@ -70,3 +70,12 @@ def test_coordinate_pruning_excludes_most_of_a_bucket_and_no_result():
     for query, near in enumerate(prune_by_coordinates(bucket[:20], np.full(20, 0.92), bucket)):
         assert set(np.flatnonzero(directions @ directions[query] >= 0.92)) <= set(near)
         assert len(near) < 150
+
+
+def test_a_shard_is_copied_only_for_its_own_visitors(spark):
+    asking = spark.range(100).selectExpr("id", "if(id < 5, 3L, if(id < 35, 1L, 0L)) as last")
+    sharded = spark.range(6).selectExpr("id as shard")
+    visits, copies = deal_tiles(asking, sharded, first_shard=1, block_queries=10)
+    assert_rows(visits.groupBy("shard").count(), [(1, 35), (2, 5), (3, 5)])
+    assert_rows(copies, [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0), (3, 0)])
+    assert visits.join(copies, ["shard", "block"], "left_anti").isEmpty()
