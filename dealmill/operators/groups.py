@@ -72,6 +72,14 @@ def _estimate_sizes(keys: DataFrame, above: int) -> dict[int | None, float]:
     return {key_hash: count / share for key_hash, count in largest}
 
 
+def _number_slices(sliced: DataFrame, name: str) -> DataFrame:
+    """Number sorted and tagged rows through all the slices of their group."""
+    last_number = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_slice"))
+    shifts = sliced.groupBy(*_RUN).agg((last_number - F.max("_row")).alias("_shift"))
+    shifted = lookup(sliced, shifts, _RUN, ["_row"])
+    return shifted.withColumn(name, F.expr("_row + _shift")).drop("_shift")
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups of rows that share ``key``, and the hashes of those too large for one task.
@@ -139,10 +147,34 @@ class Groups:
         if not self.hot:
             return rows.withColumn(name, position)
         ordinary, sliced = self._slice_hot_groups(rows, order)
-        last_number = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_slice"))
-        shifts = sliced.groupBy(*_RUN).agg((last_number - F.max("_row")).alias("_shift"))
-        numbered = lookup(sliced, shifts, _RUN, ["_row"]).withColumn(name, F.expr("_row + _shift"))
-        return ordinary.withColumn(name, position).unionByName(numbered.drop(*_TAGS, "_shift"))
+        numbered = _number_slices(sliced, name).drop(*_TAGS)
+        return ordinary.withColumn(name, position).unionByName(numbered)
+
+    def number_both_ways(
+        self, rows: DataFrame, order: Sequence[str], name: str, mirrored: str
+    ) -> DataFrame:
+        """:meth:`number`, and in ``mirrored`` the same with the first term of ``order`` reversed.
+
+        Hot groups are sorted only once. Rows that agree in that term form a step, and reversing it
+        moves each step as a whole, by an amount that follows from its first and last number.
+        """
+        leading = order[0].lstrip("-")
+        mirrored_order = [leading if order[0].startswith("-") else f"-{leading}", *order[1:]]
+        plain = Groups(self.key)
+        if not self.hot:
+            return plain.number(plain.number(rows, order, name), mirrored_order, mirrored)
+        ordinary, sliced = self._slice_hot_groups(rows, order)
+        numbered = _number_slices(sliced, name).withColumn("_step", F.struct("_group", leading))
+        ends = F.min(name).alias("first"), F.max(name).alias("last")
+        steps = checkpoint(numbered.groupBy("_group", "_step").agg(*ends))
+        sizes = steps.groupBy("_group").agg(F.max("last").alias("size"))
+        moves = lookup(steps, sizes, ["_group"], ["first"]).selectExpr(
+            "_step", "size + 1 - first - last as _move"
+        )
+        moved = lookup(numbered, moves, ["_step"], [name])
+        moved = moved.withColumn(mirrored, F.col(name) + F.col("_move"))
+        ordinary = plain.number_both_ways(ordinary, order, name, mirrored)
+        return ordinary.unionByName(moved.drop(*_TAGS, "_step", "_move"))
 
     def running(
         self,

@@ -122,21 +122,18 @@ def ranked_deals(messages: DataFrame, table: QueryTable) -> DataFrame:
     return Groups.measure(deals, *table.group).number(deals, table.order)
 
 
-def ranked_offers(
-    narrow_deals: DataFrame, table: QueryTable, **other_orders: Sequence[str]
-) -> DataFrame:
-    """An offer table, with each row's ``position`` in its group and in any ``other_orders``."""
-    groups = Groups.measure(narrow_deals, *table.group)
+def ranked_offers(narrow_deals: DataFrame, table: QueryTable) -> DataFrame:
+    """An offer table, with each row's ``position`` in its group."""
     offers = table.fill(complete_offers(narrow_deals), HIGHEST_ID)
-    for name, order in {"position": table.order, **other_orders}.items():
-        offers = groups.number(offers, order, name)
-    return offers
+    return Groups.measure(narrow_deals, *table.group).number(offers, table.order)
 
 
 def price_ladders(narrow_deals: DataFrame) -> DataFrame:
     """Each sub-category's offers from the dearest down, with a ``cheapest_rank`` from below."""
     table = CHEAPEST_CATEGORY_SELECTION
-    return ranked_offers(narrow_deals, table, cheapest_rank=("price", *table.order[1:]))
+    offers = table.fill(complete_offers(narrow_deals), HIGHEST_ID)
+    groups = Groups.measure(narrow_deals, *table.group)
+    return groups.number_both_ways(offers, table.order, "position", "cheapest_rank")
 
 
 def offers_in_price_range(narrow_deals: DataFrame, lowest: float, highest: float) -> DataFrame:

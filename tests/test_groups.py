@@ -34,6 +34,19 @@ def test_numbering(rows, either_plan):
     assert_rows(numbered, [(*row, position(row)) for row in ROWS])
 
 
+@pytest.mark.parametrize(("leading", "sign"), [("value", 1), ("-value", -1)])
+def test_numbering_both_ways(spark, either_plan, leading, sign):
+    stepped = [(key, time, value % 7 or None) for key, time, value in ROWS]
+
+    def position(row, sign: int) -> int:
+        own = (sign * (row[2] or 0), row[1])
+        return sum(o[0] == row[0] and (sign * (o[2] or 0), o[1]) <= own for o in stepped)
+
+    rows = frame(spark, "key string, time int, value int", stepped).repartition(5)
+    numbered = Groups.measure(rows, "key").number_both_ways(rows, [leading, "time"], "one", "other")
+    assert_rows(numbered, [(*row, position(row, sign), position(row, -sign)) for row in stepped])
+
+
 def test_numbering_all_rows_as_one_group(rows, either_plan):
     assert_rows(Groups.measure(rows).number(rows, ["time"]), [(*row, row[1] + 1) for row in ROWS])
 
