@@ -90,7 +90,10 @@ def _deals(spark: SparkSession, topic: str) -> DataFrame:
 
 
 def _run(job: StreamJob, stream: DataFrame, interval: str | None) -> None:
-    job.start(stream, interval).awaitTermination()
+    if interval:
+        job.run_live(stream, interval)
+    else:
+        job.drain(stream)
 
 
 def _named(pairs: Sequence[str]) -> dict[str, str]:

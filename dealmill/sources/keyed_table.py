@@ -2,9 +2,11 @@
 
 Each write adds a folder of its own, so it costs as much as its rows and not as much as the table,
 and a failed write cannot harm what is stored. Reading merges the folders by key. Writes are merged
-for good in runs of 8, 64, 512 and so on, which keeps the folders few.
+for good in runs of 8, 64, 512 and so on, which keeps the folders few. A live stream merges only the
+short runs as it writes, so that no micro-batch has to rewrite the table.
 """
 
+import threading
 import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -18,6 +20,7 @@ from dealmill.operators.stacking import stack
 from dealmill.sources.storage import Storage, new_write_id
 
 MERGE_FACTOR = 8
+SHORT_RUN_WRITES = MERGE_FACTOR**2
 # How long a folder outlives its merge, for the sake of queries that are still reading it.
 READER_GRACE_SECONDS = 60 * 60
 
@@ -29,6 +32,14 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _run_ending_at(number: int) -> int:
+    """The length of the longest run that the write with this number completes."""
+    run = 1
+    while number % (run * MERGE_FACTOR) == 0:
+        run *= MERGE_FACTOR
+    return run
+
+
 class _Part(NamedTuple):
     """The folder that holds the writes numbered ``first`` to ``last``."""
 
@@ -53,7 +64,8 @@ class KeyedTable:
     It is applied within each write. With ``replace``, a written row then replaces the stored row.
     Without it, stored and written rows are combined too, so the order of writes does not matter.
     ``finish`` runs on what is left of each write, which spares the losing rows any costly work.
-    ``retain`` picks the rows that survive when writes are merged for good.
+    ``retain`` picks the rows that survive when writes are merged for good. A writer that sets
+    ``defers_long_runs`` has to call :meth:`merge_long_runs` from time to time.
     """
 
     def __init__(
@@ -69,6 +81,7 @@ class KeyedTable:
     ):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.defers_long_runs = False
         self._spark = spark
         self._has_key = " and ".join(f"`{name}` is not null" for name in key)
         self._combine = combine or (lambda rows: keep_first(rows, key, prefer or key))
@@ -78,6 +91,7 @@ class KeyedTable:
         self._storage = Storage(spark)
         self._schema: StructType | None = None
         self._retired_at: dict[_Part, float] = {}
+        self._retiring = threading.Lock()
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -134,6 +148,17 @@ class KeyedTable:
         """Merge all writes into one folder, after which reading is a plain scan."""
         self._merge(self._live_parts())
 
+    def merge_long_runs(self) -> None:
+        """Merge the runs that writes have deferred. Another thread may go on writing meanwhile."""
+        parts = self._live_parts()
+        # The newest write may still be merging a short run, so a run that it ends has to wait.
+        end = parts[-1].last - 1 if parts else 0
+        while end:
+            run = _run_ending_at(end)
+            if run > SHORT_RUN_WRITES:
+                self._merge([part for part in parts if end - run < part.first and part.last <= end])
+            end -= run
+
     def superseded_folders(self) -> list[str]:
         """Folders that were merged and are no longer read, for a clean-up policy to expire."""
         merged = set(self._all_parts()) - set(self._live_parts())
@@ -183,9 +208,9 @@ class KeyedTable:
         return part
 
     def _merge_completed_run(self, parts: list[_Part]) -> None:
-        newest, run = parts[-1].last, 1
-        while newest % (run * MERGE_FACTOR) == 0:
-            run *= MERGE_FACTOR
+        newest, run = parts[-1].last, _run_ending_at(parts[-1].last)
+        if self.defers_long_runs:
+            run = min(run, SHORT_RUN_WRITES)
         self._merge([part for part in parts if part.first > newest - run])
 
     def _merge(self, parts: list[_Part]) -> None:
@@ -194,8 +219,9 @@ class KeyedTable:
             self._retire(parts)
 
     def _retire(self, parts: list[_Part]) -> None:
-        self._retired_at |= dict.fromkeys(parts, time.monotonic())
-        for part, retired_at in list(self._retired_at.items()):
-            if time.monotonic() - retired_at >= READER_GRACE_SECONDS:
-                self._storage.withdraw(self._path_of(part))
-                del self._retired_at[part]
+        with self._retiring:
+            self._retired_at |= dict.fromkeys(parts, time.monotonic())
+            for part, retired_at in list(self._retired_at.items()):
+                if time.monotonic() - retired_at >= READER_GRACE_SECONDS:
+                    self._storage.withdraw(self._path_of(part))
+                    del self._retired_at[part]

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: starting, draining and backfilling."""
+"""What all streaming jobs share: running live, draining and backfilling."""
 
 import math
 from abc import ABC, abstractmethod
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.session import SHUFFLE_TASKS_SETTING, settings
+from dealmill.sources.keyed_table import KeyedTable
 from dealmill.sources.storage import Storage
 from dealmill.sources.tables import MAX_BYTES_PER_BATCH, file_stream, read_parquet, stream_parquet
 
 # However small a backfill is, it commits its progress this often.
 MIN_BACKFILL_BATCHES = 3
+# How often a live job looks for long runs of writes to merge.
+UPKEEP_SECONDS = 60
 
 _SORTED_FILE_BYTES = 256 * 2**20
 
 # Spark sets this on the thread of a stream. It is stored in the checkpoint and survives restarts.
 _QUERY_ID = "sql.streaming.queryId"
+_SCHEDULER_POOL = "spark.scheduler.pool"
 
 
 class StreamJob(ABC):
@@ -48,6 +52,28 @@ class StreamJob(ABC):
         """Run a micro-batch every ``interval``, or without one until the backlog is used up."""
         return self._start(stream, f"{self.folder}/checkpoint", interval)
 
+    def run_live(self, stream: DataFrame, interval: str) -> None:
+        """Run a micro-batch every ``interval`` until the stream is stopped.
+
+        Meanwhile the calling thread makes the large merges of the job's keyed tables, in a
+        scheduler pool of its own. So a micro-batch does not get slower as the tables grow.
+        """
+        tables = [table for table in vars(self).values() if isinstance(table, KeyedTable)]
+        for table in tables:
+            table.defers_long_runs = True
+        query, context = self.start(stream, interval), self.spark.sparkContext
+        own_pool = context.getLocalProperty(_SCHEDULER_POOL)
+        try:
+            context.setLocalProperty(_SCHEDULER_POOL, "upkeep")
+            while not query.awaitTermination(UPKEEP_SECONDS):
+                for table in tables:
+                    table.merge_long_runs()
+        finally:
+            query.stop()
+            context.setLocalProperty(_SCHEDULER_POOL, own_pool)
+            for table in tables:
+                table.defers_long_runs = False
+
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()

@@ -1,3 +1,6 @@
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealmill.sources import keyed_table
 from dealmill.sources.keyed_table import KeyedTable
+from dealmill.streaming.job import StreamJob
 from tests.support import assert_rows, frame
 
 
@@ -71,6 +75,83 @@ def test_repeated_write_ids_are_added_once_even_across_merges(spark, rows, tmp_p
     assert len({Path(file).parent for file in reopened().read().inputFiles()}) == 2
 
 
+def summing_table(spark, path) -> KeyedTable:
+    def add(counts):
+        return counts.groupBy("key").agg(F.sum("version").alias("version"))
+
+    return KeyedTable(spark, str(path), ["key"], combine=add, replace=False)
+
+
+def spans_of(table: KeyedTable) -> list[tuple[int, ...]]:
+    """The first and last write in each folder that a reader opens."""
+    folders = {Path(file).parent.name for file in table.scan().inputFiles()}
+    return sorted(tuple(map(int, folder.split("-")[1:3])) for folder in folders)
+
+
+@pytest.fixture
+def runs_of_two(monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(keyed_table, "SHORT_RUN_WRITES", 2)
+
+
+def test_writing_goes_on_during_a_deferred_merge(spark, rows, tmp_path, runs_of_two):
+    table = summing_table(spark, tmp_path)
+    table.defers_long_runs = True
+
+    def write(times: int) -> None:
+        for _ in range(times):
+            table.upsert(rows((0, 1, "")))
+
+    def add_after_more_writes(counts):
+        write(3)
+        return counts.groupBy("key").agg(F.sum("version").alias("version"))
+
+    merger = KeyedTable(spark, table.path, ["key"], combine=add_after_more_writes, replace=False)
+    merger.merge_long_runs()
+    write(4)
+    merger.merge_long_runs()
+    assert spans_of(table) == [(1, 2), (3, 4)]
+    write(1)
+    merger.merge_long_runs()
+    assert spans_of(table) == [(1, 4), (5, 6), (7, 8)]
+    assert_rows(table.read(), [(0, 8)])
+
+
+def test_a_live_job_merges_long_runs_beside_its_stream(
+    spark, rows, tmp_path, runs_of_two, monkeypatch
+):
+    class SummingJob(StreamJob):
+        def __init__(self):
+            super().__init__(spark, f"{tmp_path}/job")
+            self.table = summing_table(spark, f"{self.folder}/sums")
+
+        def write(self, batch, write_id):
+            self.table.upsert(batch, write_id)
+            after_each_batch.append(spans_of(self.table))
+            if len(after_each_batch) == 5:
+                all_written.set()
+
+    monkeypatch.setattr("dealmill.streaming.job.UPKEEP_SECONDS", 0.2)
+    for _ in range(5):
+        rows((0, 1, "")).coalesce(1).write.parquet(f"{tmp_path}/input", "append")
+    reader = spark.readStream.schema(rows().schema).option("maxFilesPerTrigger", 1)
+    job, after_each_batch, all_written = SummingJob(), [], threading.Event()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run_live, reader.parquet(f"{tmp_path}/input"), "0.1 seconds")
+        try:
+            assert all_written.wait(120)
+            deadline = time.monotonic() + 60
+            while len(spans_of(job.table)) > 2 and time.monotonic() < deadline:
+                time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    assert after_each_batch[3] == [(1, 2), (3, 4)]
+    assert spans_of(job.table) == [(1, 4), (5, 5)]
+    assert_rows(job.table.read(), [(0, 5)])
+
+
 def test_overwrite_drops_what_is_not_written_again(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(rows((1, 1, "gone")))
