@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from dealmill.operators.groups import HOT_ROWS_SETTING
 from dealmill.plans.datasets import load_category_datasets
 from dealmill.queries import all_queries
+from dealmill.session import settings
 from dealmill.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -76,6 +78,11 @@ def test_search_shuffles_texts_only_for_its_hits(plan_of):
     assert tree.index(" Exchange") < tree.index("BroadcastHashJoin LeftSemi")
 
 
+def test_hot_price_ladders_are_sorted_across_the_cluster_once(spark, plan_of):
+    with settings(spark, {HOT_ROWS_SETTING: "3"}):
+        assert plan_of("cheapest_category_selection").count("Arguments: rangepartitioning") == 1
+
+
 def test_columns_that_are_not_needed_are_not_read(plan_of):
     plan = plan_of("price_discount_variation")
     assert "description" not in plan and "IsNotNull(id)" in plan
