@@ -130,7 +130,8 @@ def pack_documents(
         F.col("number").alias("sequence_id"),
         (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"),
     )
-    whole = pieces.withColumns(checksum).join(places, "piece")
+    # Only the narrow places are held in a task. The ids stream past them, unsorted and unspilled.
+    whole = pieces.withColumns(checksum).join(places.hint("shuffle_hash"), "piece")
 
     parts = _lay_end_to_end(numbered.where("per_sequence is null"), planned, capacity)
     skipped, taken = (F.col(name).cast("int") * _ID_BYTES for name in ("skipped", "length"))
