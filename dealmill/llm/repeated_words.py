substring_dedup: shuffle only suffixes that can meet another

Symptom: Cutting repeated passages shuffled 9.75 times the input: 4,965 MB written and as much read for 0.51 GB.
Evidence: 1,644 MB were 14.1 million suffixes, each spelled to 20 words. 9.0 million came from stretches that share their anchor only with their own copies, so the trees could never match them.
Fix: Carry each anchor's count in place of the anchor, and count copies while folding them. Where both counts agree the stretch is a first occurrence as a whole; all others go to the suffix trees as before. No new join or broadcast.
Effect: at 0.6 GB of input CPU 870 -> 660 s, shuffle 5.98 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.81 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 6388 -> 4767 s, shuffle 61.77 -> 45.07 GB, spill 3.81 -> 3.81 GB, read 68.53 -> 67.27 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 455 -> 427 s, shuffle 1.73 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 144 -> 285 MB.

@@ -138,14 +138,20 @@ def remove_repeated_words(
     """
 
     def first_occurrences(suspects: DataFrame, store: frames.Store) -> DataFrame:
-        suffixes = partition_by_prefix(suspects, window, subtree_leaves, store)
+        # Equal windows have equal anchors. So where all stretches of an anchor are copies of one,
+        # no suffix of that one can meet another in a deep node.
+        alone = F.col("copies") == F.col("sharers")
+        suffixes = partition_by_prefix(suspects.where(~alone), window, subtree_leaves, store)
         shares = (suffixes.where(F.pmod("prefix", passes) == share) for share in range(passes))
         search = partial(_first_leaves, depth=window)
-        return stack(
+        found = [
             store(frames.map_groups(share, "prefix", search, RUN_SCHEMA, subtree_leaves))
             for share in shares
-        )
+        ]
+        return stack([*found, suspects.where(alone).select(*PLACE, "windows")])
 
     windows = stretches.Windows(window, (window + 1) // 2, _word_symbols, bytes.split, b" ".join)
     schema = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
-    return stretches.remove_repeats(documents, windows, first_occurrences, _cut_words, schema)
+    return stretches.remove_repeats(
+        documents, windows, first_occurrences, _cut_words, schema, details=("sharers", "copies")
+    )

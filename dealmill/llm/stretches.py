@@ -16,7 +16,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.llm import frames
@@ -88,7 +88,8 @@ class Windows:
             contents += [self.join(units[start:end]) for start, end in bounds[first:last]]
         owner = np.repeat(np.arange(len(batch)), np.diff(offsets))
         keys = [batch[name].take(owner) for name in PLACE[:2]]
-        return [*keys, starts, counts, batch["suspects"].flatten().field("anchor"), contents]
+        suspects = pa.RecordBatch.from_struct_array(batch["suspects"].flatten())
+        return [*keys, *suspects.columns, contents]
 
     def repeated_spans(self, suspects: pa.Array, firsts: pa.Array) -> list[Spans]:
         """Per document, the maximal ranges of units that windows seen before cover."""
@@ -131,11 +132,14 @@ def in_corpus_order(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.sort_by([(name, "ascending") for name in PLACE])
 
 
-def earliest_of_each(stretches: DataFrame) -> DataFrame:
-    """Let the earliest row stand for all with its ``content``, before and after the shuffle."""
+def earliest_of_each(stretches: DataFrame, *totals: Column) -> DataFrame:
+    """Let the earliest row stand for all with its ``content``, before and after the shuffle.
+
+    ``totals`` are further aggregates over the rows that it stands for.
+    """
     others = [name for name in stretches.columns if name not in (*PLACE, "content")]
-    earliest = stretches.groupBy("content").agg(F.min(F.struct(*PLACE, *others)).alias("first"))
-    return earliest.select("first.*", "content")
+    first = F.min(F.struct(*PLACE, *others)).alias("first")
+    return stretches.groupBy("content").agg(first, *totals).select("first.*", "*").drop("first")
 
 
 def remove_repeats(
@@ -144,12 +148,16 @@ def remove_repeats(
     first_occurrences: Callable[[DataFrame, frames.Store], DataFrame],
     cut: Callable[[pa.Array, list[Spans]], frames.Columns],
     schema: str,
+    details: Sequence[str] = ("anchor",),
 ) -> DataFrame:
     """Find the repeated spans of all documents, and add the columns that ``cut`` makes of them.
 
-    ``first_occurrences`` is the index. From the distinct suspects (``RUN_SCHEMA``, ``anchor`` and
-    ``content``) it makes the runs of windows that do not occur earlier among them.
+    ``first_occurrences`` is the index. From the distinct suspects (``RUN_SCHEMA``, ``details`` and
+    ``content``) it makes the runs of windows that do not occur earlier among them. Only the details
+    that it asks for are shuffled: the ``anchor``, the number of stretches with that anchor
+    (``sharers``), or the number with that content (``copies``).
     """
+    carried = [name for name in ("anchor", "sharers") if name in details]
     key, text = frames.document_key(), frames.text_or_empty().cast("binary")
     texts = documents.select(text.alias("text"), *frames.named(key))
     spark = documents.sparkSession
@@ -161,23 +169,24 @@ def remove_repeats(
                     texts, windows.find_stretches, schema_of_stretches, frames.CACHE_SIZED_BYTES
                 )
             )
-            shared = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+            anchors = stretches.groupBy("anchor").agg(F.count("*").alias("sharers"))
             suspects = store(
-                frames.salted_join(stretches, shared, ["anchor"], PLACE, "left_semi")
+                frames.salted_join(stretches, anchors.where("sharers > 1"), ["anchor"], PLACE)
                 .groupBy(*key)
-                .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("suspects"))
+                .agg(F.collect_set(F.struct("start", "windows", *carried)).alias("suspects"))
             )
         spelled = frames.map_batches(
             texts.join(suspects, list(key)),
             windows.spell_suspects,
-            f"{schema_of_stretches}, content binary",
+            ", ".join([RUN_SCHEMA, *(f"{name} bigint" for name in carried), "content binary"]),
         )
+        distinct = earliest_of_each(spelled, F.count("*").alias("copies"))
         firsts = (
-            first_occurrences(store(earliest_of_each(spelled)), store)
+            first_occurrences(store(distinct.select(*PLACE, "windows", *details, "content")), store)
             .groupBy(*key)
             .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
         )
-        unanchored = F.transform("suspects", lambda stretch: stretch.dropFields("anchor"))
+        unanchored = F.transform("suspects", lambda stretch: stretch.dropFields(*carried))
         marks = suspects.withColumn("suspects", unanchored).join(firsts, list(key), "left")
         marked, name = frames.attach(documents, key, frames.stored(marks))
 

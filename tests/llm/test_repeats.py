@@ -1,5 +1,7 @@
 """Substring deduplication by words and by bytes, against a walk over every window."""
 
+import random
+from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
@@ -14,10 +16,10 @@ from dealmill.llm import queries
 from dealmill.llm.arrays import whole_groups
 from dealmill.llm.frames import stored
 from dealmill.llm.repeated_bytes import remove_repeated_bytes
-from dealmill.llm.repeated_words import partition_by_prefix, remove_repeated_words
-from dealmill.llm.stretches import RUN_SCHEMA
+from dealmill.llm.repeated_words import _word_symbols, partition_by_prefix, remove_repeated_words
+from dealmill.llm.stretches import RUN_SCHEMA, Windows
 from dealmill.llm.suffix_array import common_prefixes, sort_suffixes
-from tests.llm.corpora import documents, repetitive_corpus, sample_rows, words_of
+from tests.llm.corpora import documents, prose, repetitive_corpus, sample_rows, words_of
 from tests.support import assert_rows, frame, records_of, rows_of
 
 
@@ -95,6 +97,56 @@ def test_a_repeated_row_is_one_document_and_null_ids_come_last(spark):
     assert rows_of(cut, "doc_id", "n_removed") == [(5, 0), (5, 0), (5, 0), (None, 5), (None, 5)]
 
 
+def test_only_stretches_with_a_rival_are_spelled_into_suffixes(spark, either_plan, monkeypatch):
+    indexed = set()
+
+    def note_and_partition(suspects, *arguments):
+        indexed.update(doc for (doc,) in rows_of(suspects, "doc"))
+        return partition_by_prefix(suspects, *arguments)
+
+    monkeypatch.setattr("dealmill.llm.repeated_words.partition_by_prefix", note_and_partition)
+    chance = random.Random(0)
+    copied, quoted = prose(chance, 300), prose(chance, 40)
+    rows = [(doc, copied) for doc in range(5)]
+    rows += [(doc, f"{prose(chance, 30)} {quoted} {prose(chance, 30)}") for doc in (5, 6)]
+    cut = remove_repeated_words(documents(spark, rows))
+    expected = [(doc, spans) for doc, (_, _, spans) in walk(rows, words_of, 20).items()]
+    assert rows_of(cut, "doc_id", "removed_spans") == expected
+    assert indexed == {5, 6}
+
+
+def test_repeated_rows_and_odd_rows_hide_no_rival(spark, either_plan):
+    expected = [
+        *[((1, "p a b c d q"), "p a b c d q")] * 4,
+        *[((2, "r a b c d s"), "r s")] * 2,
+        *[((3, "z z z z z"), "z")] * 2,
+        *[((None, "k l m n o"), "")] * 2,
+        ((4, "k l m n o"), "k l m n o"),
+        ((4, "a b c"), "a b c"),
+        ((5, ""), ""),
+        ((6, None), ""),
+        ((None, None), ""),
+    ]
+    cut = remove_repeated_words(documents(spark, [row for row, _ in expected]), window=4)
+    assert_rows(cut.select("doc_id", "text"), [(doc, kept) for (doc, _), kept in expected])
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text("abc", max_size=30), min_size=1, max_size=3), st.integers(1, 12))
+def test_a_content_alone_under_its_anchor_holds_no_repeat(letters, length):
+    windows = Windows(length, (length + 1) // 2, _word_symbols, bytes.split, b" ".join)
+    ids = list(range(len(letters)))
+    batch = pa.record_batch({"text": list(map(" ".join, letters)), "doc": ids, "variant": ids})
+    docs, _, starts, counts, anchors = windows.find_stretches(batch)
+    contents = {
+        tuple(letters[doc][place : place + length] for place in range(start, start + count)): anchor
+        for doc, start, count, anchor in zip(docs.to_pylist(), starts, counts, anchors)
+    }
+    rivals, occurrences = Counter(contents.values()), Counter(sum(contents, ()))
+    for content, anchor in contents.items():
+        assert rivals[anchor] > 1 or all(occurrences[window] == 1 for window in content)
+
+
 @pytest.mark.parametrize("listed", [0, 1000])
 def test_prefixes_grow_until_every_subtree_fits(spark, either_plan, monkeypatch, listed):
     monkeypatch.setattr("dealmill.llm.repeated_words._MAX_LISTED_PREFIXES", listed)
