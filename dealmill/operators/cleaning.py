@@ -10,6 +10,7 @@ from dealmill.functions.times import parse_feed_time
 from dealmill.schemas import CLEAN_DEAL, DEAL_COORDINATES, DEAL_TIMES, WIDE_DEAL
 
 HTML_FIELDS = ("description", "fine_print")
+_FREE_TEXTS = ("title", *HTML_FIELDS)
 
 UNKNOWN_MERCHANT_ID = 9999999999999
 
@@ -82,7 +83,10 @@ def deals_without_id(deals: DataFrame) -> DataFrame:
 
 def distinct_deals(deals: DataFrame) -> DataFrame:
     """Wide deals without exact repeats. Versions of one deal all stay."""
-    return deals.select(*WIDE_DEAL).distinct()
+    # distinct() shuffles the fields in an arbitrary order. With related fields side by side and
+    # the free texts last, rows are laid out more alike, and the shuffle compresses better.
+    short_fields = [name for name in WIDE_DEAL if name not in _FREE_TEXTS]
+    return deals.groupBy(*short_fields, *_FREE_TEXTS).count().select(*WIDE_DEAL)
 
 
 def drop_incomplete_rows(rows: DataFrame) -> DataFrame:
